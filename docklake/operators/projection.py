@@ -1,0 +1,23 @@
+"""Small helpers for shaping frames."""
+
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def compute_once(frame: DataFrame, **columns: Column) -> DataFrame:
+    """Add or replace columns, evaluating each expression exactly once per row.
+
+    Spark pushes filters below a plain projection by copying its expressions into every condition, so a
+    parser behind five conditions would run six times. Filters stay above a generator's output.
+    """
+    kept = [name for name in frame.columns if name not in columns]
+    computed = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return frame.select(*kept, F.inline_outer(F.array(computed)))
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more frames together, by column name. A column that a frame lacks is null."""
+    return reduce(lambda stack, frame: stack.unionByName(frame, allowMissingColumns=True), frames)
