@@ -17,7 +17,7 @@ TRUCK_SECONDS = 600
 def distinct_readings(observations: DataFrame) -> DataFrame:
     """One ``bikes`` and ``capacity`` per station and time: the most bikes, then the largest capacity."""
     # Two ints packed into one long order like the pair, and keep this a hash aggregation without a sort.
-    packed = F.shiftleft(F.col("bikes").cast("bigint"), 32) + (F.col("capacity").cast("bigint") + 2**31)
+    packed = F.shiftleft(F.col("bikes").cast("bigint"), 32).bitwiseOR(F.col("capacity").cast("bigint") + 2**31)
     best = F.max(packed)
     return observations.groupBy("station_id", "ts_utc").agg(
         F.shiftright(best, 32).cast("int").alias("bikes"),

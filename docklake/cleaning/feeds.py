@@ -106,7 +106,7 @@ def _snapshot_rules() -> Rules:
     return _common_rules() | {
         "counts": _fits_docks("bikes") & _fits_docks("mechanical") & _fits_docks("ebike"),
         "sum": F.col("mechanical").cast("bigint") + F.col("ebike") == F.col("bikes"),
-        "bin": F.coalesce("tbin_utc", "ts_utc") <= F.col("ts_utc"),
+        "bin": F.col("tbin_utc").isNull() | (F.col("tbin_utc") <= F.col("ts_utc")),
     }
 
 

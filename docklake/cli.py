@@ -1,0 +1,241 @@
+"""The command line: one subcommand per job. Every path may be local or on any storage that Spark can reach."""
+
+import argparse
+import importlib
+import inspect
+import logging
+import signal
+import threading
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from docklake import schemas
+from docklake.analytics.catalog import CATALOG, STANDARD_ANALYSES
+from docklake.cleaning.feeds import LIVE
+from docklake.cleaning.stations import prepare_stations
+from docklake.lake import Lake
+from docklake.plans import compaction, ingestion, reporting
+from docklake.plans.batch import run_batch
+from docklake.plans.curation import build_curated
+from docklake.plans.merge import merge_live
+from docklake.plans.totals import MonthlyTotals
+from docklake.session import get_session, materialize
+from docklake.sinks.parquet import create_table
+from docklake.sources.tables import small_table
+from docklake.status import OPEN
+from docklake.streaming import consumer, monitors, producer
+from docklake.streaming.alerts import ShortageAlerts
+from docklake.streaming.job import DEFAULT_INTERVAL_SECONDS, StreamJob, running
+from docklake.streaming.sessions import ReportingSessions
+from docklake.streaming.topics import Topic, open_topic
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+QUERY_PACKAGES = ("plans", "cleaning", "quality", "analytics", "spatial", "models", "streaming")
+
+LIVE_TABLES = {
+    table.name: table
+    for table in (
+        monitors.LatestState,
+        monitors.FeedHealth,
+        monitors.FirstEvents,
+        monitors.BinOccupancy,
+        monitors.UnusualLevels,
+        ShortageAlerts,
+        ReportingSessions,
+    )
+}
+
+
+def named_queries() -> dict[str, Query]:
+    """The public functions of every package's ``queries`` module."""
+    modules = [importlib.import_module(f"docklake.{package}.queries") for package in QUERY_PACKAGES]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+class Commands:
+    """The subcommands, with the session and the parsed options that they share."""
+
+    def __init__(self, spark: SparkSession, options: argparse.Namespace):
+        self.spark = spark
+        self.options = options
+
+    def ingest(self) -> None:
+        """Land the station list, the outside data set and the archive days that the lake still lacks."""
+        ingestion.ingest(self._lake, self._sources())
+
+    def clean(self) -> None:
+        """Rebuild the curated table from the raw zone, and report its integrity profiles."""
+        build_curated(self._lake, drop_repeats=self.options.drop_repeats)
+
+    def analyse(self) -> None:
+        """Write one CSV result per analysis of the curated table."""
+        own = reporting.sql_analyses(self.spark, self.options.sql) if self.options.sql else {}
+        view = self._lake.curated.read_partition(self.options.status)
+        names = self.options.names or [*STANDARD_ANALYSES, *own]
+        reporting.run_analyses(view, self._results, names, CATALOG | own)
+
+    def export(self) -> None:
+        """Deliver each result as a single <name>.csv."""
+        reporting.export_results(self.spark, self._results, self._exports, self.options.names or STANDARD_ANALYSES)
+
+    def batch(self) -> None:
+        """Ingest, clean, analyse and export in one run."""
+        run_batch(self._lake, self._sources(), self._exports)
+
+    def merge(self) -> None:
+        """Upsert raw live files into the curated table without rebuilding it."""
+        merge_live(self._lake.curated, LIVE.clean(self._lake.live.read(self.options.files), self._stations()))
+
+    def totals(self) -> None:
+        """Add the history files that they don't include yet to the monthly totals per station."""
+        totals = MonthlyTotals(self.spark, self._lake.serving("monthly_totals"))
+        totals.initialize(small_table(self.spark, [], schemas.CURATED))
+        totals.add_new_files(self._lake.history, self._stations())
+
+    def compact(self) -> None:
+        """Rewrite the small raw live files as a few per event day."""
+        compaction.compact_live(self._lake.live, self._lake.compact_live, self.options.file_bytes)
+
+    def publish(self) -> None:
+        """Turn landed API pages into station events on the topic."""
+        self._run([producer.publish_job(self._pages(), self._topic, self._lake, self.options.poll_seconds)])
+
+    def consume(self) -> None:
+        """Land the topic as raw live files."""
+        flush = self.options.flush_rows, self.options.flush_seconds
+        self._run([consumer.landing_job(self._topic.read(), self._lake, *flush)])
+
+    def live(self) -> None:
+        """Publish, land and clean, from API pages to the curated table."""
+        seconds = self.options.poll_seconds
+        self._run(consumer.live_flow(self._pages(), self._stations(), self._topic, self._lake, seconds))
+
+    def monitor(self) -> None:
+        """Keep serving tables up to date from the topic."""
+        tables = [LIVE_TABLES[name](self._lake) for name in self.options.tables]
+        self._run([table.job(self._topic.read()) for table in tables])
+
+    def query(self) -> None:
+        """Run a named query on a data folder, and show the result or store it."""
+        result = named_queries()[self.options.name](self.spark, self.options.data)
+        if self.options.output:
+            create_table(result, self.options.output)
+        else:
+            result.show(truncate=False)
+
+    @property
+    def _lake(self) -> Lake:
+        return Lake(self.spark, self.options.lake.rstrip("/"), curated_path=vars(self.options).get("curated"))
+
+    @property
+    def _results(self) -> str:
+        return self.options.results or self._lake.results
+
+    @property
+    def _exports(self) -> str:
+        return self.options.to or self._lake.exports
+
+    @property
+    def _topic(self) -> Topic:
+        return open_topic(self.spark, self.options.topic or self._lake.topic)
+
+    def _stations(self) -> DataFrame:
+        return prepare_stations(self._lake.read_stations())
+
+    def _pages(self) -> DataFrame:
+        return self.spark.readStream.schema(schemas.API_PAGES).parquet(self.options.pages)
+
+    def _sources(self) -> ingestion.Sources:
+        days = self.spark.read.schema(schemas.ARCHIVE_DAYS).parquet(self.options.days)
+        return ingestion.Sources(
+            stations=self.spark.read.schema(schemas.STATION_EXPORT).parquet(self.options.stations),
+            bulk=self.spark.read.schema(schemas.BULK_SNAPSHOTS).parquet(self.options.bulk),
+            archives=ingestion.archive_folders(days, self.options.archives),
+        )
+
+    def _run(self, jobs: Sequence[StreamJob]) -> None:
+        """Catch up once, or run until a job fails or the process is asked to end."""
+        if self.options.once:
+            for job in jobs:
+                job.catch_up()
+            return
+        ending = threading.Event()
+        for request in (signal.SIGINT, signal.SIGTERM):
+            signal.signal(request, lambda *_: ending.set())
+        with running(jobs) as queries:
+            while not ending.wait(1):
+                if error := next(filter(None, (query.exception() for query in queries)), None):
+                    raise error
+
+
+OPTIONS = {
+    "--lake": {"required": True, "help": "root folder of the lake"},
+    "--curated": {"help": "the curated table, if it lies outside the lake"},
+    "--stations": {"required": True, "help": "the operator's station list, in Parquet"},
+    "--bulk": {"required": True, "help": "the outside data set, in Parquet"},
+    "--days": {"required": True, "help": "Parquet list of archive_date and source_folder to backfill"},
+    "--archives": {"required": True, "help": "the folder that each source_folder is relative to"},
+    "--drop-repeats": {"action": "store_true", "help": "keep one row per station and time"},
+    "--status": {"default": OPEN, "help": "the partition to analyse (default: %(default)s)"},
+    "--names": {"nargs": "+", "help": "the analyses (default: the seven standard ones)"},
+    "--sql": {"help": f"a folder of further analyses, as <name>.sql on the view {reporting.VIEW_NAME}"},
+    "--results": {"help": "the folder of CSV results (default: in the lake)"},
+    "--to": {"help": "the export folder (default: in the lake)"},
+    "--files": {"nargs": "+", "help": "names of raw live files (default: all)"},
+    "--file-bytes": {"type": int, "default": compaction.DEFAULT_FILE_BYTES, "help": "target size of a file"},
+    "--pages": {"required": True, "help": "the folder in which API pages are landed, in Parquet"},
+    "--topic": {"help": "kafka://<servers>/<name> or a folder (default: in the lake)"},
+    "--poll-seconds": {"type": float, "default": producer.POLL_INTERVAL_SECONDS, "help": "time between polls"},
+    "--flush-rows": {"type": int, "default": consumer.DEFAULT_FLUSH_ROWS, "help": "most rows in a raw file"},
+    "--flush-seconds": {"type": float, "default": DEFAULT_INTERVAL_SECONDS, "help": "time between writes"},
+    "--once": {"action": "store_true", "help": "process what has arrived, then end"},
+    "--data": {"required": True, "help": "the data folder, with one <table>.parquet per input"},
+    "--output": {"help": "a new Parquet table for the result (default: show its first rows)"},
+    "tables": {"nargs": "+", "choices": list(LIVE_TABLES), "help": "the serving tables"},
+    "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of: %(choices)s"},
+}
+
+_SOURCE_OPTIONS = "--stations --bulk --days --archives"
+
+COMMAND_OPTIONS = {
+    Commands.ingest: f"--lake {_SOURCE_OPTIONS}",
+    Commands.clean: "--lake --curated --drop-repeats",
+    Commands.analyse: "--lake --curated --results --status --names --sql",
+    Commands.export: "--lake --results --to --names",
+    Commands.batch: f"--lake --curated {_SOURCE_OPTIONS} --to",
+    Commands.merge: "--lake --curated --files",
+    Commands.totals: "--lake",
+    Commands.compact: "--lake --file-bytes",
+    Commands.publish: "--lake --pages --topic --poll-seconds --once",
+    Commands.consume: "--lake --topic --flush-rows --flush-seconds --once",
+    Commands.live: "--lake --curated --pages --topic --poll-seconds --once",
+    Commands.monitor: "tables --lake --curated --topic --once",
+    Commands.query: "name --data --output",
+}
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all subcommands."""
+    parser = argparse.ArgumentParser(prog="docklake", description=__doc__)
+    subcommands = parser.add_subparsers(required=True, metavar="command")
+    for command, options in COMMAND_OPTIONS.items():
+        subparser = subcommands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+        subparser.set_defaults(command=command)
+        for option in options.split():
+            subparser.add_argument(option, **OPTIONS[option])
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the subcommand that the arguments name. Its progress and reports go to the log."""
+    options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("docklake").setLevel(logging.INFO)
+    options.command(Commands(get_session(f"docklake-{options.command.__name__}"), options))

@@ -22,13 +22,14 @@ class Lake:
     """Where jobs find and put things. ``root`` is any path that Spark can write to.
 
     ``packed_history`` and ``packed_live`` name tables of raw rows taken over from an earlier lake, which
-    count as landed without being copied.
+    count as landed without being copied. ``curated_path`` puts the curated table outside the root.
     """
 
     spark: SparkSession
     root: str
     packed_history: str | None = None
     packed_live: str | None = None
+    curated_path: str | None = None
 
     @property
     def raw_stations(self) -> str:
@@ -64,7 +65,7 @@ class Lake:
     @property
     def curated(self) -> CuratedTable:
         """Cleaned observations of both feeds."""
-        return CuratedTable(self.spark, f"{self.root}/curated/observations")
+        return CuratedTable(self.spark, self.curated_path or f"{self.root}/curated/observations")
 
     @property
     def results(self) -> str:

@@ -30,19 +30,24 @@ def cluster_profiles(view: DataFrame, groups: int = 4, attempts: int = 6) -> Dat
     """
     profiles = materialize(daily_profiles(view))
     assigned = profiles.withColumn("group", F.lit(0))
-    if not profiles.isEmpty():
+    groups = min(groups, profiles.select("profile").distinct().count())
+    if groups > 1:
         vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
-        trials = [KMeans(k=groups, seed=seed, maxIter=50, tol=1e-3, predictionCol="group") for seed in range(attempts)]
+        # With a seeding step to spare per group, even rare profiles are found; too few seeds are an error.
+        trials = [
+            KMeans(k=groups, seed=seed, initSteps=groups + 1, maxIter=50, tol=1e-3, predictionCol="group")
+            for seed in range(attempts)
+        ]
         fitted = run_concurrently(view.sparkSession, lambda trial: trial.fit(vectors), trials)
         assigned = min(fitted, key=lambda model: model.summary.trainingCost).transform(vectors).drop("features")
 
     # K-means may leave a group empty. The worst fitting profile of a mixed group then starts a new one.
-    for new_group in range(groups, 2 * groups):
-        measured, found = _measure(assigned)
-        if found == groups or not (worst := measured.where("is_mixed").orderBy(F.desc("distance"), "station_id").first()):
-            break
+    measured, found = _measure(assigned)
+    while found < groups:
+        worst = measured.where("is_mixed").orderBy(F.desc("distance"), "station_id").first()
         leaves = F.col("profile") == F.lit(worst.profile)
-        assigned = assigned.withColumn("group", F.when(leaves, new_group).otherwise(F.col("group")))
+        assigned = assigned.withColumn("group", F.when(leaves, groups + found).otherwise(F.col("group")))
+        measured, found = _measure(assigned)
 
     peak_hour = F.array_position("profile", F.array_max("profile")) - 1
     return measured.select("station_id", peak_hour.cast("int").alias("peak_hour"), "cluster_no", "distance")

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS_SETTING = "spark.docklake.lookup.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 HOT_KEY_SHARE = 0.002
 SALTS = 256
+STREAM_SALTS = 16
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -24,13 +25,20 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return _salted_join(rows, table, keys, how)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    if rows.isStreaming:
+        # Nobody knows which keys a stream will favour, so all are spread a little.
+        return F.lit(STREAM_SALTS)
     key_hash = F.xxhash64(*keys)
     # The frequent-items summary holds at most 1 / HOT_KEY_SHARE keys, whatever the input.
     hot_keys = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    last_salt = F.when(key_hash.isin(hot_keys), SALTS - 1).otherwise(0)
+    return F.when(key_hash.isin(hot_keys), SALTS).otherwise(1)
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    salts = _salts_per_key(rows, keys)
     # The salt comes from the row's content, so a retried task sends every row where it went before.
     # Exact copies share a salt; adaptive execution splits a partition that they overfill.
-    scattered = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), last_salt + 1))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    scattered = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return scattered.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -1,22 +1,49 @@
 """JSON decoding with a declared schema that accepts only complete, well-formed documents.
 
-``from_json`` stops reading after the first value, so it takes ``{"a": 1} junk`` for an object. Here the
-text becomes the first element of an array whose second element is a seal made from a hash of the text.
-The seal comes out in second place only if the text was exactly one value, and one parse tells both.
+``from_json`` alone is too lenient in two ways. It stops after the first value, so it takes
+``{"a": 1} junk`` for an object. Here the text becomes the first element of an array whose second is a
+seal made from a hash of the text; the seal comes out second only if the text was exactly one value.
+And it skips a field that it can't read, whether the type is wrong or the syntax. The few rows where that
+happens are parsed a second time to tell which.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docklake.operators.projection import compute_once
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_doubtful",
+}
+
+
+def _sealed(text: str, opening: str, between: str, closing: str) -> Column:
+    return F.concat(F.lit(opening), text, F.lit(between), F.xxhash64(text).cast("string"), F.lit(closing))
+
+
+def is_json(text: str) -> Column:
+    """Whether column ``text`` holds one well-formed JSON value of any kind."""
+    elements = F.from_json(_sealed(text, "[", ",", "]"), "array<string>", _OPTIONS)
+    return F.slice(elements, 2, 2).eqNullSafe(F.array(F.xxhash64(text).cast("string")))
+
 
+def _decode(
+    frame: DataFrame, text: str, output: str, value_type: str, seal: str, find_seal: Callable[[Column], Column]
+) -> DataFrame:
+    """Add the value of ``text``. ``seal`` is a value of the same type, with ``#`` where the hash goes."""
+    before_hash, after_hash = seal.split("#")
+    document = _sealed(text, '{"pair":[', f",{before_hash}", after_hash + "]}")
+    schema = f"pair array<{value_type}>, _doubtful string"
+    parsed = compute_once(frame, **{output: F.from_json(document, schema, _OPTIONS)})
 
-def _parse_sealed(text: str, element_type: str, before_seal: str = "", after_seal: str = "") -> Column:
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(f",{before_seal}"), seal, F.lit(f"{after_seal}]"))
-    return F.from_json(sealed, f"array<{element_type}>", _STANDARD_JSON)
+    pair, doubtful = F.col(output)["pair"], F.col(output)["_doubtful"]
+    sealed = (F.size(pair) == 2) & (find_seal(F.get(pair, 1))["_seal"] == F.xxhash64(text))
+    well_formed = sealed & (doubtful.isNull() | is_json(text))
+    return compute_once(parsed, **{output: F.when(well_formed, F.get(pair, 0))})
 
 
 def with_json_object(frame: DataFrame, text: str, fields: str, output: str) -> DataFrame:
@@ -24,22 +51,11 @@ def with_json_object(frame: DataFrame, text: str, fields: str, output: str) -> D
 
     A field that is absent or of the wrong type is null without affecting the others.
     """
-    parsed = compute_once(frame, **{output: _parse_sealed(text, f"struct<{fields}, _seal bigint>", '{"_seal":', "}")})
-    value, seal = F.get(output, 0), F.get(output, 1)
-    intact = (F.size(output) == 2) & (seal["_seal"] == F.xxhash64(text))
-    return parsed.withColumn(output, F.when(intact, value))
+    return _decode(frame, text, output, f"struct<{fields}, _seal bigint>", '{"_seal":#}', lambda seal: seal)
 
 
 def with_json_records(frame: DataFrame, text: str, fields: str, output: str) -> DataFrame:
     """Decode column ``text`` into an array of structs, which is null unless it is an array of objects."""
     records = f"array<struct<{fields}, _seal bigint>>"
-    parsed = compute_once(frame, **{output: _parse_sealed(text, records, '[{"_seal":', "}]")})
-    value, seal = F.get(output, 0), F.get(F.get(output, 1), 0)
-    intact = (F.size(output) == 2) & (seal["_seal"] == F.xxhash64(text))
-    return parsed.withColumn(output, F.when(intact & F.forall(value, F.isnotnull), value))
-
-
-def is_json(text: str) -> Column:
-    """Whether column ``text`` holds one well-formed JSON value of any kind."""
-    after_value = F.slice(_parse_sealed(text, "string"), 2, 2)
-    return after_value.eqNullSafe(F.array(F.xxhash64(text).cast("string")))
+    decoded = _decode(frame, text, output, records, '[{"_seal":#}]', lambda seal: F.get(seal, 0))
+    return decoded.withColumn(output, F.when(F.forall(output, F.isnotnull), F.col(output)))

@@ -10,6 +10,7 @@ from docklake.functions import utc
 from docklake.functions.text import is_blank
 from docklake.operators.projection import union_all
 from docklake.operators.strict_json import with_json_records
+from docklake.storage import literal_path
 
 ARCHIVE_PATTERN = "*.gz"
 
@@ -26,8 +27,11 @@ def read_archive_lines(spark: SparkSession, folders: Mapping[date, str]) -> Data
     the far slower JSON decoding of a large town's file to the whole cluster.
     """
     reader = spark.read.schema("line_text string").option("pathGlobFilter", ARCHIVE_PATTERN)
-    days = (reader.text(folder).withColumn("archive_date", F.lit(day)) for day, folder in folders.items())
-    return union_all(days).hint("rebalance")
+    lines = union_all(
+        reader.text(literal_path(folder)).withColumn("archive_date", F.lit(day))
+        for day, folder in folders.items()
+    )
+    return lines.hint("rebalance")
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:

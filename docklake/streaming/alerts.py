@@ -10,7 +10,6 @@ from docklake.operators.timeline import Timeline
 from docklake.sinks.keyed import KeyedTable
 from docklake.streaming.job import Batch, cached
 from docklake.streaming.live_table import UpsertedTable
-from docklake.streaming.monitors import first_arrivals
 
 # Clearing takes more bikes than raising, so a station that hovers at the limit doesn't flap.
 RECOVERED_BIKES = 3
@@ -34,7 +33,7 @@ class ShortageAlerts(UpsertedTable):
     def write(self, batch: Batch) -> None:
         """Carry each station's current spell through the batch, and store the alerts that this changes."""
         current = KeyedTable(self.lake.spark, self.lake.serving(f"{self.name}_state"), _SPELL_SCHEMA, ["station_id"])
-        with cached(first_arrivals(batch.rows)) as arrived:
+        with cached(batch.rows.select("station_id", "msg_offset", "ts_utc", "bikes")) as arrived:
             resumed = current.read(before=batch.number).join(arrived.select("station_id").distinct(), "station_id")
             with cached(_spells(arrived, resumed)) as spells:
                 alerts = spells.where("alerting").withColumnsRenamed({"since": "raised_at", "followed_at": "cleared_at"})
@@ -54,12 +53,14 @@ def _spells(arrived: DataFrame, resumed: DataFrame) -> DataFrame:
         (F.col("event_count") - 1).alias("earlier_events"),
     )
     time = F.col("ts_utc")
+    # An event counts if it has the latest time so far; the inverted offset gives a tie to the first to arrive.
+    claim = F.struct(time, F.bitwise_not("msg_offset").alias("inverted_offset"))
     by_arrival = Timeline.by_number(
         arrived.unionByName(stand_ins, allowMissingColumns=True), "station_id", "msg_offset"
-    ).with_running(F.max, latest_ts=time)
+    ).with_running(F.max, record=claim)
 
     # What is left rises in time as well as in offset, so the slices serve for both.
-    counted = replace(by_arrival, rows=by_arrival.rows.where(time == F.col("latest_ts")), order="ts_utc")
+    counted = replace(by_arrival, rows=by_arrival.rows.where(claim == F.col("record")), order="ts_utc")
     signals = counted.with_running(
         F.max, ran_low=F.when(nearly_empty(), time), recovered=F.when(F.col("bikes") >= RECOVERED_BIKES, time)
     )

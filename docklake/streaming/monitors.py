@@ -14,6 +14,7 @@ from docklake.functions import utc
 from docklake.functions.measures import nearly_empty, occupancy_rate, percent
 from docklake.operators.lookup import lookup_join
 from docklake.schemas import column_names
+from docklake.session import materialize
 from docklake.sinks.parquet import append_once, read_appended
 from docklake.sources.messages import classify, events
 from docklake.streaming.job import Batch, cached
@@ -96,7 +97,7 @@ class FirstEvents(AppendedTable):
 
     def write(self, batch: Batch) -> None:
         """Add the batch's first event of each station and time that the table doesn't have."""
-        with cached(first_arrivals(batch.rows)) as firsts:
+        with cached(_first_arrivals(batch.rows)) as firsts:
             seen = _read_hours_of(firsts, self.path, self.schema)
             _append_by_hour(firsts.join(seen, ["station_id", "ts_utc"], "anti"), self.path, batch)
 
@@ -105,7 +106,7 @@ class FirstEvents(AppendedTable):
         return super().read().drop(HOUR_COLUMN)
 
 
-def first_arrivals(readings: DataFrame) -> DataFrame:
+def _first_arrivals(readings: DataFrame) -> DataFrame:
     """The event with the smallest offset for each station and time."""
     return readings.groupBy("station_id", "ts_utc").agg(
         F.min("msg_offset").alias("msg_offset"),
@@ -172,19 +173,25 @@ def usual_levels(view: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class UnusualLevels(AppendedTable):
-    """The events whose occupancy is far from the ``usual`` level of their station and hour."""
+    """The events whose occupancy is far from the usual level of their station and hour.
 
-    usual: DataFrame
+    That level is worked out when the job starts, from the open observations in ``history`` or else from
+    those of the lake's curated table.
+    """
+
+    history: DataFrame | None = None
 
     name = "unusual_levels"
     schema = "msg_offset bigint, station_id bigint, ts_utc timestamp, occupancy_rate bigint, usual_rate bigint"
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         """The flagged events."""
+        history = self.lake.curated.read_partition() if self.history is None else self.history
+        usual = materialize(usual_levels(history))
         rate = F.round(percent("bikes", "capacity")).try_cast("bigint")
         rated = events(messages).withColumns({"hour": utc.hour_of_day("ts_utc"), "occupancy_rate": rate})
         return (
-            lookup_join(rated, self.usual, ["station_id", "hour"])
+            lookup_join(rated, usual, ["station_id", "hour"])
             .where(F.abs(F.col("occupancy_rate") - F.col("usual_rate")) > UNUSUAL_POINTS)
             .select(column_names(self.schema))
         )

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from docklake import schemas
 from docklake.cleaning.queries import prepare_stations
 from docklake.lake import new_lake
-from docklake.session import materialize
 from docklake.sinks.parquet import read_appended
 from docklake.sources.messages import live_rows, with_payload
 from docklake.sources.tables import read_open_observations, read_table, stream_table
@@ -103,5 +102,5 @@ def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_unusual_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the events that are far from their station's usual level in the open observations."""
-    usual = materialize(monitors.usual_levels(read_open_observations(spark, data_dir)))
-    return _caught_up(monitors.UnusualLevels(new_lake(spark), usual), data_dir)
+    history = read_open_observations(spark, data_dir)
+    return _caught_up(monitors.UnusualLevels(new_lake(spark), history), data_dir)
