@@ -6,7 +6,6 @@ Plain casts are too lenient for raw feeds: they would take ``2024`` or ``10:30``
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WHITE_SPACE = " \t\n\x0b\f\r"
 _INTEGER = r"^\s*[+-]?\d+\s*\z"
 _DATE_AND_TIME = r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
@@ -24,10 +23,8 @@ def parse_integer(text: Column) -> Column:
 
 def parse_time(text: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` or ISO 8601 text as an instant; it is UTC unless the text names a zone."""
-    trimmed = F.btrim(text, F.lit(_WHITE_SPACE))
-    with_zone = (
-        F.when(text.rlike(rf"^{_DATE_AND_TIME}\z"), F.concat(text, F.lit("Z")))
-        .when(trimmed.rlike(rf"^{_DATE_AND_TIME}\z"), F.concat(trimmed, F.lit("Z")))
-        .when(trimmed.rlike(rf"^{_DATE_AND_TIME}{_ZONE}\z"), trimmed)
+    with_zone = F.coalesce(
+        F.when(text.rlike(rf"^\s*{_DATE_AND_TIME}\s*\z"), F.concat(text, F.lit("Z"))),
+        F.when(text.rlike(rf"^\s*{_DATE_AND_TIME}{_ZONE}\s*\z"), text),
     )
     return with_zone.try_cast("timestamp")

@@ -6,16 +6,6 @@ from pyspark.sql import functions as F
 from docklake.functions.text import parse_integer
 
 
-def field(value: Column, path: str) -> Column:
-    """A nested value by dotted path. It is SQL null only if absent; a JSON null stays a variant."""
-    return F.try_variant_get(value, f"$.{path}", "variant")
-
-
-def is_object(value: Column) -> Column:
-    """Whether the value is a JSON object."""
-    return value.try_cast("struct<any_field: variant>").isNotNull()
-
-
 def as_string(value: Column) -> Column:
     """The text of a JSON string."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
@@ -28,4 +18,6 @@ def as_number(value: Column) -> Column:
 
 def as_integer(value: Column) -> Column:
     """A JSON integer, or a JSON string that spells one. Numbers with fraction or exponent don't count."""
-    return parse_integer(F.when(F.schema_of_variant(value).isin("BIGINT", "STRING"), value.cast("string")))
+    kind = F.schema_of_variant(value)
+    spelled = parse_integer(value.cast("string"))
+    return F.when(kind == "BIGINT", value.try_cast("bigint")).when(kind == "STRING", spelled)

@@ -16,8 +16,8 @@ _EXPONENT_BIAS = 1023
 
 def little_endian_double(data: Column, first_byte: int) -> Column:
     """The double in eight bytes starting at ``first_byte`` (from 1), or null if the data ends earlier."""
-    big_endian = F.concat(*(F.substring(data, first_byte + byte, 1) for byte in reversed(range(8))))
-    bits = F.conv(F.hex(big_endian), 16, -10).cast("bigint")
+    big_endian = F.regexp_replace(F.hex(F.substring(data, first_byte, 8)), "(..)" * 8, "$8$7$6$5$4$3$2$1")
+    bits = F.conv(big_endian, 16, -10).cast("bigint")
     exponent = F.shiftrightunsigned(bits, _FRACTION_BITS).bitwiseAND(_EXPONENT_MASK)
     fraction = bits.bitwiseAND(2**_FRACTION_BITS - 1)
     unit = F.pow(F.lit(2.0), F.greatest(exponent, F.lit(1)) - _EXPONENT_BIAS - _FRACTION_BITS)

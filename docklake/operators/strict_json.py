@@ -1,14 +1,11 @@
 """JSON decoding with a declared schema that accepts only complete, well-formed documents.
 
-``from_json`` alone is too lenient in two ways. It stops after the first value, so it takes
-``{"a": 1} junk`` for an object. Here the text becomes the first element of an array whose second is a
-seal made from a hash of the text; the seal comes out second only if the text was exactly one value.
-And it skips a field that it can't read, whether the type is wrong or the syntax. The few rows where that
-happens are parsed a second time to tell which.
+``from_json`` alone is too lenient in two ways. It stops after the first value, so it takes ``{"a": 1} junk``
+for an object. And it skips a field that it can't read, whether the type is wrong or the syntax. Most texts
+rule out both at a glance: no field was skipped, and their only closing bracket is their last character.
+The others are parsed a second time.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,33 +14,29 @@ from docklake.operators.projection import compute_once
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_doubtful",
+    "columnNameOfCorruptRecord": "doubtful",
 }
 
-
-def _sealed(text: str, opening: str, between: str, closing: str) -> Column:
-    return F.concat(F.lit(opening), text, F.lit(between), F.xxhash64(text).cast("string"), F.lit(closing))
+_FLAT_OBJECT = r"^\{[^}]*+\}\z"
+_FLAT_ARRAY = r"^\[[^\]]*+\]\z"
 
 
-def is_json(text: str) -> Column:
-    """Whether column ``text`` holds one well-formed JSON value of any kind."""
-    elements = F.from_json(_sealed(text, "[", ",", "]"), "array<string>", _OPTIONS)
-    return F.slice(elements, 2, 2).eqNullSafe(F.array(F.xxhash64(text).cast("string")))
+def is_json(text: Column | str) -> Column:
+    """Whether text is one well-formed JSON value of any kind.
 
+    The text is put in an array ahead of its own hash, which comes out second and last only in that case.
+    """
+    seal = F.xxhash64(text).cast("string")
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "array<string>", _OPTIONS)
+    return F.slice(elements, 2, 2).eqNullSafe(F.array(seal))
 
-def _decode(
-    frame: DataFrame, text: str, output: str, value_type: str, seal: str, find_seal: Callable[[Column], Column]
-) -> DataFrame:
-    """Add the value of ``text``. ``seal`` is a value of the same type, with ``#`` where the hash goes."""
-    before_hash, after_hash = seal.split("#")
-    document = _sealed(text, '{"pair":[', f",{before_hash}", after_hash + "]}")
-    schema = f"pair array<{value_type}>, _doubtful string"
-    parsed = compute_once(frame, **{output: F.from_json(document, schema, _OPTIONS)})
 
-    pair, doubtful = F.col(output)["pair"], F.col(output)["_doubtful"]
-    sealed = (F.size(pair) == 2) & (find_seal(F.get(pair, 1))["_seal"] == F.xxhash64(text))
-    well_formed = sealed & (doubtful.isNull() | is_json(text))
-    return compute_once(parsed, **{output: F.when(well_formed, F.get(pair, 0))})
+def _decode(frame: DataFrame, text: str, output: str, value_type: str, flat_shape: str) -> DataFrame:
+    # Only a parser of objects reports that it skipped something, so every text becomes a field of one.
+    document = F.concat(F.lit('{"value":'), text, F.lit("}"))
+    parsed = compute_once(frame, **{output: F.from_json(document, f"value {value_type}, doubtful string", _OPTIONS)})
+    plainly_whole = F.col(output)["doubtful"].isNull() & F.col(text).rlike(flat_shape)
+    return compute_once(parsed, **{output: F.when(plainly_whole | is_json(text), F.col(output)["value"])})
 
 
 def with_json_object(frame: DataFrame, text: str, fields: str, output: str) -> DataFrame:
@@ -51,11 +44,10 @@ def with_json_object(frame: DataFrame, text: str, fields: str, output: str) -> D
 
     A field that is absent or of the wrong type is null without affecting the others.
     """
-    return _decode(frame, text, output, f"struct<{fields}, _seal bigint>", '{"_seal":#}', lambda seal: seal)
+    return _decode(frame, text, output, f"struct<{fields}>", _FLAT_OBJECT)
 
 
 def with_json_records(frame: DataFrame, text: str, fields: str, output: str) -> DataFrame:
     """Decode column ``text`` into an array of structs, which is null unless it is an array of objects."""
-    records = f"array<struct<{fields}, _seal bigint>>"
-    decoded = _decode(frame, text, output, records, '[{"_seal":#}]', lambda seal: F.get(seal, 0))
+    decoded = _decode(frame, text, output, f"array<struct<{fields}>>", _FLAT_ARRAY)
     return decoded.withColumn(output, F.when(F.forall(output, F.isnotnull), F.col(output)))

@@ -14,6 +14,9 @@ from docklake.sources.raw import RawFeed
 log = logging.getLogger(__name__)
 
 DEFAULT_FILE_BYTES = 128 << 20
+# A file of that size holds tens of millions of rows. A feed that would fit in one is still shared by a few tasks.
+FEW_TASKS = 8
+ROWS_WORTH_A_TASK = 50_000
 
 
 def compact_live(feed: RawFeed, target: str, file_bytes: int = DEFAULT_FILE_BYTES) -> DataFrame:
@@ -24,7 +27,7 @@ def compact_live(feed: RawFeed, target: str, file_bytes: int = DEFAULT_FILE_BYTE
     """
     rows = feed.read()
     expected = rows.count()
-    tasks = max(1, math.ceil(feed.size() / file_bytes))
+    tasks = max(math.ceil(feed.size() / file_bytes), min(FEW_TASKS, 1 + expected // ROWS_WORTH_A_TASK))
     # Equal ranges give a heavy day many files and let light days share a task.
     arranged = rows.withColumn("event_date", utc.date_of(parse_time(F.col("ts_utc")))).repartitionByRange(
         tasks, "event_date", "ts_utc", "station_id", "file_name"

@@ -6,7 +6,6 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docklake.operators.lookup import lookup_join
 from docklake.schemas import CURATED_COLUMNS
 from docklake.session import materialize
 from docklake.sinks.curated import CuratedTable
@@ -39,10 +38,10 @@ def merge_live(table: CuratedTable, live: DataFrame) -> DataFrame:
     # The time range lets Parquet statistics rule out most of a large table.
     earliest, latest = source.agg(*(F.unix_micros(end("ts_utc")) for end in (F.min, F.max))).first()
     in_range = F.col("ts_utc").between(F.timestamp_micros(F.lit(earliest)), F.timestamp_micros(F.lit(latest)))
-    outdated = materialize(lookup_join(stored.where(in_range).select(*KEY, "file"), source_keys, KEY, "semi"))
+    outdated = materialize(stored.where(in_range).select(*KEY, "file").join(source_keys, KEY, "semi"))
     files = [row.file for row in outdated.select("file").distinct().collect()]
 
-    survivors = lookup_join(stored.where(F.col("file").isin(files)), source_keys, KEY, "anti")
+    survivors = stored.where(F.col("file").isin(files)).join(source_keys, KEY, "anti")
     append_once(
         survivors.select(CURATED_COLUMNS).unionByName(source),
         table.path,
@@ -59,6 +58,6 @@ def merge_live(table: CuratedTable, live: DataFrame) -> DataFrame:
 def with_merge_actions(rows: DataFrame, actions: DataFrame) -> DataFrame:
     """The rows of a merged table, each with what the merge did; the rest were 'kept'."""
     is_live = F.col("status").isNull()
-    live = lookup_join(rows.where(is_live), actions, KEY, "left")
+    live = rows.where(is_live).join(actions, KEY, "left")
     both = live.unionByName(rows.where(~is_live), allowMissingColumns=True)
     return both.select(*CURATED_COLUMNS, F.coalesce("merge_action", F.lit("kept")).alias("merge_action"))

@@ -24,11 +24,25 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-DEFAULT_SETTINGS = {
+# These apply wherever the session has no value of its own.
+PREFERRED_SETTINGS = {
+    # A reading compresses to a few bytes, so Spark's smallest tasks would hold a million rows and leave cores idle.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A cached micro-batch gets as many partitions, and so output files, as its size calls for.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
+# These apply to a session that the library starts.
+STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # Streaming jobs build the same plans for every batch. Keep their compiled code, and skip the JVM calls
+    # that record where in Python each expression was written.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -36,15 +50,16 @@ def get_session(
     app_name: str = "docklake", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Storage endpoints and credentials come from the cluster's own settings."""
-    builder = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the few settings that the library needs to a session that was started elsewhere."""
-    for name, value in REQUIRED_SETTINGS.items():
+    """Apply the library's few SQL settings to a session that was started elsewhere."""
+    unset = {name: value for name, value in PREFERRED_SETTINGS.items() if spark.conf.get(name, None) is None}
+    for name, value in (REQUIRED_SETTINGS | unset).items():
         spark.conf.set(name, value)
     return spark
 
@@ -76,9 +91,8 @@ def materialize(frame: DataFrame) -> DataFrame:
     optimizer sees the real size. The table is removed when the application ends.
     """
     spark = frame.sparkSession
-    folder = new_work_folder(spark, "step")
-    frame.write.parquet(folder)
-    Storage(spark).remove_on_exit(folder)
+    folder = Storage(spark).scratch_folder(f"{shared_folder(spark)}/docklake")
+    frame.write.mode("append").parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 

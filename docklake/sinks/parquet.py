@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -88,15 +89,13 @@ def finish_appends(spark: SparkSession, table: str, token_prefix: str) -> None:
 
 
 def _publish(storage: Storage, table: str, token: str) -> None:
+    """Carry out a manifest. Files that an interrupted attempt has moved already stay where they are."""
     pending = f"{table}/{PENDING}/{token}"
     manifest = json.loads(storage.read_text(f"{pending}/{MANIFEST}"))
     # New files go in before old ones go out, so no row is ever missing from the table.
-    moves = [
-        (f"{pending}/{part}", f"{parent_folder(f'{table}/{part}')}/{token}_{base_name(part)}")
-        for part in manifest["add"]
-    ]
-    moves += [(f"{table}/{old}", f"{table}/{SUPERSEDED}/{token}/{old}") for old in manifest["supersede"]]
-    for source, target in moves:
-        if not storage.exists(target):
-            storage.move(source, target)
+    moves = [(f"{pending}/{part}", f"{parent_folder(part)}/{token}_{base_name(part)}") for part in manifest["add"]]
+    moves += [(f"{table}/{old}", f"{SUPERSEDED}/{token}/{old}") for old in manifest["supersede"]]
+    for source, place_in_table in moves:
+        with suppress(FileExistsError):
+            storage.move(source, f"{table}/{place_in_table}")
     storage.move(pending, f"{table}/{RECEIPTS}/{token}")

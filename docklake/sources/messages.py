@@ -12,8 +12,12 @@ from docklake.operators.strict_json import is_json, with_json_object
 
 
 def with_payload(messages: DataFrame) -> DataFrame:
-    """Add the seven landed fields as ``payload``, which is null unless the value is a JSON object."""
-    return with_json_object(messages, "msg_value", schemas.RAW_LIVE, "payload")
+    """Decode each value that is a JSON object into a ``payload`` of the seven landed fields.
+
+    Only the other messages keep their ``msg_value``, so the result is small enough to cache.
+    """
+    decoded = with_json_object(messages, "msg_value", schemas.RAW_LIVE, "payload")
+    return decoded.withColumn("msg_value", F.when(F.col("payload").isNull(), F.col("msg_value")))
 
 
 def live_rows(decoded: DataFrame) -> DataFrame:

@@ -113,7 +113,10 @@ class Storage:
             system, location = self._open(folder)
             system.delete(location, True)
 
-    def remove_on_exit(self, folder: str) -> None:
-        """Remove a scratch folder that this application has just created, when the application ends."""
+    def scratch_folder(self, parent: str) -> str:
+        """Create a new, empty folder that is removed when the application ends."""
+        folder = f"{parent}/scratch-{uuid.uuid4().hex}"
         system, location = self._open(folder)
+        system.mkdirs(location)
         system.deleteOnExit(location)
+        return folder

@@ -34,29 +34,32 @@ INTEGER_FIELDS = {
     "mechanical": "mechanical",
     "ebike": "ebike",
 }
+# A variant field is SQL null only if it is absent, which tells that from a JSON null.
+RECORD_TYPE = (
+    "struct<stationcode variant, numbikesavailable variant, capacity variant, mechanical variant, ebike variant, "
+    "is_renting string, name string, coordonnees_geo struct<lat variant, lon variant>>"
+)
 # What the API's is_renting says for a station in service.
 RENTING = "OUI"
 # The API has no weather, but readers of the topic expect these fields.
 WEATHER_FIELDS = ("temp_C", "precip_mm", "wind_mps")
 
 
-def _event(record: Column) -> Column:
+def _event(fields: Column) -> Column:
     def integer(name: str) -> Column:
-        value = variant.field(record, name)
-        return F.when(value.isNull(), 0).otherwise(variant.as_integer(value))
+        return F.when(fields[name].isNull(), 0).otherwise(variant.as_integer(fields[name]))
 
     def coordinate(name: str) -> Column:
-        return F.nullif(variant.as_number(variant.field(record, f"coordonnees_geo.{name}")), F.lit(0.0))
+        return F.nullif(variant.as_number(fields["coordonnees_geo"][name]), F.lit(0.0))
 
-    renting = variant.field(record, "is_renting").cast("string") == RENTING
     return F.struct(
         "ts_utc",
         "tbin_utc",
         *(integer(source).alias(name) for name, source in INTEGER_FIELDS.items()),
-        F.when(renting, OPERATIVE).otherwise(CLOSED).alias("status"),
+        F.when(fields["is_renting"] == RENTING, OPERATIVE).otherwise(CLOSED).alias("status"),
         coordinate("lat").alias("lat"),
         coordinate("lon").alias("lon"),
-        variant.field(record, "name").cast("string").alias("name"),
+        fields["name"].alias("name"),
         *(F.lit(None).cast("double").alias(name) for name in WEATHER_FIELDS),
     )
 
@@ -81,12 +84,11 @@ def to_messages(pages: DataFrame) -> DataFrame:
         .where(F.col("record_no").isNotNull() | F.col("page_fault").isNotNull())
     )
 
-    record, event = F.col("record"), F.col("event")
-    rules = {"not_object": variant.is_object(record)}
+    record, fields, event = F.col("record"), F.col("fields"), F.col("event")
+    decoded = compute_once(compute_once(records, fields=record.try_cast(RECORD_TYPE)), event=_event(fields))
+    rules = {"not_object": fields.isNotNull()}
     rules |= {source: event[name].isNotNull() for name, source in INTEGER_FIELDS.items()}
-    judged = compute_once(records, event=_event(record)).withColumn(
-        "reason", F.coalesce("page_fault", first_failure(rules))
-    )
+    judged = decoded.withColumn("reason", F.coalesce("page_fault", first_failure(rules)))
     accepted = F.col("reason").isNull()
     return judged.select(
         "page_id",
@@ -105,7 +107,7 @@ def rejected(outcomes: DataFrame) -> DataFrame:
 
 def decode_events(messages: DataFrame) -> DataFrame:
     """Published messages as their key and one lower-case column per event field."""
-    fields = messages.select("msg_key", F.from_json("msg_value", EVENT_SCHEMA).alias("event")).select("msg_key", "event.*")
+    fields = messages.withColumn("event", F.from_json("msg_value", EVENT_SCHEMA)).select("msg_key", "event.*")
     return fields.toDF(*(name.lower() for name in fields.columns))
 
 
