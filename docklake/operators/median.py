@@ -4,9 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docklake.operators.lookup import lookup_join
+from docklake.operators.timeline import SLICE, Timeline
 from docklake.session import materialize
 
 BUCKETS_PER_DOUBLING = 64
+SLICES_PER_BUCKET = 4096
+
+_MIDDLE_RANKS = ("lower_rank", "upper_rank")
 
 
 def _holds(rank: str) -> Column:
@@ -14,30 +18,36 @@ def _holds(rank: str) -> Column:
     return F.col(rank).between(F.col("below") + 1, F.col("below") + F.col("count"))
 
 
+def _middle_buckets(bucketed: DataFrame, key: str) -> DataFrame:
+    """Each key's one or two middle buckets, its middle ranks, and how many values lie ``below`` those buckets."""
+    whole_key = Window.partitionBy(key)
+    total = F.sum("count").over(whole_key)
+    ranked = bucketed.groupBy(key, "bucket").count()
+    ranked = ranked.withColumns(
+        {
+            "below": F.sum("count").over(whole_key.orderBy("bucket")) - F.col("count"),
+            "lower_rank": F.shiftright(total + 1, 1),
+            "upper_rank": F.shiftright(total, 1) + 1,
+        }
+    )
+    middle = ranked.where(_holds("lower_rank") | _holds("upper_rank"))
+    return middle.select(key, "bucket", *_MIDDLE_RANKS, F.min("below").over(whole_key).alias("below"))
+
+
 def exact_median(rows: DataFrame, key: str, value: str) -> DataFrame:
     """The ``median`` of a non-null number per key; for an even count, the mean of the middle two.
 
     A histogram on a logarithmic scale, which has a bounded size per key and no trouble with outliers,
-    locates the middle. Only the distinct values of the one or two buckets there are then put in order.
+    locates the middle. Only the distinct values there are then put in order, and even those in slices.
     """
     number = F.col(value).cast("double")
-    bucket = F.floor(F.signum(number) * F.log2(F.abs(number) + 1) * BUCKETS_PER_DOUBLING)
-    bucketed = rows.select(key, value, bucket.alias("bucket"))
-
-    buckets_in_order = Window.partitionBy(key).orderBy("bucket")
-    total = F.sum("count").over(buckets_in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    histogram = bucketed.groupBy(key, "bucket").count()
-    ranked = histogram.withColumns(
-        {
-            "below": F.sum("count").over(buckets_in_order) - F.col("count"),
-            "lower_rank": F.shiftright(total + 1, 1),
-            "upper_rank": F.shiftright(total, 1) + 1,
-        }
-    )
-    middle = materialize(ranked.where(_holds("lower_rank") | _holds("upper_rank")).drop("count"))
+    scale = F.signum(number) * F.log2(F.abs(number) + 1) * BUCKETS_PER_DOUBLING
+    bucketed = rows.select(key, value, F.floor(scale).alias("bucket"))
+    middle = materialize(_middle_buckets(bucketed, key))
 
     candidates = lookup_join(bucketed, middle, [key, "bucket"]).groupBy(*middle.columns, value).count()
-    through = F.sum("count").over(Window.partitionBy(key, "bucket").orderBy(value))
-    placed = candidates.withColumn("below", F.col("below") + through - F.col("count"))
-    lower, upper = (F.max(F.when(_holds(rank), number)) for rank in ("lower_rank", "upper_rank"))
+    in_order = Timeline(candidates.withColumn(SLICE, F.floor(scale * SLICES_PER_BUCKET)), key, value)
+    placed = in_order.with_running(F.sum, through=F.col("count")).rows
+    placed = placed.withColumn("below", F.col("below") + F.col("through") - F.col("count"))
+    lower, upper = (F.max(F.when(_holds(rank), number)) for rank in _MIDDLE_RANKS)
     return placed.groupBy(key).agg(((lower + upper) / 2).alias("median"))

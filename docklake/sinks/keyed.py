@@ -18,9 +18,9 @@ COMPLETE = "_COMPLETE"
 class KeyedTable:
     """A table with one row per key and a single writer.
 
-    Each upsert writes its rows to a folder of its own, named by a rising version number, and readers take
-    the latest row per key. Every ``snapshot_every`` versions the whole table is written instead, so readers
-    never need more folders than that. Writing a version again replaces it, which makes retries harmless.
+    Each upsert writes its changes to a folder of its own, named by a rising version number. Every
+    ``snapshot_every`` versions the whole table is written instead, and readers lay only the changes since
+    then over that snapshot. Writing a version again replaces it, which makes retries harmless.
     """
 
     spark: SparkSession
@@ -35,46 +35,45 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood ``before`` a version."""
-        needed = []
+        newest_first = []
         for version, folder in sorted(self._folders().items(), reverse=True):
             if before is None or version < before:
-                needed.append(f"{self.path}/{folder}")
+                newest_first.append(f"{self.path}/{folder}")
                 if folder.endswith("snapshot"):
                     break
-        if not needed:
+        if not newest_first:
             return small_table(self.spark, [], self.schema)
-        stored = self.spark.read.schema(f"{self.schema}, _version bigint, _removed boolean").parquet(*needed)
-        current = stored if len(needed) == 1 else self._latest_per_key(stored)
-        return current.where(~F.col("_removed")).select(column_names(self.schema))
+        reader = self.spark.read.schema(f"{self.schema}, _removed boolean, _version bigint")
+        *changes, snapshot = newest_first
+        rows = reader.parquet(snapshot)
+        if changes:
+            rows = self._apply(self._latest_per_key(reader.parquet(*changes)), to=rows)
+        return rows.where(~F.col("_removed")).select(column_names(self.schema))
 
     def upsert(self, rows: DataFrame, version: int, remove: DataFrame | None = None) -> None:
-        """Insert or replace ``rows`` and drop the keys in ``remove``. No key may occur twice among them."""
+        """Insert or replace ``rows`` and drop the keys in ``remove``. No key may be null or occur twice."""
         latest = self.next_version() - 1
         if version < latest:
             raise ValueError(f"{self.path} is at version {latest}; it can't take version {version}.")
-        changes = self._stamp(rows, version)
+        changes = rows.select(column_names(self.schema)).withColumn("_removed", F.lit(False))
         if remove is not None:
-            removals = remove.select(*self.keys).withColumns(self._stamps(version, removed=True))
+            removals = remove.select(*self.keys).withColumn("_removed", F.lit(True))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         kind = "changes" if version % self.snapshot_every else "snapshot"
         if kind == "snapshot" and version > 0:
-            earlier = self._stamp(self.read(before=version), version - 1)
-            changes = self._latest_per_key(earlier.unionByName(changes)).where(~F.col("_removed"))
+            earlier = self.read(before=version).withColumn("_removed", F.lit(False))
+            changes = self._apply(changes, to=earlier).where(~F.col("_removed"))
         folder = f"{self.path}/{version:012d}-{kind}"
-        replace_table(changes, folder)
+        replace_table(changes.withColumn("_version", F.lit(version).cast("bigint")), folder)
         Storage(self.spark).write_text(f"{folder}/{COMPLETE}")
 
     def _folders(self) -> dict[int, str]:
         complete = map(parent_folder, Storage(self.spark).find(self.path, f"*/{COMPLETE}"))
         return {int(folder.partition("-")[0]): folder for folder in complete}
 
-    @staticmethod
-    def _stamps(version: int, removed: bool) -> dict:
-        return {"_version": F.lit(version).cast("bigint"), "_removed": F.lit(removed)}
+    def _apply(self, changes: DataFrame, to: DataFrame) -> DataFrame:
+        return to.join(changes, list(self.keys), "anti").unionByName(changes)
 
-    def _stamp(self, rows: DataFrame, version: int) -> DataFrame:
-        return rows.select(column_names(self.schema)).withColumns(self._stamps(version, removed=False))
-
-    def _latest_per_key(self, stored: DataFrame) -> DataFrame:
-        latest = F.max_by(F.struct(*stored.columns), "_version")
-        return stored.groupBy(*self.keys).agg(latest.alias("latest")).select("latest.*")
+    def _latest_per_key(self, changes: DataFrame) -> DataFrame:
+        latest = F.max_by(F.struct(*changes.columns), "_version")
+        return changes.groupBy(*self.keys).agg(latest.alias("latest")).select("latest.*")

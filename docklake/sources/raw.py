@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docklake.operators.projection import union_all
+from docklake.sources.tables import small_table
 from docklake.storage import Storage, literal_path
 
 # The raw files that jobs read. Temporary files and stray copies have other names.
@@ -19,6 +21,13 @@ def name_matches(pattern: str) -> Column:
     return F.col("file_name").like(re.sub(r"([\\%_])", r"\\\1", pattern).replace("*", "%"))
 
 
+def _name_in_path(from_end: int) -> Column:
+    """One part of the path of a row's file: 1 is the file's own name, and 2 that of its folder."""
+    # The path is URL-encoded, except that a plus sign stands for itself.
+    encoded = F.substring_index(F.substring_index("_metadata.file_path", "/", -from_end), "/", 1)
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
 @dataclass(frozen=True)
 class RawFeed:
     """The raw files of one feed. A raw file is a Parquet file or, when Spark wrote it, a folder of parts.
@@ -35,7 +44,7 @@ class RawFeed:
 
     def file_names(self) -> set[str]:
         """The names of the raw files that match the pattern."""
-        names = set(self._loose_names())
+        names = set(Storage(self.spark).find(self.folder, self.pattern))
         if self.packed:
             names.update(row.file_name for row in self._read_packed().select("file_name").distinct().collect())
         return names
@@ -50,11 +59,16 @@ class RawFeed:
 
         Other files are never opened, so a half-written temporary file does no harm.
         """
-        rows = self._read_loose([name for name in self._loose_names() if only is None or name in only])
-        if not self.packed:
-            return rows
-        packed = self._read_packed()
-        return rows.unionByName(packed if only is None else packed.where(F.col("file_name").isin(*only)))
+        storage, folder, parts = Storage(self.spark), literal_path(self.folder), f"{self.pattern}/part-*"
+        singles = self.spark.read.schema(self.schema).option("pathGlobFilter", self.pattern)
+        sources = [self._read_packed()] if self.packed else []
+        if storage.exists(self.folder):
+            sources.append(singles.parquet(folder).withColumn("file_name", _name_in_path(from_end=1)))
+        if storage.has_match(self.folder, parts):
+            in_parts = self.spark.read.schema(self.schema).parquet(f"{folder}/{parts}")
+            sources.append(in_parts.withColumn("file_name", _name_in_path(from_end=2)))
+        rows = union_all(sources or [small_table(self.spark, [], self._schema_with_name)])
+        return rows if only is None else rows.where(F.col("file_name").isin(list(only)))
 
     def stream(self) -> DataFrame:
         """The rows of matching single files in the folder, as they appear there."""
@@ -62,17 +76,9 @@ class RawFeed:
         reader = self.spark.readStream.schema(self.schema).option("pathGlobFilter", self.pattern)
         return reader.parquet(self.folder)
 
-    def _loose_names(self) -> list[str]:
-        return Storage(self.spark).find(self.folder, self.pattern)
-
-    def _read_loose(self, names: list[str]) -> DataFrame:
-        paths = [literal_path(f"{self.folder}/{name}") for name in names]
-        rows = self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*paths)
-        # The path is URL-encoded, except that a plus sign stands for itself.
-        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-        below_folder = F.substring_index(path, f"{Storage(self.spark).absolute(self.folder)}/", -1)
-        return rows.withColumn("file_name", F.substring_index(below_folder, "/", 1))
+    @property
+    def _schema_with_name(self) -> str:
+        return f"{self.schema}, file_name string"
 
     def _read_packed(self) -> DataFrame:
-        rows = self.spark.read.schema(f"{self.schema}, file_name string").parquet(self.packed)
-        return rows.where(name_matches(self.pattern))
+        return self.spark.read.schema(self._schema_with_name).parquet(self.packed).where(name_matches(self.pattern))

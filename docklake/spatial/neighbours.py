@@ -46,7 +46,8 @@ def nearest_bike_when_empty(observations: DataFrame, radius_m: int = 500, min_bi
 
 def neighbour_correlation(view: DataFrame, radius_m: int = 300, min_hours: int = 24) -> DataFrame:
     """The Pearson correlation of nearby stations' hourly peak stock; null if either never changes."""
-    located = locate(observed_stations(view).select("station_id", "lat", "lon"))
+    long_observed = observed_stations(view).where(F.col("observations") >= min_hours)
+    located = locate(long_observed.select("station_id", "lat", "lon"))
     pairs = (
         Grid.for_radius(located, radius_m)
         .pairs(located)

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from docklake.functions.measures import nearly_empty, nearly_full
 from docklake.operators.graph import deduct, greedy_transfers
+from docklake.operators.lookup import lookup_join
 from docklake.operators.projection import union_all
 from docklake.operators.proximity import Grid, locate
+from docklake.operators.timeline import Timeline
 from docklake.session import materialize
 from docklake.spatial.positions import region
 
@@ -28,7 +30,51 @@ def _imbalances(observations: DataFrame) -> DataFrame:
     surplus = F.col("bikes") - F.floor(F.col("capacity") / 2)
     need = F.when(nearly_empty(), -surplus).alias("need")
     offer = F.when(~nearly_empty() & nearly_full(), surplus).alias("offer")
-    return locate(latest.select("station_id", "lat", "lon", offer, need))
+    return locate(latest.select("station_id", "lat", "lon", offer, need)).where(F.coalesce("offer", "need") > 0)
+
+
+def _stacked(stations: DataFrame) -> DataFrame:
+    """The stations that share their point with others, if no further station is so close that it rounds to 0 m."""
+    points = stations.groupBy("point").agg(F.min("station_id").alias("station_id"), F.count("*").alias("size"))
+    stacks = Grid.for_radius(points.where(F.col("size") > 1), radius_m=0)
+    clear = stacks.pairs(points).groupBy("other.point").count().where(F.col("count") == 1)
+    return lookup_join(stations, materialize(clear), ["point"], "semi")
+
+
+def _transfers_within_stacks(stations: DataFrame) -> DataFrame:
+    """The transfers among stations at one point, found without pairing them all.
+
+    There, givers and receivers are simply served in order of their ids. Laid end to end, the offers and
+    the needs cover the same line of bikes, and each overlap of an offer with a need is a transfer.
+    """
+    gives, receives = F.col("offer").isNotNull(), F.col("need").isNotNull()
+    in_id_order = Timeline.by_number(_stacked(stations), "point", "station_id")
+    totals = in_id_order.with_running(F.sum, offered=F.col("offer"), needed=F.col("need")).rows
+    end = F.when(gives, F.col("offered")).otherwise(F.col("needed"))
+    spans = materialize(totals.withColumns({"start": end - F.coalesce("offer", "need"), "end": end}))
+
+    span = F.struct("end", "station_id")
+    along_the_line = Timeline.by_number(spans, "point", "start")
+    met = along_the_line.with_running(F.max, giver=F.when(gives, span), receiver=F.when(receives, span)).rows
+    overlaps = met.select(
+        F.col("giver.station_id").alias("source"),
+        F.col("receiver.station_id").alias("target"),
+        F.lit(0).alias("cost"),
+        (F.least("giver.end", "receiver.end") - F.col("start")).alias("amount"),
+    )
+    return materialize(overlaps.dropna().where(F.col("amount") > 0).distinct())
+
+
+def _transfers_within_reach(givers: DataFrame, receivers: Grid) -> DataFrame:
+    routes = receivers.pairs(givers).select(
+        F.col("station_id").alias("source"),
+        F.col("other.station_id").alias("target"),
+        F.col("distance_m").alias("cost"),
+        "offer",
+        "other.need",
+        region(),
+    )
+    return greedy_transfers(routes)
 
 
 def rebalancing_plan(observations: DataFrame, radius_m: int = 2000) -> DataFrame:
@@ -40,21 +86,14 @@ def rebalancing_plan(observations: DataFrame, radius_m: int = 2000) -> DataFrame
     stations = materialize(_imbalances(observations))
     givers, receivers = stations.where(F.col("offer") > 0), stations.where(F.col("need") > 0)
     widest = Grid.for_radius(receivers, radius_m)
-    transfers = []
-    for grid in reversed([widest, *widest.finer_grids()]):
+    grids = [*reversed(widest.finer_grids()), widest]
+    transfers = [_transfers_within_stacks(stations)] if grids[0].crowded_cubes else []
+    for grid in grids:
         if transfers:
             givers = materialize(deduct(givers, "station_id", "offer", transfers[-1]))
             receivers = materialize(deduct(receivers, "station_id", "need", transfers[-1]))
             grid = replace(grid, places=receivers)
-        routes = grid.pairs(givers).select(
-            F.col("station_id").alias("source"),
-            F.col("other.station_id").alias("target"),
-            F.col("distance_m").alias("cost"),
-            "offer",
-            "other.need",
-            region(),
-        )
-        transfers.append(greedy_transfers(routes))
+        transfers.append(_transfers_within_reach(givers, grid))
     return union_all(transfers).select(
         F.col("source").alias("from_station"),
         F.col("target").alias("to_station"),

@@ -42,11 +42,6 @@ class Storage:
         system, location = self._open(path)
         return system.exists(location)
 
-    def absolute(self, path: str) -> str:
-        """The path from the root of its file system, without scheme or host."""
-        system, location = self._open(path)
-        return system.makeQualified(location).toUri().getPath()
-
     def size(self, path: str) -> int:
         """The bytes in a file, or in everything below a folder."""
         system, location = self._open(path)
@@ -59,6 +54,11 @@ class Storage:
         matches = (status.getPath().toString() for status in system.globStatus(location) or ())
         return sorted("/".join(match.split("/")[-depth:]) for match in matches)
 
+    def has_match(self, folder: str, pattern: str) -> bool:
+        """Whether ``find`` would return anything, without fetching the names."""
+        system, location = self._open(f"{literal_path(folder)}/{pattern}")
+        return bool(system.globStatus(location))
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, unless it exists."""
         system, location = self._open(path)

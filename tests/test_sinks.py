@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -99,7 +100,7 @@ def test_csv_parts_keep_their_order_when_joined_and_when_read_in_splits(spark, t
 
 
 def test_intermediate_results_are_stored_in_the_shared_folder(spark):
-    root = Storage(spark).absolute(shared_folder(spark))
+    root = urlparse(shared_folder(spark)).path
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(f"{root}/" in file for file in files)
 

@@ -101,6 +101,17 @@ def test_rebalancing_plan_in_a_crowd(spark, crowd):
     assert_same_rows(rebalancing_plan(observations(spark, rows)), sequential_plan(rows))
 
 
+def test_rebalancing_plan_for_stacks_of_stations(spark, monkeypatch):
+    """One stack stands clear, one has a station a hand's breadth away, and one has only bikes to give."""
+    monkeypatch.setattr(proximity, "CROWD", 5)
+    rng = random.Random(10)
+    places = [moved(0)] * 40 + [moved(1)] * 20 + [moved(1.1)] * 4
+    rng.shuffle(places)
+    rows = [observation(n - 9, bikes=rng.choice([0, 1, 19, 20]), **place) for n, place in enumerate(places)]
+    rows += [observation(100 + n, bikes=20, **moved(2)) for n in range(3)]
+    assert_same_rows(rebalancing_plan(observations(spark, rows), radius_m=3), sequential_plan(rows))
+
+
 def test_inferred_flows_recover_simulated_commutes(spark):
     """In each of three towns, riders leave two cells for a third. The model sees only the stock."""
     trips = Counter()
