@@ -124,11 +124,20 @@ def average_bike(instants: DataFrame) -> DataFrame:
     return means.orderBy("year")
 
 
-def filling(hours: DataFrame) -> DataFrame:
-    """The network's occupancy rate per calendar month."""
+def _monthly(hours: DataFrame, *figures: Column) -> DataFrame:
     day = utc.date_of("hour_start")
     months = _pooled(hours, F.year(day).alias("year"), F.month(day).alias("month"))
-    return months.select("year", "month", _occupancy()).orderBy("year", "month")
+    return months.select("year", "month", *figures).orderBy("year", "month")
+
+
+def monthly_averages(hours: DataFrame) -> DataFrame:
+    """The network's mean stock and size per calendar month."""
+    return _monthly(hours, _mean("bikes"), _mean("capacity"))
+
+
+def filling(hours: DataFrame) -> DataFrame:
+    """The network's occupancy rate per calendar month."""
+    return _monthly(hours, _occupancy())
 
 
 def daily_usage(hours: DataFrame) -> DataFrame:
@@ -155,6 +164,7 @@ CATALOG = {
     "top_stations": Analysis(top_stations, station_totals),
     "available_bikes_by_station": Analysis(available_bikes_by_station, station_totals),
     "average_bike": Analysis(average_bike, instant_totals),
+    "monthly_averages": Analysis(monthly_averages, hourly_totals),
     "filling": Analysis(filling, hourly_totals),
     "most_used_stations": Analysis(most_used_stations, station_totals),
     "most_empty_stations": Analysis(most_empty_stations, station_totals),

@@ -160,6 +160,25 @@ def docked_fleet(observations: DataFrame) -> DataFrame:
     )
 
 
+def network_growth(observations: DataFrame) -> DataFrame:
+    """Per month: the stations that reported, their docks, and how many were seen for the first or the last time."""
+    station_months = observations.groupBy("station_id", utc.month_start("ts_utc").alias("month_start")).agg(
+        F.max("capacity").alias("capacity")
+    )
+    month, station = F.col("month_start"), Window.partitionBy("station_id")
+    ends = {"is_first": month == F.min(month).over(station), "is_last": month == F.max(month).over(station)}
+    return (
+        station_months.withColumns(ends)
+        .groupBy(month)
+        .agg(
+            F.count("*").alias("stations"),
+            F.sum("capacity").alias("docks"),
+            F.count_if("is_first").alias("first_seen"),
+            F.count_if("is_last").alias("last_seen"),
+        )
+    )
+
+
 def ebike_mix(observations: DataFrame) -> DataFrame:
     """Electric against mechanical supply per station and hour of day, from rows that have both counts."""
     electric, mechanical = F.col("ebike"), F.col("mechanical")

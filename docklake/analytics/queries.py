@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from docklake.analytics import approximate, occupancy, series, weather
 from docklake.analytics.catalog import CATALOG
 from docklake.lake import new_lake
-from docklake.sinks.parquet import replace_partitions, replace_table
+from docklake.plans import summaries
 from docklake.sources.tables import read_observations, read_open_observations, read_table
 from docklake.status import not_closed
 
@@ -35,6 +35,11 @@ def average_bike(spark: SparkSession, data_dir: str) -> DataFrame:
     return CATALOG["average_bike"].run(read_open_observations(spark, data_dir))
 
 
+def monthly_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean stock and size of the open stations per month."""
+    return CATALOG["monthly_averages"].run(read_open_observations(spark, data_dir))
+
+
 def filling(spark: SparkSession, data_dir: str) -> DataFrame:
     """The occupancy rate of the open network per month."""
     return CATALOG["filling"].run(read_open_observations(spark, data_dir))
@@ -67,8 +72,7 @@ def daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one summary row per station and day. A rerun replaces the days that it covers."""
-    summary = occupancy.daily_summary(read_observations(spark, data_dir))
-    return replace_partitions(summary, new_lake(spark).serving("station_days"), "obs_date")
+    return summaries.store_station_days(new_lake(spark), read_observations(spark, data_dir))
 
 
 def out_of_service_docks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +100,11 @@ def docked_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
     return occupancy.docked_fleet(read_observations(spark, data_dir))
 
 
+def network_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The network's stations and docks per month, and how many stations came and went."""
+    return occupancy.network_growth(read_observations(spark, data_dir))
+
+
 def ebike_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Electric against mechanical supply per station and hour of the day."""
     return occupancy.ebike_mix(read_observations(spark, data_dir))
@@ -113,8 +122,7 @@ def closure_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_capacity_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each station's capacity as versions with validity periods."""
-    versions = series.capacity_versions(read_observations(spark, data_dir))
-    return replace_table(versions, new_lake(spark).serving("capacity_history"))
+    return summaries.store_capacity_history(new_lake(spark), read_observations(spark, data_dir))
 
 
 def time_weighted_availability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,6 +140,11 @@ def rebalancing_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.truck_visits(read_observations(spark, data_dir))
 
 
+def recommend_opening_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock with which each station should start the day, given how riders drain and fill it."""
+    return series.opening_stock(read_observations(spark, data_dir))
+
+
 def rolling_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with its station's means over the trailing three hours."""
     return series.rolling_occupancy(read_observations(spark, data_dir))
@@ -153,6 +166,11 @@ def attach_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.attach_weather(read_observations(spark, data_dir), snapshots)
 
 
+def fill_weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outside data set's weather, with missing values estimated from nearby stations and hours."""
+    return weather.fill_weather_gaps(read_table(spark, data_dir, "bulk_snapshots"))
+
+
 def weather_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occupancy in wet and dry weather per five-degree band."""
     return weather.occupancy_by_weather(read_table(spark, data_dir, "bulk_snapshots"))
@@ -160,8 +178,8 @@ def weather_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per day, and estimate distinct stations and readings per period from those alone."""
-    sketches = approximate.daily_sketches(read_observations(spark, data_dir))
-    return approximate.combine_sketches(replace_partitions(sketches, new_lake(spark).serving("day_sketches"), "date"))
+    sketches = summaries.store_day_sketches(new_lake(spark), read_observations(spark, data_dir))
+    return approximate.combine_sketches(sketches)
 
 
 def approx_occupancy_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docklake.analytics.readings import MAX_GAP_SECONDS, distinct_readings, station_timeline, steps
+from docklake.analytics.readings import MAX_GAP_SECONDS, distinct_readings, rider_steps, station_timeline, steps
 from docklake.functions import utc
 from docklake.functions.measures import nearly_empty, nearly_full, percent, ratio
 from docklake.operators.lookup import lookup_join
@@ -14,15 +14,18 @@ from docklake.session import materialize
 from docklake.status import CLOSED, OPEN
 
 
-def shortage_episodes(observations: DataFrame) -> DataFrame:
-    """Every spell in which a station stayed nearly 'empty' or nearly 'full', with its length."""
+def shortage_runs(observations: DataFrame) -> DataFrame:
+    """The timeline runs in which a station's ``state`` was nearly 'empty' or nearly 'full'."""
     state = F.when(nearly_empty(), "empty").when(nearly_full(), "full")
     readings = distinct_readings(observations).withColumn("state", state)
-    episodes = station_timeline(readings, observations).runs(
-        "state", max_gap_seconds=MAX_GAP_SECONDS, keep=F.col("state").isNotNull()
-    )
+    timeline = station_timeline(readings, observations)
+    return timeline.runs("state", max_gap_seconds=MAX_GAP_SECONDS, keep=F.col("state").isNotNull()).rows
+
+
+def shortage_episodes(observations: DataFrame) -> DataFrame:
+    """Every spell in which a station stayed nearly 'empty' or nearly 'full', with its length."""
     duration = utc.seconds_between("started_at", "ended_at").alias("duration_seconds")
-    return episodes.rows.select("station_id", "state", "started_at", "ended_at", duration, "readings")
+    return shortage_runs(observations).select("station_id", "state", "started_at", "ended_at", duration, "readings")
 
 
 def closure_periods(observations: DataFrame) -> DataFrame:
@@ -108,6 +111,35 @@ def truck_visits(observations: DataFrame) -> DataFrame:
     )
 
 
+def opening_stock(observations: DataFrame) -> DataFrame:
+    """How many bikes each station should start the day with, to leave as much margin against empty as against full.
+
+    Riders' net flow is added up hour by hour through each UTC day, without truck visits. ``max_drawdown`` is
+    the furthest that it fell below the day's start on any day, and ``max_buildup`` the furthest that it rose.
+    Where the two together exceed the largest capacity seen, no opening stock lasts through every day.
+    """
+    hours = (
+        rider_steps(observations)
+        .groupBy("station_id", utc.date_of("ts_utc").alias("date"), utc.hour_of_day("ts_utc").alias("hour"))
+        .agg(F.sum("change").alias("change"), F.max("capacity").alias("capacity"))
+    )
+    since_midnight = F.sum("change").over(Window.partitionBy("station_id", "date").orderBy("hour"))
+    swings = (
+        hours.withColumn("level", since_midnight)
+        .groupBy("station_id")
+        .agg(
+            F.max("capacity").alias("capacity"),
+            F.greatest(-F.min("level"), F.lit(0)).alias("max_drawdown"),
+            F.greatest(F.max("level"), F.lit(0)).alias("max_buildup"),
+        )
+    )
+    spare_docks = F.col("capacity") - F.col("max_drawdown") - F.col("max_buildup")
+    balanced = F.col("max_drawdown") + F.floor(spare_docks / 2)
+    return swings.withColumns(
+        {"opening_stock": F.greatest(F.least(balanced, "capacity"), F.lit(0)), "needs_truck": spare_docks < 0}
+    )
+
+
 def rolling_occupancy(observations: DataFrame, window_seconds: int = 3 * utc.HOUR) -> DataFrame:
     """Each reading with the station's mean stock and occupancy over the trailing window.
 

@@ -2,6 +2,7 @@
 
 from docklake.functions.sql import (
     BULK_SNAPSHOTS,
+    IN_SERVICE_AREA,
     NEARLY_FULL,
     OBSERVATIONS,
     OCCUPANCY_RATE,
@@ -68,6 +69,11 @@ AVAILABLE_BIKES_BY_STATION = f"""
 SELECT station_id, sum(bikes) / count(*) AS avg_bikes FROM {OPEN_OBSERVATIONS} GROUP BY 1 ORDER BY 2 DESC, 1
 """
 
+MONTHLY_AVERAGES = f"""
+SELECT year(ts_utc)::INT AS year, month(ts_utc)::INT AS month, {_AVG_BIKES}, {_AVG_CAPACITY}
+FROM {OPEN_OBSERVATIONS} GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
 STATION_DAILY_SUMMARY = f"""
 SELECT station_id, ts_utc::DATE AS obs_date, count(*) AS observations,
        first(bikes ORDER BY ts_utc, bikes DESC) AS first_bikes,
@@ -142,6 +148,19 @@ FROM latest LEFT JOIN latest AS earlier
 GROUP BY 1
 """
 
+NETWORK_GROWTH = f"""
+WITH months AS (
+    SELECT station_id, date_trunc('month', ts_utc)::DATE AS month_start, max(capacity) AS capacity
+    FROM {OBSERVATIONS} GROUP BY 1, 2
+), lives AS (
+    SELECT station_id, min(month_start) AS first_month, max(month_start) AS last_month FROM months GROUP BY 1
+)
+SELECT month_start, count(*) AS stations, sum(capacity)::BIGINT AS docks,
+       count(*) FILTER (month_start = first_month) AS first_seen,
+       count(*) FILTER (month_start = last_month) AS last_seen
+FROM months JOIN lives USING (station_id) GROUP BY 1
+"""
+
 EBIKE_MIX = f"""
 SELECT station_id, hour(ts_utc)::INT AS hour, count(*) AS observations,
        avg(mechanical) AS avg_mechanical, avg(ebike) AS avg_ebike,
@@ -212,7 +231,7 @@ FROM held GROUP BY 1
 
 _STEPS = f"""(
     SELECT *, lag(ts_utc) OVER {IN_TIME_ORDER} AS previous_ts, lag(bikes) OVER {IN_TIME_ORDER} AS bikes_before,
-           bikes::BIGINT - bikes_before AS change
+           bikes::BIGINT - bikes_before AS change, epoch_us(ts_utc - previous_ts) / 1e6 AS seconds
     FROM {READINGS}
 )"""
 
@@ -229,6 +248,20 @@ SELECT station_id, ts_utc, previous_ts, bikes_before, bikes AS bikes_after,
 FROM {_STEPS} WHERE ts_utc <= previous_ts + INTERVAL 600 SECONDS AND abs(change) >= 8
 """
 
+RECOMMEND_OPENING_STOCK = f"""
+WITH levels AS (
+    SELECT *, sum(change) OVER (PARTITION BY station_id, ts_utc::DATE ORDER BY hour(ts_utc)) AS level
+    FROM {_STEPS} WHERE seconds <= 3600 AND NOT (seconds <= 600 AND abs(change) >= 8)
+), swings AS (
+    SELECT station_id, max(capacity) AS capacity, greatest(0, -min(level))::BIGINT AS max_drawdown,
+           greatest(0, max(level))::BIGINT AS max_buildup
+    FROM levels GROUP BY 1
+)
+SELECT *, greatest(0, least(capacity, floor((capacity + max_drawdown - max_buildup) / 2)))::BIGINT AS opening_stock,
+       max_drawdown + max_buildup > capacity AS needs_truck
+FROM swings
+"""
+
 ROLLING_OCCUPANCY = f"""
 SELECT station_id, ts_utc, bikes, count(*) OVER recent AS readings, avg(bikes) OVER recent AS avg_bikes,
        100 * sum(bikes) OVER recent / nullif(sum(capacity) OVER recent, 0) AS occupancy_rate
@@ -271,6 +304,28 @@ FROM {OBSERVATIONS} AS seen ASOF LEFT JOIN weather
     ON seen.station_id = weather.station_id AND ts_utc >= weather_ts
 """
 
+FILL_WEATHER_GAPS = f"""
+WITH snapshots AS (
+    SELECT station_id, ts_utc, date_trunc('hour', ts_utc) AS hour,
+           if({IN_SERVICE_AREA}, [floor(lat * 10), floor(lon * 10)], NULL) AS district,
+           if(isfinite(temp_c), temp_c, NULL) AS t, if(isfinite(precip_mm), precip_mm, NULL) AS p,
+           if(isfinite(wind_mps), wind_mps, NULL) AS w
+    FROM {BULK_SNAPSHOTS}
+), means AS (
+    SELECT district, hour, avg(t) AS t, avg(p) AS p, avg(w) AS w FROM snapshots GROUP BY 1, 2
+), estimates AS (
+    SELECT own.district, own.hour, coalesce(own.t, avg(near.t)) AS likely_t,
+           coalesce(own.p, avg(near.p)) AS likely_p, coalesce(own.w, avg(near.w)) AS likely_w
+    FROM means AS own JOIN means AS near ON own.district = near.district AND abs(epoch(own.hour - near.hour)) <= 7200
+    GROUP BY own.district, own.hour, own.t, own.p, own.w
+)
+SELECT station_id, ts_utc, coalesce(t, likely_t) AS temp_c, coalesce(p, likely_p) AS precip_mm,
+       coalesce(w, likely_w) AS wind_mps,
+       CASE WHEN t + p + w IS NOT NULL THEN 'measured'
+            WHEN temp_c + precip_mm + wind_mps IS NOT NULL THEN 'estimated' ELSE 'incomplete' END AS weather_source
+FROM snapshots LEFT JOIN estimates USING (district, hour)
+"""
+
 WEATHER_OCCUPANCY = f"""
 SELECT (floor(floor(temp_c) / 5) * 5)::INT AS temp_band, precip_mm > 0 AS wet, count(*) AS observations,
        count(*) FILTER (bikes <= 1) AS nearly_empty, {OCCUPANCY_RATE} AS occupancy_rate

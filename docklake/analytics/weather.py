@@ -1,17 +1,25 @@
 """Weather from the outside data set, set against station stock."""
 
+from collections.abc import Iterable
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docklake.functions import utc
-from docklake.functions.measures import nearly_empty, occupancy_rate, plausible_stock
+from docklake.functions.measures import in_service_area, is_finite, nearly_empty, occupancy_rate, plausible_stock
+from docklake.operators.lookup import lookup_join
 from docklake.operators.timeline import Timeline
+from docklake.session import materialize
 
 WEATHER_COLUMNS = ("temp_c", "precip_mm", "wind_mps")
 PLAUSIBLE_TEMPERATURE = (-100, 100)
+DISTRICTS_PER_DEGREE = 10
+
+
+def _all_present(columns: Iterable[Column | str]) -> Column:
+    return reduce(and_, map(F.isnotnull, columns))
 
 
 def attach_weather(observations: DataFrame, snapshots: DataFrame, max_age_seconds: int = 2 * utc.HOUR) -> DataFrame:
@@ -21,8 +29,7 @@ def attach_weather(observations: DataFrame, snapshots: DataFrame, max_age_second
     one report. Each time takes part once, however many rows repeat it.
     """
     key = ["station_id", "ts_utc"]
-    complete = reduce(and_, (F.col(name).isNotNull() & ~F.isnan(name) for name in WEATHER_COLUMNS))
-    reports = snapshots.where(complete & F.col("station_id").isNotNull() & F.col("ts_utc").isNotNull()).select(
+    reports = snapshots.dropna(subset=[*key, *WEATHER_COLUMNS]).select(
         *key, F.struct(F.col("ts_utc").alias("weather_ts"), *WEATHER_COLUMNS).alias("weather")
     )
     moments = observations.select(key).unionByName(reports, allowMissingColumns=True)
@@ -35,6 +42,34 @@ def attach_weather(observations: DataFrame, snapshots: DataFrame, max_age_second
     return observations.join(known, key, "left").select(*key, "bikes", "capacity", "weather.*")
 
 
+def fill_weather_gaps(snapshots: DataFrame, reach_hours: int = 2) -> DataFrame:
+    """Each snapshot's weather, with missing values estimated from the stations in its tenth-of-a-degree district.
+
+    The estimate is their mean in the same hour, or else the mean of the hourly means up to ``reach_hours``
+    away. ``weather_source`` is 'measured', 'estimated', or 'incomplete' if a value is still missing.
+    """
+    placed = in_service_area() & F.col("ts_utc").isNotNull()
+    district = {f"district_{axis}": F.floor(F.col(axis) * DISTRICTS_PER_DEGREE) for axis in ("lat", "lon")}
+    keys = district | {"hour": utc.epoch_hour("ts_utc")}
+    rows = snapshots.select(
+        "station_id",
+        "ts_utc",
+        *(F.when(placed, key).alias(name) for name, key in keys.items()),
+        *(F.when(is_finite(name), F.col(name)).alias(name) for name in WEATHER_COLUMNS),
+    )
+
+    means = rows.dropna(subset="hour").groupBy(*keys).agg(*(F.avg(name).alias(name) for name in WEATHER_COLUMNS))
+    around = Window.partitionBy(*district).orderBy("hour").rangeBetween(-reach_hours, reach_hours)
+    estimate = F.struct(*(F.coalesce(name, F.avg(name).over(around)).alias(name) for name in WEATHER_COLUMNS))
+    estimates = materialize(means.select(*keys, estimate.alias("estimate")))
+
+    filled = [F.coalesce(name, f"estimate.{name}").alias(name) for name in WEATHER_COLUMNS]
+    source = F.when(_all_present(WEATHER_COLUMNS), "measured").when(_all_present(filled), "estimated")
+    return lookup_join(rows, estimates, list(keys), "left").select(
+        "station_id", "ts_utc", *filled, source.otherwise("incomplete").alias("weather_source")
+    )
+
+
 def occupancy_by_weather(snapshots: DataFrame, band_degrees: int = 5) -> DataFrame:
     """Occupancy in wet and dry weather per temperature band, from snapshots with plausible values."""
     rain = F.col("precip_mm")

@@ -17,8 +17,9 @@ from docklake.status import CLOSED, OPEN, OPERATIVE
 
 @dataclass(frozen=True)
 class Cleaner:
-    """The conversions and rules of one feed. ``stations`` is always the prepared station dimension."""
+    """The conversions and rules of one feed. ``stations`` has one ``lat`` and ``lon`` per ``station_id``."""
 
+    name: str
     convert: Callable[[DataFrame], DataFrame]
     rules: Callable[[], Rules]
 
@@ -32,6 +33,10 @@ class Cleaner:
         judged = candidates.select("raw.*", first_failure(self.rules()).alias("reason"))
         return judged.where(F.col("reason").isNotNull())
 
+    def recover(self, rejects: DataFrame, stations: DataFrame) -> DataFrame:
+        """The rejects that were dropped for their station and that pass every rule with these ``stations``."""
+        return self.clean(rejects.where(F.col("reason").isin("station_known", "area")), stations)
+
     def failure_counts(self, raw: DataFrame, stations: DataFrame) -> DataFrame:
         """How many rows each rule rejects."""
         return count_failures(self._candidates(raw, stations), self.rules())
@@ -111,13 +116,13 @@ def _snapshot_rules() -> Rules:
 
 
 # Archive rows: a status but no split into mechanical and electric bikes.
-HISTORY = Cleaner(_convert_history, _history_rules)
+HISTORY = Cleaner("history_rows", _convert_history, _history_rules)
 
 # Landed events: ids and times as text, split counts, and no status.
-LIVE = Cleaner(_convert_live, _snapshot_rules)
+LIVE = Cleaner("live_rows", _convert_live, _snapshot_rules)
 
 # The outside data set: like live rows, but typed, and with a status that is translated and not required.
-BULK = Cleaner(_convert_bulk, _snapshot_rules)
+BULK = Cleaner("bulk_snapshots", _convert_bulk, _snapshot_rules)
 
 
 def clean_feeds(history: DataFrame, live: DataFrame, stations: DataFrame) -> DataFrame:

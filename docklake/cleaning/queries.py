@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docklake.cleaning import feeds, stations
 from docklake.lake import new_lake
-from docklake.sinks.parquet import replace_table
+from docklake.plans import curation
 from docklake.sources.tables import read_table
 
 
@@ -35,9 +35,7 @@ def clean_both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curate_bulk_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the outside data set as a curated table of its own, so that the analyses can run on it."""
-    curated = new_lake(spark).curated
-    curated.overwrite(feeds.BULK.clean(*_with_stations(spark, data_dir, "bulk_snapshots")))
-    return curated.read()
+    return curation.curate_bulk(new_lake(spark), *_with_stations(spark, data_dir, "bulk_snapshots"))
 
 
 def dedup_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,11 +55,9 @@ def live_rule_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_history_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive rows that cleaning drops, with the reason, for repair and replay."""
-    rejects = feeds.HISTORY.rejects(*_with_stations(spark, data_dir, "history_rows"))
-    return replace_table(rejects, new_lake(spark).quarantine("history_rows"))
+    return curation.quarantine(new_lake(spark), feeds.HISTORY, *_with_stations(spark, data_dir, "history_rows"))
 
 
 def quarantine_live_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the landed events that cleaning drops, with the reason, for repair and replay."""
-    rejects = feeds.LIVE.rejects(*_with_stations(spark, data_dir, "live_rows"))
-    return replace_table(rejects, new_lake(spark).quarantine("live_rows"))
+    return curation.quarantine(new_lake(spark), feeds.LIVE, *_with_stations(spark, data_dir, "live_rows"))

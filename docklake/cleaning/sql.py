@@ -46,8 +46,8 @@ try_cast(raw.capacity::HUGEINT - raw.bikes AS INT) AS available_stands
 """
 
 
-def _placed(converted: str) -> str:
-    return f"({converted}) LEFT JOIN ({PREPARE_STATIONS}) USING (station_id)"
+def _placed(converted: str, stations: str = PREPARE_STATIONS) -> str:
+    return f"({converted}) LEFT JOIN ({stations}) USING (station_id)"
 
 
 def _history(rows: str) -> str:
@@ -60,12 +60,13 @@ def _history(rows: str) -> str:
     """)
 
 
-def _live(rows: str) -> str:
-    return _placed(f"""
+def _live(rows: str, stations: str = PREPARE_STATIONS) -> str:
+    converted = f"""
         SELECT raw, {parse_integer("station_id")} AS station_id, {_SNAPSHOT_COUNTS},
                {parse_time("ts_utc")} AS ts_utc, {parse_time("tbin_utc")} AS tbin_utc, NULL::VARCHAR AS status
         FROM {rows} AS raw
-    """)
+    """
+    return _placed(converted, stations)
 
 
 def _passing(candidates: str, rules: dict[str, str]) -> str:
@@ -94,9 +95,9 @@ def cleaned_history(rows: str) -> str:
     return _passing(_history(rows), _HISTORY_RULES)
 
 
-def cleaned_live(rows: str) -> str:
+def cleaned_live(rows: str, stations: str = PREPARE_STATIONS) -> str:
     """The curated rows that come of a relation of raw live rows."""
-    return _passing(_live(rows), _LIVE_RULES)
+    return _passing(_live(rows, stations), _LIVE_RULES)
 
 
 CLEAN_HISTORY = cleaned_history(HISTORY_ROWS)

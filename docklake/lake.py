@@ -64,8 +64,13 @@ class Lake:
 
     @property
     def curated(self) -> CuratedTable:
-        """Cleaned observations of both feeds."""
-        return CuratedTable(self.spark, self.curated_path or f"{self.root}/curated/observations")
+        """Cleaned observations of both feeds. The name lets named queries take its parent as their data folder."""
+        return CuratedTable(self.spark, self.curated_path or table_path(f"{self.root}/curated", "observations"))
+
+    @property
+    def curated_bulk(self) -> CuratedTable:
+        """The outside data set in the curated schema."""
+        return CuratedTable(self.spark, table_path(f"{self.root}/curated/bulk", "observations"))
 
     @property
     def results(self) -> str:

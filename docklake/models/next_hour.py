@@ -38,33 +38,43 @@ RIDGE_PENALTY = 1e-4
 _HABIT_KEY = ["station_id", "hour"]
 
 
-def hourly_examples(observations: DataFrame) -> DataFrame:
-    """One row per station and clock hour that follows an hour with readings: that hour, and the outcome."""
-    hours = observations.groupBy("station_id", utc.floor_to("ts_utc", utc.HOUR).alias("hour_start")).agg(
+def _hours_ahead(observations: DataFrame) -> DataFrame:
+    """For each station and hour with readings: how the hour after it starts, and the ``next`` with readings."""
+    hours = observations.groupBy("station_id", utc.floor_to("ts_utc", utc.HOUR).alias("start")).agg(
         F.avg("bikes").alias("mean"),
-        F.min("bikes").alias("lowest"),
+        (F.min("bikes") <= SHORTAGE_MARGIN).alias("short"),
         F.max(F.struct("ts_utc", "bikes", "capacity")).alias("last"),
     )
     # One row per hour is left, however often a station reports.
-    by_hour = Window.partitionBy("station_id").orderBy("hour_start")
-    return (
-        hours.withColumn("before", F.lag(F.struct("hour_start", "mean", "lowest", "last")).over(by_hour))
-        .where(utc.seconds_between("before.hour_start", "hour_start") == utc.HOUR)
-        .select(
-            "station_id",
-            "hour_start",
-            utc.hour_of_day("hour_start").alias("hour"),
-            F.col("before.mean").alias("previous_bikes"),
-            F.col("before.last.bikes").cast("double").alias("last_bikes"),
-            F.col("before.last.capacity").cast("double").alias("capacity"),
-            (utc.seconds_between("before.last.ts_utc", "hour_start") / utc.HOUR).alias("staleness"),
-            (F.col("before.lowest") <= SHORTAGE_MARGIN).alias("was_short"),
-            F.col("mean").alias("actual_bikes"),
-            (F.col("lowest") <= SHORTAGE_MARGIN).alias("is_short"),
-        )
+    by_hour = Window.partitionBy("station_id").orderBy("start")
+    ahead = utc.plus_seconds("start", utc.HOUR)
+    return hours.select(
+        "station_id",
+        ahead.alias("hour_start"),
+        utc.hour_of_day(ahead).alias("hour"),
+        F.col("mean").alias("previous_bikes"),
+        F.col("short").alias("was_short"),
+        F.col("last.bikes").cast("double").alias("last_bikes"),
+        F.col("last.capacity").cast("double").alias("capacity"),
+        (utc.seconds_between("last.ts_utc", ahead) / utc.HOUR).alias("staleness"),
+        F.lead(F.struct("start", "mean", "short")).over(by_hour).alias("next"),
     )
 
 
+def _with_outcome(hours: DataFrame) -> DataFrame:
+    return hours.withColumns({"actual_bikes": F.col("next.mean"), "is_short": F.col("next.short")}).drop("next")
+
+
+def hourly_examples(observations: DataFrame) -> DataFrame:
+    """Each station's hours with readings that directly follow another: how they started, and their outcome."""
+    return _with_outcome(_hours_ahead(observations).where(F.col("next.start") == F.col("hour_start")))
+
+
+def coming_hours(observations: DataFrame) -> DataFrame:
+    """Each station's hour after its latest readings, as an example whose outcome is still null."""
+    return _with_outcome(_hours_ahead(observations).where(F.col("next").isNull()))
+
+
 def _habit_terms() -> dict[str, Column]:
     """What each example adds to the habits of its station and hour of the day."""
     return {
@@ -110,20 +120,23 @@ class NextHourModel(ABC):
         features = self._features()
         intercept, weights = 0.0, [0.0] * len(features)
         if not habits.isEmpty():
-            fitted = self._estimator().fit(
+            # The estimator reads its input more than once, and checks each row with copies of its expressions.
+            training = materialize(
                 _with_habits(examples, habits, leave_own_out=True).select(
-                    array_to_vector(F.array(*features.values())).alias("features"), self._label().alias("label")
+                    self._label().alias("label"), *(value.alias(name) for name, value in features.items())
                 )
             )
+            fitted = self._estimator().fit(training.withColumn("features", array_to_vector(F.array(*features))))
             intercept, weights = fitted.intercept, fitted.coefficients.toArray().tolist()
         self._save("weights", {"intercept": intercept, **dict(zip(features, weights))})
 
     def predict(self, examples: DataFrame) -> DataFrame:
-        """Apply the saved model."""
+        """Apply the saved model to ``hourly_examples`` or to ``coming_hours``."""
         weights = json.loads(Storage(self.spark).read_text(f"{self.path}/weights.json"))
         habits = self.spark.read.parquet(f"{self.path}/habits")
         score = sum((value * weights[name] for name, value in self._features().items()), F.lit(weights["intercept"]))
-        return _with_habits(examples, habits, leave_own_out=False).select("station_id", "hour_start", *self._output(score))
+        described = _with_habits(examples, habits, leave_own_out=False)
+        return described.select("station_id", "hour_start", *self._output(score))
 
     def backtest(self, observations: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
         """Train on the hours that end by ``cutoff`` and predict those that start from it.
@@ -167,7 +180,8 @@ class StockForecast(NextHourModel):
         """Root mean squared errors."""
         forecasts = {"model_rmse": "predicted_bikes", "no_change_rmse": "previous_bikes"}
         errors = {name: F.col(forecast) - F.col("actual_bikes") for name, forecast in forecasts.items()}
-        return predictions.agg(*(F.sqrt(F.avg(error**2)).alias(name) for name, error in errors.items())).first().asDict()
+        figures = [F.sqrt(F.avg(error**2)).alias(name) for name, error in errors.items()]
+        return predictions.agg(*figures).first().asDict()
 
     def _features(self) -> dict[str, Column]:
         plain = {name: F.col(name) for name in ("trend", "drift", "pull")}

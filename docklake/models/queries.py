@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from docklake.lake import new_lake
-from docklake.models import baseline, lost_demand, station_types, weather_effect
+from docklake.models import baseline, lost_demand, recovery, station_types, weather_effect
 from docklake.models.next_hour import ShortageRisk, StockForecast
 from docklake.sources.tables import read_observations, read_open_observations, read_table
 
@@ -38,3 +38,8 @@ def weather_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimate_lost_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rentals and returns that each station lost while it was empty or full."""
     return lost_demand.estimate_lost_demand(read_observations(spark, data_dir))
+
+
+def shortage_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that a nearly empty or nearly full spell outlasts each length of time."""
+    return recovery.shortage_survival(read_observations(spark, data_dir))

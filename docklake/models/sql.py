@@ -1,5 +1,6 @@
-"""What the seasonal baseline returns, in DuckDB SQL. The fitted models are tested by their accuracy."""
+"""What the models with a closed form return, in DuckDB SQL. The fitted ones are tested by their accuracy."""
 
+from docklake.analytics.sql import EMPTY_FULL_EPISODES, READINGS
 from docklake.functions.sql import OBSERVATIONS
 
 SEASONAL_BASELINE_BACKTEST = f"""
@@ -18,3 +19,19 @@ SELECT station_id, count(*) AS test_rows, count(*) - count(hour_mean) AS fallbac
        avg(abs(error)) AS mae, sqrt(avg(error * error)) AS rmse
 FROM errors GROUP BY 1
 """
+
+SHORTAGE_SURVIVAL = f"""
+WITH spells AS (
+    SELECT state, (later.ts_utc <= ended_at + INTERVAL 1 HOUR) IS TRUE AS has_recovered,
+           5 * ceil(epoch_us(if(has_recovered, later.ts_utc, ended_at) - started_at) / 300e6)::BIGINT AS minutes
+    FROM ({EMPTY_FULL_EPISODES}) AS spell
+    ASOF LEFT JOIN {READINGS} AS later ON spell.station_id = later.station_id AND ended_at < later.ts_utc
+), lengths AS (
+    SELECT state, minutes, count(*) FILTER (has_recovered) AS recovered,
+           count(*) FILTER (NOT has_recovered) AS censored,
+           (SELECT count(*) FROM spells AS other WHERE other.state = own.state AND other.minutes >= own.minutes)
+               AS at_risk
+    FROM spells AS own GROUP BY 1, 2
+)
+SELECT *, product(1 - recovered / at_risk) OVER (PARTITION BY state ORDER BY minutes) AS survival FROM lengths
+"""

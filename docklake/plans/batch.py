@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import StructType
 
+from docklake.cleaning.stations import prepare_stations
 from docklake.lake import Lake
 from docklake.plans.curation import build_curated
 from docklake.plans.ingestion import Sources, ingest
@@ -15,7 +16,7 @@ def run_batch(lake: Lake, sources: Sources, export_folder: str) -> dict[str, Str
     landed and the other stages replace their output, so after a stop the flow can simply be run again.
     """
     ingest(lake, sources)
-    build_curated(lake)
+    build_curated(lake, prepare_stations(lake.read_stations()))
     schemas = run_analyses(lake.curated.read_partition(), lake.results)
     export_results(lake.spark, lake.results, export_folder)
     return schemas

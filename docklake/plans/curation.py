@@ -1,24 +1,23 @@
-"""The clean job: rebuild the curated table from the raw zone."""
+"""The clean job, which rebuilds the curated table from the raw zone, and its companions."""
 
 import logging
 
 from pyspark.sql import DataFrame, Row
 
-from docklake.cleaning.feeds import clean_feeds, deduplicate
-from docklake.cleaning.stations import prepare_stations
+from docklake.cleaning.feeds import BULK, Cleaner, clean_feeds, deduplicate
 from docklake.lake import Lake
 from docklake.quality.profiles import STAGES, stage_profiles
+from docklake.sinks.parquet import replace_table
 
 log = logging.getLogger(__name__)
 
 
-def build_curated(lake: Lake, export: DataFrame | None = None, *, drop_repeats: bool = False) -> list[Row]:
+def build_curated(lake: Lake, stations: DataFrame, *, drop_repeats: bool = False) -> list[Row]:
     """Clean both raw feeds, replace the curated table, and report the profile of each feed and of both.
 
-    Stations come from ``export``, or else from the lake's landed list. ``drop_repeats`` keeps only one row
-    per station and time. The profiles are taken from the written table, so the feeds are cleaned once.
+    ``drop_repeats`` keeps only one row per station and time. The profiles are taken from the written
+    table, so the feeds are cleaned once.
     """
-    stations = prepare_stations(lake.read_stations() if export is None else export)
     cleaned = clean_feeds(lake.history.read(), lake.live.read(), stations)
     lake.curated.overwrite(deduplicate(cleaned) if drop_repeats else cleaned)
 
@@ -26,3 +25,14 @@ def build_curated(lake: Lake, export: DataFrame | None = None, *, drop_repeats:
     for profile in profiles:
         log.info("Profile of %s: %s", lake.curated.path, ", ".join(f"{k}={v}" for k, v in profile.asDict().items()))
     return profiles
+
+
+def curate_bulk(lake: Lake, snapshots: DataFrame, stations: DataFrame) -> DataFrame:
+    """Replace the outside data set's own curated table, and return it as stored."""
+    lake.curated_bulk.overwrite(BULK.clean(snapshots, stations))
+    return lake.curated_bulk.read()
+
+
+def quarantine(lake: Lake, cleaner: Cleaner, raw: DataFrame, stations: DataFrame) -> DataFrame:
+    """Replace the table of a feed's rejected rows, and return it as stored."""
+    return replace_table(cleaner.rejects(raw, stations), lake.quarantine(cleaner.name))

@@ -2,12 +2,15 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docklake.lake import Lake
 from docklake.sinks.keyed import KeyedTable
 from docklake.sources.messages import station_reports
+from docklake.streaming.job import StreamJob
 
+NAME = "station_directory"
 SCHEMA = (
     "station_id bigint, lat double, lon double, name string, "
     "updated_at timestamp, msg_offset bigint, outcome string"
@@ -21,17 +24,20 @@ class StationDirectory:
     That is 'unseen' before the first update, then 'new', 'confirmed' or 'moved'.
     """
 
-    spark: SparkSession
-    path: str
+    lake: Lake
 
     @property
     def _table(self) -> KeyedTable:
-        return KeyedTable(self.spark, self.path, SCHEMA, ["station_id"])
+        return KeyedTable(self.lake.spark, self.lake.serving(NAME), SCHEMA, ["station_id"])
 
     def read(self) -> DataFrame:
         """The current directory."""
         return self._table.read().drop("msg_offset")
 
+    def positions(self) -> DataFrame:
+        """The directory as a station dimension for cleaning."""
+        return self._table.read().select("station_id", "lat", "lon")
+
     def initialize(self, stations: DataFrame) -> None:
         """Start from the prepared station dimension, unless there is a directory."""
         if self._table.next_version() == 0:
@@ -40,8 +46,8 @@ class StationDirectory:
 
     def update(self, messages: DataFrame) -> None:
         """Apply each station's latest report if it is newer than its entry, so a replay changes nothing."""
-        report = F.struct("ts_utc", "msg_offset", "lat", "lon", "name")
-        latest = station_reports(messages).groupBy("station_id").agg(F.max(report).alias("report"))
+        newest = F.max(F.struct("ts_utc", "msg_offset", "lat", "lon", "name"))
+        latest = station_reports(messages).groupBy("station_id").agg(newest.alias("report"))
         report = F.col("report")
         newer = (
             F.col("updated_at").isNull()
@@ -57,3 +63,7 @@ class StationDirectory:
             .withColumnRenamed("ts_utc", "updated_at")
         )
         self._table.upsert(changes, self._table.next_version())
+
+    def job(self, messages: DataFrame) -> StreamJob:
+        """The job that keeps updating the directory from a stream of messages."""
+        return StreamJob(messages, lambda batch: self.update(batch.rows), self.lake.checkpoint(NAME))

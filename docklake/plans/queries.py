@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from docklake.analytics.catalog import STANDARD_ANALYSES
 from docklake.cleaning import queries as cleaning
+from docklake.cleaning.feeds import LIVE
 from docklake.lake import new_lake
 from docklake.plans import ingestion, reporting
 from docklake.plans.compaction import compact_live
@@ -35,7 +36,7 @@ def land_bulk_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_curated_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the clean job on the properly named raw files."""
     lake = new_lake(spark, raw_rows_from=data_dir)
-    build_curated(lake, read_table(spark, data_dir, "station_export"))
+    build_curated(lake, cleaning.prepare_stations(spark, data_dir))
     return lake.curated.read()
 
 
@@ -74,7 +75,7 @@ def merge_live_into_curated(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start monthly totals from the observations, then add the raw history files."""
     lake = new_lake(spark, raw_rows_from=data_dir)
-    totals = MonthlyTotals(spark, lake.serving("monthly_totals"))
+    totals = MonthlyTotals(lake)
     totals.initialize(read_observations(spark, data_dir))
     totals.add_new_files(lake.history, cleaning.prepare_stations(spark, data_dir))
     return totals.read()
@@ -86,9 +87,19 @@ def compact_live_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return compact_live(lake.live, lake.compact_live)
 
 
-def upsert_station_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start a station directory from the station list, then follow the topic's moves and names."""
-    directory = StationDirectory(spark, new_lake(spark).serving("station_directory"))
+def _refreshed_directory(spark: SparkSession, data_dir: str) -> StationDirectory:
+    directory = StationDirectory(new_lake(spark))
     directory.initialize(cleaning.prepare_stations(spark, data_dir))
     directory.update(read_table(spark, data_dir, "status_messages"))
-    return directory.read()
+    return directory
+
+
+def upsert_station_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start a station directory from the station list, then follow the topic's moves and names."""
+    return _refreshed_directory(spark, data_dir).read()
+
+
+def recover_quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live rows that cleaning dropped for their station, but that the refreshed directory can place."""
+    rejects = cleaning.quarantine_live_rows(spark, data_dir)
+    return LIVE.recover(rejects, _refreshed_directory(spark, data_dir).positions())

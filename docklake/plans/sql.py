@@ -1,19 +1,16 @@
 """What the batch jobs leave behind, in DuckDB SQL."""
 
 from docklake.analytics.sql import STANDARD_ANALYSES
-from docklake.cleaning.sql import CLEAN_LIVE, PREPARE_STATIONS, cleaned_history, cleaned_live
+from docklake.cleaning.sql import CLEAN_LIVE, PREPARE_STATIONS, QUARANTINE_LIVE_ROWS, cleaned_history, cleaned_live
 from docklake.functions.sql import (
     BULK_SNAPSHOTS,
     HISTORY_ROWS,
-    IN_SERVICE_AREA,
     OBSERVATIONS,
     OCCUPANCY_RATE,
     OPEN_OBSERVATIONS,
-    json_field,
-    json_number,
     parse_time,
 )
-from docklake.streaming.sql import IDENTIFIED_MESSAGES
+from docklake.streaming.sql import STATION_REPORTS
 
 SELECTED_HISTORY = f"(SELECT * EXCLUDE (file_name) FROM {HISTORY_ROWS} WHERE file_name GLOB 'history_*.parquet')"
 _SELECTED_LIVE = "(SELECT * EXCLUDE (file_name) FROM live_rows WHERE file_name GLOB 'live_*.parquet')"
@@ -96,9 +93,7 @@ COMPACT_LIVE_FILES = f"SELECT *, {parse_time('ts_utc')}::DATE AS event_date FROM
 
 UPSERT_STATION_DIRECTORY = f"""
 WITH updates AS (
-    SELECT station_id, {json_number("document", "lat")} AS lat, {json_number("document", "lon")} AS lon,
-           {json_field("document", "name", "VARCHAR")} AS name, ts_utc AS updated_at
-    FROM {IDENTIFIED_MESSAGES} WHERE {IN_SERVICE_AREA}
+    SELECT station_id, lat, lon, name, ts_utc AS updated_at FROM {STATION_REPORTS}
     QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY ts_utc DESC, msg_offset DESC) = 1
 )
 SELECT station_id, coalesce(updates.lat, listed.lat) AS lat, coalesce(updates.lon, listed.lon) AS lon,
@@ -108,3 +103,5 @@ SELECT station_id, coalesce(updates.lat, listed.lat) AS lat, coalesce(updates.lo
             ELSE 'moved' END AS outcome
 FROM ({PREPARE_STATIONS}) AS listed FULL JOIN updates USING (station_id)
 """
+
+RECOVER_QUARANTINED_ROWS = cleaned_live(f"({QUARANTINE_LIVE_ROWS})", stations=UPSERT_STATION_DIRECTORY)

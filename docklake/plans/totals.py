@@ -3,12 +3,13 @@
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docklake.cleaning.feeds import HISTORY
 from docklake.functions import utc
 from docklake.functions.measures import percent
+from docklake.lake import Lake
 from docklake.sinks.keyed import KeyedTable
 from docklake.sinks.parquet import replace_table
 from docklake.sources.raw import RawFeed
@@ -37,12 +38,15 @@ class MonthlyTotals:
     is complete. A stop between the two writes therefore neither loses a file nor adds it twice.
     """
 
-    spark: SparkSession
-    path: str
+    lake: Lake
+
+    @property
+    def _ledger(self) -> str:
+        return self.lake.serving("monthly_totals_files")
 
     @property
     def _table(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.path}/totals", SCHEMA, KEY)
+        return KeyedTable(self.lake.spark, self.lake.serving("monthly_totals"), SCHEMA, KEY)
 
     def read(self) -> DataFrame:
         """The current totals with their occupancy rate."""
@@ -60,8 +64,8 @@ class MonthlyTotals:
         """
         version = self._table.next_version()
         if version == 0:
-            raise RuntimeError(f"The totals in {self.path} must be initialized first.")
-        ledger = self.spark.read.schema("file_name string, version bigint").parquet(f"{self.path}/files")
+            raise RuntimeError(f"The totals in {self._table.path} must be initialized first.")
+        ledger = self.lake.spark.read.schema("file_name string, version bigint").parquet(self._ledger)
         included = {row.file_name for row in ledger.where(F.col("version") < version).collect()}
         new_files = history.file_names() - included
         if new_files:
@@ -77,6 +81,6 @@ class MonthlyTotals:
         return new_files
 
     def _commit(self, totals: DataFrame, files: Collection[str], version: int) -> None:
-        entries = small_table(self.spark, ({"file_name": name} for name in sorted(files)), "file_name string")
-        replace_table(entries, f"{self.path}/files/version={version}")
+        entries = small_table(self.lake.spark, ({"file_name": name} for name in sorted(files)), "file_name string")
+        replace_table(entries, f"{self._ledger}/version={version}")
         self._table.upsert(totals, version)

@@ -60,3 +60,13 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def frozen_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suspect sensors, whose count didn't move for three hours or more."""
     return terminals.frozen_counters(read_observations(spark, data_dir))
+
+
+def hourly_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of stations that fell silent in each hour, which shows outages of the feed."""
+    return terminals.hourly_coverage(read_observations(spark, data_dir))
+
+
+def rival_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each station has several rows for one time, and how far they disagree."""
+    return terminals.rival_readings(read_observations(spark, data_dir))

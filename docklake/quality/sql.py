@@ -108,3 +108,24 @@ FROM {numbered_runs(READINGS, "bikes", "3600")}
 GROUP BY station_id, run, bikes
 HAVING ended_at >= started_at + INTERVAL 3 HOURS AND bikes > 0 AND bikes < min(capacity)
 """
+
+HOURLY_FEED_COVERAGE = f"""
+WITH heard AS (SELECT DISTINCT station_id, date_trunc('hour', ts_utc) AS hour_start FROM {OBSERVATIONS}),
+due AS (
+    SELECT station_id, unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR)) AS hour_start
+    FROM heard GROUP BY station_id, heard.hour_start::DATE
+)
+SELECT hour_start, count(*) AS expected, count(*) - count(heard.station_id) AS silent,
+       100 * silent / expected AS pct_silent
+FROM due LEFT JOIN heard USING (station_id, hour_start) GROUP BY 1
+"""
+
+RIVAL_READINGS = f"""
+WITH times AS (
+    SELECT station_id, count(*) AS copies, max(bikes)::BIGINT - min(bikes) AS spread
+    FROM observations GROUP BY station_id, ts_utc
+)
+SELECT station_id, count(*) AS readings, count(*) FILTER (copies > 1) AS repeated,
+       count(*) FILTER (spread > 0) AS disputed, max(spread) AS max_spread
+FROM times GROUP BY 1
+"""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from docklake.analytics.readings import MAX_GAP_SECONDS, distinct_readings, station_timeline
 from docklake.functions import utc
+from docklake.functions.measures import percent
 from docklake.operators.median import exact_median
 
 
@@ -60,3 +61,37 @@ def frozen_counters(observations: DataFrame, min_seconds: int = 3 * utc.HOUR) ->
         "bikes", max_gap_seconds=MAX_GAP_SECONDS, lowest=["capacity"], keep=suspect
     )
     return runs.rows.select("station_id", "started_at", "ended_at", "bikes", "readings")
+
+
+def hourly_coverage(observations: DataFrame) -> DataFrame:
+    """Per clock hour, how many stations were ``silent``. Many at once point to the feed, not to terminals.
+
+    A station is expected in every hour from its first to its last report of a UTC day.
+    """
+    hour = utc.hour_of_day("ts_utc")
+    days = observations.groupBy("station_id", utc.floor_to("ts_utc", utc.DAY).alias("day_start")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1), hour)).alias("hours_heard"),
+        F.sequence(F.min(hour), F.max(hour)).alias("hours_expected"),
+    )
+    silent = F.count_if(F.bit_get("hours_heard", "hour") == 0)
+    return (
+        days.withColumn("hour", F.explode("hours_expected"))
+        .groupBy(utc.plus_seconds("day_start", F.col("hour") * utc.HOUR).alias("hour_start"))
+        .agg(F.count("*").alias("expected"), silent.alias("silent"), percent(silent, F.count("*")).alias("pct_silent"))
+    )
+
+
+def rival_readings(observations: DataFrame) -> DataFrame:
+    """Per station, how many of its times have several rows, and how often and how far those disagree on bikes.
+
+    Repeats tilt every plain mean; disagreements mean that de-duplication has to pick a side.
+    """
+    times = observations.groupBy("station_id", "ts_utc").agg(
+        F.count("*").alias("copies"), (F.max("bikes").cast("bigint") - F.min("bikes")).alias("spread")
+    )
+    return times.groupBy("station_id").agg(
+        F.count("*").alias("readings"),
+        F.count_if(F.col("copies") > 1).alias("repeated"),
+        F.count_if(F.col("spread") > 0).alias("disputed"),
+        F.max("spread").alias("max_spread"),
+    )

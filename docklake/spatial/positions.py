@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from docklake.functions import sphere
 from docklake.functions.measures import nearly_empty
+from docklake.operators.timeline import Timeline
 from docklake.session import materialize
 
 CELLS_PER_DEGREE = 100
@@ -28,6 +29,23 @@ def observed_stations(observations: DataFrame) -> DataFrame:
     return materialize(stations.select("station_id", "position.*", "observations", "nearly_empty"))
 
 
+def station_changes(reports: DataFrame) -> DataFrame:
+    """Each time at which a station reported another name or position than before, and how far it ``moved_m``.
+
+    Of several reports for one time, the last to arrive counts.
+    """
+    details = ("name", "lat", "lon")
+    latest = F.max_by(F.struct(*details), "msg_offset").alias("latest")
+    times = materialize(reports.groupBy("station_id", "ts_utc").agg(latest).select("station_id", "ts_utc", "latest.*"))
+    steps = Timeline.by_time(times, "station_id", "ts_utc").with_previous(*details).rows
+    renamed = ~F.col("name").eqNullSafe(F.col("previous_name"))
+    moved = (F.col("lat") != F.col("previous_lat")) | (F.col("lon") != F.col("previous_lon"))
+    distance = sphere.distance_m(sphere.to_point("previous_lat", "previous_lon"), sphere.to_point("lat", "lon"))
+    return steps.where(F.col("previous_ts_utc").isNotNull() & (renamed | moved)).select(
+        "station_id", F.col("ts_utc").alias("changed_at"), "previous_name", *details, distance.alias("moved_m")
+    )
+
+
 def map_cell() -> list[Column]:
     """The hundredth-degree cell of a row in the service area, as ``cell_y`` and ``cell_x``."""
     axes = {"cell_y": "lat", "cell_x": "lon"}

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docklake.cleaning.queries import prepare_stations
 from docklake.functions.measures import in_service_area
-from docklake.sources.tables import read_observations, read_open_observations
-from docklake.spatial import areas, neighbours, network, rebalancing
+from docklake.sources.messages import station_reports
+from docklake.sources.tables import read_observations, read_open_observations, read_table
+from docklake.spatial import areas, neighbours, network, positions, rebalancing
 from docklake.status import not_closed
 
 
@@ -56,3 +57,8 @@ def hops_to_reliable_station(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transfers of up to two kilometres from nearly full to nearly empty stations, by their latest state."""
     return rebalancing.rebalancing_plan(not_closed(read_observations(spark, data_dir)))
+
+
+def station_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every move and change of name that the topic's events show."""
+    return positions.station_changes(station_reports(read_table(spark, data_dir, "status_messages")))

@@ -2,6 +2,7 @@
 
 from docklake.cleaning.sql import PREPARE_STATIONS
 from docklake.functions.sql import IN_SERVICE_AREA, OBSERVATIONS, OCCUPANCY_RATE, OPEN_OBSERVATIONS, distance_m
+from docklake.streaming.sql import STATION_REPORTS
 
 _LISTED = f"SELECT * FROM ({PREPARE_STATIONS}) WHERE {IN_SERVICE_AREA}"
 
@@ -111,3 +112,15 @@ paths (station_id, hops, reliable_id) USING KEY (station_id) AS (
 )
 SELECT station_id, hops, reliable_id FROM stations LEFT JOIN paths USING (station_id)
 """
+
+STATION_CHANGES = f"""
+WITH reports AS (
+    SELECT * FROM {STATION_REPORTS}
+    QUALIFY row_number() OVER (PARTITION BY station_id, ts_utc ORDER BY msg_offset DESC) = 1
+)
+SELECT later.station_id, later.ts_utc AS changed_at, earlier.name AS previous_name, later.name, later.lat, later.lon,
+       {distance_m("earlier", "later")} AS moved_m
+FROM reports AS later
+ASOF JOIN reports AS earlier ON later.station_id = earlier.station_id AND later.ts_utc > earlier.ts_utc
+WHERE (later.name, later.lat, later.lon) IS DISTINCT FROM (earlier.name, earlier.lat, earlier.lon)
+"""

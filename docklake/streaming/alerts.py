@@ -36,8 +36,8 @@ class ShortageAlerts(UpsertedTable):
         with cached(batch.rows.select("station_id", "msg_offset", "ts_utc", "bikes")) as arrived:
             resumed = current.read(before=batch.number).join(arrived.select("station_id").distinct(), "station_id")
             with cached(_spells(arrived, resumed)) as spells:
-                alerts = spells.where("alerting").withColumnsRenamed({"since": "raised_at", "followed_at": "cleared_at"})
-                self.table.upsert(alerts, batch.number)
+                as_alerts = spells.withColumnsRenamed({"since": "raised_at", "followed_at": "cleared_at"})
+                self.table.upsert(as_alerts.where("alerting"), batch.number)
                 current.upsert(spells.where(F.col("followed_at").isNull()), batch.number)
 
 

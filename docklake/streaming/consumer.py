@@ -61,11 +61,16 @@ def cleaning_job(raw: DataFrame, stations: DataFrame, lake: Lake, drop_repeats_w
 
 
 def live_flow(
-    pages: DataFrame, stations: DataFrame, topic: Topic, lake: Lake, poll_seconds: float = POLL_INTERVAL_SECONDS
+    pages: DataFrame,
+    stations: DataFrame,
+    topic: Topic,
+    lake: Lake,
+    poll_seconds: float = POLL_INTERVAL_SECONDS,
+    drop_repeats_within: str | None = None,
 ) -> list[StreamJob]:
     """The stages from API pages to curated rows, in order. Each has its own checkpoint and can run alone."""
     return [
         publish_job(pages, topic, lake, poll_seconds),
         landing_job(topic.read(), lake),
-        cleaning_job(lake.live.stream(), stations, lake),
+        cleaning_job(lake.live.stream(), stations, lake, drop_repeats_within),
     ]

@@ -2,6 +2,7 @@
 
 from docklake.cleaning.sql import cleaned_live
 from docklake.functions.sql import (
+    IN_SERVICE_AREA,
     OCCUPANCY_RATE,
     OPEN_OBSERVATIONS,
     half_up,
@@ -58,15 +59,21 @@ SELECT msg_offset, received_at, msg_key, msg_value,
 FROM {MESSAGES} WHERE NOT is_object
 """
 
-IDENTIFIED_MESSAGES = f"""(
+_IDENTIFIED_MESSAGES = f"""(
     SELECT *, {parse_integer(json_field("document", "station_id"))} AS station_id,
            {parse_time(json_field("document", "ts_utc"))} AS ts_utc
     FROM {MESSAGES} WHERE station_id > 0 AND ts_utc IS NOT NULL
 )"""
 
+STATION_REPORTS = f"""(
+    SELECT station_id, ts_utc, msg_offset, {json_field("document", "name", "VARCHAR")} AS name,
+           {json_number("document", "lat")} AS lat, {json_number("document", "lon")} AS lon
+    FROM {_IDENTIFIED_MESSAGES} WHERE {IN_SERVICE_AREA}
+)"""
+
 _EVENTS = f"""(
     SELECT *, {json_integer("document", "bikes")} AS bikes, {json_integer("document", "capacity")} AS capacity
-    FROM {IDENTIFIED_MESSAGES} WHERE capacity > 0 AND bikes BETWEEN 0 AND capacity
+    FROM {_IDENTIFIED_MESSAGES} WHERE capacity > 0 AND bikes BETWEEN 0 AND capacity
 )"""
 
 STREAM_DEDUP_EVENTS = f"""

@@ -12,6 +12,8 @@ from docklake.storage import Storage
 from docklake.streaming.job import Batch
 
 KAFKA_SCHEME = "kafka://"
+# A longer backlog is worked off in several batches, so that a stop loses little work.
+KAFKA_BATCH_MESSAGES = 100_000_000
 
 
 class Topic(Protocol):
@@ -53,6 +55,7 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": KAFKA_BATCH_MESSAGES,
             # Splits the partition of a busy key among several tasks.
             "minPartitions": self.spark.sparkContext.defaultParallelism,
         }

@@ -35,7 +35,8 @@ TIME_TEXTS = [
 ID_TEXTS = ["2", " 2 ", "\t2\n", "002", "+2", "-2", "0", "2.0", "2e0", "٢", "2 bis", "9" * 19, "9999", "", None]
 COUNTS = [0, 1, 20, 21, -1, INT_MAX, INT_MIN, 2**32 + 5, None]
 JSON_VALUES = [None, "7", " 07 ", "many", 7.0, 7.5, True, [7], {"a": 7}, 2**40, 2**70, -1]
-NOT_OBJECTS = [None, "", " \t", "null", "7", '"text"', "[]", '[{"a": 1}]', "beat", '{"a": 1', "{} x", "{}{}", "{'a': 1}"]
+MALFORMED_JSON = ["beat", '{"a": 1', "{} x", "{}{}", "{'a': 1}", '{"a": "}"']
+NOT_OBJECTS = [None, "", " \t", "null", "7", '"text"', "[]", '[{"a": 1}]', *MALFORMED_JSON]
 
 
 def _places(rng: random.Random) -> dict[int, dict[str, float]]:

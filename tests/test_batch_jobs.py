@@ -69,9 +69,13 @@ def test_backfill_reports_every_day_and_lands_only_whole_ones(lake, tmp_path):
 
     outcomes = [("landed", 4), ("skipped",), ("missing",), ("missing",), ("landed", 0), ("failed",), ("failed",)]
     assert report == [Landing(str(day(number)), *outcome) for number, outcome in enumerate(outcomes, start=1)]
-    assert {path.name for path in Path(lake.history.folder).iterdir()} == {f"history_{day(n)}.parquet" for n in (1, 2, 5)}
+    raw_files = {path.name for path in Path(lake.history.folder).iterdir()}
+    assert raw_files == {f"history_{day(n)}.parquet" for n in (1, 2, 5)}
     polled, updated = datetime(2024, 9, 1, tzinfo=UTC), datetime(2024, 8, 31, 23, 59, 50, 123000, tzinfo=UTC)
-    rows = [(day(1), status, "Town", polled, 20, number, updated, 15, 5) for status, number in [("OPEN", 1), (None, None)]]
+    rows = [
+        (day(1), "OPEN", "Town", polled, 20, 1, updated, 15, 5),
+        (day(1), None, "Town", polled, 20, None, updated, 15, 5),
+    ]
     assert_same_rows(ingestion.landed_rows(lake, report), rows * 2)
 
 
@@ -90,7 +94,7 @@ def test_ingestion_after_a_stop_lands_only_what_is_missing(lake, sources):
     assert lake.history.read().count() == 3
 
 
-def test_cleaning_reads_only_properly_named_files_and_replaces_the_table(lake, sources):
+def test_cleaning_reads_only_properly_named_files_and_replaces_the_table(lake, stations):
     for name in ("history_a +%20b.parquet", "history.parquet", "History_1.parquet"):
         write_parquet(f"{lake.history.folder}/{name}", [history_row()] * 2, schemas.RAW_HISTORY)
     write_parquet(f"{lake.live.folder}/live_1.parquet", [live_row(station_id="2")], schemas.RAW_LIVE)
@@ -98,9 +102,10 @@ def test_cleaning_reads_only_properly_named_files_and_replaces_the_table(lake, s
     Path(lake.live.folder, "live_2.parquet.tmp").write_text("PAR1")
     assert {row.file_name for row in lake.history.read().collect()} == {"history_a +%20b.parquet"}
 
-    profiles = build_curated(lake, sources.stations)
-    assert [(row.stage, row.row_count, row.stations) for row in profiles] == [("history", 2, 1), ("live", 1, 1), ("all", 3, 2)]
-    build_curated(lake, sources.stations, drop_repeats=True)
+    profiles = build_curated(lake, stations)
+    sizes = [(row.stage, row.row_count, row.stations) for row in profiles]
+    assert sizes == [("history", 2, 1), ("live", 1, 1), ("all", 3, 2)]
+    build_curated(lake, stations, drop_repeats=True)
     assert_same_rows(lake.curated.read().select("station_id", "status"), [(1, "OPEN"), (2, None)])
 
 

@@ -8,33 +8,73 @@ import pytest
 from docklake import schemas
 from docklake.cli import main
 from docklake.plans.totals import MonthlyTotals
+from docklake.registry import named_queries
 from docklake.streaming.monitors import LatestState
-from tests.builders import api_record, archive_record, page, station, write_archive, write_parquet
+from tests.builders import (
+    api_record,
+    archive_record,
+    at,
+    observation,
+    observations,
+    page,
+    station,
+    write_archive,
+    write_parquet,
+)
 from tests.comparison import assert_same_rows
 
 
-def test_every_stage_runs_alone(spark, lake, tmp_path):
-    def run(*arguments):
-        main([*arguments, "--lake", lake.root])
+@pytest.fixture
+def run(lake):
+    return lambda *arguments: main([*map(str, arguments), "--lake", lake.root])
 
+
+@pytest.fixture
+def archives(tmp_path):
     write_archive(tmp_path / "archives" / "09" / "01", [archive_record(), archive_record(status="closed")])
     days = [{"archive_date": date(2024, 9, 1), "source_folder": "09/01"}]
-    sources = [
-        *("--stations", write_parquet(tmp_path / "stations.parquet", [station(1)], schemas.STATION_EXPORT)),
-        *("--bulk", write_parquet(tmp_path / "bulk.parquet", [], schemas.BULK_SNAPSHOTS)),
-        *("--days", write_parquet(tmp_path / "days.parquet", days, schemas.ARCHIVE_DAYS)),
-        *("--archives", str(tmp_path / "archives")),
-    ]
+    day_list = write_parquet(tmp_path / "days.parquet", days, schemas.ARCHIVE_DAYS)
+    return ["--days", day_list, "--archives", tmp_path / "archives"]
+
+
+@pytest.fixture
+def sources(tmp_path, archives):
+    snapshot = observation(mechanical=5, ebike=0, status="OPERATIVE")
+    stations = write_parquet(tmp_path / "stations.parquet", [station(1)], schemas.STATION_EXPORT)
+    bulk = write_parquet(tmp_path / "bulk.parquet", [snapshot], schemas.BULK_SNAPSHOTS)
+    return ["--stations", stations, "--bulk", bulk, *archives]
+
+
+@pytest.fixture
+def pages(tmp_path):
+    """One poll with the listed station twice, and a station that the list lacks."""
+    records = [api_record(), api_record(), api_record(stationcode="2")]
+    write_parquet(tmp_path / "pages" / "1.parquet", [page(1, records)], schemas.API_PAGES)
+    return ["--pages", tmp_path / "pages", "--once"]
+
+
+def test_every_batch_stage_runs_alone(run, lake, sources, archives, tmp_path):
+    run("backfill", *archives)
     run("ingest", *sources)
     run("clean")
     run("analyse", "--names", "count_stations", "--status", "CLOSED")
-    run("export", "--names", "count_stations", "--to", str(tmp_path / "out"))
+    run("export", "--names", "count_stations", "--to", tmp_path / "out")
     assert (tmp_path / "out" / "count_stations.csv").read_text() == "nb_stations\n1\n"
 
-    write_parquet(tmp_path / "pages" / "1.parquet", [page(1, [api_record()] * 2)], schemas.API_PAGES)
-    run("publish", "--pages", str(tmp_path / "pages"), "--once")
+    run("curate-bulk")
+    assert lake.curated_bulk.read_partition().count() == 1
+    run("totals")
+    assert MonthlyTotals(lake).read().first().occupancy_rate == 25.0
+    run("batch", *sources)
+    assert len(list(Path(lake.exports).glob("*.csv"))) == 7
+
+
+def test_every_live_stage_runs_alone(spark, run, lake, sources, pages):
+    run("ingest", *sources)
+    run("clean")
+    run("publish", *pages)
     run("consume", "--once")
-    run("live", "--pages", str(tmp_path / "pages"), "--once")
+    run("live", *pages)
     run("monitor", "latest_state", "--once")
     assert LatestState(lake).read().first().available_stands == 15
     assert lake.curated.read().count() == 4
@@ -42,11 +82,39 @@ def test_every_stage_runs_alone(spark, lake, tmp_path):
     run("merge")
     assert_same_rows(lake.curated.read().select("status"), [("OPEN",), ("CLOSED",), (None,)])
     run("compact")
-    assert spark.read.parquet(lake.compact_live).count() == 2
-    run("totals")
-    assert MonthlyTotals(spark, lake.serving("monthly_totals")).read().first().occupancy_rate == 25.0
-    run("batch", *sources)
-    assert len(list(Path(lake.exports).glob("*.csv"))) == 7
+    assert spark.read.parquet(lake.compact_live).count() == 3
+
+
+def test_the_directory_rescues_the_rows_of_an_unlisted_station(spark, run, lake, sources, pages):
+    run("ingest", *sources)
+    run("live", *pages, "--drop-repeats-within", "1 hour")
+    assert_same_rows(lake.curated.read().select("station_id"), [(1,)])
+    run("quarantine")
+    rejects = spark.read.parquet(lake.quarantine("live_rows"))
+    assert_same_rows(rejects.select("station_id", "reason"), [("2", "station_known")])
+
+    run("directory", "--once")
+    run("merge", "--use-directory")
+    assert_same_rows(lake.curated.read().select("station_id"), [(1,), (2,)])
+
+
+def test_summaries_are_refreshed_from_a_given_day_on(spark, run, lake):
+    for bikes, since in [(5, []), (9, ["--since", "2024-04-02"])]:
+        lake.curated.overwrite(observations(spark, [observation(1, at(days=day), bikes) for day in (0, 1)]))
+        run("summarise", *since)
+    days = spark.read.parquet(lake.serving("station_days")).select("obs_date", "max_bikes")
+    assert_same_rows(days, [(date(2024, 4, 1), 5), (date(2024, 4, 2), 9)])
+    assert spark.read.parquet(lake.serving("capacity_history")).count() == 1
+
+
+def test_a_trained_model_forecasts_the_hour_that_has_not_happened(spark, run, lake, tmp_path):
+    """The station gains a bike every hour and is emptied at noon and midnight."""
+    lake.curated.overwrite(observations(spark, [observation(1, at(hours=n), bikes=n % 12) for n in range(24 * 30)]))
+    run("train", "stock_forecast", "--test-from", "2024-04-25")
+    run("forecast", "stock_forecast", "--since", "2024-04-30", "--output", tmp_path / "next")
+    forecast = spark.read.parquet(str(tmp_path / "next"))
+    assert_same_rows(forecast.drop("predicted_bikes"), [(1, at(days=30), 11.0, None)])
+    assert forecast.first().predicted_bikes < 1
 
 
 def test_a_named_query_is_shown_or_stored(spark, data_dir, tmp_path, capsys):
@@ -56,3 +124,15 @@ def test_a_named_query_is_shown_or_stored(spark, data_dir, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "top")).count() == 10
     with pytest.raises(SystemExit):
         main(["query", "no_such_query", "--data", data_dir])
+
+
+def test_the_curated_zone_serves_as_a_data_folder(spark, lake):
+    lake.curated.overwrite(observations(spark, [observation(1), observation(2, status="CLOSED")]))
+    assert_same_rows(named_queries()["top_stations"](spark, f"{lake.root}/curated"), [(1, 1)])
+
+
+def test_every_query_is_listed_on_one_line_with_its_purpose(capsys):
+    main(["queries"])
+    listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert list(listed) == list(named_queries())
+    assert all(purpose.endswith(".") for purpose in listed.values())

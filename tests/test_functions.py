@@ -110,7 +110,8 @@ def strict_loads(text):
 def mangled_json():
     """Made-up documents, most of them corrupted at random for the test."""
     rng = random.Random(3)
-    seeds = ['{"a": 1, "b": [2, {"a": 3}], "c": "x"}', '[{"a": 1}, {"a": [4], "c": "y"}]', '{"a": 1, "a": 1}', "[]", "1"]
+    seeds = ['{"a": 1, "b": [2, {"a": 3}], "c": "x"}', '[{"a": 1}, {"a": [4], "c": "y"}]', '{"a": 1, "a": 1}']
+    seeds += ['{"c": "}", "a": 1}', '[{"a": 1, "c": "z"}]', "[]", "1"]
     texts = [*seeds, "{},{}", '{},{"_seal": 1}]', "[],[]", "{}]", "NaN", '{"a": NaN}', '""', '[""]', "[{}, null]"]
     for _ in range(4000):
         text = list(rng.choice(seeds))

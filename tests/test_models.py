@@ -69,14 +69,15 @@ def test_the_stock_forecast_beats_no_change_and_never_looks_ahead(spark, lake, d
 
     noon = datetime(2024, 3, 1, 12, tzinfo=UTC)
     emptied_from_noon = rows.withColumn("bikes", F.when(F.col("ts_utc") < noon, F.col("bikes")).otherwise(0))
-    forecasts = (frame.where(F.col("hour_start") <= noon).drop("actual_bikes") for frame in (result, model.backtest(emptied_from_noon)))
-    assert_same_rows(*forecasts)
+    both = result, model.backtest(emptied_from_noon)
+    assert_same_rows(*(frame.where(F.col("hour_start") <= noon).drop("actual_bikes") for frame in both))
 
 
 def test_the_shortage_model_ranks_better_than_the_hour_before(spark, lake, data_dir):
     model = ShortageRisk(spark, lake.model("shortage"))
     result = model.backtest(read_observations(spark, data_dir))
-    assert_matches_sql(result.drop("probability"), data_dir, HELD_OUT_HOURS.format("past.short AS was_short, now.short AS is_short"))
+    given = HELD_OUT_HOURS.format("past.short AS was_short, now.short AS is_short")
+    assert_matches_sql(result.drop("probability"), data_dir, given)
     found = result.toPandas()
     areas = [area_under_roc(found[name], found.is_short) for name in ("probability", "was_short")]
     assert areas[0] > areas[1] + 0.03 and found.probability.between(0, 1).all()

@@ -33,7 +33,9 @@ def line(spark, series, request):
 
 
 def test_previous_row_is_found_across_slices(line, series):
-    expected = [(key, *row, *before) for key, rows in series.items() for before, row in zip([(None, None), *rows], rows)]
+    expected = [
+        (key, *row, *before) for key, rows in series.items() for before, row in zip([(None, None), *rows], rows)
+    ]
     assert_same_rows(line.with_previous("value").rows.drop(SLICE), expected)
 
 
@@ -57,7 +59,8 @@ def test_runs_are_joined_across_slices(line, series, max_gap):
             else:
                 runs.append((value, [time]))
         following = [times[0] for _, times in runs[1:]] + [None]
-        expected += [(key, value, times[0], times[-1], then, len(times)) for (value, times), then in zip(runs, following)]
+        for (value, times), followed_at in zip(runs, following):
+            expected.append((key, value, times[0], times[-1], followed_at, len(times)))
     found = line.runs("value", max_gap_seconds=max_gap, keep=F.col("readings") != 2)
     assert_same_rows(found.rows.drop(SLICE), [run for run in expected if run[-1] != 2])
 
@@ -82,7 +85,8 @@ def test_exact_median(spark):
 
 @pytest.fixture
 def skewed(spark):
-    rows = spark.range(30_000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.nullif(F.col("id") % 900, F.lit(7))))
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.nullif(F.col("id") % 900, F.lit(7)))
+    rows = spark.range(30_000).withColumn("key", key)
     return rows, spark.range(800).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
 
 

@@ -6,8 +6,8 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from docklake.analytics.catalog import CATALOG
-from docklake.cli import named_queries
 from docklake.operators import graph, lookup, proximity, timeline
+from docklake.registry import named_queries
 from tests.builders import session_settings
 from tests.comparison import assert_matches_sql
 

@@ -106,7 +106,8 @@ def test_an_alert_is_written_when_raised_and_updated_when_cleared(lake, topic):
     deliver(topic, messages([event(1, 0, bikes=2), event(1, 60, bikes=1), event(1, 120, bikes=2)]))
     alerts.job(topic.read()).catch_up()
     assert_same_rows(alerts.read(), [(1, at(60), None, 2)])
-    deliver(topic, messages([event(1, 90, bikes=9), event(1, 120, bikes=9), event(1, 180, bikes=2), event(1, 240, bikes=3)], 10))
+    too_late = [event(1, 90, bikes=9), event(1, 120, bikes=9)]
+    deliver(topic, messages([*too_late, event(1, 180, bikes=2), event(1, 240, bikes=3)], 10))
     alerts.job(topic.read()).catch_up()
     assert_same_rows(alerts.read(), [(1, at(60), at(240), 3)])
 
@@ -157,8 +158,9 @@ def test_the_producer_publishes_whole_events_once_and_quarantines_the_rest(spark
         **dict.fromkeys(("temp_C", "precip_mm", "wind_mps")),
     }
     rejects = read_appended(spark, lake.quarantine(producer.REJECTS), producer.REJECTS_SCHEMA)
-    reasons = [(1, 1, "ebike"), (1, 2, "not_object"), (3, None, "http_error"), (4, None, "bad_body"), (5, None, "no_results")]
-    assert_same_rows(rejects.drop("content"), reasons)
+    bad_records = [(1, 1, "ebike"), (1, 2, "not_object")]
+    bad_pages = [(3, None, "http_error"), (4, None, "bad_body"), (5, None, "no_results")]
+    assert_same_rows(rejects.drop("content"), bad_records + bad_pages)
     assert "published 2 events, rejected 5" in caplog.text
 
 
@@ -175,7 +177,8 @@ def test_a_running_flow_writes_what_is_pending_when_it_is_stopped(lake, topic, p
 def test_kafka_records_and_messages_convert_into_each_other(spark):
     assert topics.open_topic(spark, "kafka://a:1,b:1/events") == topics.KafkaTopic(spark, "a:1,b:1", "events")
     record = {"key": b"7", "value": "é".encode(), "offset": 3, "timestamp": at()}
-    received = topics.from_kafka_records(small_table(spark, [record], "key binary, value binary, offset bigint, timestamp timestamp"))
+    records = small_table(spark, [record], "key binary, value binary, offset bigint, timestamp timestamp")
+    received = topics.from_kafka_records(records)
     assert received.columns == schemas.column_names(schemas.MESSAGES)
     assert_same_rows(received, [(3, at(), "7", "é")])
     assert topics.to_kafka_records(received).first().asDict() == {"key": "7", "value": "é"}

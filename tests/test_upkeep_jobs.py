@@ -12,7 +12,19 @@ from docklake.plans.totals import MonthlyTotals
 from docklake.sinks.keyed import KeyedTable
 from docklake.sources.tables import small_table
 from docklake.storage import Storage
-from tests.builders import LAT, LON, as_text, at, event, history_row, live_row, messages, observation, observations, write_parquet
+from tests.builders import (
+    LAT,
+    LON,
+    as_text,
+    at,
+    event,
+    history_row,
+    live_row,
+    messages,
+    observation,
+    observations,
+    write_parquet,
+)
 from tests.comparison import assert_same_rows, rows_of
 from tests.faults import crashing
 
@@ -59,7 +71,7 @@ def test_monthly_totals_count_each_file_once_despite_a_stop(spark, lake, station
     def land(name, **changes):
         write_parquet(f"{lake.history.folder}/{name}", [history_row(**changes)], schemas.RAW_HISTORY)
 
-    totals = MonthlyTotals(spark, lake.serving("totals"))
+    totals = MonthlyTotals(lake)
     land("history_0.parquet")
     totals.initialize(observations(spark, [observation()]), included_files=["history_0.parquet"])
     land("history_1.parquet", available_bikes=15)
@@ -89,7 +101,7 @@ def test_compaction_follows_the_file_size_and_can_be_repeated(lake):
 
 
 def test_replayed_messages_never_restore_older_directory_entries(spark, lake, stations):
-    directory = StationDirectory(spark, lake.serving("directory"))
+    directory = StationDirectory(lake)
     directory.initialize(stations)
     old, new = messages([event(1, 0, lat=LAT, lon=LON, name="Old"), event(1, 60, lat=48.6, lon=LON, name="New")])
     for offered in ([old], [new], [old], [old, new]):
