@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from docklake.functions import utc
 from docklake.functions.measures import in_service_area, is_finite, nearly_empty, occupancy_rate, plausible_stock
-from docklake.operators.lookup import lookup_join
+from docklake.operators.lookup import lookup_join, salted_join
 from docklake.operators.timeline import Timeline
 from docklake.session import materialize
 
@@ -29,17 +29,19 @@ def attach_weather(observations: DataFrame, snapshots: DataFrame, max_age_second
     one report. Each time takes part once, however many rows repeat it.
     """
     key = ["station_id", "ts_utc"]
-    reports = snapshots.dropna(subset=[*key, *WEATHER_COLUMNS]).select(
-        *key, F.struct(F.col("ts_utc").alias("weather_ts"), *WEATHER_COLUMNS).alias("weather")
-    )
-    moments = observations.select(key).unionByName(reports, allowMissingColumns=True)
-    distinct = moments.groupBy(key).agg(F.max("weather").alias("weather"))
+    report = F.struct(F.col("ts_utc").alias("weather_ts"), *WEATHER_COLUMNS)
+    complete = snapshots.dropna(subset=[*key, *WEATHER_COLUMNS])
+    reports = complete.groupBy(key).agg(F.max(report).alias("report"))
+    times = observations.select(key)
+    moments = times.distinct().unionByName(reports, allowMissingColumns=True)
+    recent = utc.seconds_between("weather.weather_ts", "ts_utc") <= max_age_seconds
     known = (
-        Timeline.by_time(distinct, *key, sized_by=moments)
-        .with_running(F.max, weather=F.col("weather"))
-        .rows.where(utc.seconds_between("weather.weather_ts", "ts_utc") <= max_age_seconds)
+        Timeline.by_time(moments, *key, sized_by=times.union(complete.select(key)))
+        .with_running(F.max, weather=F.col("report"))
+        .rows.where(F.col("report").isNull() & recent)
     )
-    return observations.join(known, key, "left").select(*key, "bikes", "capacity", "weather.*")
+    stock = observations.select(*key, "bikes", "capacity")
+    return salted_join(stock, known, key, "left").select(*stock.columns, "weather.*")
 
 
 def fill_weather_gaps(snapshots: DataFrame, reach_hours: int = 2) -> DataFrame:

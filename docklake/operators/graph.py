@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from docklake.operators import graph_chunks
 from docklake.operators.lookup import lookup_join
 from docklake.operators.projection import union_all
-from docklake.session import materialize
+from docklake.session import materialize, threshold
 
 cloudpickle.register_pickle_by_value(graph_chunks)
 
@@ -25,7 +25,7 @@ DEFAULT_CHUNK_ROWS = 500_000
 
 
 def _in_chunks(edges: DataFrame, step: Callable[..., graph_chunks.Columns], *outputs: str) -> DataFrame:
-    chunk_rows = int(edges.sparkSession.conf.get(CHUNK_ROWS_SETTING, str(DEFAULT_CHUNK_ROWS)))
+    chunk_rows = threshold(edges, CHUNK_ROWS_SETTING, DEFAULT_CHUNK_ROWS)
     # Rebalancing keeps a region together unless it is too large for one task.
     arranged = edges.hint("rebalance", "region").sortWithinPartitions("region")
     numbers = arranged.select([F.col(name).cast("bigint") for name in edges.columns if name != "region"])
@@ -38,31 +38,28 @@ def _attach(rows: DataFrame, column: str, per_node: DataFrame) -> DataFrame:
     return lookup_join(rows, per_node.withColumnRenamed("node", column), [column], "left")
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    return _attach(rows, column, labels).withColumn(column, F.coalesce("label", column)).drop("label")
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that has an edge, with the smallest node connected to it as its ``component``.
 
-    A pass merges the nodes that some chunk finds connected, and goes on with the edges between the rest.
+    In a pass, each chunk labels its nodes with the smallest that it connects them to. Different labels for
+    one node belong together, so they become the edges of the next pass.
     """
     edges = edges.select("source", "target", "region")
     components = None
     while components is None or not edges.isEmpty():
-        found = _in_chunks(edges, graph_chunks.smallest_connected, "node", "label")
-        labels = materialize(found.groupBy("node").agg(F.min("label").alias("label")))
+        # A node has at most one label per chunk.
+        smallest = F.min("label").over(Window.partitionBy("node"))
+        labelled = _in_chunks(edges, graph_chunks.smallest_connected, "node", "label")
+        labels = materialize(labelled.withColumn("smallest", smallest).distinct())
+        is_smallest = F.col("label") == F.col("smallest")
+        merged = labels.where(is_smallest).select("node", "label")
         if components is None:
-            components = labels.withColumnRenamed("label", "component")
+            components = merged.withColumnRenamed("label", "component")
         else:
-            components = materialize(_relabel(components, "component", labels))
-        edges = materialize(
-            _relabel(_relabel(edges, "source", labels), "target", labels)
-            .where(F.col("source") != F.col("target"))
-            .groupBy("source", "target")
-            .agg(F.min("region").alias("region"))
-        )
-    return components.select("node", "component")
+            moved = _attach(components, "component", merged)
+            components = materialize(moved.select("node", F.coalesce("label", "component").alias("component")))
+        edges = labels.where(~is_smallest).select("label", "smallest", "smallest").toDF("source", "target", "region")
+    return components
 
 
 def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:

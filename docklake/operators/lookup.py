@@ -1,10 +1,12 @@
-"""Join many rows to a lookup table without sending a frequent key to a single task."""
+"""Join many rows to a table with few rows per key, without sending a frequent key to a single task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docklake.session import threshold
+
 BROADCAST_ROWS_SETTING = "spark.docklake.lookup.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 HOT_KEY_SHARE = 0.002
@@ -13,16 +15,27 @@ STREAM_SALTS = 16
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join of ``rows`` to a narrow ``table`` with few rows per key.
+    """An inner, left, semi or anti join of ``rows`` to a narrow ``table``.
 
     The table is counted first, so pass one that is cheap to read twice. It is broadcast if the count is
-    within ``spark.docklake.lookup.broadcastRows``. Otherwise both sides are shuffled, and the rows of
-    each frequent key are scattered over many tasks that each get a copy of the key's table rows.
+    within ``spark.docklake.lookup.broadcastRows``; otherwise this is a ``salted_join``.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    if table.count() <= limit:
+    if table.count() <= threshold(rows, BROADCAST_ROWS_SETTING, DEFAULT_BROADCAST_ROWS):
         return rows.join(F.broadcast(table), list(keys), how)
-    return _salted_join(rows, table, keys, how)
+    return salted_join(rows, table, keys, how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A shuffled join that scatters each frequent key's ``rows`` over many tasks, with copies of its table rows.
+
+    The salt is a hash of a row and of the partition that it comes from, so a retried task sends every row
+    where it went before. The partition is what scatters exact copies. Adaptive execution would overlook
+    those: it goes by bytes, and copies compress to almost nothing.
+    """
+    salts = _salts_per_key(rows, keys)
+    scattered = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return scattered.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
@@ -33,12 +46,3 @@ def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     # The frequent-items summary holds at most 1 / HOT_KEY_SHARE keys, whatever the input.
     hot_keys = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
     return F.when(key_hash.isin(hot_keys), SALTS).otherwise(1)
-
-
-def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    salts = _salts_per_key(rows, keys)
-    # The salt comes from the row's content, so a retried task sends every row where it went before.
-    # Exact copies share a salt; adaptive execution splits a partition that they overfill.
-    scattered = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return scattered.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -18,11 +18,11 @@ from docklake.functions import sphere
 from docklake.functions.measures import is_finite
 from docklake.operators.lookup import lookup_join
 from docklake.operators.projection import compute_once, union_all
-from docklake.session import materialize
+from docklake.session import materialize, threshold
 from docklake.sources.tables import small_table
 
-# A cube with more places than this is crowded.
-CROWD = 128
+CROWD_SETTING = "spark.docklake.proximity.crowdSize"
+DEFAULT_CROWD = 128
 # Bounds the list of crowded cubes. One beyond it is still searched in full, only by a single task.
 MAX_CROWDED_CUBES = 10_000
 # Each finer grid divides the side by this. A power of two makes its cubes nest exactly.
@@ -31,6 +31,11 @@ REFINEMENT = 4
 SLACK_M = 0.6
 
 
+def crowd_size(places: DataFrame) -> int:
+    """More places than this in one cube, or at one point, are a crowd."""
+    return threshold(places, CROWD_SETTING, DEFAULT_CROWD)
+
+
 def locate(stations: DataFrame) -> DataFrame:
     """Replace ``lat`` and ``lon`` with a ``point``. Rows without a finite position are near nothing."""
     placed = stations.where(is_finite("lat") & is_finite("lon"))
@@ -58,8 +63,9 @@ class Grid:
     @cached_property
     def crowded_cubes(self) -> dict[int, int]:
         """The number of places in each crowded cube."""
-        sizes = self.places.groupBy(self._cube.alias("cube"), *self.by).count().where(F.col("count") > CROWD)
-        peaks = sizes.groupBy("cube").agg(F.max("count").alias("count"))
+        sizes = self.places.groupBy(self._cube.alias("cube"), *self.by).count()
+        crowded = sizes.where(F.col("count") > crowd_size(self.places))
+        peaks = crowded.groupBy("cube").agg(F.max("count").alias("count"))
         return dict(peaks.orderBy(F.desc("count"), "cube").limit(MAX_CROWDED_CUBES).collect())
 
     @property
@@ -83,7 +89,7 @@ class Grid:
         if self.crowded_cubes:
             # A crowded cube's places are dealt into blocks for different tasks, and seekers visit them all.
             keys.append("block")
-            blocks = F.ceil(F.coalesce("size", F.lit(1)) / CROWD)
+            blocks = F.ceil(F.coalesce("size", F.lit(1)) / crowd_size(self.places))
             places = self._with_block(places, F.pmod(F.xxhash64("other.station_id"), blocks))
             probes = self._with_block(probes, F.explode(F.sequence(F.lit(0), blocks - 1)))
             probes = probes.repartition(seekers.sparkSession.sparkContext.defaultParallelism, *keys)

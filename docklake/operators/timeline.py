@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from docklake.functions import utc
+from docklake.session import threshold
 
 SLICE = "slice_start"
 
@@ -26,13 +27,12 @@ MAX_BUSY_STRETCHES = 100_000
 
 def _with_slices(rows: DataFrame, key: str, position: Column, stretch: int, sized_by: DataFrame) -> DataFrame:
     """One slice per key and stretch of positions, or about √n slices for a busy stretch of n rows."""
-    busy_rows = int(rows.sparkSession.conf.get(BUSY_ROWS_SETTING, str(DEFAULT_BUSY_ROWS)))
     into_stretch = F.pmod(position, F.lit(stretch))
     stretch_start = (position - into_stretch).alias("_stretch")
     busy = (
         sized_by.groupBy(key, stretch_start)
         .agg(F.count("*").alias("size"), (F.max(position) - F.min(position) + 1).alias("extent"))
-        .where(F.col("size") > busy_rows)
+        .where(F.col("size") > threshold(rows, BUSY_ROWS_SETTING, DEFAULT_BUSY_ROWS))
         .orderBy(F.desc("size"), key, "_stretch")
         .limit(MAX_BUSY_STRETCHES)
         .select(key, "_stretch", F.ceil(F.col("extent") / F.sqrt("size")).alias("_width"))

@@ -29,6 +29,8 @@ PREFERRED_SETTINGS = {
     # A reading compresses to a few bytes, so Spark's smallest tasks would hold a million rows and leave cores idle.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # For the same reason, Spark would take millions of rows for a table small enough to broadcast.
+    "spark.sql.sources.fileCompressionFactor": "10",
     # A cached micro-batch gets as many partitions, and so output files, as its size calls for.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
@@ -64,6 +66,11 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def threshold(frame: DataFrame, setting: str, default: int) -> int:
+    """A size from which an operator changes its strategy, as the frame's session sets it. It never affects results."""
+    return int(frame.sparkSession.conf.get(setting, str(default)))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

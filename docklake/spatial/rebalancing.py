@@ -1,7 +1,5 @@
 """A plan for moving bikes from nearly full stations to nearly empty ones nearby."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,14 +7,14 @@ from docklake.functions.measures import nearly_empty, nearly_full
 from docklake.operators.graph import deduct, greedy_transfers
 from docklake.operators.lookup import lookup_join
 from docklake.operators.projection import union_all
-from docklake.operators.proximity import Grid, locate
+from docklake.operators.proximity import Grid, crowd_size, locate
 from docklake.operators.timeline import Timeline
 from docklake.session import materialize
 from docklake.spatial.positions import region
 
 
 def _imbalances(observations: DataFrame) -> DataFrame:
-    """The stations that by their latest row have an ``offer`` or a ``need`` to get to half full."""
+    """The stations whose latest row is nearly full or nearly empty, with their ``surplus`` over half full."""
     # Inverted bits sort the latest time, the most bikes and the largest capacity first.
     inverted = {name: F.bitwise_not(name) for name in ("bikes", "capacity")}
     preference = F.struct(F.bitwise_not(F.unix_micros("ts_utc")).alias("time"), "bikes", "capacity", "lat", "lon")
@@ -28,30 +26,35 @@ def _imbalances(observations: DataFrame) -> DataFrame:
         .withColumns(inverted)
     )
     surplus = F.col("bikes") - F.floor(F.col("capacity") / 2)
-    need = F.when(nearly_empty(), -surplus).alias("need")
-    offer = F.when(~nearly_empty() & nearly_full(), surplus).alias("offer")
-    return locate(latest.select("station_id", "lat", "lon", offer, need)).where(F.coalesce("offer", "need") > 0)
+    takes_part = F.when(nearly_empty(), surplus < 0).otherwise(nearly_full() & (surplus > 0))
+    return locate(latest.where(takes_part).select("station_id", "lat", "lon", surplus.alias("surplus")))
+
 
+def _stacked(stations: DataFrame) -> DataFrame | None:
+    """The stations that stand in a crowd at exactly one point, if there are any.
 
-def _stacked(stations: DataFrame) -> DataFrame:
-    """The stations that share their point with others, if no further station is so close that it rounds to 0 m."""
+    A stack is left out if a further station is so close that its distance also rounds to 0 metres.
+    """
     points = stations.groupBy("point").agg(F.min("station_id").alias("station_id"), F.count("*").alias("size"))
-    stacks = Grid.for_radius(points.where(F.col("size") > 1), radius_m=0)
-    clear = stacks.pairs(points).groupBy("other.point").count().where(F.col("count") == 1)
+    stacks = points.where(F.col("size") > crowd_size(stations))
+    if stacks.isEmpty():
+        return None
+    clear = Grid.for_radius(stacks, 0).pairs(points).groupBy("other.point").count().where(F.col("count") == 1)
     return lookup_join(stations, materialize(clear), ["point"], "semi")
 
 
-def _transfers_within_stacks(stations: DataFrame) -> DataFrame:
+def _transfers_within_stacks(stacked: DataFrame) -> DataFrame:
     """The transfers among stations at one point, found without pairing them all.
 
     There, givers and receivers are simply served in order of their ids. Laid end to end, the offers and
     the needs cover the same line of bikes, and each overlap of an offer with a need is a transfer.
     """
-    gives, receives = F.col("offer").isNotNull(), F.col("need").isNotNull()
-    in_id_order = Timeline.by_number(_stacked(stations), "point", "station_id")
-    totals = in_id_order.with_running(F.sum, offered=F.col("offer"), needed=F.col("need")).rows
+    surplus = F.col("surplus")
+    gives, receives = surplus > 0, surplus < 0
+    in_id_order = Timeline.by_number(stacked, "point", "station_id")
+    totals = in_id_order.with_running(F.sum, offered=F.when(gives, surplus), needed=F.when(receives, -surplus)).rows
     end = F.when(gives, F.col("offered")).otherwise(F.col("needed"))
-    spans = materialize(totals.withColumns({"start": end - F.coalesce("offer", "need"), "end": end}))
+    spans = materialize(totals.withColumns({"start": end - F.abs(surplus), "end": end}))
 
     span = F.struct("end", "station_id")
     along_the_line = Timeline.by_number(spans, "point", "start")
@@ -65,16 +68,26 @@ def _transfers_within_stacks(stations: DataFrame) -> DataFrame:
     return materialize(overlaps.dropna().where(F.col("amount") > 0).distinct())
 
 
-def _transfers_within_reach(givers: DataFrame, receivers: Grid) -> DataFrame:
-    routes = receivers.pairs(givers).select(
-        F.col("station_id").alias("source"),
-        F.col("other.station_id").alias("target"),
-        F.col("distance_m").alias("cost"),
-        "offer",
-        "other.need",
-        region(),
+def _transfers_within_reach(stations: DataFrame, radius_m: int) -> DataFrame:
+    givers, receivers = stations.where(F.col("surplus") > 0), stations.where(F.col("surplus") < 0)
+    routes = Grid.for_radius(receivers, radius_m).pairs(givers)
+    return greedy_transfers(
+        routes.select(
+            F.col("station_id").alias("source"),
+            F.col("other.station_id").alias("target"),
+            F.col("distance_m").alias("cost"),
+            F.col("surplus").alias("offer"),
+            (-F.col("other.surplus")).alias("need"),
+            region(),
+        )
     )
-    return greedy_transfers(routes)
+
+
+def _after(stations: DataFrame, transfers: DataFrame) -> DataFrame:
+    """The stations that still have bikes to give or to get when some transfers are made."""
+    left = deduct(stations.withColumn("open", F.abs("surplus")), "station_id", "open", transfers)
+    surplus = F.when(F.col("surplus") > 0, F.col("open")).otherwise(-F.col("open"))
+    return materialize(left.select("station_id", "point", surplus.alias("surplus")))
 
 
 def rebalancing_plan(observations: DataFrame, radius_m: int = 2000) -> DataFrame:
@@ -84,16 +97,15 @@ def rebalancing_plan(observations: DataFrame, radius_m: int = 2000) -> DataFrame
     done before the wide search pairs them with everyone around.
     """
     stations = materialize(_imbalances(observations))
-    givers, receivers = stations.where(F.col("offer") > 0), stations.where(F.col("need") > 0)
-    widest = Grid.for_radius(receivers, radius_m)
-    grids = [*reversed(widest.finer_grids()), widest]
-    transfers = [_transfers_within_stacks(stations)] if grids[0].crowded_cubes else []
-    for grid in grids:
-        if transfers:
-            givers = materialize(deduct(givers, "station_id", "offer", transfers[-1]))
-            receivers = materialize(deduct(receivers, "station_id", "need", transfers[-1]))
-            grid = replace(grid, places=receivers)
-        transfers.append(_transfers_within_reach(givers, grid))
+    transfers = []
+    if (stacked := _stacked(stations)) is not None:
+        transfers.append(_transfers_within_stacks(stacked))
+        stations = _after(stations, transfers[-1])
+    points_in_need = stations.where(F.col("surplus") < 0).select("point").distinct()
+    for grid in reversed(Grid.for_radius(points_in_need, radius_m).finer_grids()):
+        transfers.append(_transfers_within_reach(stations, grid.radius_m))
+        stations = _after(stations, transfers[-1])
+    transfers.append(_transfers_within_reach(stations, radius_m))
     return union_all(transfers).select(
         F.col("source").alias("from_station"),
         F.col("target").alias("to_station"),

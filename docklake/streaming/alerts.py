@@ -1,11 +1,13 @@
 """Shortage alerts: raised when a station runs nearly empty, cleared once it has properly recovered."""
 
+from contextlib import ExitStack
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docklake.functions.measures import nearly_empty
+from docklake.operators.projection import union_all
 from docklake.operators.timeline import Timeline
 from docklake.sinks.keyed import KeyedTable
 from docklake.streaming.job import Batch, cached
@@ -33,16 +35,18 @@ class ShortageAlerts(UpsertedTable):
     def write(self, batch: Batch) -> None:
         """Carry each station's current spell through the batch, and store the alerts that this changes."""
         current = KeyedTable(self.lake.spark, self.lake.serving(f"{self.name}_state"), _SPELL_SCHEMA, ["station_id"])
-        with cached(batch.rows.select("station_id", "msg_offset", "ts_utc", "bikes")) as arrived:
+        with ExitStack() as kept:
+            arrived = kept.enter_context(cached(batch.rows.select("station_id", "msg_offset", "ts_utc", "bikes")))
             resumed = current.read(before=batch.number).join(arrived.select("station_id").distinct(), "station_id")
-            with cached(_spells(arrived, resumed)) as spells:
-                as_alerts = spells.withColumnsRenamed({"since": "raised_at", "followed_at": "cleared_at"})
-                self.table.upsert(as_alerts.where("alerting"), batch.number)
-                current.upsert(spells.where(F.col("followed_at").isNull()), batch.number)
+            counted = kept.enter_context(cached(_counted_events(arrived, resumed)))
+            spells = kept.enter_context(cached(_spells(counted)))
+            as_alerts = spells.withColumnsRenamed({"since": "raised_at", "followed_at": "cleared_at"})
+            self.table.upsert(as_alerts.where("alerting"), batch.number)
+            current.upsert(spells.where(F.col("followed_at").isNull()), batch.number)
 
 
-def _spells(arrived: DataFrame, resumed: DataFrame) -> DataFrame:
-    """The spells with and without an alert that new events make of each station's ``resumed`` spell."""
+def _counted_events(arrived: DataFrame, resumed: DataFrame) -> DataFrame:
+    """The events that are later than all that arrived before them, in timeline slices."""
     # A resumed spell takes part as one event, ahead of the new ones, whose stock sets the same state.
     stand_ins = resumed.select(
         "station_id",
@@ -52,16 +56,17 @@ def _spells(arrived: DataFrame, resumed: DataFrame) -> DataFrame:
         F.when(F.col("alerting"), 0).otherwise(RECOVERED_BIKES).alias("bikes"),
         (F.col("event_count") - 1).alias("earlier_events"),
     )
-    time = F.col("ts_utc")
     # An event counts if it has the latest time so far; the inverted offset gives a tie to the first to arrive.
-    claim = F.struct(time, F.bitwise_not("msg_offset").alias("inverted_offset"))
-    by_arrival = Timeline.by_number(
-        arrived.unionByName(stand_ins, allowMissingColumns=True), "station_id", "msg_offset"
-    ).with_running(F.max, record=claim)
+    claim = F.struct("ts_utc", F.bitwise_not("msg_offset").alias("inverted_offset"))
+    by_arrival = Timeline.by_number(union_all([arrived, stand_ins]), "station_id", "msg_offset")
+    return by_arrival.with_running(F.max, record=claim).rows.where(claim == F.col("record")).drop("record")
+
 
-    # What is left rises in time as well as in offset, so the slices serve for both.
-    counted = replace(by_arrival, rows=by_arrival.rows.where(claim == F.col("record")), order="ts_utc")
-    signals = counted.with_running(
+def _spells(counted: DataFrame) -> DataFrame:
+    """Each station's spells with and without an alert."""
+    time = F.col("ts_utc")
+    # Counted events rise in time as well as in offset, so their slices serve for both.
+    signals = Timeline(counted, "station_id", "ts_utc").with_running(
         F.max, ran_low=F.when(nearly_empty(), time), recovered=F.when(F.col("bikes") >= RECOVERED_BIKES, time)
     )
     alerting = F.coalesce(F.col("ran_low") > F.col("recovered"), F.col("ran_low").isNotNull())

@@ -77,8 +77,10 @@ def running(jobs: Sequence[StreamJob]) -> Iterator[list[StreamingQuery]]:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch's rows for the length of a block that reads them more than once."""
+    """Compute a batch's rows once, and keep them for the length of a block that reads them several times."""
     try:
-        yield rows.persist()
+        # Branches of one plan would otherwise race to fill the cache, each computing the rows.
+        rows.persist().count()
+        yield rows
     finally:
         rows.unpersist()

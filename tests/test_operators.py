@@ -108,6 +108,14 @@ def test_a_lookup_is_broadcast_only_when_small_and_spreads_a_hot_key_otherwise(s
     assert max(loads) < 1.5 * statistics.mean(loads)
 
 
+def test_exact_copies_of_one_row_are_spread_too(spark):
+    copies = spark.range(0, 6400, numPartitions=64).select(F.lit(0).cast("bigint").alias("key"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}):
+        joined = lookup.salted_join(copies, spark.range(9).toDF("key"), ["key"])
+        loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 6400 and max(loads) < 6400 / 4
+
+
 def test_a_computed_column_is_not_copied_into_the_filters_on_it(spark):
     rows = compute_once(spark.range(9), costly=F.crc32(F.col("id").cast("string")))
     assert plan_of(rows.where("costly > 5 AND costly % 2 = 0")).count("crc32") == 1

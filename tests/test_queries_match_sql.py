@@ -18,6 +18,7 @@ STRAINED = {
     timeline.BUSY_ROWS_SETTING: 5,
     lookup.BROADCAST_ROWS_SETTING: 0,
     graph.CHUNK_ROWS_SETTING: 100,
+    proximity.CROWD_SETTING: 10,
     "spark.sql.session.timeZone": "America/New_York",
 }
 
@@ -48,8 +49,7 @@ def on_realistic_tables(spark, data_dir):
 
 @pytest.fixture(scope="module")
 def on_awkward_tables(spark, awkward_dir):
-    with session_settings(spark, STRAINED), pytest.MonkeyPatch.context() as patch:
-        patch.setattr(proximity, "CROWD", 10)
+    with session_settings(spark, STRAINED):
         return compare_all(spark, awkward_dir)
 
 

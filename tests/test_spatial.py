@@ -12,7 +12,7 @@ from docklake.sources.tables import small_table
 from docklake.spatial import queries
 from docklake.spatial.areas import infer_flows
 from docklake.spatial.rebalancing import rebalancing_plan
-from tests.builders import at, moved, observation, observations
+from tests.builders import at, moved, observation, observations, session_settings
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -101,15 +101,15 @@ def test_rebalancing_plan_in_a_crowd(spark, crowd):
     assert_same_rows(rebalancing_plan(observations(spark, rows)), sequential_plan(rows))
 
 
-def test_rebalancing_plan_for_stacks_of_stations(spark, monkeypatch):
+def test_rebalancing_plan_for_stacks_of_stations(spark):
     """One stack stands clear, one has a station a hand's breadth away, and one has only bikes to give."""
-    monkeypatch.setattr(proximity, "CROWD", 5)
     rng = random.Random(10)
     places = [moved(0)] * 40 + [moved(1)] * 20 + [moved(1.1)] * 4
     rng.shuffle(places)
     rows = [observation(n - 9, bikes=rng.choice([0, 1, 19, 20]), **place) for n, place in enumerate(places)]
-    rows += [observation(100 + n, bikes=20, **moved(2)) for n in range(3)]
-    assert_same_rows(rebalancing_plan(observations(spark, rows), radius_m=3), sequential_plan(rows))
+    rows += [observation(100 + n, bikes=20, **moved(2)) for n in range(6)]
+    with session_settings(spark, {proximity.CROWD_SETTING: 3}):
+        assert_same_rows(rebalancing_plan(observations(spark, rows), radius_m=3), sequential_plan(rows))
 
 
 def test_inferred_flows_recover_simulated_commutes(spark):
