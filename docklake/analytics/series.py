@@ -185,25 +185,39 @@ def resample(
     return marks.select("station_id", grid_ts.alias("grid_ts"), "observed_at", "bikes", "capacity")
 
 
-def anomalies(observations: DataFrame, min_readings: int = 10, max_score: float = 5.0) -> DataFrame:
-    """Readings far from the station's median for that hour of day, in median absolute deviations.
+def _typical_levels(observations: DataFrame, min_readings: int) -> DataFrame:
+    """Each stock level seen per station and hour of day, with that group's ``median_bikes`` and ``mad_bikes``.
 
-    Both medians are exact. They come from a histogram of stock levels, which doesn't grow with the
-    number of readings.
+    Both medians are exact. They come from a histogram of levels, which doesn't grow with the number of readings.
     """
-    leveled = distinct_readings(observations).withColumn("hour", utc.hour_of_day("ts_utc"))
-    level = ["station_id", "hour", "bikes"]
-    group = Window.partitionBy("station_id", "hour")
-    deviation = F.col("bikes") - F.col("median_bikes")
-    unusual = (
-        leveled.groupBy(level)
+    group, frequency = Window.partitionBy("station_id", "hour"), F.col("count")
+    deviation = F.abs(F.col("bikes") - F.col("median_bikes"))
+    return (
+        distinct_readings(observations)
+        .groupBy("station_id", utc.hour_of_day("ts_utc").alias("hour"), "bikes")
         .count()
-        .withColumn("readings", F.sum("count").over(group))
-        .withColumn("median_bikes", F.percentile("bikes", 0.5, F.col("count")).over(group))
+        .withColumn("readings", F.sum(frequency).over(group))
+        .withColumn("median_bikes", F.percentile("bikes", 0.5, frequency).over(group))
         .where(F.col("readings") >= min_readings)
-        .withColumn("mad_bikes", F.percentile(F.abs(deviation), 0.5, F.col("count")).over(group))
-        .withColumn("score", deviation / F.greatest("mad_bikes", F.lit(1.0)))
-        .where(F.abs("score") > max_score)
+        .withColumn("mad_bikes", F.percentile(deviation, 0.5, frequency).over(group))
+    )
+
+
+def anomalies(observations: DataFrame, min_readings: int = 10, max_score: float = 5.0) -> DataFrame:
+    """Readings far from the station's median for that hour of day, in median absolute deviations."""
+    group, medians = ["station_id", "hour"], ["median_bikes", "mad_bikes"]
+    score = (F.col("bikes") - F.col("median_bikes")) / F.greatest("mad_bikes", F.lit(1.0))
+    is_unusual = F.abs(score) > max_score
+    unusual_levels = _typical_levels(observations, min_readings).where(is_unusual)
+    affected = materialize(unusual_levels.groupBy(*group, *medians).agg(F.min("bikes").alias("lowest_unusual")))
+
+    # A row with fewer bikes than any unusual level can neither be such a reading nor overrule one.
+    rows = observations.select("station_id", "ts_utc", "bikes", utc.hour_of_day("ts_utc").alias("hour"))
+    return (
+        lookup_join(rows, affected, group)
+        .where(F.col("bikes") >= F.col("lowest_unusual"))
+        .groupBy("station_id", "ts_utc", *medians)
+        .agg(F.max("bikes").alias("bikes"))
+        .where(is_unusual)
+        .select("station_id", "ts_utc", "bikes", *medians, score.alias("score"))
     )
-    flagged = lookup_join(leveled, materialize(unusual), level)
-    return flagged.select("station_id", "ts_utc", "bikes", "median_bikes", "mad_bikes", "score")

@@ -15,6 +15,7 @@ from tests.builders import LAT, LON, write_data_folder
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
     }

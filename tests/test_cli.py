@@ -23,6 +23,8 @@ from tests.builders import (
 )
 from tests.comparison import assert_same_rows
 
+pytestmark = pytest.mark.slow
+
 
 @pytest.fixture
 def run(lake):

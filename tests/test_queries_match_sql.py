@@ -1,6 +1,7 @@
 """Every query that SQL can state, against that SQL, on realistic, awkward and empty tables."""
 
 import importlib
+import re
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
@@ -9,10 +10,15 @@ from docklake.analytics.catalog import CATALOG
 from docklake.operators import graph, lookup, proximity, timeline
 from docklake.registry import named_queries
 from tests.builders import session_settings
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, plan_of
+
+pytestmark = pytest.mark.slow
 
 QUERIES = named_queries()
 
+# Joins of all pairs, and Python called row by row.
+UNSCALABLE_STEPS = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
+
 # Makes small tables take the paths meant for huge ones, in a session whose zone has daylight saving.
 STRAINED = {
     timeline.BUSY_ROWS_SETTING: 5,
@@ -33,6 +39,7 @@ def compare_all(spark, folder: str) -> dict[str, Future]:
 
     def compare(name: str) -> None:
         result = QUERIES[name](spark, folder)
+        assert not re.findall(UNSCALABLE_STEPS, plan_of(result))
         if sql := sql_of(name):
             assert_matches_sql(result, folder, sql, ordered=name in CATALOG)
         else:

@@ -19,6 +19,8 @@ from docklake.streaming.sessions import ReportingSessions
 from tests.builders import api_record, as_text, at, event, messages, page, session_settings, write_parquet
 from tests.comparison import assert_matches_sql, assert_same_rows
 
+pytestmark = pytest.mark.slow
+
 
 @pytest.fixture
 def topic(spark, lake):
