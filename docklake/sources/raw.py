@@ -15,6 +15,8 @@ from docklake.storage import Storage, literal_path
 HISTORY_PATTERN = "history_*.parquet"
 LIVE_PATTERN = "live_*.parquet"
 
+PART_PATTERN = "part-*"
+
 
 def name_matches(pattern: str) -> Column:
     """Whether a row's whole ``file_name`` matches a pattern in which only ``*`` is special."""
@@ -59,14 +61,14 @@ class RawFeed:
 
         Other files are never opened, so a half-written temporary file does no harm.
         """
-        storage, folder, parts = Storage(self.spark), literal_path(self.folder), f"{self.pattern}/part-*"
-        singles = self.spark.read.schema(self.schema).option("pathGlobFilter", self.pattern)
+        storage = Storage(self.spark)
         sources = [self._read_packed()] if self.packed else []
         if storage.exists(self.folder):
-            sources.append(singles.parquet(folder).withColumn("file_name", _name_in_path(from_end=1)))
-        if storage.has_match(self.folder, parts):
-            in_parts = self.spark.read.schema(self.schema).parquet(f"{folder}/{parts}")
-            sources.append(in_parts.withColumn("file_name", _name_in_path(from_end=2)))
+            sources.append(self._read_files([self.folder], self.pattern, _name_in_path(from_end=1)))
+        # A feed of single files may have millions, so names are fetched only from a feed that has folders.
+        if storage.has_match(self.folder, f"{self.pattern}/{PART_PATTERN}"):
+            entries = [f"{self.folder}/{name}" for name in storage.find(self.folder, self.pattern)]
+            sources.append(self._read_files(entries, PART_PATTERN, _name_in_path(from_end=2)))
         rows = union_all(sources or [small_table(self.spark, [], self._schema_with_name)])
         return rows if only is None else rows.where(F.col("file_name").isin(list(only)))
 
@@ -80,5 +82,9 @@ class RawFeed:
     def _schema_with_name(self) -> str:
         return f"{self.schema}, file_name string"
 
+    def _read_files(self, folders: list[str], pattern: str, file_name: Column) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("pathGlobFilter", pattern)
+        return reader.parquet(*map(literal_path, folders)).withColumn("file_name", file_name)
+
     def _read_packed(self) -> DataFrame:
         return self.spark.read.schema(self._schema_with_name).parquet(self.packed).where(name_matches(self.pattern))

@@ -96,6 +96,9 @@ class Storage:
         """Create or replace a file from (path, bytes to skip) pieces, through a fixed-size buffer."""
         copy_bytes = getattr(self._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
         target_system, destination = self._open(target)
+        if target_system.getUri().getScheme() == "file":
+            # Hadoop would otherwise leave a checksum file beside the one that was asked for.
+            target_system = target_system.getRawFileSystem()
         with closing(target_system.create(destination, True)) as output:
             for path, skip in pieces:
                 system, location = self._open(path)

@@ -114,7 +114,7 @@ def test_the_batch_flow_can_be_run_again_after_a_failed_stage(lake, sources):
         batch.run_batch(lake, sources, lake.exports)
     assert not Path(lake.exports).exists()
     batch.run_batch(lake, sources, lake.exports)
-    assert {path.stem for path in Path(lake.exports).glob("*.csv")} == set(STANDARD_ANALYSES)
+    assert {path.name for path in Path(lake.exports).iterdir()} == {f"{name}.csv" for name in STANDARD_ANALYSES}
     assert Path(lake.exports, "filling.csv").read_text() == "year,month,occupancy_rate\n2024,8,25.0\n"
 
 
