@@ -1,11 +1,15 @@
 """Each station's series of readings, which the time-series reports and sensor checks start from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docklake.functions import utc
 from docklake.operators.timeline import Timeline
 
+STOCK = ("bikes", "capacity")
+
 # A reading tells nothing about a station for longer than this.
 MAX_GAP_SECONDS = 3600
 
@@ -14,27 +18,16 @@ TRUCK_BIKES = 8
 TRUCK_SECONDS = 600
 
 
-def distinct_readings(observations: DataFrame) -> DataFrame:
-    """One ``bikes`` and ``capacity`` per station and time: the most bikes, then the largest capacity."""
-    # Two ints packed into one long order like the pair, and keep this a hash aggregation without a sort.
-    packed = F.shiftleft(F.col("bikes").cast("bigint"), 32).bitwiseOR(F.col("capacity").cast("bigint") + 2**31)
-    best = F.max(packed)
-    return observations.groupBy("station_id", "ts_utc").agg(
-        F.shiftright(best, 32).cast("int").alias("bikes"),
-        (best.bitwiseAND(2**32 - 1) - 2**31).cast("int").alias("capacity"),
-    )
-
-
-def station_timeline(readings: DataFrame, observations: DataFrame) -> Timeline:
-    """The timeline of ``readings``, which have one row for each station and time of ``observations``."""
-    return Timeline.by_time(readings, "station_id", "ts_utc", sized_by=observations)
+def station_timeline(observations: DataFrame, values: Sequence[str] = STOCK) -> Timeline:
+    """Each station's readings of some ``values``. Of several rows for one time, that with the largest counts."""
+    return Timeline.by_time(observations.select("station_id", "ts_utc", *values), "station_id", "ts_utc", values)
 
 
 def steps(observations: DataFrame) -> DataFrame:
     """Every pair of a station's consecutive readings, with the ``seconds`` and the ``change`` between."""
-    timeline = station_timeline(distinct_readings(observations), observations)
     return (
-        timeline.with_previous("bikes", "capacity")
+        station_timeline(observations)
+        .with_previous(*STOCK)
         .rows.where(F.col("previous_ts_utc").isNotNull())
         .withColumns(
             {

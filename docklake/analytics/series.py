@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docklake.analytics.readings import MAX_GAP_SECONDS, distinct_readings, rider_steps, station_timeline, steps
+from docklake.analytics.readings import MAX_GAP_SECONDS, STOCK, rider_steps, station_timeline, steps
 from docklake.functions import utc
 from docklake.functions.measures import nearly_empty, nearly_full, percent, ratio
 from docklake.operators.lookup import lookup_join
@@ -17,8 +17,7 @@ from docklake.status import CLOSED, OPEN
 def shortage_runs(observations: DataFrame) -> DataFrame:
     """The timeline runs in which a station's ``state`` was nearly 'empty' or nearly 'full'."""
     state = F.when(nearly_empty(), "empty").when(nearly_full(), "full")
-    readings = distinct_readings(observations).withColumn("state", state)
-    timeline = station_timeline(readings, observations)
+    timeline = station_timeline(observations).with_columns(state=state)
     return timeline.runs("state", max_gap_seconds=MAX_GAP_SECONDS, keep=F.col("state").isNotNull()).rows
 
 
@@ -33,9 +32,8 @@ def closure_periods(observations: DataFrame) -> DataFrame:
 
     When reports of one instant disagree, the station counts as closed.
     """
-    reports = observations.where(F.col("status").isin(OPEN, CLOSED))
-    times = reports.groupBy("station_id", "ts_utc").agg(F.max(F.col("status") == CLOSED).alias("closed"))
-    closures = station_timeline(times, reports).runs("closed", keep=F.col("closed"))
+    reports = observations.where(F.col("status").isin(OPEN, CLOSED)).withColumn("closed", F.col("status") == CLOSED)
+    closures = station_timeline(reports, ["closed"]).runs("closed", keep=F.col("closed"))
     return closures.rows.select(
         "station_id",
         F.col("started_at").alias("closed_from"),
@@ -47,8 +45,7 @@ def closure_periods(observations: DataFrame) -> DataFrame:
 
 def capacity_versions(observations: DataFrame) -> DataFrame:
     """Each station's capacity as numbered versions whose validity periods follow without a gap."""
-    times = observations.groupBy("station_id", "ts_utc").agg(F.max("capacity").alias("capacity"))
-    runs = station_timeline(times, observations).runs("capacity")
+    runs = station_timeline(observations, ["capacity"]).runs("capacity")
     versions = replace(runs, rows=materialize(runs.rows)).with_running(F.sum, version_no=F.lit(1))
     return versions.rows.select(
         "station_id",
@@ -64,9 +61,9 @@ def time_weighted_availability(observations: DataFrame) -> DataFrame:
 
     A reading holds until the next one, for an hour at most; the last one has no weight.
     """
-    timeline = station_timeline(distinct_readings(observations), observations)
+    timeline = station_timeline(observations)
     elapsed = F.coalesce(utc.micros_between("previous_ts_utc", "ts_utc"), F.lit(0))
-    held = timeline.with_previous("bikes", "capacity").rows.select(
+    held = timeline.with_previous(*STOCK).rows.select(
         "station_id",
         F.least(elapsed, F.lit(MAX_GAP_SECONDS * utc.MICROS)).alias("micros"),
         F.col("previous_bikes").alias("bikes"),
@@ -146,17 +143,15 @@ def rolling_occupancy(observations: DataFrame, window_seconds: int = 3 * utc.HOU
     A reading adds itself to running totals and takes itself out again when the window has passed. That
     is linear work, whereas a sliding window frame would sum a busy station's whole window for every row.
     """
-
-    def entries_and_exits(rows: DataFrame) -> DataFrame:
-        signed = rows.withColumn("sign", F.explode(F.lit([1, -1]).cast("array<bigint>")))
-        delay = F.when(F.col("sign") < 0, window_seconds).otherwise(0)
-        return signed.withColumn("ts_utc", utc.plus_seconds("ts_utc", delay))
-
-    moves = entries_and_exits(distinct_readings(observations))
-    sign = F.col("sign")
-    totals = Timeline.by_time(moves, "station_id", "ts_utc", entries_and_exits(observations)).with_running(
-        F.sum, readings=sign, bikes_sum=sign * F.col("bikes"), capacity_sum=sign * F.col("capacity")
+    sign, micros = F.col("sign"), F.unix_micros("ts_utc")
+    # Each microsecond has two turns: the first for leaving the window, and the second for entering it.
+    turn = F.when(sign > 0, 2 * micros + 1).otherwise(2 * (micros + window_seconds * utc.MICROS))
+    moves = observations.select("station_id", "ts_utc", *STOCK, F.explode(F.lit([1, -1])).alias("sign"))
+    timeline = Timeline.by_number(
+        moves.withColumn("turn", turn), "station_id", "turn", prefer=STOCK, stretch=2 * utc.DAY * utc.MICROS
     )
+    signed = {f"{name}_sum": sign * F.col(name).cast("bigint") for name in STOCK}
+    totals = timeline.with_running(F.sum, readings=sign, **signed)
     return totals.rows.where(sign > 0).select(
         "station_id",
         "ts_utc",
@@ -193,7 +188,8 @@ def _typical_levels(observations: DataFrame, min_readings: int) -> DataFrame:
     group, frequency = Window.partitionBy("station_id", "hour"), F.col("count")
     deviation = F.abs(F.col("bikes") - F.col("median_bikes"))
     return (
-        distinct_readings(observations)
+        observations.groupBy("station_id", "ts_utc")
+        .agg(F.max("bikes").alias("bikes"))
         .groupBy("station_id", utc.hour_of_day("ts_utc").alias("hour"), "bikes")
         .count()
         .withColumn("readings", F.sum(frequency).over(group))

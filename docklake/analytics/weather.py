@@ -1,6 +1,7 @@
 """Weather from the outside data set, set against station stock."""
 
 from collections.abc import Iterable
+from dataclasses import replace
 from functools import reduce
 from operator import and_
 
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from docklake.functions import utc
 from docklake.functions.measures import in_service_area, is_finite, nearly_empty, occupancy_rate, plausible_stock
 from docklake.operators.lookup import lookup_join, salted_join
-from docklake.operators.timeline import Timeline
+from docklake.operators.projection import union_all
+from docklake.operators.timeline import SLICE, Timeline
 from docklake.session import materialize
 
 WEATHER_COLUMNS = ("temp_c", "precip_mm", "wind_mps")
@@ -25,23 +27,25 @@ def _all_present(columns: Iterable[Column | str]) -> Column:
 def attach_weather(observations: DataFrame, snapshots: DataFrame, max_age_seconds: int = 2 * utc.HOUR) -> DataFrame:
     """Give every observation its station's latest complete weather report, if one is recent enough.
 
-    Reports and observation times are merged in time order, so no observation is compared with more than
-    one report. Each time takes part once, however many rows repeat it.
+    Reports and observations are merged in time order, so no observation is compared with more than one
+    report. An instant that is repeated too often for one task takes part only once, and its copies are
+    joined to the outcome. Usually there is none, and Spark drops those steps from the plan.
     """
     key = ["station_id", "ts_utc"]
-    report = F.struct(F.col("ts_utc").alias("weather_ts"), *WEATHER_COLUMNS)
-    complete = snapshots.dropna(subset=[*key, *WEATHER_COLUMNS])
-    reports = complete.groupBy(key).agg(F.max(report).alias("report"))
-    times = observations.select(key)
-    moments = times.distinct().unionByName(reports, allowMissingColumns=True)
-    recent = utc.seconds_between("weather.weather_ts", "ts_utc") <= max_age_seconds
-    known = (
-        Timeline.by_time(moments, *key, sized_by=times.union(complete.select(key)))
-        .with_running(F.max, weather=F.col("report"))
-        .rows.where(F.col("report").isNull() & recent)
-    )
     stock = observations.select(*key, "bikes", "capacity")
-    return salted_join(stock, known, key, "left").select(*stock.columns, "weather.*")
+    report = F.struct(F.col("ts_utc").alias("weather_ts"), *WEATHER_COLUMNS).alias("report")
+    reports = snapshots.dropna(subset=[*key, *WEATHER_COLUMNS]).select(*key, report)
+    timeline = Timeline.by_time(union_all([stock, reports]), *key)
+
+    is_repeated = timeline.find_heavy_ties()
+    stand_ins = timeline.rows.where(is_repeated).groupBy(*key, SLICE).agg(F.max("report").alias("report"))
+    thinned = replace(timeline, rows=union_all([timeline.rows.where(~is_repeated), stand_ins]))
+    known = thinned.with_running(F.max, weather=F.col("report")).rows
+
+    single = known.where(~is_repeated & F.col("report").isNull())
+    copies = salted_join(stock.where(is_repeated), known.where(is_repeated).select(*key, "weather"), key)
+    recent = F.when(utc.seconds_between("weather.weather_ts", "ts_utc") <= max_age_seconds, F.col("weather"))
+    return union_all([single, copies]).withColumn("weather", recent).select(*stock.columns, "weather.*")
 
 
 def fill_weather_gaps(snapshots: DataFrame, reach_hours: int = 2) -> DataFrame:
@@ -79,6 +83,8 @@ def occupancy_by_weather(snapshots: DataFrame, band_degrees: int = 5) -> DataFra
     band = F.floor(F.floor("temp_c") / band_degrees) * band_degrees
     return (
         snapshots.where(plausible_stock() & plausible)
+        # These counts are raw and may be absurdly large, which would overflow a sum of integers.
+        .withColumns({name: F.col(name).cast("double") for name in ("bikes", "capacity")})
         .groupBy(band.cast("int").alias("temp_band"), (rain > 0).alias("wet"))
         .agg(
             F.count("*").alias("observations"),

@@ -1,11 +1,12 @@
-"""Ordered work per key (previous row, running totals, runs) that never puts a whole key in one task.
+"""Ordered work per key (previous row, running totals, runs) that never puts a busy key in one task.
 
-A window over ``station_id`` alone would sort all rows of the busiest station on one core. A timeline
-cuts each key's rows into consecutive slices instead and runs windows inside the slices. Only a summary
-row or two per slice then travels along the key, to carry state across the cuts.
+A window over ``station_id`` alone would sort all rows of the busiest station on one core. A timeline cuts
+the rows of busy keys into consecutive slices instead and runs windows inside the slices. Only a summary row
+or two per slice then travels along the key, to carry state across the cuts. Quiet keys stay whole, and cost
+no more than the plain window would.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from docklake.functions import utc
+from docklake.operators.projection import union_all
 from docklake.session import threshold
 
 SLICE = "slice_start"
@@ -20,53 +22,93 @@ SLICE = "slice_start"
 BUSY_ROWS_SETTING = "spark.docklake.timeline.busyRows"
 DEFAULT_BUSY_ROWS = 10_000
 
-# Bounds the broadcast list of busy stretches. A stretch beyond it stays one slice, which is harmless:
-# it holds less than 1 / MAX_BUSY_STRETCHES of the rows.
-MAX_BUSY_STRETCHES = 100_000
+# With more busy keys than this, all keys are sliced.
+MAX_LISTED_KEYS = 1000
+# Bounds the broadcast list of stretches. One beyond it stays a single slice, which is harmless: it holds
+# less than 1 / MAX_LISTED_STRETCHES of the rows.
+MAX_LISTED_STRETCHES = 100_000
 
 
-def _with_slices(rows: DataFrame, key: str, position: Column, stretch: int, sized_by: DataFrame) -> DataFrame:
-    """One slice per key and stretch of positions, or about √n slices for a busy stretch of n rows."""
-    into_stretch = F.pmod(position, F.lit(stretch))
-    stretch_start = (position - into_stretch).alias("_stretch")
-    busy = (
-        sized_by.groupBy(key, stretch_start)
+def _busy_rows(rows: DataFrame) -> int:
+    return threshold(rows, BUSY_ROWS_SETTING, DEFAULT_BUSY_ROWS)
+
+
+def _one_of(key: Column, listed: Collection) -> Column:
+    """A condition that holds for the listed keys, or for all if the list is too long for a plan."""
+    return key.isin(sorted(listed)) if len(listed) <= MAX_LISTED_KEYS else F.lit(True)
+
+
+def _plan_slices(rows: DataFrame, key: str, position: Column, stretch_start: Column) -> tuple[Column, DataFrame]:
+    """From one scan: a condition for the busy keys, and the slice ``_width`` for each of their busy stretches.
+
+    A stretch of n rows gets about √n slices, so that neither a slice nor the list of slices is long.
+    """
+    size = F.col("size")
+    width = F.when(size > _busy_rows(rows), F.ceil(F.col("extent") / F.sqrt(size)))
+    of_busy_keys = (
+        rows.groupBy(key, stretch_start.alias("_stretch"))
         .agg(F.count("*").alias("size"), (F.max(position) - F.min(position) + 1).alias("extent"))
-        .where(F.col("size") > threshold(rows, BUSY_ROWS_SETTING, DEFAULT_BUSY_ROWS))
-        .orderBy(F.desc("size"), key, "_stretch")
-        .limit(MAX_BUSY_STRETCHES)
-        .select(key, "_stretch", F.ceil(F.col("extent") / F.sqrt("size")).alias("_width"))
-    )
-    return (
-        rows.select("*", stretch_start)
-        .join(F.broadcast(busy), [key, "_stretch"], "left")
-        .withColumn(SLICE, position - into_stretch % F.coalesce("_width", F.lit(stretch)))
-        .drop("_stretch", "_width")
+        .withColumn("key_size", F.sum(size).over(Window.partitionBy(key)))
+        .where(F.col("key_size") > _busy_rows(rows))
     )
+    largest = of_busy_keys.orderBy(size.desc()).limit(MAX_LISTED_STRETCHES)
+    widths = largest.select(key, "_stretch", width.alias("_width")).toArrow()
+    is_busy = _one_of(F.col(key), set(widths[key].to_pylist())) | (len(widths) == MAX_LISTED_STRETCHES)
+    return is_busy, rows.sparkSession.createDataFrame(widths)
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows with a ``SLICE`` column that rises with ``order`` within each ``key``; none of them is null."""
+    """Rows with a non-null ``key`` and ``order``, and a ``SLICE`` that rises with the order or is null for a whole key.
+
+    If ``prefer`` names columns, operations see only one of the rows that tie in order: that with the largest values.
+    """
 
     rows: DataFrame
     key: str
     order: str
+    prefer: Sequence[str] = ()
 
     @classmethod
-    def by_time(cls, rows: DataFrame, key: str, time: str, sized_by: DataFrame | None = None) -> Self:
-        """Slice by UTC day, and finer on the days when a key is busy.
-
-        Finding those days takes a scan. If ``rows`` is costly, ``sized_by`` can name a cheaper frame
-        with the same keys and times, such as the table before de-duplication.
-        """
-        measured = rows if sized_by is None else sized_by
-        return cls(_with_slices(rows, key, F.unix_micros(time), utc.DAY * utc.MICROS, measured), key, time)
+    def by_time(cls, rows: DataFrame, key: str, time: str, prefer: Sequence[str] = ()) -> Self:
+        """Slice busy keys by UTC day, and finer on their busy days. ``rows`` should be cheap to read again."""
+        return cls(rows, key, time, prefer)._sliced(F.unix_micros(time), utc.DAY * utc.MICROS)
 
     @classmethod
-    def by_number(cls, rows: DataFrame, key: str, number: str) -> Self:
-        """Slice busy keys along a 64-bit sequence number, such as a message offset."""
-        return cls(_with_slices(rows, key, F.col(number), 2**62, rows), key, number)
+    def by_number(
+        cls, rows: DataFrame, key: str, number: str, prefer: Sequence[str] = (), stretch: int = 2**62
+    ) -> Self:
+        """Like ``by_time`` for a sequence number, such as a message offset, with a ``stretch`` in place of the day."""
+        return cls(rows, key, number, prefer)._sliced(F.col(number), stretch)
+
+    def _sliced(self, position: Column, stretch: int) -> Self:
+        into_stretch = F.pmod(position, F.lit(stretch))
+        is_busy, widths = _plan_slices(self.rows, self.key, position, position - into_stretch)
+        # Since Spark can tell that this isn't null, all readers of the sliced rows share one shuffle.
+        slice_start = F.coalesce(position - into_stretch % F.coalesce("_width", F.lit(stretch)), F.lit(0))
+        sliced = (
+            self._merge_ties(self.rows.where(is_busy))
+            .withColumn("_stretch", position - into_stretch)
+            .join(F.broadcast(widths), [self.key, "_stretch"], "left")
+            .select(*self.rows.columns, slice_start.alias(SLICE))
+        )
+        return replace(self, rows=union_all([self.rows.where(~is_busy), sliced]))
+
+    def _merge_ties(self, rows: DataFrame) -> DataFrame:
+        """Settle ties by aggregation, which takes a shuffle of its own but copes with any number of them."""
+        if not self.prefer:
+            return rows
+        others = [name for name in rows.columns if name not in (self.key, self.order, *self.prefer)]
+        best = F.max(F.struct(*self.prefer, *others)).alias("best")
+        return rows.groupBy(self.order, self.key).agg(best).select(self.key, self.order, "best.*")
+
+    def _skip_ties(self, rows: DataFrame) -> DataFrame:
+        """Settle the ties of whole keys, in the sort that an operation needs anyway."""
+        if not self.prefer:
+            return rows
+        best_first = Window.partitionBy(self.key, SLICE).orderBy(self.order, *map(F.desc, self.prefer))
+        tied = (F.lag(self.order).over(best_first) == F.col(self.order)).eqNullSafe(True)
+        return rows.withColumn("_tied", tied).where(~F.col("_tied")).drop("_tied")
 
     @property
     def _inside_slice(self) -> WindowSpec:
@@ -76,31 +118,46 @@ class Timeline:
     def _along_slices(self) -> WindowSpec:
         return Window.partitionBy(self.key).orderBy(SLICE)
 
-    def _carry_in(self, rows: DataFrame, carried: DataFrame, columns: dict[str, Column]) -> Self:
+    @property
+    def _sliced_rows(self) -> DataFrame:
+        return self.rows.where(F.col(SLICE).isNotNull())
+
+    def _per_slice(self, *aggregates: Column) -> DataFrame:
+        return self._sliced_rows.groupBy(self.key, SLICE).agg(*aggregates)
+
+    def _carry_in(self, carried: DataFrame, columns: dict[str, Column]) -> Self:
         """Evaluate window columns with one extra row, carried over from earlier slices, ahead of each slice."""
-        together = rows.unionByName(carried.withColumn("_carried", F.lit(True)), allowMissingColumns=True)
+        together = self._skip_ties(union_all([self.rows, carried.withColumn("_carried", F.lit(True))]))
         evaluated = together.withColumns(columns).where(F.col("_carried").isNull()).drop("_carried")
-        return replace(self, rows=evaluated)
+        return replace(self, rows=evaluated, prefer=())
+
+    def find_heavy_ties(self) -> Column:
+        """A condition that holds wherever more rows tie than one task should get. No slicing can part those."""
+        tie = F.xxhash64(self.key, self.order)
+        heavy = self._sliced_rows.groupBy(tie.alias("tie")).count().where(F.col("count") > _busy_rows(self.rows))
+        return _one_of(tie, [row.tie for row in heavy.take(MAX_LISTED_KEYS + 1)])
+
+    def with_columns(self, **columns: Column) -> Self:
+        """Add columns that depend only on their own row."""
+        return replace(self, rows=self.rows.withColumns(columns))
 
     def with_previous(self, *columns: str) -> Self:
-        """Add ``previous_<name>`` for the order column and the given ones. The order must have no ties."""
-        last_rows = self.rows.groupBy(self.key, SLICE).agg(
-            F.max(self.order).alias(self.order), *(F.max_by(name, self.order).alias(name) for name in columns)
-        )
+        """Add ``previous_<name>`` for the order column and the given ones. No ties may be left open."""
+        last_rows = self._per_slice(*(F.max_by(name, self.order).alias(name) for name in (self.order, *columns)))
         carried = last_rows.withColumn(SLICE, F.lead(SLICE).over(self._along_slices)).dropna(subset=SLICE)
         lags = {f"previous_{name}": F.lag(name).over(self._inside_slice) for name in (self.order, *columns)}
-        return self._carry_in(self.rows, carried, lags)
+        return self._carry_in(carried, lags)
 
     def with_running(self, combine: Callable[[str], Column], **values: Column) -> Self:
-        """Add running aggregates over all of a key's rows up to each row, its ties included.
+        """Add running aggregates over all of a key's rows up to each row, open ties included.
 
         ``combine`` must be able to merge its own results, as ``F.sum``, ``F.min`` and ``F.max`` do.
         """
-        rows = self.rows.withColumns(values)
-        totals = rows.groupBy(self.key, SLICE).agg(*(combine(name).alias(name) for name in values))
+        valued = self.with_columns(**values)
+        totals = valued._per_slice(*(combine(name).alias(name) for name in values))
         earlier_slices = self._along_slices.rowsBetween(Window.unboundedPreceding, -1)
         carried = totals.withColumns({name: combine(name).over(earlier_slices) for name in values})
-        return self._carry_in(rows, carried, {name: combine(name).over(self._inside_slice) for name in values})
+        return valued._carry_in(carried, {name: combine(name).over(self._inside_slice) for name in values})
 
     def runs(
         self,
@@ -110,7 +167,7 @@ class Timeline:
         lowest: Sequence[str] = (),
         keep: Column | None = None,
     ) -> Self:
-        """One row per maximal series of consecutive rows with equal ``state``. Times must have no ties.
+        """One row per maximal series of consecutive rows with equal ``state``. No ties may be left open.
 
         A run has ``started_at``, ``ended_at``, its number of ``readings``, the minimum of each ``lowest``
         column, and ``followed_at``: the time of the key's next row, if any. A pause longer than
@@ -138,7 +195,7 @@ class Timeline:
             ]
 
         inside = self._inside_slice
-        marked = self.rows.withColumns(
+        marked = self._skip_ties(self.rows).withColumns(
             {
                 "_continues": continues(inside, self.order, self.order),
                 "followed_at": F.lead(self.order).over(inside),
@@ -167,4 +224,4 @@ class Timeline:
             .groupBy(self.key, "_lane", "_run", state)
             .agg(*summary("started_at", "ended_at", F.sum("readings")), F.min(SLICE).alias(SLICE))
         )
-        return replace(self, rows=whole.where(wanted).drop("_lane", "_run"), order="started_at")
+        return replace(self, rows=whole.where(wanted).drop("_lane", "_run"), order="started_at", prefer=())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docklake.analytics.readings import MAX_GAP_SECONDS, distinct_readings, station_timeline
+from docklake.analytics.readings import MAX_GAP_SECONDS, station_timeline
 from docklake.functions import utc
 from docklake.functions.measures import percent
 from docklake.operators.median import exact_median
@@ -57,7 +57,7 @@ def frozen_counters(observations: DataFrame, min_seconds: int = 3 * utc.HOUR) ->
         & (F.col("bikes") > 0)
         & (F.col("bikes") < F.col("capacity"))
     )
-    runs = station_timeline(distinct_readings(observations), observations).runs(
+    runs = station_timeline(observations).runs(
         "bikes", max_gap_seconds=MAX_GAP_SECONDS, lowest=["capacity"], keep=suspect
     )
     return runs.rows.select("station_id", "started_at", "ended_at", "bikes", "readings")

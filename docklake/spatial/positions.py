@@ -35,9 +35,8 @@ def station_changes(reports: DataFrame) -> DataFrame:
     Of several reports for one time, the last to arrive counts.
     """
     details = ("name", "lat", "lon")
-    latest = F.max_by(F.struct(*details), "msg_offset").alias("latest")
-    times = materialize(reports.groupBy("station_id", "ts_utc").agg(latest).select("station_id", "ts_utc", "latest.*"))
-    steps = Timeline.by_time(times, "station_id", "ts_utc").with_previous(*details).rows
+    timeline = Timeline.by_time(materialize(reports), "station_id", "ts_utc", prefer=["msg_offset"])
+    steps = timeline.with_previous(*details).rows
     renamed = ~F.col("name").eqNullSafe(F.col("previous_name"))
     moved = (F.col("lat") != F.col("previous_lat")) | (F.col("lon") != F.col("previous_lon"))
     distance = sphere.distance_m(sphere.to_point("previous_lat", "previous_lon"), sphere.to_point("lat", "lon"))

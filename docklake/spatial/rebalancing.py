@@ -31,7 +31,7 @@ def _imbalances(observations: DataFrame) -> DataFrame:
 
 
 def _stacked(stations: DataFrame) -> DataFrame | None:
-    """The stations that stand in a crowd at exactly one point, if there are any.
+    """The stations that stand in a crowd at exactly one point, each with its ``stack``; None if there are none.
 
     A stack is left out if a further station is so close that its distance also rounds to 0 metres.
     """
@@ -39,8 +39,9 @@ def _stacked(stations: DataFrame) -> DataFrame | None:
     stacks = points.where(F.col("size") > crowd_size(stations))
     if stacks.isEmpty():
         return None
-    clear = Grid.for_radius(stacks, 0).pairs(points).groupBy("other.point").count().where(F.col("count") == 1)
-    return lookup_join(stations, materialize(clear), ["point"], "semi")
+    touching = Grid.for_radius(stacks, 0).pairs(points).select("other.point", F.col("other.station_id").alias("stack"))
+    clear = touching.groupBy("point", "stack").count().where(F.col("count") == 1)
+    return lookup_join(stations, materialize(clear), ["point"]).select("stack", "station_id", "surplus")
 
 
 def _transfers_within_stacks(stacked: DataFrame) -> DataFrame:
@@ -51,13 +52,13 @@ def _transfers_within_stacks(stacked: DataFrame) -> DataFrame:
     """
     surplus = F.col("surplus")
     gives, receives = surplus > 0, surplus < 0
-    in_id_order = Timeline.by_number(stacked, "point", "station_id")
+    in_id_order = Timeline.by_number(stacked, "stack", "station_id")
     totals = in_id_order.with_running(F.sum, offered=F.when(gives, surplus), needed=F.when(receives, -surplus)).rows
     end = F.when(gives, F.col("offered")).otherwise(F.col("needed"))
     spans = materialize(totals.withColumns({"start": end - F.abs(surplus), "end": end}))
 
     span = F.struct("end", "station_id")
-    along_the_line = Timeline.by_number(spans, "point", "start")
+    along_the_line = Timeline.by_number(spans, "stack", "start")
     met = along_the_line.with_running(F.max, giver=F.when(gives, span), receiver=F.when(receives, span)).rows
     overlaps = met.select(
         F.col("giver.station_id").alias("source"),

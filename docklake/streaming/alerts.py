@@ -1,7 +1,6 @@
 """Shortage alerts: raised when a station runs nearly empty, cleared once it has properly recovered."""
 
 from contextlib import ExitStack
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,9 +69,7 @@ def _spells(counted: DataFrame) -> DataFrame:
         F.max, ran_low=F.when(nearly_empty(), time), recovered=F.when(F.col("bikes") >= RECOVERED_BIKES, time)
     )
     alerting = F.coalesce(F.col("ran_low") > F.col("recovered"), F.col("ran_low").isNotNull())
-    spells = replace(signals, rows=signals.rows.withColumn("alerting", alerting)).runs(
-        "alerting", lowest=["since", "earlier_events"]
-    )
+    spells = signals.with_columns(alerting=alerting).runs("alerting", lowest=["since", "earlier_events"])
     return spells.rows.select(
         "station_id",
         "alerting",

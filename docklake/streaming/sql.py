@@ -3,7 +3,6 @@
 from docklake.cleaning.sql import cleaned_live
 from docklake.functions.sql import (
     IN_SERVICE_AREA,
-    OCCUPANCY_RATE,
     OPEN_OBSERVATIONS,
     half_up,
     is_blank,
@@ -94,10 +93,12 @@ WITH latest AS (
     FROM {_EVENTS}
     QUALIFY row_number() OVER (PARTITION BY bin_start, station_id ORDER BY ts_utc DESC, msg_offset DESC) = 1
 )
-SELECT bin_start, sum(events)::BIGINT AS event_count, count(*) AS stations,
-       sum(bikes)::BIGINT AS bikes, sum(capacity)::BIGINT AS capacity,
-       count(*) FILTER (bikes <= 1) AS nearly_empty, {OCCUPANCY_RATE} AS occupancy_rate
-FROM latest GROUP BY 1
+SELECT *, 100 * (bikes / capacity) AS occupancy_rate FROM (
+    SELECT bin_start, sum(events)::BIGINT AS event_count, count(*) AS stations,
+           try_cast(sum(bikes) AS BIGINT) AS bikes, try_cast(sum(capacity) AS BIGINT) AS capacity,
+           count(*) FILTER (bikes <= 1) AS nearly_empty
+    FROM latest GROUP BY 1
+)
 """
 
 STREAM_FEED_HEALTH = f"""

@@ -19,7 +19,8 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
     }
-    session = get_session("docklake-tests", "local[*]", settings)
+    # Each task gets a second attempt, as it would on a cluster.
+    session = get_session("docklake-tests", "local[*,2]", settings)
     if not session.conf.get(SHARED_FOLDER_SETTING, None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     session.sparkContext.setLogLevel("OFF")

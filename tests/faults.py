@@ -1,10 +1,12 @@
-"""A made-up crash, for tests of what a stopped job leaves behind."""
+"""Made-up crashes, for tests of what a stopped job or a failed task leaves behind."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
 
 @contextmanager
@@ -20,3 +22,14 @@ def crashing(owner: object, method: str, on_call: int = 1) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
         patch.setattr(owner, method, unreliable)
         yield
+
+
+def failing_once(frame: DataFrame) -> DataFrame:
+    """The same rows, but every task that reads them dies at the end of its first attempt."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("simulated loss of a task")
+
+    return frame.mapInArrow(pass_on, frame.schema)

@@ -24,12 +24,20 @@ def series():
     return {key: [(at(second), rng.choice([1, 1, 1, 1, 2])) for second in times] for key, times in seconds.items()}
 
 
-@pytest.fixture(params=[1, 10_000], ids=["sliced finely", "sliced by day"])
-def line(spark, series, request):
+@pytest.fixture(params=[1, 1000, 10_000], ids=["sliced finely", "busy key sliced by day", "whole keys"])
+def busy_rows(spark, request):
+    with session_settings(spark, {timeline.BUSY_ROWS_SETTING: request.param}):
+        yield
+
+
+@pytest.fixture(params=[(), ["value"]], ids=["no ties", "copies and lesser rivals"])
+def line(spark, series, busy_rows, request):
     rows = [{"key": key, "time": time, "value": value} for key in series for time, value in series[key]]
+    if request.param:
+        rows += rows[::5] + [row | {"value": 0} for row in rows[::7]]
     random.Random(0).shuffle(rows)
-    with session_settings(spark, {timeline.BUSY_ROWS_SETTING: request.param}):
-        return Timeline.by_time(small_table(spark, rows, "key int, time timestamp, value int"), "key", "time")
+    frame = small_table(spark, rows, "key int, time timestamp, value int")
+    return Timeline.by_time(frame, "key", "time", prefer=request.param)
 
 
 def test_previous_row_is_found_across_slices(line, series):
@@ -74,6 +82,16 @@ def test_a_key_with_a_third_of_all_rows_is_cut_into_small_slices(spark):
     assert sizes.agg(F.max("count")).first()[0] < 1000
 
 
+@pytest.mark.parametrize("short_list", [None, "MAX_LISTED_KEYS", "MAX_LISTED_STRETCHES"])
+def test_only_busy_keys_are_sliced_unless_they_are_too_many_to_list(spark, monkeypatch, short_list):
+    if short_list:
+        monkeypatch.setattr(timeline, short_list, 1)
+    rows = spark.range(5).withColumn("key", F.shiftright("id", 1))
+    with session_settings(spark, {timeline.BUSY_ROWS_SETTING: 1}):
+        sliced = Timeline.by_number(rows, "key", "id").rows.dropna(subset=SLICE)
+    assert {row.key for row in sliced.collect()} == ({0, 1, 2} if short_list else {0, 1})
+
+
 def test_exact_median(spark):
     rng = random.Random(2)
     groups = [[5.0], [1.0, 2.0], [-1e12, 1e12], [3.0] * 50 + [4.0] * 50, [0.0, -0.5, 0.5, 1e300]]

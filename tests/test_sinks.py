@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from docklake.session import materialize, shared_folder
 from docklake.sinks import csv
 from docklake.sinks.keyed import KeyedTable
-from docklake.sinks.parquet import append_once, create_table, read_appended, replace_partitions
+from docklake.sinks.parquet import append_once, create_table, read_appended, replace_partitions, replace_table
 from docklake.sources.tables import small_table
 from docklake.storage import Storage
 from tests.builders import observation, observations, session_settings
 from tests.comparison import assert_same_rows, plan_of
-from tests.faults import crashing
+from tests.faults import crashing, failing_once
 
 PAIRS = "key int, value string"
 
@@ -37,6 +37,13 @@ def test_an_interrupted_append_is_completed_by_repeating_it(spark, tmp_path, fai
     assert spark.read.parquet(table).count() == 60
 
 
+def test_rows_that_a_failed_task_had_written_are_not_kept(spark, tmp_path):
+    rows = spark.range(0, 60_000, numPartitions=2)
+    append_once(failing_once(rows), str(tmp_path), "retried", max_rows_per_file=5000)
+    assert_same_rows(read_appended(spark, str(tmp_path), "id bigint"), rows)
+    assert_same_rows(materialize(failing_once(rows)), rows)
+
+
 def test_a_new_table_appears_whole_or_not_at_all(spark, tmp_path):
     with crashing(Storage, "move"):
         create_table(spark.range(5), f"{tmp_path}/table")
@@ -105,6 +112,13 @@ def test_intermediate_results_are_stored_in_the_shared_folder(spark):
     assert files and all(f"{root}/" in file for file in files)
 
 
+def test_an_intermediate_result_needs_neither_its_input_nor_a_cache(spark, tmp_path):
+    kept = materialize(replace_table(spark.range(3), str(tmp_path)))
+    replace_table(spark.range(0), str(tmp_path))
+    spark.catalog.clearCache()
+    assert_same_rows(kept, spark.range(3))
+
+
 def test_a_cluster_gets_no_machine_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/shared/"})) == "/shared"
