@@ -23,8 +23,10 @@ def parse_integer(text: Column) -> Column:
 
 def parse_time(text: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` or ISO 8601 text as an instant; it is UTC unless the text names a zone."""
+    # Reading a zone is slow, and a session in UTC needs none. Spark settles this choice while planning.
+    as_utc = F.when(F.current_timezone().isin("UTC", "Etc/UTC"), text).otherwise(F.concat(text, F.lit("Z")))
     with_zone = F.coalesce(
-        F.when(text.rlike(rf"^\s*{_DATE_AND_TIME}\s*\z"), F.concat(text, F.lit("Z"))),
+        F.when(text.rlike(rf"^\s*{_DATE_AND_TIME}\s*\z"), as_utc),
         F.when(text.rlike(rf"^\s*{_DATE_AND_TIME}{_ZONE}\s*\z"), text),
     )
     return with_zone.try_cast("timestamp")

@@ -6,6 +6,8 @@ rule out both at a glance: no field was skipped, and their only closing bracket
 The others are parsed a second time.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +19,6 @@ _OPTIONS = {
     "columnNameOfCorruptRecord": "doubtful",
 }
 
-_FLAT_OBJECT = r"^\{[^}]*+\}\z"
-_FLAT_ARRAY = r"^\[[^\]]*+\]\z"
-
 
 def is_json(text: Column | str) -> Column:
     """Whether text is one well-formed JSON value of any kind.
@@ -31,12 +30,11 @@ def is_json(text: Column | str) -> Column:
     return F.slice(elements, 2, 2).eqNullSafe(F.array(seal))
 
 
-def _decode(frame: DataFrame, text: str, output: str, value_type: str, flat_shape: str) -> DataFrame:
-    # Only a parser of objects reports that it skipped something, so every text becomes a field of one.
-    document = F.concat(F.lit('{"value":'), text, F.lit("}"))
-    parsed = compute_once(frame, **{output: F.from_json(document, f"value {value_type}, doubtful string", _OPTIONS)})
-    plainly_whole = F.col(output)["doubtful"].isNull() & F.col(text).rlike(flat_shape)
-    return compute_once(parsed, **{output: F.when(plainly_whole | is_json(text), F.col(output)["value"])})
+def _is_whole(text: str, parsed: Column, opening: str, closing: str) -> Column:
+    """Whether column ``text`` is one well-formed value in the given brackets."""
+    closes_at_end = F.octet_length(F.substring_index(text, closing, 1)) == F.octet_length(text) - 1
+    at_a_glance = parsed["doubtful"].isNull() & F.col(text).startswith(opening) & closes_at_end
+    return at_a_glance | (F.col(text).rlike(rf"^\s*{re.escape(opening)}") & is_json(text))
 
 
 def with_json_object(frame: DataFrame, text: str, fields: str, output: str) -> DataFrame:
@@ -44,10 +42,17 @@ def with_json_object(frame: DataFrame, text: str, fields: str, output: str) -> D
 
     A field that is absent or of the wrong type is null without affecting the others.
     """
-    return _decode(frame, text, output, f"struct<{fields}>", _FLAT_OBJECT)
+    parsed = F.col(output)
+    frame = compute_once(frame, **{output: F.from_json(text, f"{fields}, doubtful string", _OPTIONS)})
+    return compute_once(frame, **{output: F.when(_is_whole(text, parsed, "{", "}"), parsed.dropFields("doubtful"))})
 
 
 def with_json_records(frame: DataFrame, text: str, fields: str, output: str) -> DataFrame:
     """Decode column ``text`` into an array of structs, which is null unless it is an array of objects."""
-    decoded = _decode(frame, text, output, f"array<struct<{fields}>>", _FLAT_ARRAY)
-    return decoded.withColumn(output, F.when(F.forall(output, F.isnotnull), F.col(output)))
+    # Only a parser of objects reports that it skipped something, so the array becomes a field of one.
+    document = F.concat(F.lit('{"records":'), text, F.lit("}"))
+    schema = f"records array<struct<{fields}>>, doubtful string"
+    parsed = F.col(output)
+    frame = compute_once(frame, **{output: F.from_json(document, schema, _OPTIONS)})
+    usable = _is_whole(text, parsed, "[", "]") & F.forall(parsed["records"], F.isnotnull)
+    return compute_once(frame, **{output: F.when(usable, parsed["records"])})

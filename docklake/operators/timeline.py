@@ -72,14 +72,14 @@ class Timeline:
     @classmethod
     def by_time(cls, rows: DataFrame, key: str, time: str, prefer: Sequence[str] = ()) -> Self:
         """Slice busy keys by UTC day, and finer on their busy days. ``rows`` should be cheap to read again."""
-        return cls(rows, key, time, prefer)._sliced(F.unix_micros(time), utc.DAY * utc.MICROS)
+        return cls(rows.drop(SLICE), key, time, prefer)._sliced(F.unix_micros(time), utc.DAY * utc.MICROS)
 
     @classmethod
     def by_number(
         cls, rows: DataFrame, key: str, number: str, prefer: Sequence[str] = (), stretch: int = 2**62
     ) -> Self:
         """Like ``by_time`` for a sequence number, such as a message offset, with a ``stretch`` in place of the day."""
-        return cls(rows, key, number, prefer)._sliced(F.col(number), stretch)
+        return cls(rows.drop(SLICE), key, number, prefer)._sliced(F.col(number), stretch)
 
     def _sliced(self, position: Column, stretch: int) -> Self:
         into_stretch = F.pmod(position, F.lit(stretch))

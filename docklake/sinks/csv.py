@@ -1,10 +1,9 @@
 """Ordered results as CSV: a folder of parts written in parallel, and a single file for delivery."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from docklake.operators.timeline import SLICE, Timeline
 from docklake.storage import Storage
 
 _FORMAT = {"header": "true", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -33,14 +32,20 @@ def join_parts(storage: Storage, parts: list[str], target: str) -> str:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a result folder or file. Each row also says which split of which file it is in, and where."""
+    """Read a result folder or file. Each row also has its file ``split`` and a ``position`` that counts up there."""
     rows = spark.read.schema(schema).options(**_FORMAT, mode="FAILFAST").csv(path)
     name = F.col("_metadata.file_name")
     split = F.struct(F.length(name).alias("digits"), name, F.col("_metadata.file_block_start"))
-    return rows.select("*", split.alias(SLICE), F.monotonically_increasing_id().alias("position"))
+    return rows.select("*", split.alias("split"), F.monotonically_increasing_id().alias("position"))
 
 
 def number_rows(rows: DataFrame, result: str) -> DataFrame:
-    """Add ``row_no`` to rows from ``read_csv``, counting from 1 for each value of column ``result``."""
-    numbered = Timeline(rows, result, "position").with_running(F.sum, row_no=F.lit(1))
-    return numbered.rows.drop(SLICE, "position")
+    """Add ``row_no`` to rows from ``read_csv``, counting from 1 for each value of column ``result``.
+
+    The rows aren't shuffled. Only one offset per file split is, and that is then broadcast.
+    """
+    splits = rows.groupBy(result, "split").agg(F.count("*").alias("size"), F.max("position").alias("last_position"))
+    last_row_no = F.sum("size").over(Window.partitionBy(result).orderBy("split"))
+    offsets = splits.select(result, "split", (last_row_no - F.col("last_position")).alias("offset"))
+    placed = rows.join(F.broadcast(offsets), [result, "split"])
+    return placed.withColumn("row_no", F.col("position") + F.col("offset")).drop("split", "position", "offset")
