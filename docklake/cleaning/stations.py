@@ -11,8 +11,13 @@ from docklake.operators.projection import compute_once
 def decode_export(export: DataFrame) -> DataFrame:
     """Add ``station_id``, ``lat`` and ``lon`` to the operator's station list, each null if unreadable."""
     point = F.col("coordonnees_geo")
-    identified = compute_once(export, station_id=parse_integer(F.col("stationcode")))
-    return identified.withColumns({"lat": wkb.point_lat(point), "lon": wkb.point_lon(point)})
+    as_bits = compute_once(
+        export,
+        station_id=parse_integer(F.col("stationcode")),
+        lat=wkb.little_endian_bits(point, wkb.LAT_FIRST_BYTE),
+        lon=wkb.little_endian_bits(point, wkb.LON_FIRST_BYTE),
+    )
+    return as_bits.withColumns({axis: wkb.double_from_bits(F.col(axis)) for axis in ("lat", "lon")})
 
 
 def prepare_stations(export: DataFrame) -> DataFrame:

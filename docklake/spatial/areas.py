@@ -1,7 +1,8 @@
 """The service area as a map of hundredth-degree cells: how full each is, and how bikes move between them."""
 
-import numpy as np
-import pandas as pd
+import math
+
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,12 +10,10 @@ from docklake.analytics.readings import rider_steps
 from docklake.functions import sphere, utc
 from docklake.functions.measures import in_service_area, nearly_empty, occupancy_rate
 from docklake.operators.lookup import lookup_join
-from docklake.session import materialize
+from docklake.spatial import gravity
 from docklake.spatial.positions import CELLS_PER_DEGREE, map_cell, observed_stations
 
-_FLOW_SCHEMA = (
-    "hour_start bigint, from_cell_y int, from_cell_x int, to_cell_y int, to_cell_x int, distance_m int, bikes double"
-)
+cloudpickle.register_pickle_by_value(gravity)
 
 
 def occupancy_grid(view: DataFrame) -> DataFrame:
@@ -35,51 +34,21 @@ def _centre(end: str) -> Column:
     return sphere.to_point(*((F.col(f"{end}_cell_{axis}") + 0.5) / CELLS_PER_DEGREE for axis in "yx"))
 
 
-def _cell_activity(observations: DataFrame) -> DataFrame:
-    """The ``departures`` and ``arrivals`` of riders per hour and map cell."""
-    cells = observed_stations(observations).where(in_service_area()).select("station_id", *map_cell())
-    return materialize(
-        lookup_join(rider_steps(observations), cells, ["station_id"])
-        .groupBy(utc.floor_to("ts_utc", utc.HOUR).alias("hour_start"), "cell_y", "cell_x")
-        .agg(F.sum("taken").alias("departures"), F.sum("returned").alias("arrivals"))
-    )
-
-
-def _routes(activity: DataFrame, reach_cells: int) -> DataFrame:
-    """From each cell with departures to each cell within reach that has arrivals in the same hour."""
-    origin, destination = (["hour_start", f"{end}_cell_y", f"{end}_cell_x"] for end in ("from", "to"))
-    origins = activity.where(F.col("departures") > 0).drop("arrivals").toDF(*origin, "departures")
-    destinations = activity.where(F.col("arrivals") > 0).drop("departures").toDF(*destination, "arrivals")
-    for axis in "yx":
-        start = F.col(f"from_cell_{axis}")
-        origins = origins.withColumn(f"to_cell_{axis}", F.explode(F.sequence(start - reach_cells, start + reach_cells)))
-    routes = origins.join(destinations, destination)
-    return routes.withColumn("distance_m", sphere.distance_m(_centre("from"), _centre("to")))
-
-
 def infer_flows(
     observations: DataFrame, reach_cells: int = 3, typical_trip_m: float = 1500.0, fitting_passes: int = 4
 ) -> DataFrame:
     """An estimate of the ``bikes`` ridden from cell to cell in each hour, by a gravity model.
 
-    Falls in stock are a cell's departures and rises its arrivals; truck visits are left out. Departures
-    go to the cells up to ``reach_cells`` away, the own one included, less readily the further they are.
-    Iterative proportional fitting then pulls the flows towards both totals. The totals never agree fully,
-    since changes between readings hide some trips, so the flows are finally cut back to exceed neither.
-
-    Each hour is fitted on its own. The map bounds its routes, however many stations and readings it has.
+    Falls in stock are a cell's departures and rises its arrivals; truck visits are left out. Each hour is
+    then fitted on its own. It has at most one row per map cell, however many stations and readings there are.
     """
-
-    def fit_hour(routes: pd.DataFrame) -> pd.DataFrame:
-        origin, destination = (routes.groupby([f"{end}_cell_y", f"{end}_cell_x"]).ngroup() for end in ("from", "to"))
-        bikes = routes["arrivals"] * np.exp(-routes["distance_m"] / typical_trip_m)
-        for _ in range(fitting_passes):
-            bikes *= routes["departures"] / np.bincount(origin, bikes)[origin]
-            bikes *= routes["arrivals"] / np.bincount(destination, bikes)[destination]
-        bikes *= np.minimum(routes["departures"] / np.bincount(origin, bikes)[origin], 1.0)
-        return routes.drop(columns=["departures", "arrivals"]).assign(bikes=bikes)
-
-    # Hours travel as numbers, since pandas would see timestamps in the session's zone, where some are ambiguous.
-    routes = _routes(_cell_activity(observations), reach_cells).withColumn("hour_start", F.unix_seconds("hour_start"))
-    flows = routes.groupBy("hour_start").applyInPandas(fit_hour, _FLOW_SCHEMA)
-    return flows.withColumn("hour_start", F.timestamp_seconds("hour_start"))
+    cells = observed_stations(observations).where(in_service_area()).select("station_id", *map_cell())
+    activity = (
+        lookup_join(rider_steps(observations), cells, ["station_id"])
+        .groupBy(utc.floor_to("ts_utc", utc.HOUR).alias("hour_start"), "cell_y", "cell_x")
+        .agg(F.sum("taken").alias("departures"), F.sum("returned").alias("arrivals"))
+    )
+    typical_trip_degrees = math.degrees(typical_trip_m / sphere.EARTH_RADIUS_M)
+    model = gravity.GravityModel(1 / CELLS_PER_DEGREE, typical_trip_degrees, reach_cells, fitting_passes)
+    flows = activity.groupBy("hour_start").applyInArrow(lambda hour: model.fit(hour), gravity.FLOW_SCHEMA)
+    return flows.withColumn("distance_m", sphere.distance_m(_centre("from"), _centre("to")))

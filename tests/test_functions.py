@@ -9,7 +9,9 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from docklake.functions import sphere, utc, wkb
+from docklake import schemas
+from docklake.cleaning.stations import decode_export
+from docklake.functions import sphere, utc
 from docklake.functions.measures import percent
 from docklake.functions.text import parse_integer, parse_time
 from docklake.operators.strict_json import is_json, with_json_object, with_json_records
@@ -33,19 +35,22 @@ def any_session(spark, request):
         yield spark
 
 
+def decode_points(spark, points):
+    export = small_table(spark, ({"coordonnees_geo": point} for point in points), schemas.STATION_EXPORT)
+    return rows_of(decode_export(export).select("lat", "lon"))
+
+
 def test_wkb_decoding_gives_back_every_double_bit_for_bit(any_session):
     rng = random.Random(1)
     doubles = [struct.unpack("<d", rng.randbytes(8))[0] for _ in range(2000)]
     doubles += [0.0, -0.0, 5e-324, -2.5e-310, 1.7976931348623157e308, math.inf, -math.inf, math.nan, 48.0]
     points = [wkb_point(lat=value, lon=-value) for value in doubles]
-    assert list(map(repr, evaluate(any_session, wkb.point_lat, points, "binary"))) == list(map(repr, doubles))
-    assert [repr(-lon) for lon in evaluate(any_session, wkb.point_lon, points, "binary")] == list(map(repr, doubles))
+    assert list(map(repr, decode_points(any_session, points))) == [repr((value, -value)) for value in doubles]
 
 
 def test_a_cut_off_point_has_only_the_coordinates_that_are_whole(spark):
     points = [None, b"", wkb_point()[:12], wkb_point()[:13], wkb_point()[:20], wkb_point() + b"more"]
-    assert evaluate(spark, wkb.point_lon, points, "binary") == [None, None, None, 2.25, 2.25, 2.25]
-    assert evaluate(spark, wkb.point_lat, points, "binary") == [None, None, None, None, None, 48.5]
+    assert decode_points(spark, points) == [(None, None)] * 3 + [(None, 2.25)] * 2 + [(48.5, 2.25)]
 
 
 def test_integer_text(any_session):
