@@ -11,13 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docklake.functions import utc
-from docklake.functions.measures import nearly_empty, nearly_full, percent, ratio
+from docklake.functions.measures import TOO_FEW_OBSERVATIONS, nearly_empty, nearly_full, percent, ratio
 
 PREVIEW_ROWS = 5
 BUSIEST_STATIONS = 10
 RANKED_STATIONS = 20
-# A share of a station's observations is ranked only if there are more of them than this.
-TOO_FEW_OBSERVATIONS = 100
 
 
 def _sums() -> list[Column]:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from docklake.functions import utc
 from docklake.functions.measures import in_service_area, is_finite, nearly_empty, occupancy_rate, plausible_stock
+from docklake.operators.frames import union_all
 from docklake.operators.lookup import lookup_join, salted_join
-from docklake.operators.projection import union_all
 from docklake.operators.timeline import SLICE, Timeline
 from docklake.session import materialize
 

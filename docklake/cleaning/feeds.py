@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from docklake.functions.measures import in_service_area
 from docklake.functions.text import parse_integer, parse_time
+from docklake.operators.frames import compute_once
 from docklake.operators.lookup import lookup_join
-from docklake.operators.projection import compute_once
 from docklake.operators.rules import Rules, count_failures, first_failure, passes_all
 from docklake.schemas import CURATED_COLUMNS
 from docklake.status import CLOSED, OPEN, OPERATIVE

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from docklake.functions import wkb
 from docklake.functions.text import parse_integer
-from docklake.operators.projection import compute_once
+from docklake.operators.frames import compute_once
 
 
 def decode_export(export: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from docklake.analytics.catalog import CATALOG, STANDARD_ANALYSES
 from docklake.cleaning.feeds import HISTORY, LIVE
 from docklake.cli.options import LIVE_TABLES, Invocation
 from docklake.models.next_hour import coming_hours
+from docklake.operators.frames import small_table
 from docklake.plans import compaction, curation, ingestion, reporting, summaries
 from docklake.plans.batch import run_batch
 from docklake.plans.directory import StationDirectory
@@ -18,7 +19,6 @@ from docklake.plans.merge import merge_live
 from docklake.plans.totals import MonthlyTotals
 from docklake.registry import named_queries
 from docklake.sinks.parquet import create_table
-from docklake.sources.tables import small_table
 from docklake.streaming import consumer, producer
 from docklake.streaming.job import StreamJob, running
 

@@ -15,6 +15,7 @@ from docklake.plans import compaction, ingestion, reporting
 from docklake.plans.directory import StationDirectory
 from docklake.registry import named_queries
 from docklake.session import get_session, materialize
+from docklake.sources.external import read_external
 from docklake.status import OPEN
 from docklake.streaming import consumer, monitors, producer
 from docklake.streaming.alerts import ShortageAlerts
@@ -125,7 +126,7 @@ class Invocation:
     def sources(self) -> ingestion.Sources:
         """Everything that there is to ingest."""
         return ingestion.Sources(
-            stations=self.spark.read.schema(schemas.STATION_EXPORT).parquet(self.options.stations),
-            bulk=self.spark.read.schema(schemas.BULK_SNAPSHOTS).parquet(self.options.bulk),
+            stations=read_external(self.spark, self.options.stations),
+            bulk=read_external(self.spark, self.options.bulk, time_columns=("ts_utc", "tbin_utc")),
             archives=self.archives(),
         )

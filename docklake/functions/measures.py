@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 # A station is nearly empty with this many bikes or fewer, and nearly full this close to its capacity.
 SHORTAGE_MARGIN = 1
 
+# A station is judged by a share of its observations only if it has more of them than this.
+TOO_FEW_OBSERVATIONS = 100
+
 # The service area in degrees, both ends included.
 LAT_RANGE = (48.0, 49.0)
 LON_RANGE = (1.5, 3.0)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from docklake.functions import utc
 from docklake.functions.measures import ratio
+from docklake.operators.frames import small_table
 from docklake.session import materialize, run_concurrently
-from docklake.sources.tables import small_table
 
 HOURS = range(24)
 

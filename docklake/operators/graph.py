@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docklake.operators import graph_chunks
+from docklake.operators.frames import union_all
 from docklake.operators.lookup import lookup_join
-from docklake.operators.projection import union_all
 from docklake.session import materialize, threshold
 
 cloudpickle.register_pickle_by_value(graph_chunks)

@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 
 from docklake.functions import sphere
 from docklake.functions.measures import is_finite
+from docklake.operators.frames import compute_once, small_table, union_all
 from docklake.operators.lookup import lookup_join
-from docklake.operators.projection import compute_once, union_all
 from docklake.session import materialize, threshold
-from docklake.sources.tables import small_table
 
 CROWD_SETTING = "spark.docklake.proximity.crowdSize"
 DEFAULT_CROWD = 128

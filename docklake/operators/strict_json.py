@@ -11,7 +11,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docklake.operators.projection import compute_once
+from docklake.operators.frames import compute_once
 
 _OPTIONS = {
     "allowSingleQuotes": "false",

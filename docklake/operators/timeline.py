@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from docklake.functions import utc
-from docklake.operators.projection import union_all
+from docklake.operators.frames import union_all
 from docklake.session import threshold
 
 SLICE = "slice_start"

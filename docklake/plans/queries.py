@@ -9,13 +9,14 @@ from docklake.analytics.catalog import STANDARD_ANALYSES
 from docklake.cleaning import queries as cleaning
 from docklake.cleaning.feeds import LIVE
 from docklake.lake import new_lake
+from docklake.operators.frames import small_table
 from docklake.plans import ingestion, reporting
 from docklake.plans.compaction import compact_live
 from docklake.plans.curation import build_curated
 from docklake.plans.directory import StationDirectory
 from docklake.plans.merge import merge_live, with_merge_actions
 from docklake.plans.totals import MonthlyTotals
-from docklake.sources.tables import read_observations, read_open_observations, read_table, small_table
+from docklake.sources.tables import read_observations, read_open_observations, read_table
 from docklake.status import CLOSED
 
 

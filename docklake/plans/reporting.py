@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docklake.analytics.catalog import CATALOG, STANDARD_ANALYSES, Analysis
-from docklake.operators.projection import union_all
+from docklake.operators.frames import union_all
 from docklake.session import run_concurrently
 from docklake.sinks.csv import csv_parts, join_parts, number_rows, read_csv, write_csv
 from docklake.storage import Storage

@@ -10,10 +10,10 @@ from docklake.cleaning.feeds import HISTORY
 from docklake.functions import utc
 from docklake.functions.measures import percent
 from docklake.lake import Lake
+from docklake.operators.frames import small_table
 from docklake.sinks.keyed import KeyedTable
 from docklake.sinks.parquet import replace_table
 from docklake.sources.raw import RawFeed
-from docklake.sources.tables import small_table
 from docklake.status import OPEN, with_status
 
 KEY = ["station_id", "month_start"]

@@ -7,8 +7,8 @@ from docklake.cleaning.stations import decode_export
 from docklake.functions import wkb
 from docklake.functions.measures import in_service_area
 from docklake.functions.text import parse_integer, parse_time
+from docklake.operators.frames import compute_once
 from docklake.operators.lookup import lookup_join
-from docklake.operators.projection import compute_once
 from docklake.operators.rules import first_failure
 from docklake.sources.archives import decode_lines
 from docklake.sources.pages import decode_pages

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docklake.sources.tables import small_table
+from docklake.operators.frames import small_table
 
 WATCHED_COLUMNS = ("bikes", "capacity", "lat", "lon")
 STAGES = ("history", "live", "all")

@@ -22,6 +22,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Unlike the default INT96, these timestamps carry statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Without this, a file with nanosecond timestamps can't be opened at all.
+    "spark.sql.legacy.parquet.nanosAsLong": "true",
 }
 
 # These apply wherever the session has no value of its own.

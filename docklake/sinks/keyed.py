@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docklake.operators.frames import small_table
 from docklake.schemas import column_names
 from docklake.sinks.parquet import replace_table
-from docklake.sources.tables import small_table
 from docklake.storage import Storage, parent_folder
 
 COMPLETE = "_COMPLETE"

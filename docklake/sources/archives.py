@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from docklake.functions import utc
 from docklake.functions.text import is_blank
-from docklake.operators.projection import union_all
+from docklake.operators.frames import union_all
 from docklake.operators.strict_json import with_json_records
 from docklake.storage import literal_path
 

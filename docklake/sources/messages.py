@@ -7,7 +7,7 @@ from docklake import schemas
 from docklake.functions import variant
 from docklake.functions.measures import in_service_area, plausible_stock
 from docklake.functions.text import is_blank, parse_integer, parse_time
-from docklake.operators.projection import compute_once
+from docklake.operators.frames import compute_once
 from docklake.operators.strict_json import is_json, with_json_object
 
 

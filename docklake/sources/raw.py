@@ -7,8 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docklake.operators.projection import union_all
-from docklake.sources.tables import small_table
+from docklake.operators.frames import small_table, union_all
 from docklake.storage import Storage, literal_path
 
 # The raw files that jobs read. Temporary files and stray copies have other names.

@@ -1,12 +1,6 @@
 """A data folder: the lake's inputs as named Parquet tables, each a single file or a folder of parts."""
 
-from collections.abc import Iterable, Mapping
-from typing import Any
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from docklake import schemas
 from docklake.session import configure
@@ -51,9 +45,3 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     # The file source insists on a folder unless it is given a pattern; this one matches only the table.
     pattern = table_path(literal_path(str(data_dir)), f"{{{name}}}")
     return configure(spark).readStream.schema(TABLE_SCHEMAS[name]).parquet(pattern)
-
-
-def small_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
-    """A job's own bookkeeping, such as its report, as a frame that needs no Python worker to be read."""
-    fields = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(fields)), fields)

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docklake.functions.measures import TOO_FEW_OBSERVATIONS
 from docklake.operators.graph import connected_components, shortest_paths
 from docklake.operators.lookup import lookup_join
 from docklake.operators.proximity import Neighbourhoods, locate, nearest, neighbourhoods
 from docklake.session import materialize
 from docklake.spatial.positions import observed_stations, region
 
-# A station is judged only on more observations than this.
-TOO_FEW_OBSERVATIONS = 100
 # The percentage of nearly empty observations from which a station is short, and up to which it is reliable.
 SHORT_PERCENT = 10
 RELIABLE_PERCENT = 2

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docklake.functions.measures import nearly_empty, nearly_full
+from docklake.operators.frames import union_all
 from docklake.operators.graph import deduct, greedy_transfers
 from docklake.operators.lookup import lookup_join
-from docklake.operators.projection import union_all
 from docklake.operators.proximity import Grid, crowd_size, locate
 from docklake.operators.timeline import Timeline
 from docklake.session import materialize

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docklake.functions.measures import nearly_empty
-from docklake.operators.projection import union_all
+from docklake.operators.frames import union_all
 from docklake.operators.timeline import Timeline
 from docklake.sinks.keyed import KeyedTable
 from docklake.streaming.job import Batch, cached

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from docklake.functions import utc, variant
 from docklake.lake import Lake
-from docklake.operators.projection import compute_once
+from docklake.operators.frames import compute_once
 from docklake.operators.rules import first_failure
 from docklake.sinks.parquet import append_once
 from docklake.sources.pages import decode_pages

@@ -93,7 +93,7 @@ WITH latest AS (
     FROM {_EVENTS}
     QUALIFY row_number() OVER (PARTITION BY bin_start, station_id ORDER BY ts_utc DESC, msg_offset DESC) = 1
 )
-SELECT *, 100 * (bikes / capacity) AS occupancy_rate FROM (
+SELECT *, 100 * bikes::DOUBLE / capacity AS occupancy_rate FROM (
     SELECT bin_start, sum(events)::BIGINT AS event_count, count(*) AS stations,
            try_cast(sum(bikes) AS BIGINT) AS bikes, try_cast(sum(capacity) AS BIGINT) AS capacity,
            count(*) FILTER (bikes <= 1) AS nearly_empty

@@ -14,7 +14,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from docklake import schemas
-from docklake.sources.tables import TABLE_SCHEMAS, small_table
+from docklake.operators.frames import small_table
+from docklake.sources.tables import TABLE_SCHEMAS
 
 START = datetime(2024, 4, 1, tzinfo=UTC)
 LAT, LON = 48.5, 2.25

@@ -5,8 +5,8 @@ import os
 import pytest
 
 from docklake.lake import Lake
+from docklake.operators.frames import small_table
 from docklake.session import SHARED_FOLDER_SETTING, get_session
-from docklake.sources.tables import small_table
 from tests import awkward_data
 from tests.builders import LAT, LON, write_data_folder
 

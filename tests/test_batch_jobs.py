@@ -8,10 +8,10 @@ import pytest
 
 from docklake import schemas
 from docklake.analytics.catalog import CATALOG, STANDARD_ANALYSES
+from docklake.operators.frames import small_table
 from docklake.plans import batch, ingestion, reporting
 from docklake.plans.curation import build_curated
 from docklake.plans.ingestion import Landing
-from docklake.sources.tables import small_table
 from docklake.status import with_status
 from docklake.storage import Storage
 from tests.builders import (

@@ -138,3 +138,8 @@ def test_every_query_is_listed_on_one_line_with_its_purpose(capsys):
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert list(listed) == list(named_queries())
     assert all(purpose.endswith(".") for purpose in listed.values())
+
+
+def test_every_query_is_documented_with_its_purpose():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert not [name for name, query in named_queries().items() if f"| `{name}` | {query.__doc__} |" not in guide]

@@ -7,8 +7,9 @@ from docklake import schemas
 from docklake.analytics.series import opening_stock
 from docklake.analytics.weather import fill_weather_gaps
 from docklake.models.recovery import shortage_survival
+from docklake.operators.frames import small_table
 from docklake.quality.terminals import hourly_coverage
-from docklake.sources.tables import read_table, small_table
+from docklake.sources.tables import read_table
 from tests.builders import at, observation, observations
 from tests.comparison import assert_same_rows
 

@@ -14,8 +14,8 @@ from docklake.cleaning.stations import decode_export
 from docklake.functions import sphere, utc
 from docklake.functions.measures import percent
 from docklake.functions.text import parse_integer, parse_time
+from docklake.operators.frames import small_table
 from docklake.operators.strict_json import is_json, with_json_object, with_json_records
-from docklake.sources.tables import small_table
 from tests.builders import METRES_PER_DEGREE, at, session_settings, wkb_point
 from tests.comparison import rows_of
 

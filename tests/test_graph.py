@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 
 from docklake.operators import graph
-from docklake.sources.tables import small_table
+from docklake.operators.frames import small_table
 from tests.builders import session_settings
 from tests.comparison import assert_same_rows
 

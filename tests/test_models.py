@@ -17,7 +17,8 @@ from docklake.models.lost_demand import estimate_lost_demand
 from docklake.models.next_hour import ShortageRisk, StockForecast
 from docklake.models.station_types import cluster_profiles
 from docklake.models.weather_effect import fit_weather_effect
-from docklake.sources.tables import read_observations, small_table
+from docklake.operators.frames import small_table
+from docklake.sources.tables import read_observations
 from tests.builders import at, observation, observations
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of, run_sql
 

@@ -8,10 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from docklake.operators import lookup, timeline
+from docklake.operators.frames import compute_once, small_table
 from docklake.operators.median import exact_median
-from docklake.operators.projection import compute_once
 from docklake.operators.timeline import SLICE, Timeline
-from docklake.sources.tables import small_table
 from tests.builders import at, session_settings
 from tests.comparison import assert_same_rows, plan_of
 

@@ -3,15 +3,18 @@
 import re
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from docklake import schemas
 from docklake.analytics.catalog import CATALOG, STANDARD_ANALYSES
 from docklake.cleaning.queries import clean_history
 from docklake.session import configure
+from docklake.sources.external import read_external
 from docklake.sources.tables import read_open_observations, read_table, table_path
 from docklake.streaming.queries import stream_dedup_events
-from tests.builders import event, history_row, messages, session_settings, write_parquet
+from tests.builders import at, event, history_row, messages, session_settings, write_parquet
 from tests.comparison import assert_same_rows, plan_of
 
 
@@ -52,6 +55,12 @@ def test_raw_files_that_are_not_asked_for_are_not_opened(lake):
     assert sorted(row.file_name for row in lake.history.read(only=wanted).collect()) == wanted
 
 
+def test_an_outside_file_keeps_its_own_columns_and_may_hold_nanoseconds(spark, tmp_path):
+    nanos = int(at().timestamp()) * 10**9 + 123_456_789
+    pq.write_table(pa.table({"time": pa.array([nanos], pa.timestamp("ns", "UTC")), "extra": [7]}), tmp_path / "file")
+    assert_same_rows(read_external(spark, str(tmp_path / "file"), ["time"]), [(at(0.123456), 7)])
+
+
 def test_a_session_keeps_its_own_tuning(spark):
     with session_settings(spark, {"spark.sql.files.openCostInBytes": "1m"}):
         assert configure(spark).conf.get("spark.sql.files.openCostInBytes") == "1m"

@@ -8,11 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from docklake.operators.frames import small_table
 from docklake.session import materialize, shared_folder
 from docklake.sinks import csv
 from docklake.sinks.keyed import KeyedTable
 from docklake.sinks.parquet import append_once, create_table, read_appended, replace_partitions, replace_table
-from docklake.sources.tables import small_table
 from docklake.storage import Storage
 from tests.builders import observation, observations, session_settings
 from tests.comparison import assert_same_rows, plan_of

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from docklake.operators import proximity
-from docklake.sources.tables import small_table
+from docklake.operators.frames import small_table
 from docklake.spatial import queries
 from docklake.spatial.areas import infer_flows
 from docklake.spatial.rebalancing import rebalancing_plan

@@ -9,9 +9,10 @@ import pytest
 
 from docklake import schemas
 from docklake.cleaning.queries import prepare_stations
+from docklake.operators.frames import small_table
 from docklake.sinks.parquet import read_appended
 from docklake.sources.messages import live_rows, with_payload
-from docklake.sources.tables import read_open_observations, small_table, table_path
+from docklake.sources.tables import read_open_observations, table_path
 from docklake.streaming import consumer, monitors, producer, sql, topics
 from docklake.streaming.alerts import ShortageAlerts
 from docklake.streaming.job import StreamJob, running

@@ -5,12 +5,12 @@ from pathlib import Path
 import pytest
 
 from docklake import schemas
+from docklake.operators.frames import small_table
 from docklake.plans.compaction import compact_live
 from docklake.plans.directory import StationDirectory
 from docklake.plans.merge import merge_live
 from docklake.plans.totals import MonthlyTotals
 from docklake.sinks.keyed import KeyedTable
-from docklake.sources.tables import small_table
 from docklake.storage import Storage
 from tests.builders import (
     LAT,
