@@ -45,10 +45,12 @@ def infer_flows(
     cells = observed_stations(observations).where(in_service_area()).select("station_id", *map_cell())
     activity = (
         lookup_join(rider_steps(observations), cells, ["station_id"])
-        .groupBy(utc.floor_to("ts_utc", utc.HOUR).alias("hour_start"), "cell_y", "cell_x")
+        .groupBy(utc.epoch_hour("ts_utc").alias("hour"), "cell_y", "cell_x")
         .agg(F.sum("taken").alias("departures"), F.sum("returned").alias("arrivals"))
     )
     typical_trip_degrees = math.degrees(typical_trip_m / sphere.EARTH_RADIUS_M)
     model = gravity.GravityModel(1 / CELLS_PER_DEGREE, typical_trip_degrees, reach_cells, fitting_passes)
-    flows = activity.groupBy("hour_start").applyInArrow(lambda hour: model.fit(hour), gravity.FLOW_SCHEMA)
-    return flows.withColumn("distance_m", sphere.distance_m(_centre("from"), _centre("to")))
+    flows = activity.groupBy("hour").applyInArrow(lambda hour: model.fit(hour), gravity.FLOW_SCHEMA)
+    hour_start = F.timestamp_seconds(F.col("hour") * utc.HOUR).alias("hour_start")
+    distance = sphere.distance_m(_centre("from"), _centre("to")).alias("distance_m")
+    return flows.select(hour_start, "*", distance).drop("hour")
