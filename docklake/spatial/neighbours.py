@@ -1,14 +1,23 @@
 """Stations and their neighbours: where a rider can go instead, and who fills and empties together."""
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docklake.functions import utc
+from docklake.functions import sphere, utc
 from docklake.functions.measures import ratio
+from docklake.operators.lookup import lookup_join
 from docklake.operators.proximity import Grid, locate, nearest
 from docklake.session import materialize
+from docklake.spatial import comoments
 from docklake.spatial.positions import observed_stations
 
+cloudpickle.register_pickle_by_value(comoments)
+
+TILE_STATIONS = 64
+# A tile's district is this many search radii wide, so that most neighbours lie in the same one.
+TILE_RADII = 8
+
 
 def nearest_stations(stations: DataFrame, count: int = 3, radius_m: int = 1000) -> DataFrame:
     """Each station's nearest others within walking distance, ranked by distance and then by id."""
@@ -44,25 +53,35 @@ def nearest_bike_when_empty(observations: DataFrame, radius_m: int = 500, min_bi
     return empty.select(key).join(alternatives, key, "left")
 
 
+def _in_tiles(located: DataFrame, side_m: float) -> DataFrame:
+    """Add a ``tile`` that about ``TILE_STATIONS`` stations of one district share, or fewer."""
+    placed = located.withColumn("district", sphere.cube_of(F.col("point"), side_m))
+    sized = lookup_join(placed, placed.groupBy("district").count(), ["district"])
+    share = F.pmod(F.xxhash64("station_id"), F.ceil(F.col("count") / TILE_STATIONS))
+    return sized.select(*located.columns, F.xxhash64("district", share).alias("tile"))
+
+
 def neighbour_correlation(view: DataFrame, radius_m: int = 300, min_hours: int = 24) -> DataFrame:
-    """The Pearson correlation of nearby stations' hourly peak stock; null if either never changes."""
+    """The Pearson correlation of nearby stations' hourly peak stock; null if either never changes.
+
+    A station's hours aren't copied for each of its neighbours, only for each tile that has some. A task
+    then settles all pairs between two tiles with a few matrix products.
+    """
     long_observed = observed_stations(view).where(F.col("observations") >= min_hours)
-    located = locate(long_observed.select("station_id", "lat", "lon"))
-    pairs = (
-        Grid.for_radius(located, radius_m)
-        .pairs(located)
-        .select(F.col("station_id").alias("station_a"), F.col("other.station_id").alias("station_b"), "distance_m")
-        .where(F.col("station_a") < F.col("station_b"))
+    tiled = _in_tiles(locate(long_observed.select("station_id", "lat", "lon")), TILE_RADII * (radius_m + 1))
+    near = Grid.for_radius(tiled, radius_m).pairs(tiled).where(F.col("station_id") < F.col("other.station_id"))
+    tiles = F.xxhash64(F.least("tile", "other.tile"), F.greatest("tile", "other.tile"))
+    pairs = materialize(
+        near.select("station_id", "other.station_id", "distance_m", tiles).toDF(*comoments.PAIR_COLUMNS, "tiles")
     )
-    peaks = view.groupBy("station_id", utc.epoch_hour("ts_utc")).agg(F.max("bikes"))
-    both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
-    pearson = ratio(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+
+    needed = pairs.select("tiles", F.explode(F.array("station_a", "station_b"))).toDF("for_tiles", "station_id")
+    peaks = view.groupBy("station_id", utc.epoch_hour("ts_utc").alias("hour")).agg(F.max("bikes").alias("bikes"))
+    series = peaks.join(needed.distinct(), "station_id")
+    by_tiles = pairs.groupBy("tiles").cogroup(series.groupBy("for_tiles"))
+    moments = by_tiles.applyInArrow(comoments.pair_moments, comoments.SCHEMA)
+
     # The first rounding removes floating-point noise, which would otherwise decide exact ties.
-    correlation = F.when(both_vary, F.round(F.round(pearson, 12), 4))
-    return (
-        pairs.join(peaks.toDF("station_a", "hour", "a"), "station_a")
-        .join(peaks.toDF("station_b", "hour", "b"), ["station_b", "hour"])
-        .groupBy("station_a", "station_b", "distance_m")
-        .agg(F.count("*").alias("shared_hours"), correlation.alias("correlation"))
-        .where(F.col("shared_hours") >= min_hours)
-    )
+    correlation = F.round(F.round(ratio("covariance", F.sqrt("variances")), 12), 4)
+    long_shared = moments.where(F.col("shared_hours") >= min_hours)
+    return long_shared.select(*comoments.PAIR_COLUMNS, "shared_hours", correlation.alias("correlation"))

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from docklake.operators import proximity
 from docklake.operators.frames import small_table
-from docklake.spatial import queries
+from docklake.spatial import queries, sql
 from docklake.spatial.areas import infer_flows
 from docklake.spatial.rebalancing import rebalancing_plan
-from tests.builders import at, moved, observation, observations, session_settings
-from tests.comparison import assert_same_rows, run_sql
+from tests.builders import at, moved, observation, observations, session_settings, write_data_folder
+from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 
 
 def haversine_m(a, b):
@@ -69,6 +69,18 @@ def test_pairs_in_a_crowd_are_all_found_once(located, others_by_distance):
     assert_same_rows(pairs.groupBy("station_id").count(), expected.items())
 
 
+def test_correlation_in_a_crowd_with_gaps_constants_and_extreme_counts(spark, crowd, tmp_path):
+    rng = random.Random(11)
+    levels = [[5], [0, 1], range(20), [2**31 - 1, 2**31 - 2], [-(2**31), 2**31 - 1]]
+    rows = [
+        observation(ts_utc=at(hours=hour), bikes=rng.choice(levels[number] if number < 5 else range(20)), **place)
+        for number, place in enumerate([place for place in crowd if haversine_m(place, moved(0)) < 400][:150])
+        for hour in rng.sample(range(36), 29)
+    ]
+    folder = write_data_folder(tmp_path, observations=rows)
+    assert_matches_sql(queries.neighbour_correlation(spark, folder), folder, sql.NEIGHBOUR_CORRELATION)
+
+
 LATEST_STATES = """
 SELECT station_id, bikes, capacity, lat, lon FROM observations WHERE status = 'OPEN' OR status IS NULL
 QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY ts_utc DESC, bikes DESC, capacity DESC, lat, lon) = 1
