@@ -1,7 +1,6 @@
 """Weather from the outside data set, set against station stock."""
 
 from collections.abc import Iterable
-from dataclasses import replace
 from functools import reduce
 from operator import and_
 
@@ -11,10 +10,11 @@ from pyspark.sql import functions as F
 from docklake.functions import utc
 from docklake.functions.measures import in_service_area, is_finite, nearly_empty, occupancy_rate, plausible_stock
 from docklake.operators.frames import union_all
-from docklake.operators.lookup import lookup_join, salted_join
-from docklake.operators.timeline import SLICE, Timeline
+from docklake.operators.lookup import lookup_join
+from docklake.operators.timeline import Timeline
 from docklake.session import materialize
 
+INSTANT = ["station_id", "ts_utc"]
 WEATHER_COLUMNS = ("temp_c", "precip_mm", "wind_mps")
 PLAUSIBLE_TEMPERATURE = (-100, 100)
 DISTRICTS_PER_DEGREE = 10
@@ -24,28 +24,38 @@ def _all_present(columns: Iterable[Column | str]) -> Column:
     return reduce(and_, map(F.isnotnull, columns))
 
 
+def _merged(rows: DataFrame, reports: DataFrame) -> Timeline:
+    return Timeline.by_time(union_all([rows, reports]), *INSTANT)
+
+
+def _with_latest_report(merged: Timeline) -> DataFrame:
+    """The rows that aren't reports, each with the last report up to its time as ``weather``."""
+    return merged.with_running(F.max, weather=F.col("report")).rows.where(F.col("report").isNull())
+
+
+def _look_up_repeats_once(stock: DataFrame, reports: DataFrame, is_repeated: Column) -> DataFrame:
+    """The same for input in which some instants have too many rows for one task. Their rows bypass the merge."""
+    best_reports = materialize(reports.groupBy(INSTANT).agg(F.max("report").alias("report")))
+    repeats, others = stock.where(is_repeated), stock.where(~is_repeated)
+    instants = materialize(repeats.select(INSTANT).distinct())
+    found = materialize(_with_latest_report(_merged(instants, best_reports)).select(*INSTANT, "weather"))
+    return union_all([lookup_join(repeats, found, INSTANT), _with_latest_report(_merged(others, best_reports))])
+
+
 def attach_weather(observations: DataFrame, snapshots: DataFrame, max_age_seconds: int = 2 * utc.HOUR) -> DataFrame:
     """Give every observation its station's latest complete weather report, if one is recent enough.
 
-    Reports and observations are merged in time order, so no observation is compared with more than one
-    report. An instant that is repeated too often for one task takes part only once, and its copies are
-    joined to the outcome. Usually there is none, and Spark drops those steps from the plan.
+    Reports and observations are merged in time order, so no observation is compared with more than one report.
+    Of several reports for one time, that with the largest values counts.
     """
-    key = ["station_id", "ts_utc"]
-    stock = observations.select(*key, "bikes", "capacity")
+    stock = observations.select(*INSTANT, "bikes", "capacity")
     report = F.struct(F.col("ts_utc").alias("weather_ts"), *WEATHER_COLUMNS).alias("report")
-    reports = snapshots.dropna(subset=[*key, *WEATHER_COLUMNS]).select(*key, report)
-    timeline = Timeline.by_time(union_all([stock, reports]), *key)
-
-    is_repeated = timeline.find_heavy_ties()
-    stand_ins = timeline.rows.where(is_repeated).groupBy(*key, SLICE).agg(F.max("report").alias("report"))
-    thinned = replace(timeline, rows=union_all([timeline.rows.where(~is_repeated), stand_ins]))
-    known = thinned.with_running(F.max, weather=F.col("report")).rows
-
-    single = known.where(~is_repeated & F.col("report").isNull())
-    copies = salted_join(stock.where(is_repeated), known.where(is_repeated).select(*key, "weather"), key)
+    reports = snapshots.dropna(subset=[*INSTANT, *WEATHER_COLUMNS]).select(*INSTANT, report)
+    merged = _merged(stock, reports)
+    is_repeated = merged.find_heavy_ties()
+    known = _with_latest_report(merged) if is_repeated is None else _look_up_repeats_once(stock, reports, is_repeated)
     recent = F.when(utc.seconds_between("weather.weather_ts", "ts_utc") <= max_age_seconds, F.col("weather"))
-    return union_all([single, copies]).withColumn("weather", recent).select(*stock.columns, "weather.*")
+    return known.withColumn("weather", recent).select(*stock.columns, "weather.*")
 
 
 def fill_weather_gaps(snapshots: DataFrame, reach_hours: int = 2) -> DataFrame:

@@ -131,11 +131,12 @@ class Timeline:
         evaluated = together.withColumns(columns).where(F.col("_carried").isNull()).drop("_carried")
         return replace(self, rows=evaluated, prefer=())
 
-    def find_heavy_ties(self) -> Column:
-        """A condition that holds wherever more rows tie than one task should get. No slicing can part those."""
+    def find_heavy_ties(self) -> Column | None:
+        """A condition that holds wherever more rows tie than a slice should hold, or None if they never do."""
         tie = F.xxhash64(self.key, self.order)
         heavy = self._sliced_rows.groupBy(tie.alias("tie")).count().where(F.col("count") > _busy_rows(self.rows))
-        return _one_of(tie, [row.tie for row in heavy.take(MAX_LISTED_KEYS + 1)])
+        listed = [row.tie for row in heavy.orderBy("tie").take(MAX_LISTED_KEYS + 1)]
+        return _one_of(tie, listed) if listed else None
 
     def with_columns(self, **columns: Column) -> Self:
         """Add columns that depend only on their own row."""

@@ -28,11 +28,11 @@ def compact_live(feed: RawFeed, target: str, file_bytes: int = DEFAULT_FILE_BYTE
     rows = feed.read()
     expected = rows.count()
     tasks = max(math.ceil(feed.size() / file_bytes), min(FEW_TASKS, 1 + expected // ROWS_WORTH_A_TASK))
-    # Equal ranges give a heavy day many files and let light days share a task.
-    arranged = rows.withColumn("event_date", utc.date_of(parse_time(F.col("ts_utc")))).repartitionByRange(
-        tasks, "event_date", "ts_utc", "station_id", "file_name"
-    )
-    compacted = replace_table(arranged.drop("file_name"), target, ["event_date"])
+    dated = rows.drop("file_name").withColumn("event_date", utc.date_of(parse_time(F.col("ts_utc"))))
+    # Equal ranges give a heavy day many files and let light days share a task. The origin parts exact copies.
+    ranges = ("event_date", "ts_utc", "station_id", "origin")
+    arranged = dated.withColumn("origin", F.spark_partition_id()).repartitionByRange(tasks, *ranges)
+    compacted = replace_table(arranged.drop("origin"), target, ["event_date"])
     if (stored := compacted.count()) != expected:
         raise RuntimeError(f"{target} holds {stored} rows, but the raw files hold {expected}.")
     log.info("Compacted %d rows into %s", stored, target)

@@ -3,9 +3,11 @@
 import uuid
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docklake.operators.frames import union_all
+from docklake.operators.lookup import salted_join
 from docklake.schemas import CURATED_COLUMNS
 from docklake.session import materialize
 from docklake.sinks.curated import CuratedTable
@@ -22,6 +24,12 @@ def _best_per_key(live: DataFrame) -> DataFrame:
     return live.groupBy(KEY).agg(F.max(F.struct(*preference, *rest)).alias("best")).select(*KEY, "best.*")
 
 
+def _time_range_of(rows: DataFrame) -> Column:
+    """A condition for the times that the rows span, by which Parquet statistics rule out most of a large table."""
+    bounds = rows.agg(*(F.unix_micros(end("ts_utc")) for end in (F.min, F.max))).first()
+    return F.col("ts_utc").between(*(F.timestamp_micros(F.lit(micros)) for micros in bounds))
+
+
 def merge_live(table: CuratedTable, live: DataFrame) -> DataFrame:
     """Make each cleaned live reading the table's only live row for its station and time.
 
@@ -35,22 +43,20 @@ def merge_live(table: CuratedTable, live: DataFrame) -> DataFrame:
     source_keys = source.select(KEY)
     stored = table.read().where(F.col("status").isNull()).withColumn("file", F.col("_metadata.file_name"))
 
-    # The time range lets Parquet statistics rule out most of a large table.
-    earliest, latest = source.agg(*(F.unix_micros(end("ts_utc")) for end in (F.min, F.max))).first()
-    in_range = F.col("ts_utc").between(F.timestamp_micros(F.lit(earliest)), F.timestamp_micros(F.lit(latest)))
-    outdated = materialize(stored.where(in_range).select(*KEY, "file").join(source_keys, KEY, "semi"))
+    in_range = _time_range_of(source)
+    outdated = materialize(stored.where(in_range).select(*KEY, "file").distinct().join(source_keys, KEY, "semi"))
     files = [row.file for row in outdated.select("file").distinct().collect()]
-
-    survivors = stored.where(F.col("file").isin(files)).join(source_keys, KEY, "anti")
+    rewritten = stored.where(F.col("file").isin(files)).select(CURATED_COLUMNS)
+    still_valid = salted_join(rewritten.where(in_range), source_keys, KEY, "anti")
     append_once(
-        survivors.select(CURATED_COLUMNS).unionByName(source),
+        union_all([rewritten.where(~in_range), still_valid, source]),
         table.path,
         f"{TOKEN_PREFIX}{uuid.uuid4().hex}",
         partition_by=["status"],
         supersedes=[f"{LIVE_PARTITION}/{unquote(name)}" for name in files],
     )
 
-    sightings = source_keys.unionByName(outdated, allowMissingColumns=True)
+    sightings = union_all([source_keys, outdated])
     action = F.when(F.count("file") > 0, "replaced").otherwise("inserted")
     return sightings.groupBy(KEY).agg(action.alias("merge_action"))
 
@@ -58,6 +64,5 @@ def merge_live(table: CuratedTable, live: DataFrame) -> DataFrame:
 def with_merge_actions(rows: DataFrame, actions: DataFrame) -> DataFrame:
     """The rows of a merged table, each with what the merge did; the rest were 'kept'."""
     is_live = F.col("status").isNull()
-    live = rows.where(is_live).join(actions, KEY, "left")
-    both = live.unionByName(rows.where(~is_live), allowMissingColumns=True)
+    both = union_all([salted_join(rows.where(is_live), actions, KEY, "left"), rows.where(~is_live)])
     return both.select(*CURATED_COLUMNS, F.coalesce("merge_action", F.lit("kept")).alias("merge_action"))

@@ -7,7 +7,7 @@ from docklake.cleaning.stations import decode_export
 from docklake.functions import wkb
 from docklake.functions.measures import in_service_area
 from docklake.functions.text import parse_integer, parse_time
-from docklake.operators.frames import compute_once
+from docklake.operators.frames import compute_once, union_all
 from docklake.operators.lookup import lookup_join
 from docklake.operators.rules import first_failure
 from docklake.sources.archives import decode_lines
@@ -44,10 +44,12 @@ def station_coverage(stations: DataFrame, history: DataFrame, live: DataFrame) -
     """Every station id of the dimension or either raw feed, and where it does and doesn't occur."""
     # Counting the texts first means that each spelling of an id is parsed once, not once per row.
     live_counts = live.groupBy("station_id").agg(F.count("*").alias("live_count"))
-    sightings = (
-        stations.select("station_id", F.lit(True).alias("listed"))
-        .unionByName(history.select("station_id", F.lit(1).alias("history_count")), allowMissingColumns=True)
-        .unionByName(live_counts.withColumn("station_id", parse_integer(F.col("station_id"))), allowMissingColumns=True)
+    sightings = union_all(
+        [
+            stations.select("station_id", F.lit(True).alias("listed")),
+            history.select("station_id", F.lit(1).alias("history_count")),
+            live_counts.withColumn("station_id", parse_integer(F.col("station_id"))),
+        ]
     )
     counts = sightings.groupBy("station_id").agg(
         (F.count("listed") > 0).alias("in_reference"),
