@@ -12,13 +12,14 @@ from docklake.cleaning.queries import prepare_stations
 from docklake.operators.frames import small_table
 from docklake.sinks.parquet import read_appended
 from docklake.sources.messages import live_rows, with_payload
+from docklake.sources.sql import PAGES
 from docklake.sources.tables import read_open_observations, table_path
-from docklake.streaming import consumer, monitors, producer, sql, topics
+from docklake.streaming import consumer, monitors, producer, queries, sql, topics
 from docklake.streaming.alerts import ShortageAlerts
 from docklake.streaming.job import StreamJob, running
 from docklake.streaming.sessions import ReportingSessions
 from tests.builders import api_record, as_text, at, event, messages, page, session_settings, write_parquet
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 pytestmark = pytest.mark.slow
 
@@ -167,6 +168,18 @@ def test_the_producer_publishes_whole_events_once_and_quarantines_the_rest(spark
     assert "published 2 events, rejected 5" in caplog.text
 
 
+def test_every_record_of_a_good_page_is_either_published_or_rejected(spark, awkward_dir):
+    rejects = queries.rejected_api_records(spark, awkward_dir).collect()
+    records = dict(rows_of(run_sql(awkward_dir, f"SELECT page_id, results FROM {PAGES}")))
+    published = run_sql(awkward_dir, sql.PUBLISH_STATION_EVENTS).num_rows
+
+    bad_pages = {row.page_id for row in rejects if row.record_no is None}
+    assert bad_pages == {page_id for page_id, results in records.items() if results is None}
+    bad_records = [row for row in rejects if row.record_no is not None]
+    assert len(bad_records) == sum(len(results or ()) for results in records.values()) - published
+    assert all(json.loads(row.content) == json.loads(records[row.page_id][row.record_no]) for row in bad_records)
+
+
 def test_a_running_flow_writes_what_is_pending_when_it_is_stopped(lake, topic, pages, stations):
     stream, land = pages
     land(page(1, [api_record()]))
