@@ -93,7 +93,7 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/docklake/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, write_options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute a frame once and cut its lineage, in a way that survives the loss of executors.
 
     A Parquet table serves better than a row checkpoint here: later reads prune columns, and the
@@ -101,7 +101,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = Storage(spark).scratch_folder(f"{shared_folder(spark)}/docklake")
-    frame.write.mode("append").parquet(folder)
+    frame.write.mode("append").options(**(write_options or {})).parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
