@@ -1,7 +1,8 @@
 """A toxicity classifier that is trained not to mind which group a text mentions.
 
-Each word gets odds from its character n-grams, and the odds of a text are the sum over its distinct words. One
-insult therefore counts as much in a book as in a line, and inflected insults are known by their stems.
+Each word gets a probability of being abusive from its character n-grams, so inflected insults are known by
+their stems. A text is judged by its expected number of distinct abusive words, and only a little by its length,
+so abuse isn't diluted by the pages around it. Labels for whole texts are enough to learn both steps.
 
 Training uses counterfactual logit pairing (Garg and others, 2019): labelled sentences that name a group are
 repeated with other groups in its place, and any change of the score is penalised.
@@ -9,7 +10,7 @@ repeated with other groups in its place, and any change of the score is penalise
 
 import random
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,13 +39,21 @@ SENTENCE = re.compile(r"[^.!?\n]+")
 SWAPS_PER_SENTENCE = 2
 SUBWORD_LENGTHS = range(3, 7)
 MAX_FEATURES = 4096
-TRAINING_STEPS = 200
-LEARNING_RATE = 0.2
-SPARSITY = 0.05
-# The log odds of a word that has no feature, and the starting log odds of a text without words.
-PLAIN_WORD_LOGIT = -14.0
-EMPTY_TEXT_LOGIT = -4.0
-MAX_LOGIT = 50.0
+TRAINING_STEPS = 150
+LEARNING_RATE = 0.1
+START_WEIGHT = 2.0
+L1_PENALTY = 0.002
+L2_PENALTY = 0.02
+PLAIN_WORD_LOGIT = -6.0
+# Added to a text's number of abusive words, so that none has a logarithm.
+COUNT_SMOOTHING = 0.4
+USUAL_WORDS = 150
+# Where the weights of the log count, the log length and the constant start.
+START_TEXT_WEIGHTS = (2.0, 0.0, 0.0)
+
+
+def _sigmoid(logits: np.ndarray | float) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -logits))
 
 
 def _feature_hashes(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -57,44 +66,44 @@ class _Evidence:
 
     def __init__(self, words: Words, features: pa.Array):
         hits = [(word, places_in(hashes, features)) for word, hashes in _feature_hashes(words.vocabulary)]
-        self._word = np.concatenate([word[feature >= 0] for word, feature in hits])
-        self._feature = np.concatenate([feature[feature >= 0] for _, feature in hits])
-        self._n_texts, self._n_words, self._n_features = len(words.lengths), len(words.vocabulary), len(features)
+        telling, self._word = np.unique(np.concatenate([word[at >= 0] for word, at in hits]), return_inverse=True)
+        self._feature = np.concatenate([at[at >= 0] for _, at in hits])
+        self._n_words = len(telling)
         text, code = words.distinct_pairs()
-        telling = np.bincount(self._word, minlength=self._n_words)[code] > 0
-        self._text, self._code = text[telling], code[telling]
-        self._plain_odds = np.bincount(text[~telling], minlength=self._n_texts) * np.exp(PLAIN_WORD_LOGIT)
+        code = places_in(code, pa.array(telling))
+        self._text, self._code = text[code >= 0], code[code >= 0]
+        self._log_length = np.log((words.lengths + 1) / USUAL_WORDS)
 
-    def _word_odds(self, weights: np.ndarray) -> np.ndarray:
-        logits = np.bincount(self._word, weights[self._feature], self._n_words) + PLAIN_WORD_LOGIT
-        return np.exp(np.minimum(logits, MAX_LOGIT))
+    def logits(self, weights: np.ndarray, text_weights: np.ndarray) -> tuple[np.ndarray, Callable]:
+        """Each text's log odds of being toxic, and a function from a gradient by those to one by all weights."""
+        abusive = _sigmoid(np.bincount(self._word, weights[self._feature], self._n_words) + PLAIN_WORD_LOGIT)
+        above_plain = abusive[self._code] - _sigmoid(PLAIN_WORD_LOGIT)
+        count = np.bincount(self._text, above_plain, len(self._log_length)) + COUNT_SMOOTHING
+        inputs = np.stack([np.log(count), self._log_length, np.ones(len(count))])
 
-    def odds(self, weights: np.ndarray) -> np.ndarray:
-        """The odds that each text is toxic. The last weight is the log odds of an empty text."""
-        from_words = np.bincount(self._text, self._word_odds(weights)[self._code], self._n_texts)
-        return from_words + self._plain_odds + np.exp(weights[-1])
+        def gradient(by_logit: np.ndarray) -> np.ndarray:
+            by_word = np.bincount(self._code, (by_logit * text_weights[0] / count)[self._text], self._n_words)
+            by_feature = np.bincount(self._feature, (by_word * abusive * (1 - abusive))[self._word], len(weights))
+            return np.append(by_feature, inputs @ by_logit)
 
-    def gradient(self, weights: np.ndarray, by_odds: np.ndarray) -> np.ndarray:
-        """The gradient of a loss by the weights, given its gradient by each text's odds."""
-        by_word = np.bincount(self._code, by_odds[self._text], self._n_words) * self._word_odds(weights)
-        by_feature = np.bincount(self._feature, by_word[self._word], self._n_features)
-        return np.append(by_feature, by_odds.sum() * np.exp(weights[-1]))
+        return (text_weights[:, None] * inputs).sum(axis=0), gradient
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Feature hashes with their weights."""
+    """Feature hashes with their ``weights``, and the ``text_weights`` that make log odds of a count and a length."""
 
     features: pa.Array
     weights: np.ndarray
+    text_weights: np.ndarray
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a whole text is toxic. Null and empty texts get the model's base rate."""
+        """The probability that a whole text is toxic. A null text scores like an empty one, with no abusive word."""
         return map_texts(self._probabilities, text, "double")
 
     def _probabilities(self, texts: pa.Array) -> pa.Array:
-        odds = _Evidence(split_words(texts, NOT_ALPHANUMERIC), self.features).odds(self.weights)
-        return pa.array(odds / (1 + odds))
+        evidence = _Evidence(split_words(texts, NOT_ALPHANUMERIC), self.features)
+        return pa.array(_sigmoid(evidence.logits(self.weights, self.text_weights)[0]))
 
 
 def counterfactual_pairs(texts: Sequence[str], groups: Sequence[Sequence[str]]) -> tuple[list[str], list[str]]:
@@ -137,19 +146,20 @@ def _train(
     # The sample has more than its share of toxic texts, which these weights undo.
     importance = np.where(toxic, toxic_share, 1 - toxic_share) * len(toxic) / np.bincount(toxic, minlength=2)[toxic]
     # Features that may be chance start lower and cost more, so the model explains a text by its surest words.
-    trust = surprise**2 / (surprise**2 + np.log(len(words.vocabulary) + 2) ** 2)
-    weights = np.append(trust, EMPTY_TEXT_LOGIT)
-    cost = np.append(SPARSITY / np.maximum(trust, 1e-3) ** 2, 0)
-    optimizer = Adam([weights])
+    doubt = (1 + (np.log(len(words.vocabulary) + 2) / np.maximum(surprise, 0.1)) ** 2) ** 2
+    parameters = np.append(START_WEIGHT / doubt, START_TEXT_WEIGHTS)
+    weights, text_weights = np.split(parameters, [len(features)])
+    optimizer = Adam([parameters])
     for step in range(TRAINING_STEPS):
-        odds, before, after = labelled.odds(weights), originals.odds(weights), swapped.odds(weights)
-        change = pairing * np.log(before / after) / SWAPS_PER_SENTENCE
-        gradient = labelled.gradient(weights, importance * (1 / (1 + odds) - toxic / odds)) + cost
-        gradient += originals.gradient(weights, change / before) - swapped.gradient(weights, change / after)
+        logits, by_labelled = labelled.logits(weights, text_weights)
+        before, by_originals = originals.logits(weights, text_weights)
+        after, by_swapped = swapped.logits(weights, text_weights)
+        change = pairing * (before - after) / SWAPS_PER_SENTENCE
+        gradient = by_labelled(importance * (_sigmoid(logits) - toxic)) + by_originals(change) - by_swapped(change)
+        gradient[: len(weights)] += doubt * (L1_PENALTY + L2_PENALTY * weights)
         optimizer.step([gradient], LEARNING_RATE * (1 - step / TRAINING_STEPS))
-        np.maximum(weights[:-1], 0, out=weights[:-1])
-    used = weights[:-1] > 0
-    return ToxicityModel(features.filter(used), weights[np.append(used, True)])
+        np.maximum(weights, 0, out=weights)
+    return ToxicityModel(features.filter(weights > 0), weights[weights > 0], text_weights)
 
 
 def fit_toxicity(
@@ -168,7 +178,7 @@ def fit_toxicity(
     The sample takes at most ``sample_rows`` labels and ``sample_bytes`` of their texts, half of either for each
     class. ``identity_terms`` are sets of at least two lower-case terms, and ``pairing`` weighs the squared change
     of the log odds under a swap against the loss of one labelled text. Null ids and labels are ignored, repeated
-    texts count once, and an id with both labels is toxic. Without toxic examples, every text scores near 0.
+    texts count once, and an id with both labels is toxic. Without toxic examples, every text scores low.
     """
     labels = labels.select(id_col, F.col(label_col).cast("int")).toDF("id", "label").dropna().where("label in (0, 1)")
     labels = labels.groupBy("id").agg(F.max("label").alias("label"))
