@@ -42,11 +42,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that has an edge, with the smallest node connected to it as its ``component``.
 
     In a pass, each chunk labels its nodes with the smallest that it connects them to. Different labels for
-    one node belong together, so they become the edges of the next pass.
+    one node belong together, so they become the edges of the next pass. Once those fit in one chunk, they are
+    kept together, which makes that pass the last.
     """
-    edges = edges.select("source", "target", "region")
+    edges = materialize(edges.select("source", "target", "region"))
     components = None
-    while components is None or not edges.isEmpty():
+    while (remaining := edges.count()) or components is None:
+        if remaining <= threshold(edges, CHUNK_ROWS_SETTING, DEFAULT_CHUNK_ROWS):
+            edges = edges.coalesce(1)
         # A node has at most one label per chunk.
         smallest = F.min("label").over(Window.partitionBy("node"))
         labelled = _in_chunks(edges, graph_chunks.smallest_connected, "node", "label")
