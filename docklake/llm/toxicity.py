@@ -50,6 +50,8 @@ COUNT_SMOOTHING = 0.4
 USUAL_WORDS = 150
 # Where the weights of the log count, the log length and the constant start.
 START_TEXT_WEIGHTS = (2.0, 0.0, 0.0)
+# Length may offset the doubtful words that a long text has by chance, but mustn't become a cue of its own.
+LENGTH_WEIGHT_RANGE = (-0.25, 0.0)
 
 
 def _sigmoid(logits: np.ndarray | float) -> np.ndarray:
@@ -159,6 +161,7 @@ def _train(
         gradient[: len(weights)] += doubt * (L1_PENALTY + L2_PENALTY * weights)
         optimizer.step([gradient], LEARNING_RATE * (1 - step / TRAINING_STEPS))
         np.maximum(weights, 0, out=weights)
+        text_weights[1] = np.clip(text_weights[1], *LENGTH_WEIGHT_RANGE)
     return ToxicityModel(features.filter(weights > 0), weights[weights > 0], text_weights)
 
 
