@@ -43,6 +43,7 @@ FULL_PARAGRAPH_CHARS = 25
 CONTENT_BONUS = 1.5
 MIN_SIBLING_SHARE = 0.2
 MAX_LINK_DENSITY = 0.5
+MIN_PROSE_AMONG_LINKS = 80
 
 
 class _Paragraph(NamedTuple):
@@ -124,7 +125,7 @@ class _ScoredTree:
     def _pass_points(self, paragraph: _Paragraph) -> None:
         text, block, _ = paragraph
         points = min(len(text) / FULL_PARAGRAPH_CHARS, 1) + sum(map(text.count, COMMAS)) + min(len(text) / 100, 3)
-        is_paragraph = block.tag in PARAGRAPH_TAGS or (self._paragraphs[block] == 1 and not self.is_content(block))
+        is_paragraph = self._paragraphs[block] == 1 and (block.tag in PARAGRAPH_TAGS or not self.is_content(block))
         ancestor = block.container if is_paragraph and block.container else block
         for share in ANCESTOR_SHARES:
             self._points[ancestor] += share * points
@@ -176,8 +177,12 @@ def extract_main_text(html: str) -> str:
     kept = _with_descendants(page.elements, _main_blocks(tree))
     lists = (block for block in tree.blocks if block in kept and block.tag not in PARAGRAPH_TAGS)
     link_lists = {block for block in lists if tree.link_density(block) > MAX_LINK_DENSITY and block.tag != "article"}
-    kept -= _with_descendants(page.elements, link_lists)
-    return "\n".join(paragraph.text for paragraph in paragraphs if paragraph.block in kept)
+    among_links = _with_descendants(page.elements, link_lists)
+    return "\n".join(
+        text
+        for text, block, link_chars in paragraphs
+        if block in kept and (block not in among_links or len(text) - link_chars >= MIN_PROSE_AMONG_LINKS)
+    )
 
 
 def main_text(html: Column | str) -> Column:

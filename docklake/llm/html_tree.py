@@ -20,6 +20,8 @@ TOKEN = re.compile(
     re.VERBOSE | re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+# Python refuses to convert thousands of digits, and eight already name no character.
+OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCK_TAGS = HEADINGS | frozenset(
@@ -74,7 +76,7 @@ class Page:
         self.paragraphs: list[list[Run]] = [[]]
         for token in TOKEN.finditer(html):
             if token["text"]:
-                self._add_text(unescape(token["text"]))
+                self._add_text(unescape(OVERLONG_REFERENCE.sub(r"&#\1", token["text"])))
             elif token["tag"] and (tag := token["tag"].lower()) not in IGNORED_TAGS:
                 if token["closing"]:
                     self._end(tag)
