@@ -2,22 +2,22 @@
 
 import io
 import math
+import re
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from docklake.sources.tables import TABLE_SCHEMAS, table_path
-
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL, with the folder's tables as views."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            connection.read_parquet(table_path(data_dir, name)).create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -66,7 +66,8 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str, *, ordered: b
     actual, expected = result.toArrow(), run_sql(data_dir, sql)
 
     def columns(table: pa.Table) -> list[tuple[str, str]]:
-        return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
+        """Names and types, without time zones or what an engine calls the elements of a list."""
+        return [(field.name, re.sub(r"\[.*|(?<=list<)\w+| not null", "", str(field.type))) for field in table.schema]
 
     assert columns(actual) == columns(expected), f"{columns(actual)} are not {columns(expected)}"
     assert_same_rows(actual, expected, ordered=ordered)
