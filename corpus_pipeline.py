@@ -15,7 +15,7 @@ from docklake.llm.bpe import BpeTokenizer
 from docklake.llm.decontamination import drop_contaminated
 from docklake.llm.frames import store
 from docklake.llm.jaccard_join import drop_near_duplicates
-from docklake.llm.queries import MIN_SIMILARITY, SHINGLE_WORDS, TOKENIZER_FILE, TOXIC_FROM
+from docklake.llm.queries import TOKENIZER_FILE, TOXIC_FROM
 from docklake.llm.secret_samples import secret_samples
 from docklake.llm.secret_scan import fit_secret_scanner
 from docklake.llm.tables import is_held_out, read_corpus_table
@@ -25,13 +25,14 @@ from docklake.session import get_session
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the folder's labels calls toxic. Without toxic labels, all stay."""
-    model = fit_toxicity(docs, read_corpus_table(spark, sf_dir, "labels").where(~is_held_out()))
+    labels = read_corpus_table(spark, sf_dir, "labels").where(~is_held_out())
+    model = fit_toxicity(read_corpus_table(spark, sf_dir, "documents"), labels)
     return docs.where(model.score("text") < TOXIC_FROM)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near duplicates, once. Documents without words or id all stay."""
-    return drop_near_duplicates(docs, n=SHINGLE_WORDS, similarity=MIN_SIMILARITY)
+    return drop_near_duplicates(docs, n=5, similarity=0.8)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
