@@ -16,12 +16,13 @@ MAX_LABELS = 1000
 def store(frame: DataFrame, write_options: Mapping[str, str] | None = None) -> DataFrame:
     """Materialize a frame in the shared folder, and free the disk space of the shuffles that made it."""
     settings = frame.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP_SETTING)
+    if settings.get(SHUFFLE_CLEANUP_SETTING) == "true":
+        return materialize(frame, write_options)
     settings.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
         return materialize(frame, write_options)
     finally:
-        settings.set(SHUFFLE_CLEANUP_SETTING, before)
+        settings.set(SHUFFLE_CLEANUP_SETTING, "false")
 
 
 def with_shard(rows: DataFrame, keys: Sequence[str], member: str, weight: Column, limit: int) -> DataFrame:

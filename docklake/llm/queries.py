@@ -1,4 +1,4 @@
-"""Each operator applied to a whole table of a data folder, with the settings that the corpus pipeline shares.
+"""Each operator applied to a whole table of a data folder.
 
 Long outputs such as token ids are reported as digests, so that two runs can be compared row by row.
 """
