@@ -1,4 +1,4 @@
-"""The service area as a map of hundredth-degree cells: how full each is, and how bikes move between them."""
+"""A map of hundredth-degree cells: how full each is, and how bikes move between them."""
 
 import math
 
@@ -9,12 +9,18 @@ from pyspark.sql import functions as F
 from docklake.analytics.readings import rider_steps
 from docklake.functions import sphere, utc
 from docklake.functions.measures import in_service_area, nearly_empty, occupancy_rate
+from docklake.operators.frames import union_all
 from docklake.operators.lookup import lookup_join
+from docklake.session import materialize
 from docklake.spatial import gravity
 from docklake.spatial.positions import CELLS_PER_DEGREE, map_cell, observed_stations
 
 cloudpickle.register_pickle_by_value(gravity)
 
+TILE_CELLS = 32
+# The width of a cell over its height, half a degree from a pole.
+NARROWEST_CELL = 0.01
+
 
 def occupancy_grid(view: DataFrame) -> DataFrame:
     """Occupancy per map cell and hour of the day."""
@@ -30,27 +36,48 @@ def occupancy_grid(view: DataFrame) -> DataFrame:
     )
 
 
-def _centre(end: str) -> Column:
-    return sphere.to_point(*((F.col(f"{end}_cell_{axis}") + 0.5) / CELLS_PER_DEGREE for axis in "yx"))
+def _tiles_within(reach_cells: float) -> dict[str, Column]:
+    """The tiles from which a row's cell is in reach. Cells narrow towards the poles, so more of them are there."""
+    poleward = F.radians((F.abs("cell_y") + reach_cells + 1) / CELLS_PER_DEGREE)
+    reach = {"y": F.lit(reach_cells), "x": reach_cells / F.greatest(F.cos(poleward), F.lit(NARROWEST_CELL))}
+    return {
+        f"tile_{axis}": F.sequence(*(F.floor((F.col(f"cell_{axis}") + sign * cells) / TILE_CELLS) for sign in (-1, 1)))
+        for axis, cells in reach.items()
+    }
+
+
+def infer_flows(observations: DataFrame, typical_trip_m: float = 1500.0, tolerance: float = 0.001) -> DataFrame:
+    """An estimate of the ``bikes`` ridden from each map cell to each area in each hour, by a gravity model.
 
+    Falls in stock are a cell's departures and rises its arrivals; truck visits are left out. A near area is a
+    single cell. Further ones are aligned squares of ``to_area_cells`` a side, named by the cell in them that
+    receives most, so a cell has few rows however far its riders go. ``distance_m`` is the mean length of a trip.
 
-def infer_flows(
-    observations: DataFrame, reach_cells: int = 3, typical_trip_m: float = 1500.0, fitting_passes: int = 4
-) -> DataFrame:
-    """An estimate of the ``bikes`` ridden from cell to cell in each hour, by a gravity model.
+    A cell's rows add up to its departures. What no arrival accounts for is in a row without a destination, and
+    the departures of stations without a position on the globe are in one that has no origin either.
 
-    Falls in stock are a cell's departures and rises its arrivals; truck visits are left out. Each hour is
-    then fitted on its own. It has at most one row per map cell, however many stations and readings there are.
+    Each tile of the map is fitted apart, together with the cells in reach of it. That bounds a task's work by
+    the tile and the typical trip, however many stations and readings there are.
     """
-    cells = observed_stations(observations).where(in_service_area()).select("station_id", *map_cell())
-    activity = (
-        lookup_join(rider_steps(observations), cells, ["station_id"])
+    stations = observed_stations(observations).where((F.abs("lat") <= 90) & (F.abs("lon") <= 180))
+    moves = rider_steps(observations).where(F.col("change") != 0)
+    activity = materialize(
+        lookup_join(moves, stations.select("station_id", *map_cell()), ["station_id"], "left")
         .groupBy(utc.epoch_hour("ts_utc").alias("hour"), "cell_y", "cell_x")
         .agg(F.sum("taken").alias("departures"), F.sum("returned").alias("arrivals"))
     )
-    typical_trip_degrees = math.degrees(typical_trip_m / sphere.EARTH_RADIUS_M)
-    model = gravity.GravityModel(1 / CELLS_PER_DEGREE, typical_trip_degrees, reach_cells, fitting_passes)
-    flows = activity.groupBy("hour").applyInArrow(lambda hour: model.fit(hour), gravity.FLOW_SCHEMA)
+    cell_m = math.radians(1 / CELLS_PER_DEGREE) * sphere.EARTH_RADIUS_M
+    model = gravity.GravityModel(1 / CELLS_PER_DEGREE, cell_m, typical_trip_m, tolerance)
+
+    tiled = activity
+    for name, tiles in _tiles_within(model.reach_m / cell_m).items():
+        tiled = tiled.withColumn(name, F.explode(tiles))
+    tile, own_tile = ["hour", "tile_y", "tile_x"], [F.floor(F.col(f"cell_{axis}") / TILE_CELLS) for axis in "yx"]
+    with_departures = activity.where("departures > 0").select("hour", *own_tile).toDF(*tile).distinct()
+    in_tile = (F.col("tile_y") == own_tile[0]) & (F.col("tile_x") == own_tile[1])
+    groups = tiled.join(with_departures, tile, "semi").withColumn("in_tile", in_tile).groupBy(tile)
+    flows = groups.applyInArrow(lambda cells: model.fit(cells), gravity.FLOW_SCHEMA)
+
+    nowhere = activity.where("cell_y is null and departures > 0").selectExpr("hour", "double(departures) as bikes")
     hour_start = F.timestamp_seconds(F.col("hour") * utc.HOUR).alias("hour_start")
-    distance = sphere.distance_m(_centre("from"), _centre("to")).alias("distance_m")
-    return flows.select(hour_start, "*", distance).drop("hour")
+    return union_all([flows, nowhere]).select(hour_start, "*").drop("hour")
