@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 EARTH_RADIUS_M = 6_371_000.0
 AXES = ("x", "y", "z")
+# The space-filling curve passes through cubes of 16 metres, and 2^20 of them span the globe.
+CURVE_CUBE_M = 16
+CURVE_BITS = 20
 
 
 def to_point(lat: Column | str, lon: Column | str) -> Column:
@@ -54,3 +57,11 @@ def cubes_around(point: Column, side_m: float) -> Column:
     """The keys of the eight cubes that hold everything within half a side of a point."""
     lowest = [F.floor(point[axis] / side_m - 0.5) for axis in AXES]
     return F.array(*(F.xxhash64(*cube) for cube in product(*((index, index + 1) for index in lowest))))
+
+
+def curve_position(point: Column) -> Column:
+    """How far along a Z-order curve a point lies. A stretch of that curve fills a few compact boxes."""
+    # Reading binary digits as octal ones leaves two free bits after each, for the other axes.
+    indices = (F.floor(point[axis] / CURVE_CUBE_M) + (1 << CURVE_BITS - 1) for axis in AXES)
+    x, y, z = (F.conv(F.bin(index), 8, 10).cast("bigint") for index in indices)
+    return 4 * x + 2 * y + z

@@ -3,7 +3,7 @@
 Each repeats a pass until nothing is left to do. A pass that moved information along one edge would need
 as many Spark jobs as the longest path has edges. Here each task first works through the edges that it
 holds, in chunks of a bounded size, and joins carry the outcome between chunks. Edges have a ``region``,
-any number that nearby edges share. It only decides which edges travel together, never the result.
+a number that is close for nearby edges. It only decides which edges travel together, never the result.
 """
 
 from collections.abc import Callable
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from docklake.operators import graph_chunks
 from docklake.operators.frames import union_all
 from docklake.operators.lookup import lookup_join
+from docklake.operators.ranges import covering_filter
 from docklake.session import materialize, threshold
 
 cloudpickle.register_pickle_by_value(graph_chunks)
@@ -24,13 +25,16 @@ CHUNK_ROWS_SETTING = "spark.docklake.graph.chunkRows"
 DEFAULT_CHUNK_ROWS = 500_000
 
 
+def _in_order(edges: DataFrame) -> DataFrame:
+    """The edges sorted by region and then by their first columns, which split a region that is too large for a task."""
+    columns = [name for name in edges.columns if name != "region"]
+    return edges.orderBy("region", *columns[:3]).select([F.col(name).cast("bigint") for name in columns])
+
+
 def _in_chunks(edges: DataFrame, step: Callable[..., graph_chunks.Columns], *outputs: str) -> DataFrame:
     chunk_rows = threshold(edges, CHUNK_ROWS_SETTING, DEFAULT_CHUNK_ROWS)
-    # Rebalancing keeps a region together unless it is too large for one task.
-    arranged = edges.hint("rebalance", "region").sortWithinPartitions("region")
-    numbers = arranged.select([F.col(name).cast("bigint") for name in edges.columns if name != "region"])
     schema = ", ".join(f"{name} bigint" for name in outputs)
-    return numbers.mapInArrow(partial(graph_chunks.apply_to_chunks, step, chunk_rows), schema)
+    return _in_order(edges).mapInArrow(partial(graph_chunks.apply_to_chunks, step, chunk_rows), schema)
 
 
 def _attach(rows: DataFrame, column: str, per_node: DataFrame) -> DataFrame:
@@ -68,15 +72,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Each ``node`` that directed edges lead to from the nodes in ``starts``, however far.
 
-    ``steps`` is the fewest edges needed, and ``start`` the smallest start that needs no more.
+    ``steps`` is the fewest edges needed, and ``start`` the smallest start that needs no more. The edges are
+    cut into chunks and stored once. A pass reads only the chunks in which a node was reached in a better way.
     """
-    edges = edges.select("source", "target", "region")
+    chunk_rows = threshold(edges, CHUNK_ROWS_SETTING, DEFAULT_CHUNK_ROWS)
+    numbered = _in_order(edges.select("source", "target", "region")).withColumn("row", F.monotonically_increasing_id())
+    chunks = materialize(numbered.select("source", "target", F.expr(f"row div {chunk_rows}").alias("chunk")))
+    entrances = materialize(chunks.select("source", "chunk").toDF("node", "entered").distinct())
     paths = starts.select(
         "node", F.lit(0).cast("bigint").alias("steps"), F.col("node").alias("start"), F.lit(True).alias("is_new")
     )
-    while not (improved := paths.where("is_new").drop("is_new")).isEmpty():
-        marked = _attach(edges, "source", improved).fillna(graph_chunks.NOT_REACHED, ["steps", "start"])
-        offers = _in_chunks(marked, graph_chunks.extend_paths, "node", "steps", "start")
+    while not (frontier := materialize(entrances.join(paths.where("is_new"), "node"))).isEmpty():
+        due = frontier.select(F.col("entered").alias("chunk")).distinct()
+        nearby = chunks.where(covering_filter(due, F.col("chunk"), F.col("chunk").between))
+        visits = lookup_join(nearby, due, ["chunk"], "semi").groupBy("chunk").cogroup(frontier.groupBy("entered"))
+        offers = visits.applyInArrow(graph_chunks.extend_paths, "node bigint, steps bigint, start bigint")
         # False sorts before true, so an offer that only equals the known path isn't new.
         candidates = paths.withColumn("is_new", F.lit(False)).unionByName(offers.withColumn("is_new", F.lit(True)))
         best = candidates.groupBy("node").agg(F.min(F.struct("steps", "start", "is_new")).alias("best"))
@@ -99,7 +109,7 @@ def greedy_transfers(edges: DataFrame) -> DataFrame:
     No node may be both a source and a target. An edge's outcome depends only on the earlier edges at its
     two ends, so edges far apart are settled side by side with the same result as one sequential sweep.
     """
-    edges = edges.select("source", "target", "cost", "offer", "need", "region")
+    edges = edges.select("cost", "source", "target", "offer", "need", "region")
     turns = {
         f"{end}_turn": F.row_number().over(Window.partitionBy(end).orderBy("cost", "source", "target"))
         for end in ("source", "target")

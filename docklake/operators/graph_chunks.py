@@ -10,7 +10,7 @@ import pyarrow as pa
 
 Columns = dict[str, np.ndarray]
 
-NOT_REACHED = -1
+EDGES_PER_SIEVE = 1024
 
 
 def apply_to_chunks(
@@ -47,41 +47,56 @@ def smallest_connected(source: np.ndarray, target: np.ndarray) -> Columns:
     return {"node": nodes, "label": nodes[root]}
 
 
-def extend_paths(source: np.ndarray, target: np.ndarray, steps: np.ndarray, start: np.ndarray) -> Columns:
-    """Follow these edges from the sources that a path has reached; fewer steps win, then smaller starts."""
-    nodes, a, b = _number_nodes(source, target)
-    given = steps != NOT_REACHED
-    starts, start_no = np.unique(start[given], return_inverse=True)
-    one_step, unreached = max(len(starts), 1), np.iinfo(np.int64).max
+def extend_paths(edges: pa.Table, reached: pa.Table) -> pa.Table:
+    """Follow these edges from the nodes that a path has reached; fewer steps win, then smaller starts."""
+    nodes, a, b = _number_nodes(edges["source"].to_numpy(), edges["target"].to_numpy())
+    targets, degree = b[np.argsort(a)], np.bincount(a, minlength=len(nodes))
+    last_edge = np.cumsum(degree)
+    starts, start_no = np.unique(reached["start"].to_numpy(), return_inverse=True)
+    one_step, unreached = len(starts), np.iinfo(np.int64).max
     best = np.full(len(nodes), unreached)
-    best[a[given]] = steps[given] * one_step + start_no
-    improved = best < unreached
-    while (active := improved[a]).any():
-        before = best.copy()
-        np.minimum.at(best, b[active], before[a[active]] + one_step)
-        improved = best < before
+    improved = np.searchsorted(nodes, reached["node"].to_numpy())
+    best[improved] = reached["steps"].to_numpy() * one_step + start_no
+    while (fan_out := degree[improved]).any():
+        onward = targets[np.arange(fan_out.sum()) + np.repeat(last_edge[improved] - np.cumsum(fan_out), fan_out)]
+        offers = np.repeat(best[improved] + one_step, fan_out)
+        improved = np.unique(onward[offers < best[onward]])
+        np.minimum.at(best, onward, offers)
     found = best < unreached
-    return {"node": nodes[found], "steps": best[found] // one_step, "start": starts[best[found] % one_step]}
+    return pa.table({"node": nodes[found], "steps": best[found] // one_step, "start": starts[best[found] % one_step]})
+
+
+def _follows_only_these(end: np.ndarray, turn: np.ndarray) -> np.ndarray:
+    """Which of some edges in serving order have every earlier edge at one end among them."""
+    order = np.argsort(end, kind="stable")
+    turn_here = np.empty(len(end), np.int64)
+    turn_here[order] = np.arange(len(end)) - np.searchsorted(end[order], end[order]) + 1
+    return turn_here == turn
 
 
 def settle_transfers(**edges: np.ndarray) -> Columns:
     """Make the transfers that no edge outside this chunk can affect.
 
-    Each edge knows its turn at both ends. An end moves on only past edges that are settled here, so it
-    stops for good at the first one that lies in another chunk.
+    Each edge knows its turn at both ends. One that has to wait for an edge elsewhere blocks both its ends. Most
+    edges have an end that is used up or two that are blocked, and are sieved out without a look at each.
     """
     order = np.lexsort((edges["target"], edges["source"], edges["cost"]))
-    names = ("source", "target", "source_turn", "target_turn", "offer", "need")
-    amounts = np.zeros(len(order), np.int64)
-    turn, left = {}, {}
-    for index, *edge in zip(order, *(edges[name][order].tolist() for name in names)):
-        source, target, source_turn, target_turn, offer, need = edge
-        possible = min(left.setdefault(source, offer), left.setdefault(target, need))
-        due = [end for end, place in ((source, source_turn), (target, target_turn)) if turn.get(end, 1) == place]
-        if len(due) == 2 or possible == 0:
-            amounts[index] = possible
-            for end in due:
-                turn[end] = turn.get(end, 1) + 1
-                left[end] -= possible
+    edges = {name: column[order] for name, column in edges.items()}
+    nodes, a, b = _number_nodes(edges["source"], edges["target"])
+    is_due = _follows_only_these(a, edges["source_turn"]) & _follows_only_these(b, edges["target_turn"])
+    left, blocked, amounts = np.zeros(len(nodes), np.int64), np.zeros(len(nodes), bool), np.zeros(len(a), np.int64)
+    left[a], left[b] = edges["offer"], edges["need"]
+    for first in range(0, len(a), EDGES_PER_SIEVE):
+        sources, targets = a[first : first + EDGES_PER_SIEVE], b[first : first + EDGES_PER_SIEVE]
+        matters = (left[sources] > 0) & (left[targets] > 0) & ~(blocked[sources] & blocked[targets])
+        for edge in first + np.flatnonzero(matters):
+            source, target = a[edge], b[edge]
+            if not (possible := min(left[source], left[target])):
+                continue
+            if is_due[edge] and not (blocked[source] or blocked[target]):
+                amounts[edge] = possible
+                left[[source, target]] -= possible
+            else:
+                blocked[source] = blocked[target] = True
     made = amounts > 0
     return {name: edges[name][made] for name in ("source", "target", "cost")} | {"amount": amounts[made]}

@@ -16,14 +16,12 @@ from pyspark.sql import functions as F
 
 from docklake.functions import sphere
 from docklake.functions.measures import is_finite
-from docklake.operators.frames import compute_once, small_table, union_all
+from docklake.operators.frames import compute_once, union_all
 from docklake.operators.lookup import lookup_join
 from docklake.session import materialize, threshold
 
 CROWD_SETTING = "spark.docklake.proximity.crowdSize"
 DEFAULT_CROWD = 128
-# Bounds the list of crowded cubes. One beyond it is still searched in full, only by a single task.
-MAX_CROWDED_CUBES = 10_000
 # Each finer grid divides the side by this. A power of two makes its cubes nest exactly.
 REFINEMENT = 4
 # Distances are rounded, so a search has to reach this much further than its radius.
@@ -60,12 +58,16 @@ class Grid:
         return math.floor(self.side_m / 2 - SLACK_M)
 
     @cached_property
-    def crowded_cubes(self) -> dict[int, int]:
-        """The number of places in each crowded cube."""
+    def _crowded_cubes(self) -> DataFrame | None:
+        """Each crowded ``cube`` with its ``size`` in places, or None if there is none."""
         sizes = self.places.groupBy(self._cube.alias("cube"), *self.by).count()
         crowded = sizes.where(F.col("count") > crowd_size(self.places))
-        peaks = crowded.groupBy("cube").agg(F.max("count").alias("count"))
-        return dict(peaks.orderBy(F.desc("count"), "cube").limit(MAX_CROWDED_CUBES).collect())
+        return None if crowded.isEmpty() else materialize(crowded.groupBy("cube").agg(F.max("count").alias("size")))
+
+    @property
+    def is_crowded(self) -> bool:
+        """Whether any cube holds a crowd."""
+        return self._crowded_cubes is not None
 
     @property
     def _cube(self) -> Column:
@@ -74,7 +76,7 @@ class Grid:
     def finer_grids(self) -> list[Self]:
         """Ever finer grids, until one has no crowded cube or searches within 0 metres. Usually none."""
         finer = replace(self, side_m=self.side_m / REFINEMENT)
-        return [finer, *finer.finer_grids()] if finer.radius_m >= 0 and self.crowded_cubes else []
+        return [finer, *finer.finer_grids()] if finer.radius_m >= 0 and self.is_crowded else []
 
     def probes(self, seekers: DataFrame) -> DataFrame:
         """One row per seeker and ``cube`` that it has to look into."""
@@ -85,7 +87,7 @@ class Grid:
         keys = ["cube", *self.by]
         probes = self.probes(seekers)
         places = self.places.select(self._cube.alias("cube"), *self.by, F.struct(*self.places.columns).alias("other"))
-        if self.crowded_cubes:
+        if self.is_crowded:
             # A crowded cube's places are dealt into blocks for different tasks, and seekers visit them all.
             keys.append("block")
             blocks = F.ceil(F.coalesce("size", F.lit(1)) / crowd_size(self.places))
@@ -97,9 +99,7 @@ class Grid:
         return met.where(F.col("distance_m") <= self.radius_m)
 
     def _with_block(self, rows: DataFrame, block: Column) -> DataFrame:
-        crowds = ({"cube": cube, "size": size} for cube, size in self.crowded_cubes.items())
-        sizes = small_table(rows.sparkSession, crowds, "cube bigint, size bigint")
-        return rows.join(F.broadcast(sizes), "cube", "left").withColumn("block", block).drop("size")
+        return lookup_join(rows, self._crowded_cubes, ["cube"], "left").withColumn("block", block).drop("size")
 
 
 def nearest(seekers: DataFrame, places: DataFrame, radius_m: int, count: int = 1, by: Sequence[str] = ()) -> DataFrame:
@@ -110,7 +110,7 @@ def nearest(seekers: DataFrame, places: DataFrame, radius_m: int, count: int = 1
     """
     seeker = ["station_id", *by]
     grid = Grid.for_radius(places, radius_m, by)
-    if grid.crowded_cubes:
+    if grid.is_crowded:
         # Of places at one point only the smallest ids can win; one more is kept since a seeker may be among them.
         place_at_point = F.row_number().over(Window.partitionBy("point", *by).orderBy("station_id"))
         thinned = places.withColumn("rank", place_at_point).where(F.col("rank") <= count + 1).drop("rank")

@@ -21,19 +21,27 @@ def pair_moments(pairs: pa.Table, series: pa.Table) -> pa.Table:
     """
     stations, row = np.unique(series["station_id"].to_numpy(), return_inverse=True)
     hours, column = np.unique(series["hour"].to_numpy(), return_inverse=True)
-    bikes = series["bikes"].to_numpy().astype(np.int64)
-    number_type = np.float64 if np.abs(bikes).max() * len(hours) < EXACT_IN_DOUBLES else object
-    seen, values = np.zeros((2, len(stations), len(hours)), number_type)
-    seen[row, column], values[row, column] = 1, bikes.astype(number_type)
+    seen, values = np.zeros((2, len(stations), len(hours)))
+    seen[row, column], values[row, column] = 1, series["bikes"].to_numpy()
 
     a, b = (np.searchsorted(stations, pairs[name].to_numpy()) for name in ("station_a", "station_b"))
     shared = (seen @ seen.T)[a, b]
     sums, squares = values @ seen.T, values**2 @ seen.T
     covariance = shared * (values @ values.T)[a, b] - sums[a, b] * sums[b, a]
     variances = (shared * squares[a, b] - sums[a, b] ** 2) * (shared * squares[b, a] - sums[b, a] ** 2)
-    moments = {
-        "shared_hours": shared.astype(np.int64),
-        "covariance": covariance.astype(np.float64),
-        "variances": variances.astype(np.float64),
-    }
+
+    # Those differences would lose their digits for a station with absurd counts, so only its pairs are redone.
+    for station in np.flatnonzero(np.abs(values).max(axis=1) * len(hours) >= EXACT_IN_DOUBLES):
+        redone = np.flatnonzero((a == station) | (b == station))
+        both_seen = seen[a[redone]] * seen[b[redone]]
+        first, second = (_deviations(values[end[redone]], both_seen) for end in (a, b))
+        covariance[redone] = shared[redone] * (first * second).sum(axis=1)
+        variances[redone] = shared[redone] ** 2 * (first**2).sum(axis=1) * (second**2).sum(axis=1)
+    moments = {"shared_hours": shared.astype(np.int64), "covariance": covariance, "variances": variances}
     return pa.table({name: pairs[name] for name in PAIR_COLUMNS} | moments)
+
+
+def _deviations(values: np.ndarray, counted: np.ndarray) -> np.ndarray:
+    """Each row's counted values less their mean. Subtracting one of them first leaves a constant row exactly 0."""
+    shifted = (values - np.take_along_axis(values, counted.argmax(axis=1)[:, None], axis=1)) * counted
+    return (shifted - shifted.sum(axis=1, keepdims=True) / counted.sum(axis=1, keepdims=True).clip(1)) * counted

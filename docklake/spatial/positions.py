@@ -9,8 +9,6 @@ from docklake.operators.timeline import Timeline
 from docklake.session import materialize
 
 CELLS_PER_DEGREE = 100
-# Far wider than a walk or a truck's transfer, so few links cross from one region to another.
-REGION_M = 30_000.0
 
 
 def observed_stations(observations: DataFrame) -> DataFrame:
@@ -46,11 +44,11 @@ def station_changes(reports: DataFrame) -> DataFrame:
 
 
 def map_cell() -> list[Column]:
-    """The hundredth-degree cell of a row in the service area, as ``cell_y`` and ``cell_x``."""
+    """The hundredth-degree cell of a row with a position on the globe, as ``cell_y`` and ``cell_x``."""
     axes = {"cell_y": "lat", "cell_x": "lon"}
     return [F.floor(F.col(axis) * CELLS_PER_DEGREE).cast("int").alias(name) for name, axis in axes.items()]
 
 
 def region() -> Column:
-    """The region of a row's ``point``, by which graph algorithms keep nearby edges together."""
-    return sphere.cube_of(F.col("point"), REGION_M).alias("region")
+    """A number that is close for rows whose ``point`` is, by which graph algorithms keep nearby edges together."""
+    return sphere.curve_position(F.col("point")).alias("region")

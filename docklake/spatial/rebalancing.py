@@ -1,16 +1,24 @@
 """A plan for moving bikes from nearly full stations to nearly empty ones nearby."""
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docklake.functions import sphere
 from docklake.functions.measures import nearly_empty, nearly_full
 from docklake.operators.frames import union_all
-from docklake.operators.graph import deduct, greedy_transfers
+from docklake.operators.graph import connected_components, deduct, greedy_transfers
 from docklake.operators.lookup import lookup_join
-from docklake.operators.proximity import Grid, crowd_size, locate
+from docklake.operators.proximity import Grid, crowd_size, locate, nearest
 from docklake.operators.timeline import Timeline
-from docklake.session import materialize
-from docklake.spatial.positions import region
+from docklake.session import materialize, threshold
+from docklake.spatial import closest_first
+
+cloudpickle.register_pickle_by_value(closest_first)
+
+DISTRICT_SETTING = "spark.docklake.rebalancing.districtStations"
+DEFAULT_DISTRICT_STATIONS = 50_000
 
 
 def _imbalances(observations: DataFrame) -> DataFrame:
@@ -30,22 +38,67 @@ def _imbalances(observations: DataFrame) -> DataFrame:
     return locate(latest.where(takes_part).select("station_id", "lat", "lon", surplus.alias("surplus")))
 
 
-def _stacked(stations: DataFrame) -> DataFrame | None:
-    """The stations that stand in a crowd at exactly one point, each with its ``stack``; None if there are none.
+def _sides(stations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return stations.where(F.col("surplus") > 0), stations.where(F.col("surplus") < 0)
+
 
-    A stack is left out if a further station is so close that its distance also rounds to 0 metres.
+def _in_districts(stations: DataFrame, radius_m: int) -> DataFrame:
+    """Add the ``district``, which no transfer leaves, and its ``count`` of stations. Those far from all are left out.
+
+    Districts are found among grid cubes, so a crowd in one cube costs no more than a single station.
     """
-    points = stations.groupBy("point").agg(F.min("station_id").alias("station_id"), F.count("*").alias("size"))
-    stacks = points.where(F.col("size") > crowd_size(stations))
-    if stacks.isEmpty():
-        return None
-    touching = Grid.for_radius(stacks, 0).pairs(points).select("other.point", F.col("other.station_id").alias("stack"))
-    clear = touching.groupBy("point", "stack").count().where(F.col("count") == 1)
-    return lookup_join(stations, materialize(clear), ["point"]).select("stack", "station_id", "surplus")
+    givers, receivers = _sides(stations)
+    grid = Grid.for_radius(receivers, radius_m)
+    own_cube = sphere.cube_of(F.col("point"), grid.side_m)
+    looks = grid.probes(givers).select(own_cube, "cube").toDF("source", "target").distinct()
+    links = looks.join(receivers.select(own_cube.alias("target")).distinct(), "target")
+    districts = connected_components(links.withColumn("region", F.col("source"))).toDF("cube", "district")
+    placed = lookup_join(stations.withColumn("cube", own_cube), districts, ["cube"]).drop("cube")
+    return lookup_join(placed, placed.groupBy("district").count(), ["district"])
+
+
+def _transfers_within_districts(stations: DataFrame, radius_m: int) -> DataFrame:
+    settle_district, sphere_radius_m = closest_first.settle_district, sphere.EARTH_RADIUS_M
+
+    def settle(district: pa.Table) -> pa.Table:
+        return settle_district(district, radius_m, sphere_radius_m)
+
+    districts = stations.select("district", "station_id", "surplus", "point.*").groupBy("district")
+    return districts.applyInArrow(settle, ", ".join(f"{name} bigint" for name in closest_first.TRANSFER_COLUMNS))
+
+
+def _sites(stations: DataFrame) -> DataFrame:
+    """The givers at each point, and the receivers, named by their smallest id. A crowd of them ``is_stack``."""
+    sides = stations.groupBy("point", F.signum("surplus").alias("surplus"))
+    is_stack = F.count("*") > crowd_size(stations)
+    return materialize(sides.agg(F.min("station_id").alias("station_id"), is_stack.alias("is_stack")))
+
+
+def _distance_between_stacks(stations: DataFrame, radius_m: int) -> int | None:
+    """How far the closest stacks of givers and of receivers are apart, if any are in reach."""
+    closest = nearest(*_sides(_sites(stations).where("is_stack")), radius_m)
+    return closest.agg(F.min("distance_m")).first()[0]
 
 
-def _transfers_within_stacks(stacked: DataFrame) -> DataFrame:
-    """The transfers among stations at one point, found without pairing them all.
+def _facing_stacks(stations: DataFrame, radius_m: int) -> DataFrame:
+    """The stations of stacks that have only each other in reach, each with a ``stack`` number for the two."""
+    givers, receivers = _sides(_sites(stations))
+    views = union_all(
+        Grid.for_radius(others, radius_m).pairs(own.where("is_stack"))
+        for own, others in ((givers, receivers), (receivers, givers))
+    )
+    choices = views.groupBy("point", "surplus", "station_id").agg(
+        F.count("*").alias("in_reach"), F.min("other.station_id").alias("choice"), F.min("distance_m").alias("cost")
+    )
+    single = materialize(choices.where("in_reach = 1"))
+    mutual = single.join(single.select("choice", "station_id").toDF("station_id", "choice"), ["station_id", "choice"])
+    pairs = mutual.selectExpr("point", "surplus as side", "least(station_id, choice) as stack", "cost")
+    sided = stations.withColumn("side", F.signum("surplus"))
+    return lookup_join(sided, pairs, ["point", "side"]).select("stack", "cost", "station_id", "surplus")
+
+
+def _transfers_between_stacks(stacked: DataFrame) -> DataFrame:
+    """The transfers among stations that are all equally far apart, found without pairing them all.
 
     There, givers and receivers are simply served in order of their ids. Laid end to end, the offers and
     the needs cover the same line of bikes, and each overlap of an offer with a need is a transfer.
@@ -63,14 +116,14 @@ def _transfers_within_stacks(stacked: DataFrame) -> DataFrame:
     overlaps = met.select(
         F.col("giver.station_id").alias("source"),
         F.col("receiver.station_id").alias("target"),
-        F.lit(0).alias("cost"),
+        "cost",
         (F.least("giver.end", "receiver.end") - F.col("start")).alias("amount"),
     )
     return materialize(overlaps.dropna().where(F.col("amount") > 0).distinct())
 
 
 def _transfers_within_reach(stations: DataFrame, radius_m: int) -> DataFrame:
-    givers, receivers = stations.where(F.col("surplus") > 0), stations.where(F.col("surplus") < 0)
+    givers, receivers = _sides(stations)
     routes = Grid.for_radius(receivers, radius_m).pairs(givers)
     return greedy_transfers(
         routes.select(
@@ -79,7 +132,7 @@ def _transfers_within_reach(stations: DataFrame, radius_m: int) -> DataFrame:
             F.col("distance_m").alias("cost"),
             F.col("surplus").alias("offer"),
             (-F.col("other.surplus")).alias("need"),
-            region(),
+            F.col("district").alias("region"),
         )
     )
 
@@ -88,25 +141,44 @@ def _after(stations: DataFrame, transfers: DataFrame) -> DataFrame:
     """The stations that still have bikes to give or to get when some transfers are made."""
     left = deduct(stations.withColumn("open", F.abs("surplus")), "station_id", "open", transfers)
     surplus = F.when(F.col("surplus") > 0, F.col("open")).otherwise(-F.col("open"))
-    return materialize(left.select("station_id", "point", surplus.alias("surplus")))
+    return materialize(left.select("station_id", "point", "district", surplus.alias("surplus")))
+
+
+def _transfers_across_tasks(stations: DataFrame, radius_m: int) -> list[DataFrame]:
+    """The transfers of districts that are too large for a task, made for short distances first.
+
+    That is the same order, and in a crowd most stations are done before a wide search pairs them with everyone
+    around. Two stacks are settled when everything closer is, before any search pairs their stations.
+    """
+    transfers = []
+
+    def serve(made: DataFrame) -> DataFrame:
+        transfers.append(made)
+        return _after(stations, made)
+
+    points_in_need = _sides(stations)[1].select("point").distinct()
+    grid = Grid.for_radius(points_in_need, radius_m)
+    for reach_m in [*(finer.radius_m for finer in reversed(grid.finer_grids())), radius_m]:
+        while (apart_m := _distance_between_stacks(stations, reach_m)) is not None:
+            if apart_m > 0:
+                stations = serve(_transfers_within_reach(stations, apart_m - 1))
+            stations = serve(_transfers_between_stacks(_facing_stacks(stations, apart_m)))
+            stations = serve(_transfers_within_reach(stations, apart_m))
+        stations = serve(_transfers_within_reach(stations, reach_m))
+    return transfers
 
 
 def rebalancing_plan(observations: DataFrame, radius_m: int = 2000) -> DataFrame:
     """Transfers that bring stations towards half full, always serving the closest pair first.
 
-    In a crowd the plan is made for short distances first. That is the same order, and most stations are
-    done before the wide search pairs them with everyone around.
+    A district of up to ``spark.docklake.rebalancing.districtStations`` stations is settled by one task, which
+    never lists its pairs. Larger ones are spread over the cluster, with the same result.
     """
-    stations = materialize(_imbalances(observations))
-    transfers = []
-    if (stacked := _stacked(stations)) is not None:
-        transfers.append(_transfers_within_stacks(stacked))
-        stations = _after(stations, transfers[-1])
-    points_in_need = stations.where(F.col("surplus") < 0).select("point").distinct()
-    for grid in reversed(Grid.for_radius(points_in_need, radius_m).finer_grids()):
-        transfers.append(_transfers_within_reach(stations, grid.radius_m))
-        stations = _after(stations, transfers[-1])
-    transfers.append(_transfers_within_reach(stations, radius_m))
+    stations = materialize(_in_districts(materialize(_imbalances(observations)), radius_m))
+    fits_a_task = F.col("count") <= threshold(stations, DISTRICT_SETTING, DEFAULT_DISTRICT_STATIONS)
+    transfers = [_transfers_within_districts(stations.where(fits_a_task), radius_m)]
+    if not (in_large_districts := stations.where(~fits_a_task).drop("count")).isEmpty():
+        transfers += _transfers_across_tasks(in_large_districts, radius_m)
     return union_all(transfers).select(
         F.col("source").alias("from_station"),
         F.col("target").alias("to_station"),

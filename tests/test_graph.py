@@ -7,7 +7,9 @@ import pytest
 
 from docklake.operators import graph
 from docklake.operators.frames import small_table
-from tests.builders import session_settings
+from docklake.operators.proximity import locate
+from docklake.spatial.positions import region
+from tests.builders import moved, session_settings
 from tests.comparison import assert_same_rows
 
 # Node ids beyond the integers that a double can hold.
@@ -58,6 +60,20 @@ def test_shortest_paths_prefer_the_smaller_start(spark, links):
     assert_same_rows(paths, [(node, *path) for node, path in breadth_first(links, starts).items()])
 
 
+def test_passes_along_a_chain_follow_its_chunks_and_not_its_length(spark, monkeypatch):
+    """The 160 stations stand 400 metres apart, with their ids and their rows in no order."""
+    rng = random.Random(5)
+    ids = rng.sample(range(1000), 161)
+    rows = [{"source": a, "target": b, **moved(400 * place)} for place, (a, b) in enumerate(zip(ids, ids[1:]))]
+    placed = small_table(spark, rng.sample(rows, 160), "source bigint, target bigint, lat double, lon double")
+    passes, original = [], graph.covering_filter
+    monkeypatch.setattr(graph, "covering_filter", lambda due, *rest: passes.append(due.count()) or original(due, *rest))
+    paths = graph.shortest_paths(locate(placed).select("source", "target", region()), frame(spark, [ids[:1]], "node"))
+    assert_same_rows(paths, [(node, steps, ids[0]) for steps, node in enumerate(ids)])
+    # There are at most four chunks, and a straight line enters each stretch of the curve only a few times.
+    assert len(passes) <= 3 * 4 and max(passes) <= 2
+
+
 def test_greedy_transfers_equal_one_sequential_sweep(spark):
     rng = random.Random(6)
     stock = {node: rng.randint(1, 9) for node in [*range(25), *range(BIG, BIG + 25)]}

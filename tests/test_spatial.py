@@ -7,11 +7,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from docklake.analytics.readings import rider_steps
+from docklake.functions import utc
 from docklake.operators import proximity
 from docklake.operators.frames import small_table
-from docklake.spatial import queries, sql
+from docklake.sources.tables import read_observations
+from docklake.spatial import queries, rebalancing, sql
 from docklake.spatial.areas import infer_flows
-from docklake.spatial.rebalancing import rebalancing_plan
+from docklake.spatial.rebalancing import DISTRICT_SETTING, rebalancing_plan
 from tests.builders import at, moved, observation, observations, session_settings, write_data_folder
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 
@@ -107,13 +110,19 @@ def test_rebalancing_plan_equals_the_sequential_one(spark, request, folder):
     assert_same_rows(queries.rebalancing_plan(spark, folder), expected)
 
 
-def test_rebalancing_plan_in_a_crowd(spark, crowd):
+@pytest.fixture(params=[100_000, 0], ids=["district in one task", "district across tasks"])
+def district_size(spark, request):
+    with session_settings(spark, {DISTRICT_SETTING: request.param}):
+        yield
+
+
+def test_rebalancing_plan_in_a_crowd(spark, crowd, district_size):
     rng = random.Random(9)
     rows = [observation(bikes=rng.choice([0, 1, 9, 20, 21]), capacity=rng.randint(19, 21), **row) for row in crowd]
     assert_same_rows(rebalancing_plan(observations(spark, rows)), sequential_plan(rows))
 
 
-def test_rebalancing_plan_for_stacks_of_stations(spark):
+def test_rebalancing_plan_for_stacks_of_stations(spark, district_size):
     """One stack stands clear, one has a station a hand's breadth away, and one has only bikes to give."""
     rng = random.Random(10)
     places = [moved(0)] * 40 + [moved(1)] * 20 + [moved(1.1)] * 4
@@ -124,6 +133,35 @@ def test_rebalancing_plan_for_stacks_of_stations(spark):
         assert_same_rows(rebalancing_plan(observations(spark, rows), radius_m=3), sequential_plan(rows))
 
 
+def facing_crowds(count, spread_m):
+    """Full stations 100 metres from as many empty ones."""
+    rng = random.Random(12)
+    return [
+        observation(n, bikes=size * (n % 2), capacity=size, **moved(100 * (n % 2) + north * spread_m, east * spread_m))
+        for n in range(2 * count)
+        for size, north, east in [(rng.randint(10, 30), rng.random(), rng.random())]
+    ]
+
+
+@pytest.mark.parametrize("spread_m", [0, 60], ids=["stacks", "dense blocks"])
+def test_rebalancing_plan_for_a_thousand_against_a_thousand(spark, spread_m):
+    rows = facing_crowds(1000, spread_m)
+    assert_same_rows(rebalancing_plan(observations(spark, rows)), sequential_plan(rows))
+
+
+def test_ten_thousand_against_ten_thousand_are_never_paired(spark, monkeypatch, district_size):
+    sweeps, original = [], rebalancing.greedy_transfers
+    monkeypatch.setattr(rebalancing, "greedy_transfers", lambda edges: sweeps.append(edges.count()) or original(edges))
+    rows = facing_crowds(10_000, 0)
+    plan = rebalancing_plan(observations(spark, rows))
+    assert len(sweeps) <= 3 and not any(sweeps)
+    bike_by_bike = [
+        [row["station_id"] for row in rows[first::2] for _ in range(abs(row["bikes"] - row["capacity"] // 2))]
+        for first in (1, 0)
+    ]
+    assert_same_rows(plan, [(*route, bikes, 100) for route, bikes in Counter(zip(*bike_by_bike)).items()])
+
+
 def test_inferred_flows_recover_simulated_commutes(spark):
     """In each of three towns, riders leave two cells for a third. The model sees only the stock."""
     trips = Counter()
@@ -138,7 +176,7 @@ def test_inferred_flows_recover_simulated_commutes(spark):
     rows += [observation(98, at(60 * n), 15 - 12 * n) for n in (0, 1)]
     rows += [observation(99, at(60 * n), 12 * n) for n in (0, 1)]
 
-    flows = infer_flows(observations(spark, rows)).drop("distance_m")
+    flows = infer_flows(observations(spark, rows)).drop("distance_m", "to_area_cells")
     assert_same_rows(flows, [(at(), *route, float(bikes)) for route, bikes in trips.items()])
 
 
@@ -149,9 +187,39 @@ def test_inferred_flows_favour_short_trips_and_exceed_no_total(spark):
         for cell_x, change in changes.items()
         for n in (0, 1)
     ]
-    flows = infer_flows(observations(spark, rows))
+    flows = infer_flows(observations(spark, rows)).where("to_cell_x is not null")
     bikes = {(row.from_cell_x, row.to_cell_x): row.bikes for row in flows.collect()}
     assert bikes[200, 201] > bikes[200, 203] and bikes[204, 203] > bikes[204, 201]
     for cell_x, change in changes.items():
         assert sum(flow for route, flow in bikes.items() if cell_x in route) <= abs(change) + 1e-9
     assert flows.agg(F.sum("bikes")).first()[0] == pytest.approx(10)
+
+
+def test_long_trips_count_anywhere_and_what_fits_no_arrival_is_reported(spark):
+    journeys = [
+        (moved(0), moved(0, -2900)),
+        (moved(0), moved(9000)),
+        ({"lat": -33.9, "lon": 151.2}, {"lat": -33.93, "lon": 151.2}),
+        (moved(0), moved(40_000)),
+        ({"lat": math.nan}, moved(0)),
+    ]
+    rows = [
+        observation(2 * hour + end, at(hours=hour, minutes=20 * n), 10 + n * change, **place)
+        for hour, places in enumerate(journeys)
+        for end, (place, change) in enumerate(zip(places, (-5, 5)))
+        for n in (0, 1)
+    ]
+    flows = infer_flows(observations(spark, rows)).select("hour_start", "from_cell_y", "to_cell_y", "bikes")
+    cells = [(4850, 4850), (4850, 4858), (-3390, -3393), (4850, None), (None, None)]
+    assert_same_rows(flows, [(at(hours=hour), *ends, 5.0) for hour, ends in enumerate(cells)])
+
+
+def test_flows_and_remainders_add_up_to_the_departures_in_few_rows(spark, data_dir):
+    rows = read_observations(spark, data_dir)
+    origins = infer_flows(rows).groupBy("hour_start", "from_cell_y", "from_cell_x")
+    cells = origins.agg(F.sum("bikes").alias("bikes"), F.count("*").alias("rows"))
+    departures = rider_steps(rows).where("taken > 0").groupBy(utc.floor_to("ts_utc", utc.HOUR))
+    assert_same_rows(
+        cells.groupBy("hour_start").agg(F.round(F.sum("bikes"), 4), F.max("rows") < 100),
+        departures.agg(F.sum("taken").cast("double"), F.lit(True)),
+    )
