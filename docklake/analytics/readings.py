@@ -1,6 +1,7 @@
 """Each station's series of readings, which the time-series reports and sensor checks start from."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,28 +24,26 @@ def station_timeline(observations: DataFrame, values: Sequence[str] = STOCK) ->
     return Timeline.by_time(observations.select("station_id", "ts_utc", *values), "station_id", "ts_utc", values)
 
 
+def step_timeline(observations: DataFrame) -> Timeline:
+    """Every pair of a station's consecutive readings, with the ``seconds`` and the ``change`` between.
+
+    A step is ``by_truck``, ``by_riders``, or neither if it took too long to tell.
+    """
+    seconds = utc.seconds_between("previous_ts_utc", "ts_utc")
+    change = F.col("bikes").cast("bigint") - F.col("previous_bikes")
+    by_truck = (seconds <= TRUCK_SECONDS) & (F.abs(change) >= TRUCK_BIKES)
+    by_riders = (seconds <= MAX_GAP_SECONDS) & ~by_truck
+    paired = station_timeline(observations).with_previous(*STOCK)
+    paired = replace(paired, rows=paired.rows.where(F.col("previous_ts_utc").isNotNull()))
+    return paired.with_columns(seconds=seconds, change=change, by_truck=by_truck, by_riders=by_riders)
+
+
 def steps(observations: DataFrame) -> DataFrame:
-    """Every pair of a station's consecutive readings, with the ``seconds`` and the ``change`` between."""
-    return (
-        station_timeline(observations)
-        .with_previous(*STOCK)
-        .rows.where(F.col("previous_ts_utc").isNotNull())
-        .withColumns(
-            {
-                "seconds": utc.seconds_between("previous_ts_utc", "ts_utc"),
-                "change": F.col("bikes").cast("bigint") - F.col("previous_bikes"),
-            }
-        )
-        .withColumn("by_truck", (F.col("seconds") <= TRUCK_SECONDS) & (F.abs("change") >= TRUCK_BIKES))
-    )
+    """The rows of the ``step_timeline``."""
+    return step_timeline(observations).rows
 
 
 def rider_steps(observations: DataFrame) -> DataFrame:
     """The steps that show what riders did, with the bikes ``taken`` and ``returned`` in each."""
-    return (
-        steps(observations)
-        .where((F.col("seconds") <= MAX_GAP_SECONDS) & ~F.col("by_truck"))
-        .withColumns(
-            {"taken": F.greatest(-F.col("change"), F.lit(0)), "returned": F.greatest("change", F.lit(0))}
-        )
-    )
+    taken, returned = F.greatest(-F.col("change"), F.lit(0)), F.greatest("change", F.lit(0))
+    return steps(observations).where("by_riders").withColumns({"taken": taken, "returned": returned})

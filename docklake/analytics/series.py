@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docklake.analytics.readings import MAX_GAP_SECONDS, STOCK, rider_steps, station_timeline, steps
+from docklake.analytics.readings import MAX_GAP_SECONDS, STOCK, station_timeline, step_timeline, steps
 from docklake.functions import utc
 from docklake.functions.measures import nearly_empty, nearly_full, percent, ratio
 from docklake.operators.lookup import lookup_join
@@ -111,24 +111,16 @@ def truck_visits(observations: DataFrame) -> DataFrame:
 def opening_stock(observations: DataFrame) -> DataFrame:
     """How many bikes each station should start the day with, to leave as much margin against empty as against full.
 
-    Riders' net flow is added up hour by hour through each UTC day, without truck visits. ``max_drawdown`` is
+    Riders' net flow is added up reading by reading through each UTC day, without truck visits. ``max_drawdown`` is
     the furthest that it fell below the day's start on any day, and ``max_buildup`` the furthest that it rose.
     Where the two together exceed the largest capacity seen, no opening stock lasts through every day.
     """
-    hours = (
-        rider_steps(observations)
-        .groupBy("station_id", utc.date_of("ts_utc").alias("date"), utc.hour_of_day("ts_utc").alias("hour"))
-        .agg(F.sum("change").alias("change"), F.max("capacity").alias("capacity"))
-    )
-    since_midnight = F.sum("change").over(Window.partitionBy("station_id", "date").orderBy("hour"))
-    swings = (
-        hours.withColumn("level", since_midnight)
-        .groupBy("station_id")
-        .agg(
-            F.max("capacity").alias("capacity"),
-            F.greatest(-F.min("level"), F.lit(0)).alias("max_drawdown"),
-            F.greatest(F.max("level"), F.lit(0)).alias("max_buildup"),
-        )
+    days = step_timeline(observations).restarting_daily()
+    levels = days.with_running(F.sum, level=F.when(F.col("by_riders"), F.col("change"))).rows.where("by_riders")
+    swings = levels.groupBy("station_id").agg(
+        F.max("capacity").alias("capacity"),
+        F.greatest(-F.min("level"), F.lit(0)).alias("max_drawdown"),
+        F.greatest(F.max("level"), F.lit(0)).alias("max_buildup"),
     )
     spare_docks = F.col("capacity") - F.col("max_drawdown") - F.col("max_buildup")
     balanced = F.col("max_drawdown") + F.floor(spare_docks / 2)

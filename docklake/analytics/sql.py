@@ -250,7 +250,7 @@ FROM {_STEPS} WHERE ts_utc <= previous_ts + INTERVAL 600 SECONDS AND abs(change)
 
 RECOMMEND_OPENING_STOCK = f"""
 WITH levels AS (
-    SELECT *, sum(change) OVER (PARTITION BY station_id, ts_utc::DATE ORDER BY hour(ts_utc)) AS level
+    SELECT *, sum(change) OVER (PARTITION BY station_id, ts_utc::DATE ORDER BY ts_utc) AS level
     FROM {_STEPS} WHERE seconds <= 3600 AND NOT (seconds <= 600 AND abs(change) >= 8)
 ), swings AS (
     SELECT station_id, max(capacity) AS capacity, greatest(0, -min(level))::BIGINT AS max_drawdown,

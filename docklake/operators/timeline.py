@@ -33,13 +33,19 @@ def _busy_rows(rows: DataFrame) -> int:
     return threshold(rows, BUSY_ROWS_SETTING, DEFAULT_BUSY_ROWS)
 
 
+def _busy_key_rows(rows: DataFrame) -> int:
+    """Slicing a key pays only if it alone has more rows than a task would get of an even share."""
+    share_of_a_task = rows.count() // int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return threshold(rows, BUSY_ROWS_SETTING, max(DEFAULT_BUSY_ROWS, share_of_a_task))
+
+
 def _one_of(key: Column, listed: Collection) -> Column:
     """A condition that holds for the listed keys, or for all if the list is too long for a plan."""
     return key.isin(sorted(listed)) if len(listed) <= MAX_LISTED_KEYS else F.lit(True)
 
 
 def _plan_slices(rows: DataFrame, key: str, position: Column, stretch_start: Column) -> tuple[Column, DataFrame]:
-    """From one scan: a condition for the busy keys, and the slice ``_width`` for each of their busy stretches.
+    """A condition for the busy keys, and the slice ``_width`` for each of their busy stretches.
 
     A stretch of n rows gets about √n slices, so that neither a slice nor the list of slices is long.
     """
@@ -49,7 +55,7 @@ def _plan_slices(rows: DataFrame, key: str, position: Column, stretch_start: Col
         rows.groupBy(key, stretch_start.alias("_stretch"))
         .agg(F.count("*").alias("size"), (F.max(position) - F.min(position) + 1).alias("extent"))
         .withColumn("key_size", F.sum(size).over(Window.partitionBy(key)))
-        .where(F.col("key_size") > _busy_rows(rows))
+        .where(F.col("key_size") > _busy_key_rows(rows))
     )
     largest = of_busy_keys.orderBy(size.desc()).limit(MAX_LISTED_STRETCHES)
     widths = largest.select(key, "_stretch", width.alias("_width")).toArrow()
@@ -138,6 +144,11 @@ class Timeline:
         listed = [row.tie for row in heavy.orderBy("tie").take(MAX_LISTED_KEYS + 1)]
         return _one_of(tie, listed) if listed else None
 
+    def restarting_daily(self) -> Self:
+        """This timeline ``by_time``, with each UTC day of a key as a key of its own. No slice spans two days."""
+        key_and_day = F.struct(self.key, utc.date_of(self.order).alias("date"))
+        return replace(self, rows=self.rows.withColumn("key_and_day", key_and_day), key="key_and_day")
+
     def with_columns(self, **columns: Column) -> Self:
         """Add columns that depend only on their own row."""
         return replace(self, rows=self.rows.withColumns(columns))

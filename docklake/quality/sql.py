@@ -111,9 +111,18 @@ HAVING ended_at >= started_at + INTERVAL 3 HOURS AND bikes > 0 AND bikes < min(c
 
 HOURLY_FEED_COVERAGE = f"""
 WITH heard AS (SELECT DISTINCT station_id, date_trunc('hour', ts_utc) AS hour_start FROM {OBSERVATIONS}),
-due AS (
-    SELECT station_id, unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR)) AS hour_start
-    FROM heard GROUP BY station_id, heard.hour_start::DATE
+feed AS (
+    SELECT hour_start, lead(hour_start) OVER (ORDER BY hour_start) - INTERVAL 1 HOUR AS silent_until
+    FROM (SELECT DISTINCT hour_start FROM heard)
+), collected AS (
+    SELECT unnest(generate_series(
+        hour_start, if(silent_until <= hour_start + INTERVAL 72 HOURS, silent_until, hour_start), INTERVAL 1 HOUR
+    )) AS hour_start
+    FROM feed
+), due AS (
+    SELECT station_id, hour_start
+    FROM (SELECT station_id, min(hour_start) AS first_heard, max(hour_start) AS last_heard FROM heard GROUP BY 1)
+    JOIN collected ON hour_start BETWEEN first_heard AND last_heard + INTERVAL 168 HOURS
 )
 SELECT hour_start, count(*) AS expected, count(*) - count(heard.station_id) AS silent,
        100 * silent / expected AS pct_silent

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from docklake.analytics.readings import MAX_GAP_SECONDS, station_timeline
 from docklake.functions import utc
 from docklake.functions.measures import percent
+from docklake.operators.frames import union_all
 from docklake.operators.median import exact_median
+from docklake.session import materialize
 
 
 def stale_terminals(history: DataFrame, stale_seconds: int = utc.HOUR) -> DataFrame:
@@ -63,21 +65,41 @@ def frozen_counters(observations: DataFrame, min_seconds: int = 3 * utc.HOUR) ->
     return runs.rows.select("station_id", "started_at", "ended_at", "bikes", "readings")
 
 
-def hourly_coverage(observations: DataFrame) -> DataFrame:
+def hourly_coverage(observations: DataFrame, max_outage_hours: int = 72, retired_after_hours: int = 168) -> DataFrame:
     """Per clock hour, how many stations were ``silent``. Many at once point to the feed, not to terminals.
 
-    A station is expected in every hour from its first to its last report of a UTC day.
+    A station is ``expected`` from its first report on, and retired ``retired_after_hours`` after its last. Hours
+    in which no station reported are an outage, and have their rows, unless more than ``max_outage_hours`` of
+    them follow each other. Then the feed is taken not to have been collected, as it is before and after the data.
     """
-    hour = utc.hour_of_day("ts_utc")
-    days = observations.groupBy("station_id", utc.floor_to("ts_utc", utc.DAY).alias("day_start")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1), hour)).alias("hours_heard"),
-        F.sequence(F.min(hour), F.max(hour)).alias("hours_expected"),
+    hour, by_station, in_order = F.col("hour"), Window.partitionBy("station_id"), Window.orderBy("hour")
+    heard = observations.select("station_id", utc.epoch_hour("ts_utc").alias("hour")).distinct()
+    marked = heard.withColumns({"first": F.min(hour).over(by_station), "last": F.max(hour).over(by_station)})
+    # From here on there is one row per hour, whatever the size of the network.
+    feed = materialize(
+        marked.groupBy(hour).agg(
+            F.count("*").alias("heard"),
+            F.count_if(hour == F.col("first")).alias("opened"),
+            F.count_if(hour == F.col("last")).alias("ended"),
+        )
     )
-    silent = F.count_if(F.bit_get("hours_heard", "hour") == 0)
-    return (
-        days.withColumn("hour", F.explode("hours_expected"))
-        .groupBy(utc.plus_seconds("day_start", F.col("hour") * utc.HOUR).alias("hour_start"))
-        .agg(F.count("*").alias("expected"), silent.alias("silent"), percent(silent, F.count("*")).alias("pct_silent"))
+    pause = F.lead(hour).over(in_order) - hour - 1
+    bridged = feed.withColumn("until", F.when(pause <= max_outage_hours, hour + pause).otherwise(hour))
+    changes = union_all(
+        [
+            feed.select("hour", "heard", F.col("opened").alias("joined")),
+            feed.select((hour + retired_after_hours + 1).alias("hour"), (-F.col("ended")).alias("joined")),
+            bridged.select(F.explode(F.sequence(hour, "until")).alias("hour"), F.lit(0).alias("heard")),
+        ]
+    )
+    hours = changes.groupBy(hour).agg(F.sum("heard").alias("heard"), F.sum("joined").alias("joined"))
+    collected = hours.withColumn("expected", F.sum("joined").over(in_order)).where(F.col("heard").isNotNull())
+    silent = F.col("expected") - F.col("heard")
+    return collected.select(
+        F.timestamp_seconds(hour * utc.HOUR).alias("hour_start"),
+        "expected",
+        silent.alias("silent"),
+        percent(silent, "expected").alias("pct_silent"),
     )
 
 

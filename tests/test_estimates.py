@@ -8,9 +8,10 @@ from docklake.analytics.series import opening_stock
 from docklake.analytics.weather import fill_weather_gaps
 from docklake.models.recovery import shortage_survival
 from docklake.operators.frames import small_table
+from docklake.operators.timeline import BUSY_ROWS_SETTING
 from docklake.quality.terminals import hourly_coverage
 from docklake.sources.tables import read_table
-from tests.builders import at, observation, observations
+from tests.builders import at, observation, observations, session_settings
 from tests.comparison import assert_same_rows
 
 
@@ -32,12 +33,30 @@ def test_the_opening_stock_leaves_equal_margins_and_ignores_trucks(spark):
     assert_same_rows(found, [(1, 20, 6, 2, 12, False), (2, 20, 25, 0, 20, True)])
 
 
-def test_a_station_is_silent_only_between_two_reports_of_one_day(spark):
-    rows = [*readings(1, [5, 5], 120), *readings(2, [5, 5], 60), observation(2, at(days=1))]
-    expected = [(at(), 2, 0, 0.0), (at(hours=1), 2, 1, 50.0), (at(hours=2), 1, 0, 0.0), (at(days=1), 1, 0, 0.0)]
+@pytest.mark.parametrize("busy_rows", [2, 1000], ids=["sliced", "whole"])
+def test_the_opening_stock_covers_a_swing_within_one_hour_and_starts_afresh_each_day(spark, busy_rows):
+    swing = readings(1, [18, 13, 8, 3, 0, 5, 10, 15, 18], 5)
+    over_midnight = [observation(2, at(minutes=10 * n - 15), 15 - 3 * n) for n in range(4)]
+    with session_settings(spark, {BUSY_ROWS_SETTING: busy_rows}):
+        found = opening_stock(observations(spark, swing + over_midnight))
+    assert_same_rows(found, [(1, 20, 18, 0, 19, False), (2, 20, 6, 0, 13, False)])
+
+
+def test_an_outage_over_midnight_and_a_terminal_that_never_returns(spark):
+    """Station 2 dies at 19:00, and the whole feed is down from 21:00 to 03:00."""
+    rows = [observation(1, at(hours=hour)) for hour in (18, 19, 20, 27)] + [observation(2, at(hours=18))] * 2
+    silent = {18: 0, 19: 1, 20: 1, **dict.fromkeys(range(21, 27), 2), 27: 1}
+    expected = [(at(hours=hour), 2, count, 50.0 * count) for hour, count in silent.items()]
     assert_same_rows(hourly_coverage(observations(spark, rows)), expected)
 
 
+def test_retired_stations_and_uncollected_days_are_not_silent(spark):
+    rows = [observation(1, at(hours=hour)) for hour in (0, 3, 7)] + [observation(2), observation(3, at(hours=7))]
+    found = hourly_coverage(observations(spark, rows), max_outage_hours=2, retired_after_hours=1).drop("pct_silent")
+    expected = [(0, 2, 0), (1, 2, 2), (2, 1, 1), (3, 1, 0), (7, 2, 0)]
+    assert_same_rows(found, [(at(hours=hour), *counts) for hour, *counts in expected])
+
+
 def test_missing_weather_comes_from_the_same_hour_or_else_from_nearby_hours(spark):
     temperatures = [(0, 10.0), (0, 12.0), (0, float("nan")), (1, None), (2, 15.0), (9, None)]
     rows = [
