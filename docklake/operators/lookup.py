@@ -9,6 +9,7 @@ from docklake.session import threshold
 
 BROADCAST_ROWS_SETTING = "spark.docklake.lookup.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_TEXT = 64 << 20
 HOT_KEY_SHARE = 0.002
 SALTS = 256
 STREAM_SALTS = 16
@@ -17,10 +18,12 @@ STREAM_SALTS = 16
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join of ``rows`` to a narrow ``table``.
 
-    The table is counted first, so pass one that is cheap to read twice. It is broadcast if the count is
-    within ``spark.docklake.lookup.broadcastRows``; otherwise this is a ``salted_join``.
+    The table is measured first, so pass one that is cheap to read twice. It is broadcast if its rows are within
+    ``spark.docklake.lookup.broadcastRows`` and its texts within 64 MB; otherwise this is a ``salted_join``.
     """
-    if table.count() <= threshold(rows, BROADCAST_ROWS_SETTING, DEFAULT_BROADCAST_ROWS):
+    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind in ("string", "binary"))
+    count, text_bytes = table.agg(F.count("*"), F.zeroifnull(F.sum(sum(texts, F.lit(0))))).collect()[0]
+    if count <= threshold(rows, BROADCAST_ROWS_SETTING, DEFAULT_BROADCAST_ROWS) and text_bytes <= MAX_BROADCAST_TEXT:
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, how)
 
