@@ -15,12 +15,14 @@ from docklake.operators.frames import small_table
 from docklake.plans import compaction, curation, ingestion, reporting, summaries
 from docklake.plans.batch import run_batch
 from docklake.plans.directory import StationDirectory
+from docklake.plans.documents import export_documents, station_documents
 from docklake.plans.merge import merge_live
 from docklake.plans.totals import MonthlyTotals
+from docklake.plans.verification import verify_days
 from docklake.registry import named_queries
 from docklake.sinks.parquet import create_table
 from docklake.streaming import consumer, producer
-from docklake.streaming.job import StreamJob, running
+from docklake.streaming.job import Job, running
 
 Action = Callable[[Invocation], None]
 
@@ -96,13 +98,35 @@ def curate_bulk(run: Invocation) -> None:
 @command("--lake", "--curated", "--use-directory", "--files")
 def merge(run: Invocation) -> None:
     """Upsert raw live files into the curated table without rebuilding it."""
-    merge_live(run.lake.curated, LIVE.clean(run.lake.live.read(run.options.files), run.stations()))
+    live, stations = run.lake.live.read(run.options.files), run.stations()
+    # Entering new files in the table's ledger first keeps a later live run from appending them again.
+    curation.append_live_files(run.lake, stations, only=run.options.files)
+    merge_live(run.lake.curated, LIVE.clean(live, stations))
 
 
 @command("--lake", "--file-bytes")
 def compact(run: Invocation) -> None:
-    """Rewrite the small raw live files as a few per event day."""
-    compaction.compact_live(run.lake.live, run.lake.compact_live, run.options.file_bytes)
+    """Rewrite the raw live files that are new since the last run as a few per event day."""
+    compaction.compact_live(run.lake, run.options.file_bytes)
+
+
+@command("--lake", "--cutoff", "--file-bytes", "--output")
+def expire(run: Invocation) -> None:
+    """Compact the old raw live files, and list the paths that may now be deleted."""
+    _deliver(compaction.expire_live(run.lake, run.options.cutoff, run.options.file_bytes), run.options.output)
+
+
+@command("--lake", "--days", "--archives", "--output")
+def verify(run: Invocation) -> None:
+    """Compare each listed day in the lake with its archive, row for row."""
+    _deliver(verify_days(run.lake, run.archives()), run.options.output)
+
+
+@command("--lake", "--curated", "--documents")
+def documents(run: Invocation) -> None:
+    """Export one JSON document per station, for a document store."""
+    per_station = station_documents(run.lake.curated.read_partition(), run.lake.read_stations())
+    export_documents(per_station, run.options.documents or run.lake.documents)
 
 
 @command("--lake", "--use-directory")
@@ -144,15 +168,16 @@ def publish(run: Invocation) -> None:
 @command("--lake", "--topic", "--flush-rows", "--flush-seconds", "--once")
 def consume(run: Invocation) -> None:
     """Land the topic as raw live files."""
-    job = consumer.landing_job(run.topic.read(), run.lake, run.options.flush_rows, run.options.flush_seconds)
+    messages = run.topic.read(in_order=False)
+    job = consumer.landing_job(messages, run.lake, run.options.flush_rows, run.options.flush_seconds)
     _follow([job], run.options.once)
 
 
-@command("--lake", "--curated", "--pages", "--topic", "--poll-seconds", "--drop-repeats-within", "--once")
+@command("--lake", "--curated", "--pages", "--topic", "--poll-seconds", "--drop-repeats", "--once")
 def live(run: Invocation) -> None:
     """Publish, land and clean, from API pages to the curated table."""
     stages = consumer.live_flow(
-        run.pages(), run.stations(), run.topic, run.lake, run.options.poll_seconds, run.options.drop_repeats_within
+        run.pages(), run.stations(), run.topic, run.lake, run.options.poll_seconds, run.options.drop_repeats
     )
     _follow(stages, run.options.once)
 
@@ -160,7 +185,8 @@ def live(run: Invocation) -> None:
 @command("tables", "--lake", "--curated", "--topic", "--once")
 def monitor(run: Invocation) -> None:
     """Keep serving tables up to date from the topic."""
-    _follow([LIVE_TABLES[name](run.lake).job(run.topic.read()) for name in run.options.tables], run.options.once)
+    tables = [LIVE_TABLES[name](run.lake) for name in run.options.tables]
+    _follow([table.job(run.topic.read(in_order=table.in_order)) for table in tables], run.options.once)
 
 
 @command("--lake", "--topic", "--once")
@@ -168,7 +194,7 @@ def directory(run: Invocation) -> None:
     """Keep the station directory up to date with the positions and names on the topic."""
     stations = StationDirectory(run.lake)
     stations.initialize(run.stations())
-    _follow([stations.job(run.topic.read())], run.options.once)
+    _follow([stations.job(run.topic.read(in_order=False))], run.options.once)
 
 
 @command()
@@ -191,7 +217,7 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show(truncate=False)
 
 
-def _follow(jobs: Sequence[StreamJob], once: bool) -> None:
+def _follow(jobs: Sequence[Job], once: bool) -> None:
     """Catch up once, or run until a job fails or the process is asked to end."""
     if once:
         for job in jobs:

@@ -16,6 +16,7 @@ from docklake.plans.directory import StationDirectory
 from docklake.registry import named_queries
 from docklake.session import get_session, materialize
 from docklake.sources.external import read_external
+from docklake.sources.tables import stream_files
 from docklake.status import OPEN
 from docklake.streaming import consumer, monitors, producer
 from docklake.streaming.alerts import ShortageAlerts
@@ -44,6 +45,12 @@ def utc_midnight(day: str) -> datetime:
     return datetime.combine(date.fromisoformat(day), time(), UTC)
 
 
+def utc_time(text: str) -> datetime:
+    """An ISO 8601 time, which is in UTC unless it names a zone."""
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
 OPTIONS = {
     "--lake": {"required": True, "help": "root folder of the lake"},
     "--curated": {"help": "the curated table, if it isn't the lake's own"},
@@ -53,12 +60,13 @@ OPTIONS = {
     "--days": {"required": True, "help": "Parquet list of archive_date and source_folder to backfill"},
     "--archives": {"required": True, "help": "the folder that each source_folder is relative to"},
     "--drop-repeats": {"action": "store_true", "help": "keep one row per station and time"},
-    "--drop-repeats-within": {"help": "pass a station and time once, and drop rows later than, say, '2 hours'"},
+    "--cutoff": {"type": utc_time, "required": True, "help": "files that end before this ISO time are old"},
     "--status": {"default": OPEN, "help": "the partition to analyse (default: %(default)s)"},
     "--names": {"nargs": "+", "help": "the analyses (default: the seven standard ones)"},
     "--sql": {"help": f"a folder of further analyses, as <name>.sql on the view {reporting.VIEW_NAME}"},
     "--results": {"help": "the folder of CSV results (default: in the lake)"},
     "--to": {"help": "the export folder (default: in the lake)"},
+    "--documents": {"help": "the folder of JSON documents, which is replaced (default: in the lake)"},
     "--files": {"nargs": "+", "help": "names of raw live files (default: all)"},
     "--file-bytes": {"type": int, "default": compaction.DEFAULT_FILE_BYTES, "help": "target size of a file"},
     "--since": {"type": utc_midnight, "help": "the first day to read, as yyyy-MM-dd (default: all days)"},
@@ -116,7 +124,7 @@ class Invocation:
 
     def pages(self) -> DataFrame:
         """The landed API pages as a stream."""
-        return self.spark.readStream.schema(schemas.API_PAGES).parquet(self.options.pages)
+        return stream_files(self.spark, self.options.pages, schemas.API_PAGES)
 
     def archives(self) -> dict[date, str]:
         """The folder of each day to backfill."""

@@ -1,12 +1,15 @@
 """The layout of a lake below its root folder."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docklake import schemas
 from docklake.session import configure, new_work_folder
+from docklake.sinks.compact import CompactTable
 from docklake.sinks.curated import CuratedTable
 from docklake.sources.raw import HISTORY_PATTERN, LIVE_PATTERN, RawFeed
 from docklake.sources.tables import table_path
@@ -55,12 +58,13 @@ class Lake:
     @property
     def live(self) -> RawFeed:
         """Landed micro-batches of the event topic."""
-        return RawFeed(self.spark, f"{self.root}/raw/live", schemas.RAW_LIVE, LIVE_PATTERN, self.packed_live)
+        folder = f"{self.root}/raw/live"
+        return RawFeed(self.spark, folder, schemas.RAW_LIVE, LIVE_PATTERN, self.packed_live, self.compact_live)
 
     @property
-    def compact_live(self) -> str:
-        """The landed micro-batches, rewritten as large files by event day."""
-        return f"{self.root}/raw/live_compact"
+    def compact_live(self) -> CompactTable:
+        """Older micro-batches, rewritten as large files by event day. They are part of ``live``."""
+        return CompactTable(self.spark, f"{self.root}/raw/live_compact", schemas.RAW_LIVE)
 
     @property
     def curated(self) -> CuratedTable:
@@ -82,6 +86,11 @@ class Lake:
         """Where single CSV files are delivered unless another folder is named."""
         return f"{self.root}/exports"
 
+    @property
+    def documents(self) -> str:
+        """Where station documents are delivered unless another folder is named."""
+        return f"{self.root}/documents"
+
     def serving(self, name: str) -> str:
         """A derived table that is kept up to date for readers."""
         return f"{self.root}/serving/{name}"
@@ -102,6 +111,12 @@ class Lake:
         """The landed station list."""
         return self.spark.read.schema(schemas.STATION_EXPORT).parquet(self.raw_stations)
 
+    def read_history_days(self, days: Iterable[date]) -> DataFrame:
+        """The landed rows of some archive days, each with its ``archive_date``."""
+        day = F.regexp_substr("file_name", F.lit(r"\d{4}-\d\d-\d\d")).try_cast("date")
+        rows = self.history.read(only=set(map(history_file_name, days)))
+        return rows.select(day.alias("archive_date"), "*").drop("file_name")
+
     def read_bulk(self) -> DataFrame:
         """The landed outside data set."""
         return self.spark.read.schema(schemas.BULK_SNAPSHOTS).parquet(self.raw_bulk)

@@ -1,39 +1,55 @@
-"""Rewrite the consumer's many small files as a few per event day."""
+"""Compaction and retention: the consumer's many small files become a few per event day, and can then go."""
 
 import logging
 import math
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docklake.functions import utc
 from docklake.functions.text import parse_time
-from docklake.sinks.parquet import replace_table
-from docklake.sources.raw import RawFeed
+from docklake.lake import Lake
+from docklake.operators.lookup import lookup_join
+from docklake.session import materialize
 
 log = logging.getLogger(__name__)
 
 DEFAULT_FILE_BYTES = 128 << 20
-# A file of that size holds tens of millions of rows. A feed that would fit in one is still shared by a few tasks.
+# About what a live row takes in a sorted ZSTD file.
+ROW_BYTES = 5
+# A file of the default size holds tens of millions of rows. Fewer than that are still shared by a few tasks.
 FEW_TASKS = 8
 ROWS_WORTH_A_TASK = 50_000
 
 
-def compact_live(feed: RawFeed, target: str, file_bytes: int = DEFAULT_FILE_BYTES) -> DataFrame:
-    """Replace ``target`` with the feed's rows, unchanged, in files of up to about ``file_bytes``.
+def compact_live(lake: Lake, file_bytes: int = DEFAULT_FILE_BYTES, before: datetime | None = None) -> int:
+    """Add the raw live files that aren't in the compact table to it, and return how many rows that were.
 
-    The table is partitioned by ``event_date``, which is null for rows without a readable time. The small
-    files are left alone, so a run that was stopped can be repeated. Returns the table as stored.
+    With ``before``, only the files whose latest readable time is earlier are taken. From then on every job
+    reads their rows from the compact table, in files of up to about ``file_bytes``. Rows without a readable
+    time have a null ``event_date``. The work follows the new files, and a stopped run can be repeated.
     """
-    rows = feed.read()
-    expected = rows.count()
-    tasks = max(math.ceil(feed.size() / file_bytes), min(FEW_TASKS, 1 + expected // ROWS_WORTH_A_TASK))
-    dated = rows.drop("file_name").withColumn("event_date", utc.date_of(parse_time(F.col("ts_utc"))))
+    raw, time = lake.live.read_uncompacted(), parse_time(F.col("ts_utc"))
+    files = raw.groupBy("file_name").agg(F.count("*").alias("count"), F.max(time).alias("latest"))
+    files = materialize((files.where(F.col("latest") < before) if before else files).drop("latest"))
+    if not (total := files.agg(F.sum("count")).first()[0]):
+        return 0
+    dated = lookup_join(raw, files, ["file_name"], "semi").withColumn("event_date", utc.date_of(time))
+    tasks = max(math.ceil(total * ROW_BYTES / file_bytes), min(FEW_TASKS, 1 + total // ROWS_WORTH_A_TASK))
     # Equal ranges give a heavy day many files and let light days share a task. The origin parts exact copies.
     ranges = ("event_date", "ts_utc", "station_id", "origin")
     arranged = dated.withColumn("origin", F.spark_partition_id()).repartitionByRange(tasks, *ranges)
-    compacted = replace_table(arranged.drop("origin"), target, ["event_date"])
-    if (stored := compacted.count()) != expected:
-        raise RuntimeError(f"{target} holds {stored} rows, but the raw files hold {expected}.")
-    log.info("Compacted %d rows into %s", stored, target)
-    return compacted
+    lake.compact_live.add(arranged.drop("origin"), files)
+    log.info("Compacted %d rows into %s", total, lake.compact_live.path)
+    return total
+
+
+def expire_live(lake: Lake, cutoff: datetime, file_bytes: int = DEFAULT_FILE_BYTES) -> DataFrame:
+    """Retire the raw live files that end before ``cutoff``, and return the ``path`` of every retired file left.
+
+    A file is retired only after all its rows were found in the compact table, and no job opens it again.
+    Deleting the listed paths is left to the storage's own tools, and is safe at any time.
+    """
+    compact_live(lake, file_bytes, before=cutoff)
+    return lake.live.retired_paths()

@@ -1,12 +1,15 @@
 """The clean job, which rebuilds the curated table from the raw zone, and its companions."""
 
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, Row
 
-from docklake.cleaning.feeds import BULK, Cleaner, clean_feeds, deduplicate
+from docklake.cleaning.feeds import BULK, LIVE, Cleaner, clean_feeds, deduplicate
 from docklake.lake import Lake
+from docklake.plans.merge import KEY, on_days_of
 from docklake.quality.profiles import STAGES, stage_profiles
+from docklake.session import materialize
 from docklake.sinks.parquet import replace_table
 
 log = logging.getLogger(__name__)
@@ -18,8 +21,9 @@ def build_curated(lake: Lake, stations: DataFrame, *, drop_repeats: bool = False
     ``drop_repeats`` keeps only one row per station and time. The profiles are taken from the written
     table, so the feeds are cleaned once.
     """
-    cleaned = clean_feeds(lake.history.read(), lake.live.read(), stations)
-    lake.curated.overwrite(deduplicate(cleaned) if drop_repeats else cleaned)
+    live = lake.live
+    cleaned = clean_feeds(lake.history.read(), live.read(), materialize(stations))
+    lake.curated.overwrite(deduplicate(cleaned) if drop_repeats else cleaned, live.files())
 
     profiles = sorted(stage_profiles(lake.curated.read()).collect(), key=lambda row: STAGES.index(row.stage))
     for profile in profiles:
@@ -27,6 +31,27 @@ def build_curated(lake: Lake, stations: DataFrame, *, drop_repeats: bool = False
     return profiles
 
 
+def append_live_files(
+    lake: Lake, stations: DataFrame, *, drop_repeats: bool = False, only: Collection[str] | None = None
+) -> set[str]:
+    """Clean and append the raw live files, or ``only`` some, that neither a rebuild nor an append has taken.
+
+    With ``drop_repeats``, a station and time that has a live row gets no further one, however late it comes.
+    Returns the names of the files.
+    """
+    live = lake.live
+
+    def rows_of(names: set[str]) -> DataFrame:
+        cleaned = LIVE.clean(live.read(only=names), stations)
+        if not drop_repeats:
+            return cleaned
+        distinct = materialize(deduplicate(cleaned))
+        return distinct.join(lake.curated.read_live().where(on_days_of(distinct)).select(KEY).distinct(), KEY, "anti")
+
+    files = live.files()
+    return lake.curated.append_files(files if only is None else files.where(files.file_name.isin([*only])), rows_of)
+
+
 def curate_bulk(lake: Lake, snapshots: DataFrame, stations: DataFrame) -> DataFrame:
     """Replace the outside data set's own curated table, and return it as stored."""
     lake.curated_bulk.overwrite(BULK.clean(snapshots, stations))

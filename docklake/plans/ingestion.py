@@ -5,14 +5,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docklake.lake import Lake, history_file_name
-from docklake.sinks.parquet import create_table, zstd_writer
-from docklake.sources.archives import ARCHIVE_PATTERN, decode_lines, history_columns, read_archive_lines
+from docklake.sinks.parquet import create_table, publish_folder, zstd_writer
+from docklake.sources.archives import days_with_archives, history_rows, read_archive_lines, work_through_days
 from docklake.storage import Storage
 
 log = logging.getLogger(__name__)
@@ -20,9 +18,6 @@ log = logging.getLogger(__name__)
 LANDED, SKIPPED, MISSING, FAILED = "landed", "skipped", "missing", "failed"
 REPORT_SCHEMA = "target string, outcome string, row_count bigint"
 
-# Days that share one Spark job. Each job's days are published when it ends, so a stop loses little.
-DAYS_PER_JOB = 32
-
 
 @dataclass(frozen=True)
 class Landing:
@@ -68,7 +63,7 @@ def land_bulk(lake: Lake, snapshots: DataFrame) -> Landing:
 
 def _land_once(target: str, rows: DataFrame, path: str) -> Landing:
     spark = rows.sparkSession
-    if Storage(spark).exists(path):
+    if Storage(spark).is_complete(path):
         return _logged(Landing(target, SKIPPED), path)
     create_table(rows, path)
     return _logged(Landing(target, LANDED, spark.read.schema(rows.schema).parquet(path).count()), path)
@@ -87,64 +82,37 @@ def backfill(lake: Lake, archives: Mapping[date, str]) -> list[Landing]:
     A day is 'skipped' if the lake has it and 'missing' if it has no lines. It has 'failed' if a file can't
     be read or a line isn't a JSON array of objects; nothing of it is landed then, and the others go on.
     """
-    storage = Storage(lake.spark)
-    present = lake.history.file_names()
-    outcomes = {day: SKIPPED if history_file_name(day) in present else MISSING for day in sorted(archives)}
-    due = [day for day in outcomes if outcomes[day] == MISSING and storage.find(archives[day], ARCHIVE_PATTERN)]
-    for start in range(0, len(due), DAYS_PER_JOB):
-        outcomes |= _land_readable_days(lake, archives, due[start : start + DAYS_PER_JOB])
+    names = {day: history_file_name(day) for day in sorted(archives)}
+    present = {name for (name,) in lake.history.files().where(F.col("file_name").isin([*names.values()])).collect()}
+    outcomes = {day: SKIPPED if name in present else MISSING for day, name in names.items()}
+    due = days_with_archives(lake.spark, {day: archives[day] for day in outcomes if outcomes[day] == MISSING})
+    outcomes |= work_through_days(due, lambda days: _land_days(lake, days), if_unreadable=FAILED)
 
     row_counts = {history_file_name(day): 0 for day in outcomes if outcomes[day] == LANDED}
     if row_counts:
         row_counts.update(lake.history.read(only=row_counts).groupBy("file_name").count().collect())
-    names = {day: history_file_name(day) for day in outcomes}
     return [
         _logged(Landing(day.isoformat(), outcomes[day], row_counts.get(name)), f"{lake.history.folder}/{name}")
         for day, name in names.items()
     ]
 
 
-def _land_readable_days(lake: Lake, archives: Mapping[date, str], days: list[date]) -> dict[date, str]:
-    """Land days together. A damaged file fails the whole job, so then each half is tried on its own."""
-    try:
-        return _land_days(lake, {day: archives[day] for day in days})
-    except (Py4JJavaError, PySparkException) as error:
-        if "FAILED_READ_FILE" not in str(error):
-            raise
-        if len(days) == 1:
-            log.warning("An archive in %s can't be read.", archives[days[0]])
-            return {days[0]: FAILED}
-    half = len(days) // 2
-    return _land_readable_days(lake, archives, days[:half]) | _land_readable_days(lake, archives, days[half:])
-
-
 def _land_days(lake: Lake, archives: Mapping[date, str]) -> dict[date, str]:
-    """Decode every line once into a staging folder, then publish the days that had no bad line."""
-    lines = decode_lines(read_archive_lines(lake.spark, archives))
-    # A line without records leaves one empty row, so the staged folders show what each day consisted of.
-    content = F.when(F.col("record").isNotNull(), "records").otherwise(F.col("line_kind"))
-    rows = lines.withColumn("record", F.explode_outer("records")).select(
-        "archive_date", content.alias("content"), *history_columns(F.col("record"))
-    )
+    """Decode every line once into a staging folder, whose subfolders show which days had no bad line."""
     storage = Storage(lake.spark)
-    outcomes = {}
+    rows, outcomes = history_rows(read_archive_lines(lake.spark, archives)), {}
     with storage.staging_folder(lake.history.folder) as staging:
         zstd_writer(rows).partitionBy("archive_date", "content").parquet(staging)
         for day in archives:
-            staged, target = f"{staging}/archive_date={day}", f"{lake.history.folder}/{history_file_name(day)}"
+            staged = f"{staging}/archive_date={day}"
             contents = storage.find(staged, "content=*")
             outcomes[day] = FAILED if "content=bad" in contents else LANDED if contents else MISSING
-            if outcomes[day] != LANDED:
-                continue
-            if "content=records" in contents:
-                storage.move(f"{staged}/content=records", target)
-            else:
-                storage.make_folder(target)
+            if outcomes[day] == LANDED:
+                storage.make_folder(f"{staged}/content=records")
+                publish_folder(storage, f"{staged}/content=records", f"{lake.history.folder}/{history_file_name(day)}")
     return outcomes
 
 
 def landed_rows(lake: Lake, report: list[Landing]) -> DataFrame:
     """The rows that a backfill landed, by its report, each with its ``archive_date``."""
-    names = {history_file_name(date.fromisoformat(entry.target)) for entry in report if entry.outcome == LANDED}
-    day = F.regexp_substr("file_name", F.lit(r"\d{4}-\d\d-\d\d")).cast("date")
-    return lake.history.read(only=names).select(day.alias("archive_date"), "*").drop("file_name")
+    return lake.read_history_days(date.fromisoformat(entry.target) for entry in report if entry.outcome == LANDED)

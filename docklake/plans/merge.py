@@ -1,20 +1,20 @@
 """Upsert cleaned live rows into the curated table, so that corrections don't need a rebuild."""
 
 import uuid
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docklake.functions import utc
 from docklake.operators.frames import union_all
 from docklake.operators.lookup import salted_join
+from docklake.operators.ranges import covering_filter
 from docklake.schemas import CURATED_COLUMNS
 from docklake.session import materialize
 from docklake.sinks.curated import CuratedTable
-from docklake.sinks.parquet import append_once, finish_appends
+from docklake.sinks.parquet import finish_appends
 
 KEY = ["station_id", "ts_utc"]
-LIVE_PARTITION = "status=__HIVE_DEFAULT_PARTITION__"
 TOKEN_PREFIX = "merge_"
 
 
@@ -24,10 +24,14 @@ def _best_per_key(live: DataFrame) -> DataFrame:
     return live.groupBy(KEY).agg(F.max(F.struct(*preference, *rest)).alias("best")).select(*KEY, "best.*")
 
 
-def _time_range_of(rows: DataFrame) -> Column:
-    """A condition for the times that the rows span, by which Parquet statistics rule out most of a large table."""
-    bounds = rows.agg(*(F.unix_micros(end("ts_utc")) for end in (F.min, F.max))).first()
-    return F.col("ts_utc").between(*(F.timestamp_micros(F.lit(micros)) for micros in bounds))
+def on_days_of(rows: DataFrame) -> Column:
+    """A condition for the days that the rows touch, by which Parquet statistics rule out most of a large table."""
+
+    def within(first: int, last: int) -> Column:
+        start, end = (F.timestamp_seconds(F.lit(day * utc.DAY)) for day in (first, last + 1))
+        return (F.col("ts_utc") >= start) & (F.col("ts_utc") < end)
+
+    return covering_filter(rows, F.unix_date(utc.date_of("ts_utc")), within)
 
 
 def merge_live(table: CuratedTable, live: DataFrame) -> DataFrame:
@@ -41,20 +45,15 @@ def merge_live(table: CuratedTable, live: DataFrame) -> DataFrame:
     finish_appends(table.spark, table.path, TOKEN_PREFIX)
     source = materialize(_best_per_key(live))
     source_keys = source.select(KEY)
-    stored = table.read().where(F.col("status").isNull()).withColumn("file", F.col("_metadata.file_name"))
-
-    in_range = _time_range_of(source)
-    outdated = materialize(stored.where(in_range).select(*KEY, "file").distinct().join(source_keys, KEY, "semi"))
-    files = [row.file for row in outdated.select("file").distinct().collect()]
-    rewritten = stored.where(F.col("file").isin(files)).select(CURATED_COLUMNS)
-    still_valid = salted_join(rewritten.where(in_range), source_keys, KEY, "anti")
-    append_once(
-        union_all([rewritten.where(~in_range), still_valid, source]),
-        table.path,
-        f"{TOKEN_PREFIX}{uuid.uuid4().hex}",
-        partition_by=["status"],
-        supersedes=[f"{LIVE_PARTITION}/{unquote(name)}" for name in files],
-    )
+
+    touched = on_days_of(source)
+    stored_keys = table.read_live().where(touched).select(*KEY, "file").distinct()
+    outdated = materialize(stored_keys.join(source_keys, KEY, "semi"))
+    parts = [source]
+    if files := [row.file for row in outdated.select("file").distinct().collect()]:
+        rewritten = table.read_live(files).select(CURATED_COLUMNS)
+        parts += rewritten.where(~touched), salted_join(rewritten.where(touched), source_keys, KEY, "anti")
+    table.append(union_all(parts), f"{TOKEN_PREFIX}{uuid.uuid4().hex}", replacing_live_files=files)
 
     sightings = union_all([source_keys, outdated])
     action = F.when(F.count("file") > 0, "replaced").otherwise("inserted")

@@ -1,6 +1,7 @@
 """The batch jobs, run over the tables of a data folder. Each writes to a new lake and reads its work back."""
 
 from dataclasses import asdict
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from docklake.cleaning import queries as cleaning
 from docklake.cleaning.feeds import LIVE
 from docklake.lake import new_lake
 from docklake.operators.frames import small_table
-from docklake.plans import ingestion, reporting
-from docklake.plans.compaction import compact_live
+from docklake.plans import documents, ingestion, reporting
+from docklake.plans.compaction import compact_live, expire_live
 from docklake.plans.curation import build_curated
 from docklake.plans.directory import StationDirectory
 from docklake.plans.merge import merge_live, with_merge_actions
@@ -19,6 +20,8 @@ from docklake.plans.totals import MonthlyTotals
 from docklake.sources.tables import read_observations, read_open_observations, read_table
 from docklake.status import CLOSED
 
+RETENTION_CUTOFFS = (datetime(2024, 4, 7, 2, tzinfo=UTC), datetime(2024, 4, 7, 6, tzinfo=UTC))
+
 
 def land_station_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the station list unchanged."""
@@ -85,7 +88,24 @@ def refresh_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_live_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the raw live files as one compact table by event day."""
     lake = new_lake(spark, raw_rows_from=data_dir)
-    return compact_live(lake.live, lake.compact_live)
+    compact_live(lake)
+    return lake.compact_live.read().drop("file_name")
+
+
+def expire_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retire the old raw live files in two runs, and show where the clean job then finds each row."""
+    lake = new_lake(spark, raw_rows_from=data_dir)
+    for cutoff in RETENTION_CUTOFFS:
+        expire_live(lake, cutoff)
+    live = lake.live
+    raw = live.read_uncompacted().withColumn("held_in", F.lit("raw"))
+    return raw.unionByName(live.read_compacted().withColumn("held_in", F.lit("compact"))).drop("file_name")
+
+
+def export_station_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one JSON document per open station, with its occupancy by month and by hour."""
+    view, export = read_open_observations(spark, data_dir), read_table(spark, data_dir, "station_export")
+    return documents.export_documents(documents.station_documents(view, export), new_lake(spark).documents)
 
 
 def _refreshed_directory(spark: SparkSession, data_dir: str) -> StationDirectory:

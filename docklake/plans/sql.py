@@ -8,6 +8,7 @@ from docklake.functions.sql import (
     OBSERVATIONS,
     OCCUPANCY_RATE,
     OPEN_OBSERVATIONS,
+    parse_integer,
     parse_time,
 )
 from docklake.streaming.sql import STATION_REPORTS
@@ -91,6 +92,38 @@ FROM ({OBSERVATIONS} UNION ALL {cleaned_history(SELECTED_HISTORY)}) WHERE status
 
 COMPACT_LIVE_FILES = f"SELECT *, {parse_time('ts_utc')}::DATE AS event_date FROM {_SELECTED_LIVE}"
 
+EXPIRE_RAW_FILES = f"""
+SELECT * EXCLUDE (file_name),
+       if(max({parse_time("ts_utc")}) OVER (PARTITION BY file_name) < TIMESTAMP '2024-04-07 06:00:00',
+          'compact', 'raw') AS held_in
+FROM live_rows WHERE file_name GLOB 'live_*.parquet'
+"""
+
+EXPORT_STATION_DOCUMENTS = f"""
+WITH by_month AS (
+    SELECT station_id, year(ts_utc)::INT AS year, month(ts_utc)::INT AS month, count(*) AS observations,
+           {OCCUPANCY_RATE} AS occupancy_rate
+    FROM {OPEN_OBSERVATIONS} GROUP BY ALL
+), by_hour AS (
+    SELECT station_id, hour(ts_utc)::INT AS hour, count(*) AS observations, {OCCUPANCY_RATE} AS occupancy_rate
+    FROM {OPEN_OBSERVATIONS} GROUP BY ALL
+)
+SELECT station_id, name, lat, lon, observations, months, hours
+FROM (SELECT station_id, count(*) AS observations FROM {OPEN_OBSERVATIONS} GROUP BY 1)
+JOIN (
+    SELECT station_id, list(struct_pack(year, month, observations, occupancy_rate) ORDER BY year, month) AS months
+    FROM by_month GROUP BY 1
+) USING (station_id)
+JOIN (
+    SELECT station_id, list(struct_pack(hour, observations, occupancy_rate) ORDER BY hour) AS hours
+    FROM by_hour GROUP BY 1
+) USING (station_id)
+LEFT JOIN (
+    SELECT {parse_integer("stationcode")} AS station_id, min(name) AS name FROM station_export GROUP BY 1
+) USING (station_id)
+LEFT JOIN (SELECT * FROM ({PREPARE_STATIONS}) WHERE isfinite(lat) AND isfinite(lon)) USING (station_id)
+"""
+
 UPSERT_STATION_DIRECTORY = f"""
 WITH updates AS (
     SELECT station_id, lat, lon, name, ts_utc AS updated_at FROM {STATION_REPORTS}

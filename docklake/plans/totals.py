@@ -10,9 +10,10 @@ from docklake.cleaning.feeds import HISTORY
 from docklake.functions import utc
 from docklake.functions.measures import percent
 from docklake.lake import Lake
-from docklake.operators.frames import small_table
+from docklake.operators.lookup import lookup_join
+from docklake.session import materialize
 from docklake.sinks.keyed import KeyedTable
-from docklake.sinks.parquet import replace_table
+from docklake.sinks.ledger import FileLedger, file_table
 from docklake.sources.raw import RawFeed
 from docklake.status import OPEN, with_status
 
@@ -41,8 +42,8 @@ class MonthlyTotals:
     lake: Lake
 
     @property
-    def _ledger(self) -> str:
-        return self.lake.serving("monthly_totals_files")
+    def _ledger(self) -> FileLedger:
+        return FileLedger(self.lake.spark, self.lake.serving("monthly_totals_files"))
 
     @property
     def _table(self) -> KeyedTable:
@@ -65,22 +66,13 @@ class MonthlyTotals:
         version = self._table.next_version()
         if version == 0:
             raise RuntimeError(f"The totals in {self._table.path} must be initialized first.")
-        ledger = self.lake.spark.read.schema("file_name string, version bigint").parquet(self._ledger)
-        included = {row.file_name for row in ledger.where(F.col("version") < version).collect()}
-        new_files = history.file_names() - included
-        if new_files:
-            additions = _totals_of(HISTORY.clean(history.read(only=new_files), stations))
-            revised = (
-                additions.withColumn("is_new", F.lit(True))
-                .unionByName(self._table.read(), allowMissingColumns=True)
-                .groupBy(KEY)
-                .agg(*(F.sum(name).alias(name) for name in SUMS), F.max("is_new").alias("is_new"))
-                .where("is_new")
-            )
+        if new_files := self._ledger.unseen(history.files(), before=version):
+            additions = materialize(_totals_of(HISTORY.clean(history.read(only=new_files), stations)))
+            touched = lookup_join(self._table.read(), additions.select(KEY), KEY, "semi")
+            revised = additions.unionByName(touched).groupBy(KEY).agg(*(F.sum(name).alias(name) for name in SUMS))
             self._commit(revised, new_files, version)
         return new_files
 
     def _commit(self, totals: DataFrame, files: Collection[str], version: int) -> None:
-        entries = small_table(self.lake.spark, ({"file_name": name} for name in sorted(files)), "file_name string")
-        replace_table(entries, f"{self._ledger}/version={version}")
+        self._ledger.record(file_table(self.lake.spark, set(files)), version)
         self._table.upsert(totals, version)

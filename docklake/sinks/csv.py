@@ -42,10 +42,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def number_rows(rows: DataFrame, result: str) -> DataFrame:
     """Add ``row_no`` to rows from ``read_csv``, counting from 1 for each value of column ``result``.
 
-    The rows aren't shuffled. Only one offset per file split is, and that is then broadcast.
+    No window sees the rows. Each joins the offset of its file split, and a split is bounded in size.
     """
     splits = rows.groupBy(result, "split").agg(F.count("*").alias("size"), F.max("position").alias("last_position"))
     last_row_no = F.sum("size").over(Window.partitionBy(result).orderBy("split"))
     offsets = splits.select(result, "split", (last_row_no - F.col("last_position")).alias("offset"))
-    placed = rows.join(F.broadcast(offsets), [result, "split"])
+    placed = rows.join(offsets, [result, "split"])
     return placed.withColumn("row_no", F.col("position") + F.col("offset")).drop("split", "position", "offset")

@@ -1,33 +1,102 @@
 """The curated table of observations, with one folder per status."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docklake import schemas
-from docklake.sinks.parquet import append_once, replace_table
-from docklake.status import OPEN, with_status
+from docklake.sinks import parquet
+from docklake.sinks.ledger import FileLedger, file_table
+from docklake.status import OPEN
+from docklake.storage import Storage, literal_path
+
+LIVE_PARTITION = "status=__HIVE_DEFAULT_PARTITION__"
+FILES_TOKEN = "files_"
+ESCAPE = "_"
+
+
+def _folder_value(status: Column) -> Column:
+    """Spark files an empty status with the nulls, so it gets a mark, as does any that could be taken for marked."""
+    return F.when((status == "") | status.startswith(ESCAPE), F.concat(F.lit(ESCAPE), status)).otherwise(status)
+
+
+def _as_stored(rows: DataFrame) -> DataFrame:
+    return rows.select(schemas.CURATED_COLUMNS).withColumn("status", _folder_value(F.col("status")))
 
 
 @dataclass(frozen=True)
 class CuratedTable:
-    """Cleaned observations. History rows are OPEN or CLOSED; live rows lie in the null partition."""
+    """Cleaned observations. History rows are OPEN or CLOSED; live rows lie in the null partition.
+
+    The table keeps a ledger of the raw live files that it holds. Rebuilds and appends both honour it, so they
+    may take turns in any order. A table whose rebuild was interrupted can't be read or added to.
+    """
 
     spark: SparkSession
     path: str
 
+    @property
+    def _ledger(self) -> FileLedger:
+        return FileLedger(self.spark, f"{self.path}/_live_files")
+
+    def _require_finished(self) -> None:
+        if Storage(self.spark).is_unfinished(self.path):
+            raise RuntimeError(f"The last rebuild of {self.path} hasn't finished. If it was stopped, run it again.")
+
+    def _stored(self) -> DataFrame:
+        self._require_finished()
+        return self.spark.read.schema(schemas.CURATED).parquet(self.path)
+
     def read(self) -> DataFrame:
         """All rows."""
-        return self.spark.read.schema(schemas.CURATED).parquet(self.path)
+        status = F.col("status")
+        original = F.when(status.startswith(ESCAPE), F.substr(status, F.lit(2))).otherwise(status)
+        return self._stored().withColumn("status", original)
 
     def read_partition(self, status: str = OPEN) -> DataFrame:
         """The rows of one status, without that column."""
-        return with_status(self.read(), status)
+        return self._stored().where(F.col("status") == _folder_value(F.lit(status))).drop("status")
+
+    def read_live(self, files: Sequence[str] | None = None) -> DataFrame:
+        """The rows without a status, or those in some of their ``files``, each with the name of its ``file``."""
+        if files is None:
+            rows = self._stored().where(F.col("status").isNull())
+        else:
+            paths = (literal_path(f"{self.path}/{LIVE_PARTITION}/{name}") for name in files)
+            rows = self.spark.read.schema(schemas.CURATED).parquet(*paths)
+        return rows.withColumn("file", F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))))
+
+    def overwrite(self, rows: DataFrame, live_files: DataFrame | None = None) -> None:
+        """Replace the whole table with rows that include those of the raw ``live_files``.
+
+        Nothing is shuffled: with three statuses, that would feed three tasks.
+        """
+        storage = Storage(self.spark)
+        with storage.writing(self.path):
+            parquet.replace_table(_as_stored(rows), self.path, ["status"])
+            if live_files is not None:
+                self._ledger.record(live_files, version=0)
+                parquet.write_receipt(storage, self.path, f"{FILES_TOKEN}0")
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table. Nothing is shuffled: with three statuses, that would feed three tasks."""
-        replace_table(rows.select(schemas.CURATED_COLUMNS), self.path, ["status"])
+    def append(self, rows: DataFrame, token: str, replacing_live_files: Sequence[str] = ()) -> None:
+        """Add rows once per token, perhaps in place of some files of the live partition."""
+        self._require_finished()
+        replaced = [f"{LIVE_PARTITION}/{name}" for name in replacing_live_files]
+        parquet.append_once(_as_stored(rows), self.path, token, partition_by=["status"], supersedes=replaced)
 
-    def append(self, rows: DataFrame, token: str) -> None:
-        """Add rows once per token."""
-        append_once(rows.select(schemas.CURATED_COLUMNS), self.path, token, partition_by=["status"])
+    def append_files(self, live_files: DataFrame, rows_of: Callable[[set[str]], DataFrame]) -> set[str]:
+        """Add the ``rows_of`` those raw ``live_files`` that the table doesn't hold yet, and return their names."""
+        self._require_finished()
+        storage = Storage(self.spark)
+        storage.make_folder(self.path)
+        parquet.finish_appends(self.spark, self.path, FILES_TOKEN)
+        version = self._ledger.next_version()
+        if version and not parquet.has_receipt(storage, self.path, f"{FILES_TOKEN}{version - 1}"):
+            # The last run stopped between the ledger and the rows, so its entry doesn't count.
+            version -= 1
+        if new_files := self._ledger.unseen(live_files, before=version):
+            self._ledger.record(file_table(self.spark, new_files), version)
+            self.append(rows_of(new_files), f"{FILES_TOKEN}{version}")
+        return new_files

@@ -1,5 +1,6 @@
 """Upserts by key on plain Parquet, at a cost that follows the change and not the table."""
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,16 +10,16 @@ from pyspark.sql import functions as F
 from docklake.operators.frames import small_table
 from docklake.schemas import column_names
 from docklake.sinks.parquet import replace_table
-from docklake.storage import Storage, parent_folder
+from docklake.storage import Storage
 
-COMPLETE = "_COMPLETE"
+COMPLETE = "_complete"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key and a single writer.
 
-    Each upsert writes its changes to a folder of its own, named by a rising version number. Every
+    Each upsert writes its changes to a folder of its own, named by its version, which counts from 0. Every
     ``snapshot_every`` versions the whole table is written instead, and readers lay only the changes since
     then over that snapshot. Writing a version again replaces it, which makes retries harmless.
     """
@@ -31,20 +32,24 @@ class KeyedTable:
 
     def next_version(self) -> int:
         """The version after the last one that was written completely; 0 for a table that doesn't exist."""
-        return max(self._folders(), default=-1) + 1
+        storage = Storage(self.spark)
+
+        def is_missing(version: int) -> bool:
+            return not storage.exists(f"{self.path}/{COMPLETE}/{version:012d}")
+
+        # Versions have no gaps, so a few probes find the end without a listing.
+        beyond = 1
+        while not is_missing(beyond - 1):
+            beyond *= 2
+        return bisect_left(range(beyond - 1), True, lo=beyond // 2, key=is_missing)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood ``before`` a version."""
-        newest_first = []
-        for version, folder in sorted(self._folders().items(), reverse=True):
-            if before is None or version < before:
-                newest_first.append(f"{self.path}/{folder}")
-                if folder.endswith("snapshot"):
-                    break
-        if not newest_first:
+        latest = (self.next_version() if before is None else before) - 1
+        if latest < 0:
             return small_table(self.spark, [], self.schema)
         reader = self.spark.read.schema(f"{self.schema}, _removed boolean, _version bigint")
-        *changes, snapshot = newest_first
+        snapshot, *changes = map(self._folder, range(latest - latest % self.snapshot_every, latest + 1))
         rows = reader.parquet(snapshot)
         if changes:
             rows = self._apply(self._latest_per_key(reader.parquet(*changes)), to=rows)
@@ -53,23 +58,20 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, version: int, remove: DataFrame | None = None) -> None:
         """Insert or replace ``rows`` and drop the keys in ``remove``. No key may be null or occur twice."""
         latest = self.next_version() - 1
-        if version < latest:
+        if version not in (latest, latest + 1):
             raise ValueError(f"{self.path} is at version {latest}; it can't take version {version}.")
         changes = rows.select(column_names(self.schema)).withColumn("_removed", F.lit(False))
         if remove is not None:
             removals = remove.select(*self.keys).withColumn("_removed", F.lit(True))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        kind = "changes" if version % self.snapshot_every else "snapshot"
-        if kind == "snapshot" and version > 0:
+        if version > 0 and version % self.snapshot_every == 0:
             earlier = self.read(before=version).withColumn("_removed", F.lit(False))
             changes = self._apply(changes, to=earlier).where(~F.col("_removed"))
-        folder = f"{self.path}/{version:012d}-{kind}"
-        replace_table(changes.withColumn("_version", F.lit(version).cast("bigint")), folder)
-        Storage(self.spark).write_text(f"{folder}/{COMPLETE}")
+        replace_table(changes.withColumn("_version", F.lit(version).cast("bigint")), self._folder(version))
+        Storage(self.spark).write_text(f"{self.path}/{COMPLETE}/{version:012d}")
 
-    def _folders(self) -> dict[int, str]:
-        complete = map(parent_folder, Storage(self.spark).find(self.path, f"*/{COMPLETE}"))
-        return {int(folder.partition("-")[0]): folder for folder in complete}
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/{version:012d}-{'changes' if version % self.snapshot_every else 'snapshot'}"
 
     def _apply(self, changes: DataFrame, to: DataFrame) -> DataFrame:
         return to.join(changes, list(self.keys), "anti").unionByName(changes)

@@ -1,6 +1,7 @@
 """ZSTD Parquet writers for tables that are replaced, landed once or added to."""
 
 import json
+import uuid
 from collections.abc import Sequence
 from contextlib import suppress
 
@@ -37,12 +38,42 @@ def _read_back(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)
 
 
+def publish_folder(storage: Storage, staged: str, target: str) -> None:
+    """Move a folder to a path that has nothing complete. What an interrupted move left there is set aside."""
+    if storage.is_complete(target):
+        raise FileExistsError(target)
+    with storage.writing(target):
+        if storage.exists(target):
+            storage.move(target, f"{parent_folder(target)}/{SUPERSEDED}/{uuid.uuid4().hex}/{base_name(target)}")
+        storage.move(staged, target)
+
+
 def create_table(frame: DataFrame, path: str) -> None:
-    """Write a new table that appears at its path only when it is complete."""
+    """Write a new table, which counts as complete only when all of it is at its path."""
     storage = Storage(frame.sparkSession)
     with storage.staging_folder(parent_folder(path)) as staging:
         zstd_writer(frame).parquet(staging)
-        storage.move(staging, path)
+        publish_folder(storage, staging, path)
+
+
+def write_once(frame: DataFrame, folder: str, max_rows_per_file: int = 0) -> None:
+    """Write a batch as one folder, unless it is there. However many files it has, one marker decides on all."""
+    storage = Storage(frame.sparkSession)
+    if not storage.is_complete(folder):
+        # Behind the marker, tasks may put their own files in place, and needn't leave that to a single process.
+        writer = zstd_writer(frame).option("mapreduce.fileoutputcommitter.algorithm.version", 2)
+        with storage.writing(folder):
+            writer.option("maxRecordsPerFile", max_rows_per_file).mode("overwrite").parquet(folder)
+
+
+def has_receipt(storage: Storage, table: str, token: str) -> bool:
+    """Whether the append with this token is done."""
+    return storage.exists(f"{table}/{RECEIPTS}/{token}/{MANIFEST}")
+
+
+def write_receipt(storage: Storage, table: str, token: str) -> None:
+    """Count an append as done, because its rows came into the table in another way."""
+    storage.write_text(f"{table}/{RECEIPTS}/{token}/{MANIFEST}")
 
 
 def append_once(
@@ -51,7 +82,6 @@ def append_once(
     token: str,
     *,
     partition_by: Sequence[str] = (),
-    max_rows_per_file: int = 0,
     supersedes: Sequence[str] = (),
 ) -> None:
     """Add rows to a table exactly once per ``token``, however often the call is interrupted and repeated.
@@ -64,12 +94,12 @@ def append_once(
     in the table's ``_superseded`` folder, which readers ignore.
     """
     storage = Storage(frame.sparkSession)
-    if storage.exists(f"{table}/{RECEIPTS}/{token}/{MANIFEST}"):
+    if has_receipt(storage, table, token):
         return
     pending = f"{table}/{PENDING}/{token}"
     if not storage.exists(f"{pending}/{MANIFEST}"):
         writer = zstd_writer(frame).mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.option("maxRecordsPerFile", max_rows_per_file).partitionBy(*partition_by).parquet(pending)
+        writer.partitionBy(*partition_by).parquet(pending)
         parts = storage.find(pending, "*/" * len(partition_by) + "part-*")
         storage.write_text(f"{pending}/_draft", json.dumps({"add": parts, "supersede": list(supersedes)}))
         storage.move(f"{pending}/_draft", f"{pending}/{MANIFEST}")

@@ -1,8 +1,12 @@
 """Daily archives: gzip text files in which each line is one poll, a JSON array of station records."""
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Callable, Mapping
 from datetime import date
+from typing import TypeVar
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +14,15 @@ from docklake.functions import utc
 from docklake.functions.text import is_blank
 from docklake.operators.frames import union_all
 from docklake.operators.strict_json import with_json_records
-from docklake.storage import literal_path
+from docklake.storage import Storage, literal_path
+
+log = logging.getLogger(__name__)
+
+Outcome = TypeVar("Outcome")
 
 ARCHIVE_PATTERN = "*.gz"
+# Days that share one Spark job, so that a stop or a damaged file costs little.
+DAYS_PER_JOB = 32
 
 RECORD_FIELDS = (
     "status string, contract_name string, download_date bigint, bike_stands bigint, "
@@ -20,6 +30,33 @@ RECORD_FIELDS = (
 )
 
 
+def days_with_archives(spark: SparkSession, folders: Mapping[date, str]) -> dict[date, str]:
+    """The days whose folders hold any archive."""
+    storage = Storage(spark)
+    return {day: folder for day, folder in sorted(folders.items()) if storage.find(folder, ARCHIVE_PATTERN)}
+
+
+def work_through_days(
+    folders: Mapping[date, str], job: Callable[[Mapping[date, str]], dict[date, Outcome]], if_unreadable: Outcome
+) -> dict[date, Outcome]:
+    """Run a job on a few days at a time. A damaged file fails a whole job, so then each half is tried on its own."""
+    days, outcomes = list(folders), {}
+    waiting = [days[start : start + DAYS_PER_JOB] for start in range(0, len(days), DAYS_PER_JOB)]
+    while waiting:
+        group = waiting.pop(0)
+        try:
+            outcomes |= job({day: folders[day] for day in group})
+        except (Py4JJavaError, PySparkException) as error:
+            if "FAILED_READ_FILE" not in str(error):
+                raise
+            if len(group) > 1:
+                waiting[:0] = group[: len(group) // 2], group[len(group) // 2 :]
+            else:
+                log.warning("An archive in %s can't be read.", folders[group[0]])
+                outcomes[group[0]] = if_unreadable
+    return outcomes
+
+
 def read_archive_lines(spark: SparkSession, folders: Mapping[date, str]) -> DataFrame:
     """The ``line_text`` of every archive in each day's folder, with its ``archive_date``.
 
@@ -53,3 +90,13 @@ def history_columns(record: Column) -> list[Column]:
         record["available_bike_stands"].alias("available_bike_stands"),
         record["available_bikes"].alias("available_bikes"),
     ]
+
+
+def history_rows(lines: DataFrame) -> DataFrame:
+    """Each record of the lines as raw history, with its ``archive_date`` and the ``content`` 'records'.
+
+    A line without records leaves one row of nulls, whose ``content`` is the kind of the line.
+    """
+    content = F.when(F.col("record").isNotNull(), "records").otherwise(F.col("line_kind"))
+    records = decode_lines(lines).withColumn("record", F.explode_outer("records"))
+    return records.select("archive_date", content.alias("content"), *history_columns(F.col("record")))

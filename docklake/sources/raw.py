@@ -3,11 +3,15 @@
 import re
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docklake.operators.frames import small_table, union_all
+from docklake.operators.lookup import lookup_join
+from docklake.sinks.compact import CompactTable
+from docklake.sinks.ledger import file_table
 from docklake.storage import Storage, literal_path
 
 # The raw files that jobs read. Temporary files and stray copies have other names.
@@ -15,6 +19,8 @@ HISTORY_PATTERN = "history_*.parquet"
 LIVE_PATTERN = "live_*.parquet"
 
 PART_PATTERN = "part-*"
+# A short list of names lets Parquet skip row groups. A longer one is joined, to keep it out of the plan.
+MAX_NAMES_IN_FILTER = 1000
 
 
 def name_matches(pattern: str) -> Column:
@@ -34,7 +40,10 @@ class RawFeed:
     """The raw files of one feed. A raw file is a Parquet file or, when Spark wrote it, a folder of parts.
 
     ``packed`` may name a table that holds the rows of further raw files along with their ``file_name``,
-    as taken over from an earlier lake. It is read in place and never changed.
+    as taken over from an earlier lake. It is read in place and never changed. The rows of the files that
+    ``compact`` has taken in are read from there, whether or not those files still exist.
+
+    An instance looks at the storage once, so all its answers agree even while more files land.
     """
 
     spark: SparkSession
@@ -42,48 +51,71 @@ class RawFeed:
     schema: str
     pattern: str
     packed: str | None = None
+    compact: CompactTable | None = None
+
+    @cached_property
+    def _compact_runs(self) -> int:
+        return self.compact.ledger.next_version() if self.compact else 0
+
+    @cached_property
+    def _listing(self) -> list[str]:
+        return Storage(self.spark).find_complete(self.folder, self.pattern)
 
-    def file_names(self) -> set[str]:
-        """The names of the raw files that match the pattern."""
-        names = set(Storage(self.spark).find(self.folder, self.pattern))
-        if self.packed:
-            names.update(row.file_name for row in self._read_packed().select("file_name").distinct().collect())
-        return names
+    def files(self) -> DataFrame:
+        """The ``file_name`` of every complete raw file that matches the pattern, wherever its rows are now."""
+        names = [file_table(self.spark, self._listing), self._compacted_files()]
+        return union_all([*names, self._read_packed().select("file_name")]).distinct()
 
-    def size(self) -> int:
-        """About how many bytes the feed takes in storage."""
-        storage = Storage(self.spark)
-        return sum(storage.size(path) for path in (self.folder, self.packed) if path and storage.exists(path))
+    def retired_paths(self) -> DataFrame:
+        """The ``path`` of each file in the folder that is no longer read, since the compact table has its rows."""
+        retired = file_table(self.spark, self._listing).join(self._compacted_files(), "file_name", "semi")
+        return retired.select(F.concat(F.lit(f"{self.folder}/"), "file_name").alias("path"))
 
     def read(self, only: Collection[str] | None = None) -> DataFrame:
-        """The rows of the matching files, or ``only`` some of them, each with its ``file_name``.
+        """The rows of all ``files``, or ``only`` some of them, each with its ``file_name``.
 
-        Other files are never opened, so a half-written temporary file does no harm.
+        Other files are never opened, so a half-written one does no harm.
         """
-        storage = Storage(self.spark)
-        sources = [self._read_packed()] if self.packed else []
-        if storage.exists(self.folder):
-            sources.append(self._read_files([self.folder], self.pattern, _name_in_path(from_end=1)))
-        # A feed of single files may have millions, so names are fetched only from a feed that has folders.
-        if storage.has_match(self.folder, f"{self.pattern}/{PART_PATTERN}"):
-            entries = [f"{self.folder}/{name}" for name in storage.find(self.folder, self.pattern)]
-            sources.append(self._read_files(entries, PART_PATTERN, _name_in_path(from_end=2)))
-        rows = union_all(sources or [small_table(self.spark, [], self._schema_with_name)])
-        return rows if only is None else rows.where(F.col("file_name").isin(list(only)))
-
-    def stream(self) -> DataFrame:
-        """The rows of matching single files in the folder, as they appear there."""
-        Storage(self.spark).make_folder(self.folder)
-        reader = self.spark.readStream.schema(self.schema).option("pathGlobFilter", self.pattern)
-        return reader.parquet(self.folder)
-
-    @property
-    def _schema_with_name(self) -> str:
-        return f"{self.schema}, file_name string"
-
-    def _read_files(self, folders: list[str], pattern: str, file_name: Column) -> DataFrame:
-        reader = self.spark.read.schema(self.schema).option("pathGlobFilter", pattern)
-        return reader.parquet(*map(literal_path, folders)).withColumn("file_name", file_name)
+        return self.read_uncompacted(only).unionByName(self.read_compacted(only))
+
+    def read_compacted(self, only: Collection[str] | None = None) -> DataFrame:
+        """The part of ``read`` that comes from the compact table."""
+        if not self._compact_runs:
+            return self._no_rows()
+        return self._of_files(self.compact.read(self._compact_runs).drop("event_date"), only)
+
+    def read_uncompacted(self, only: Collection[str] | None = None) -> DataFrame:
+        """The rest of ``read``."""
+        names = set(self._listing) if only is None else set(self._listing).intersection(only)
+        packed = self._of_files(self._read_packed(), only)
+        if self._compact_runs:
+            names = self.compact.ledger.unseen(file_table(self.spark, names), before=self._compact_runs)
+            packed = lookup_join(packed, self._compacted_files(), ["file_name"], "anti") if self.packed else packed
+        return self._read_entries(names).unionByName(packed)
+
+    def _compacted_files(self) -> DataFrame:
+        return self.compact.ledger.read(self._compact_runs) if self.compact else file_table(self.spark, [])
+
+    def _of_files(self, rows: DataFrame, names: Collection[str] | None) -> DataFrame:
+        if names is None:
+            return rows
+        if len(names) <= MAX_NAMES_IN_FILTER:
+            return rows.where(F.col("file_name").isin(list(names)))
+        return lookup_join(rows, file_table(self.spark, names), ["file_name"], "semi")
+
+    def _no_rows(self) -> DataFrame:
+        return small_table(self.spark, [], f"{self.schema}, file_name string")
+
+    def _read_entries(self, names: Collection[str]) -> DataFrame:
+        if not names:
+            return self._no_rows()
+        reader = self.spark.read.schema(self.schema).option("pathGlobFilter", f"{{{self.pattern},{PART_PATTERN}}}")
+        rows = reader.parquet(*(literal_path(f"{self.folder}/{name}") for name in sorted(names)))
+        raw_file = F.when(name_matches(PART_PATTERN), _name_in_path(from_end=2)).otherwise(F.col("file_name"))
+        return rows.withColumn("file_name", _name_in_path(from_end=1)).withColumn("file_name", raw_file)
 
     def _read_packed(self) -> DataFrame:
-        return self.spark.read.schema(self._schema_with_name).parquet(self.packed).where(name_matches(self.pattern))
+        if not self.packed:
+            return self._no_rows()
+        reader = self.spark.read.schema(f"{self.schema}, file_name string")
+        return reader.parquet(self.packed).where(name_matches(self.pattern))

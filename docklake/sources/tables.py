@@ -7,6 +7,9 @@ from docklake.session import configure
 from docklake.status import OPEN, with_status
 from docklake.storage import literal_path
 
+BATCH_BYTES_SETTING = "spark.docklake.stream.batchBytes"
+DEFAULT_BATCH_BYTES = 4 << 30
+
 TABLE_SCHEMAS = {
     "station_export": schemas.STATION_EXPORT,
     "archive_days": schemas.ARCHIVE_DAYS,
@@ -40,8 +43,18 @@ def read_open_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_status(read_observations(spark, data_dir), OPEN)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table as a stream, from its first file on."""
+def stream_files(spark: SparkSession, path: str, schema: str, *, in_order: bool = False) -> DataFrame:
+    """Parquet files as a stream, from the first on, in batches of ``spark.docklake.stream.batchBytes``.
+
+    Files have no order among themselves. A job that needs rows ``in_order`` therefore gets all that have
+    arrived in one batch, which it can sort.
+    """
+    limit = {} if in_order else {"maxBytesPerTrigger": spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))}
+    return configure(spark).readStream.schema(schema).options(**limit).parquet(path)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, *, in_order: bool = False) -> DataFrame:
+    """Read a table as a stream; see ``stream_files``."""
     # The file source insists on a folder unless it is given a pattern; this one matches only the table.
     pattern = table_path(literal_path(str(data_dir)), f"{{{name}}}")
-    return configure(spark).readStream.schema(TABLE_SCHEMAS[name]).parquet(pattern)
+    return stream_files(spark, pattern, TABLE_SCHEMAS[name], in_order=in_order)

@@ -8,6 +8,7 @@ from contextlib import closing, contextmanager
 from pyspark.sql import SparkSession
 
 COPY_BUFFER_BYTES = 1 << 20
+UNFINISHED = ".unfinished"
 
 
 def base_name(path: str) -> str:
@@ -25,11 +26,15 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def _marker_of(path: str) -> str:
+    return f"{parent_folder(path)}/.{base_name(path)}{UNFINISHED}"
+
+
 class Storage:
     """The Hadoop file systems of a session. Handles names and bytes only; rows go through Spark."""
 
     def __init__(self, spark: SparkSession):
-        self._jvm = spark._jvm
+        self._jvm, self._gateway = spark._jvm, spark.sparkContext._gateway
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
 
@@ -37,27 +42,51 @@ class Storage:
         location = self._path(path)
         return location.getFileSystem(self._settings), location
 
+    def _remove(self, own_path: str) -> None:
+        system, location = self._open(own_path)
+        system.delete(location, True)
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at the path."""
         system, location = self._open(path)
         return system.exists(location)
 
-    def size(self, path: str) -> int:
-        """The bytes in a file, or in everything below a folder."""
-        system, location = self._open(path)
-        return system.getContentSummary(location).getLength()
-
     def find(self, folder: str, pattern: str) -> list[str]:
         """The entries below a folder that match a wildcard pattern, sorted and relative to the folder."""
         system, location = self._open(f"{literal_path(folder)}/{pattern}")
-        depth = pattern.count("/") + 1
-        matches = (status.getPath().toString() for status in system.globStatus(location) or ())
-        return sorted("/".join(match.split("/")[-depth:]) for match in matches)
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.globStatus(location))
+        if not paths:
+            return []
+        # One long string crosses from the JVM far faster than a call per entry.
+        entries = self._gateway.new_array(self._jvm.java.lang.Object, len(paths))
+        self._jvm.java.lang.System.arraycopy(paths, 0, entries, 0, len(paths))
+        matches = getattr(self._jvm, "org.apache.commons.lang3.StringUtils").joinWith("\0", entries).split("\0")
+        return sorted("/".join(match.split("/")[-pattern.count("/") - 1 :]) for match in matches)
 
-    def has_match(self, folder: str, pattern: str) -> bool:
-        """Whether ``find`` would return anything, without fetching the names."""
-        system, location = self._open(f"{literal_path(folder)}/{pattern}")
-        return bool(system.globStatus(location))
+    @contextmanager
+    def writing(self, path: str) -> Iterator[None]:
+        """Mark a path as unfinished until a block has ended without an error.
+
+        Object stores write and rename a folder file by file, so its existence doesn't show that it is whole.
+        Marking what is unfinished, rather than what is finished, also admits folders from other tools.
+        """
+        self.write_text(_marker_of(path))
+        yield
+        self._remove(_marker_of(path))
+
+    def is_unfinished(self, path: str) -> bool:
+        """Whether ``writing`` was begun at a path and hasn't ended."""
+        return self.exists(_marker_of(path))
+
+    def is_complete(self, path: str) -> bool:
+        """Whether a path exists and isn't unfinished."""
+        return self.exists(path) and not self.is_unfinished(path)
+
+    def find_complete(self, folder: str, pattern: str) -> list[str]:
+        """The complete entries of a folder that match a wildcard pattern."""
+        entries = self.find(folder, pattern)
+        unfinished = {marker[1:].removesuffix(UNFINISHED) for marker in self.find(folder, f".{pattern}{UNFINISHED}")}
+        return [entry for entry in entries if entry not in unfinished]
 
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, unless it exists."""
@@ -93,18 +122,32 @@ class Storage:
             return java_io.BufferedReader(java_io.InputStreamReader(stream, "UTF-8")).readLine()
 
     def concatenate(self, pieces: Iterable[tuple[str, int]], target: str) -> None:
-        """Create or replace a file from (path, bytes to skip) pieces, through a fixed-size buffer."""
+        """Create or replace a file from (path, bytes to skip) pieces, through a fixed-size buffer.
+
+        The file is written beside its target and then renamed, so a stop leaves the earlier one whole.
+        """
         copy_bytes = getattr(self._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
-        target_system, destination = self._open(target)
-        if target_system.getUri().getScheme() == "file":
-            # Hadoop would otherwise leave a checksum file beside the one that was asked for.
-            target_system = target_system.getRawFileSystem()
-        with closing(target_system.create(destination, True)) as output:
-            for path, skip in pieces:
-                system, location = self._open(path)
-                with closing(system.open(location)) as piece:
-                    piece.skipNBytes(skip)
-                    copy_bytes(piece, output, COPY_BUFFER_BYTES)
+        with self.staging_folder(parent_folder(target)) as staging:
+            target_system, draft = self._open(f"{staging}/draft")
+            if target_system.getUri().getScheme() == "file":
+                # Hadoop would otherwise leave a checksum file beside the one that was asked for.
+                target_system = target_system.getRawFileSystem()
+            with closing(target_system.create(draft, True)) as output:
+                for path, skip in pieces:
+                    system, location = self._open(path)
+                    with closing(system.open(location)) as piece:
+                        piece.skipNBytes(skip)
+                        copy_bytes(piece, output, COPY_BUFFER_BYTES)
+            self.replace_file(f"{staging}/draft", target)
+
+    def replace_file(self, source: str, target: str) -> None:
+        """Rename a file to a path at which there may be one already."""
+        system, destination = self._open(target)
+        rename_option = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = self._gateway.new_array(rename_option, 1)
+        options[0] = rename_option.OVERWRITE
+        files = getattr(self._jvm, "org.apache.hadoop.fs.FileContext").getFileContext(system.getUri(), self._settings)
+        files.rename(self._path(source), destination, options)
 
     @contextmanager
     def staging_folder(self, parent: str) -> Iterator[str]:
@@ -113,8 +156,7 @@ class Storage:
         try:
             yield folder
         finally:
-            system, location = self._open(folder)
-            system.delete(location, True)
+            self._remove(folder)
 
     def scratch_folder(self, parent: str) -> str:
         """Create a new, empty folder that is removed when the application ends."""

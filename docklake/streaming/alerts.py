@@ -28,6 +28,7 @@ class ShortageAlerts(UpsertedTable):
     """
 
     name = "shortage_alerts"
+    in_order = True
     keys = ("station_id", "raised_at")
     schema = "station_id bigint, raised_at timestamp, cleared_at timestamp, event_count bigint"
 

@@ -1,14 +1,18 @@
 """The consumer, which lands the event topic in the raw zone, and the jobs that clean events as they come."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from docklake import schemas
 from docklake.cleaning.feeds import LIVE
 from docklake.lake import Lake
-from docklake.sinks.parquet import append_once
+from docklake.plans.curation import append_live_files
+from docklake.sinks.parquet import append_once, write_once
 from docklake.sources.messages import dead_letters, live_rows, with_payload
+from docklake.sources.raw import LIVE_PATTERN
 from docklake.storage import Storage
-from docklake.streaming.job import DEFAULT_INTERVAL_SECONDS, Batch, StreamJob, cached
+from docklake.streaming.job import DEFAULT_INTERVAL_SECONDS, Batch, Job, PeriodicJob, StreamJob, cached
 from docklake.streaming.producer import POLL_INTERVAL_SECONDS, publish_job
 from docklake.streaming.topics import Topic
 
@@ -25,13 +29,13 @@ def landing_job(
 ) -> StreamJob:
     """Land each message that is a JSON object as a raw live row, and quarantine the others.
 
-    Every ``flush_seconds`` all pending messages are written, in files of at most ``flush_rows`` rows. The
-    size bounds the files and not the batch, so it doesn't limit throughput.
+    Every ``flush_seconds`` all pending messages are written as one raw file, a folder of parts with at most
+    ``flush_rows`` rows each. The size bounds the parts and not the batch, so it doesn't limit throughput.
     """
 
     def write(batch: Batch) -> None:
         with cached(with_payload(batch.rows)) as decoded:
-            append_once(live_rows(decoded), lake.live.folder, f"live_{batch.token}", max_rows_per_file=flush_rows)
+            write_once(live_rows(decoded), f"{lake.live.folder}/{LIVE_PATTERN.replace('*', batch.token)}", flush_rows)
             append_once(dead_letters(decoded), lake.quarantine(DEAD_LETTERS), batch.token)
 
     return StreamJob(messages, write, lake.checkpoint("land"), flush_seconds)
@@ -49,6 +53,7 @@ def dead_letter_job(messages: DataFrame, lake: Lake) -> StreamJob:
 def cleaning_job(raw: DataFrame, stations: DataFrame, lake: Lake, drop_repeats_within: str | None = None) -> StreamJob:
     """Append a stream of raw live rows to the curated table, by the same rules as the batch job.
 
+    This is for a lake without a raw live feed; otherwise use ``live_flow``, whose rows a rebuild keeps.
     By default repeated and late rows all stay. With ``drop_repeats_within``, such as "2 hours", a station
     and time pass only once, and rows that are later than that are dropped so that the state stays small.
     """
@@ -66,11 +71,15 @@ def live_flow(
     topic: Topic,
     lake: Lake,
     poll_seconds: float = POLL_INTERVAL_SECONDS,
-    drop_repeats_within: str | None = None,
-) -> list[StreamJob]:
-    """The stages from API pages to curated rows, in order. Each has its own checkpoint and can run alone."""
+    drop_repeats: bool = False,
+) -> list[Job]:
+    """The stages from API pages to curated rows, in order. Each has its own record of progress and can run alone.
+
+    The last shares its record with the clean job, so a raw file that either has cleaned isn't cleaned again.
+    """
+    clean = partial(append_live_files, lake, stations, drop_repeats=drop_repeats)
     return [
         publish_job(pages, topic, lake, poll_seconds),
-        landing_job(topic.read(), lake),
-        cleaning_job(lake.live.stream(), stations, lake, drop_repeats_within),
+        landing_job(topic.read(in_order=False), lake),
+        PeriodicJob(lake.spark, clean, lake.checkpoint("clean_files")),
     ]

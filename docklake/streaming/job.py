@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 DEFAULT_INTERVAL_SECONDS = 10
@@ -56,8 +56,30 @@ class StreamJob:
         return writer.option("checkpointLocation", self.checkpoint)
 
 
+@dataclass(frozen=True)
+class PeriodicJob:
+    """An action that keeps its own record of what is done, run beside streams and in the same two ways."""
+
+    spark: SparkSession
+    action: Callable[[], object]
+    checkpoint: str
+    interval_seconds: float = DEFAULT_INTERVAL_SECONDS
+
+    def start(self) -> StreamingQuery:
+        """Keep running the action in the background, once per interval."""
+        ticks = self.spark.readStream.format("rate").load()
+        return StreamJob(ticks, lambda _: self.action(), self.checkpoint, self.interval_seconds).start()
+
+    def catch_up(self) -> None:
+        """Run the action once."""
+        self.action()
+
+
+Job = StreamJob | PeriodicJob
+
+
 @contextmanager
-def running(jobs: Sequence[StreamJob]) -> Iterator[list[StreamingQuery]]:
+def running(jobs: Sequence[Job]) -> Iterator[list[StreamingQuery]]:
     """Run jobs in the background for the length of a block.
 
     When the block ends without an error, each job in turn writes what is still pending, so the later

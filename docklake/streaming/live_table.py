@@ -22,6 +22,8 @@ class LiveTable(ABC):
     name: ClassVar[str]
     schema: ClassVar[str]
     output_mode: ClassVar[str] = "append"
+    # Whether the table depends on which event came first, and so needs its topic read in order.
+    in_order: ClassVar[bool] = False
 
     @property
     def path(self) -> str:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from docklake.functions import utc
 from docklake.functions.measures import nearly_empty, occupancy_rate, percent
 from docklake.operators.lookup import lookup_join
+from docklake.operators.ranges import covering_filter
 from docklake.schemas import column_names
 from docklake.session import materialize
 from docklake.sinks.parquet import append_once, read_appended
@@ -38,10 +39,10 @@ def _append_by_hour(rows: DataFrame, path: str, batch: Batch) -> None:
 
 
 def _read_hours_of(rows: DataFrame, path: str, schema: str) -> DataFrame:
-    """The part of an hourly table that lies in the same hours as ``rows``."""
-    hours = [hour for (hour,) in rows.select(utc.epoch_hour("ts_utc")).distinct().collect()]
+    """A part of an hourly table that includes all the hours of ``rows``, and usually no others."""
+    in_hours = covering_filter(rows, utc.epoch_hour("ts_utc"), F.col(HOUR_COLUMN).between)
     stored = read_appended(rows.sparkSession, path, f"{schema}, {HOUR_COLUMN} bigint")
-    return stored.where(F.col(HOUR_COLUMN).isin(hours)).drop(HOUR_COLUMN)
+    return stored.where(in_hours).drop(HOUR_COLUMN)
 
 
 class LatestState(UpsertedTable):
@@ -93,6 +94,7 @@ class FirstEvents(AppendedTable):
     """The topic without redeliveries: the first event to arrive for each station and time."""
 
     name = "first_events"
+    in_order = True
     schema = "station_id bigint, ts_utc timestamp, msg_offset bigint, bikes bigint, capacity bigint"
 
     def write(self, batch: Batch) -> None:

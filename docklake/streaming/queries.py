@@ -23,7 +23,7 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _caught_up(table: LiveTable, data_dir: str) -> DataFrame:
-    table.job(_messages(table.lake.spark, data_dir)).catch_up()
+    table.job(stream_table(table.lake.spark, data_dir, "status_messages", in_order=table.in_order)).catch_up()
     return table.read()
 
 

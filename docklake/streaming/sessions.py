@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docklake.functions import utc
+from docklake.operators.lookup import lookup_join
 from docklake.streaming.job import Batch, cached
 from docklake.streaming.live_table import UpsertedTable
 
@@ -26,17 +27,27 @@ class ReportingSessions(UpsertedTable):
     schema = "station_id bigint, started_at timestamp, last_seen_at timestamp, event_count bigint"
 
     def write(self, batch: Batch) -> None:
-        """Merge the batch into the sessions of its stations, and remove those that another has absorbed."""
+        """Write the sessions that the batch adds to, and remove those that another has absorbed."""
         # Events in one block of the longest pause share a session, so a busy station shrinks to few rows.
         blocks = batch.rows.groupBy("station_id", utc.floor_to("ts_utc", MAX_PAUSE_SECONDS).alias("block"))
         with cached(blocks.agg(*_span("ts_utc", "ts_utc", F.count("*")))) as arrived:
-            stored = self.table.read(before=batch.number).join(arrived.select("station_id").distinct(), "station_id")
+            stored = _within_reach(self.table.read(before=batch.number), arrived)
             with cached(_with_session_start(arrived.unionByName(stored, allowMissingColumns=True))) as spans:
                 sessions = spans.groupBy("station_id", "session_start").agg(
-                    *_span("started_at", "last_seen_at", F.sum("event_count"))
+                    *_span("started_at", "last_seen_at", F.sum("event_count")), F.count("block").alias("new_blocks")
                 )
                 absorbed = spans.where(F.col("block").isNull() & (F.col("started_at") > F.col("session_start")))
-                self.table.upsert(sessions, batch.number, remove=absorbed)
+                self.table.upsert(sessions.where("new_blocks > 0"), batch.number, remove=absorbed)
+
+
+def _within_reach(sessions: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The sessions that lie no more than a pause from the time that their station's new events span."""
+    reach = arrived.groupBy("station_id").agg(
+        utc.plus_seconds(F.min("started_at"), -MAX_PAUSE_SECONDS).alias("earliest"),
+        utc.plus_seconds(F.max("last_seen_at"), MAX_PAUSE_SECONDS).alias("latest"),
+    )
+    is_near = (F.col("last_seen_at") >= F.col("earliest")) & (F.col("started_at") <= F.col("latest"))
+    return lookup_join(sessions, reach, ["station_id"]).where(is_near).select(sessions.columns)
 
 
 def _with_session_start(spans: DataFrame) -> DataFrame:

@@ -8,28 +8,30 @@ from pyspark.sql import functions as F
 
 from docklake import schemas
 from docklake.sinks.parquet import append_once
+from docklake.sources.tables import stream_files
 from docklake.storage import Storage
 from docklake.streaming.job import Batch
 
 KAFKA_SCHEME = "kafka://"
 # A longer backlog is worked off in several batches, so that a stop loses little work.
 KAFKA_BATCH_MESSAGES = 100_000_000
+KAFKA_OFFSET_BITS = 47
 
 
 class Topic(Protocol):
     """A log of keyed messages, in which the offsets of one key rise in order of arrival."""
 
-    def read(self) -> DataFrame:
-        """All messages as a stream, from the earliest on."""
+    def read(self, *, in_order: bool = True) -> DataFrame:
+        """All messages as a stream. ``in_order``, no batch has an earlier offset of a key than a batch before it."""
 
     def publish(self, messages: DataFrame, batch: Batch) -> None:
         """Add the ``msg_key`` and ``msg_value`` rows that were made from a batch."""
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Rows of Spark's Kafka source as messages."""
+    """Rows of Spark's Kafka source as messages. Each partition has a range of offsets, so an offset names one."""
     return records.select(
-        F.col("offset").alias("msg_offset"),
+        (F.shiftleft(F.col("partition").cast("bigint"), KAFKA_OFFSET_BITS) + F.col("offset")).alias("msg_offset"),
         F.col("timestamp").alias("received_at"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("msg_value"),
@@ -49,7 +51,7 @@ class KafkaTopic:
     servers: str
     name: str
 
-    def read(self) -> DataFrame:
+    def read(self, *, in_order: bool = True) -> DataFrame:
         """All messages as a stream, from the earliest on."""
         options = {
             "kafka.bootstrap.servers": self.servers,
@@ -78,10 +80,10 @@ class FolderTopic:
     _TASK_BITS = 10
     _ROW_BITS = 33
 
-    def read(self) -> DataFrame:
+    def read(self, *, in_order: bool = True) -> DataFrame:
         """All messages as a stream, from the earliest on."""
         Storage(self.spark).make_folder(self.path)
-        return self.spark.readStream.schema(schemas.MESSAGES).parquet(self.path)
+        return stream_files(self.spark, self.path, schemas.MESSAGES, in_order=in_order)
 
     def publish(self, messages: DataFrame, batch: Batch) -> None:
         """Add messages in their order, exactly once."""

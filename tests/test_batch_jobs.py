@@ -12,6 +12,7 @@ from docklake.operators.frames import small_table
 from docklake.plans import batch, ingestion, reporting
 from docklake.plans.curation import build_curated
 from docklake.plans.ingestion import Landing
+from docklake.plans.verification import verify_days
 from docklake.status import with_status
 from docklake.storage import Storage
 from tests.builders import (
@@ -94,6 +95,46 @@ def test_ingestion_after_a_stop_lands_only_what_is_missing(lake, sources):
     assert lake.history.read().count() == 3
 
 
+@pytest.mark.parametrize("target", ["stations", "history_2024-09-01.parquet"])
+def test_a_half_moved_folder_does_not_count_as_landed(lake, sources, monkeypatch, target):
+    """An object store renames a folder file by file."""
+    move = Storage.move
+
+    def stop_halfway(storage, source, destination):
+        if destination.endswith(target):
+            write_parquet(f"{destination}/part-0.parquet", [history_row()], schemas.RAW_HISTORY)
+            raise OSError("simulated crash")
+        move(storage, source, destination)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Storage, "move", stop_halfway)
+        ingestion.ingest(lake, sources)
+    assert lake.history.read().isEmpty()
+    ingestion.ingest(lake, sources)
+    assert (lake.read_stations().count(), lake.history.read().count()) == (3, 3)
+
+
+def test_verification_pairs_rows_off_and_changes_nothing(lake, tmp_path):
+    archives = {day(n): write_archive(tmp_path / str(n), [archive_record(status=None)] * 2) for n in (1, 2, 3, 4)}
+    ingestion.backfill(lake, archives)
+    # The archives are altered and damaged after landing, for the test.
+    write_archive(tmp_path / "2", [archive_record(status=None), archive_record(), archive_record()])
+    write_archive(tmp_path / "3", "<html>")
+    Path(archives[day(4)], "other.gz").write_bytes(gzip.compress(b"[]\n" * 9000)[:40])
+    archives |= {day(5): write_archive(tmp_path / "5", [archive_record()]), day(6): str(tmp_path / "nowhere")}
+    before = files_below(lake.root)
+    expected = [
+        (day(1), "complete", 2, 2, 0, 0),
+        (day(2), "differs", 3, 2, 2, 1),
+        (day(3), "bad_archive", None, 2, None, None),
+        (day(4), "bad_archive", None, 2, None, None),
+        (day(5), "differs", 1, 0, 1, 0),
+        (day(6), "no_archive", None, 0, None, None),
+    ]
+    assert_same_rows(verify_days(lake, archives), expected)
+    assert files_below(lake.root) == before
+
+
 def test_cleaning_reads_only_properly_named_files_and_replaces_the_table(lake, stations):
     for name in ("history_a +%20b.parquet", "history.parquet", "History_1.parquet"):
         write_parquet(f"{lake.history.folder}/{name}", [history_row()] * 2, schemas.RAW_HISTORY)

@@ -1,5 +1,6 @@
 """The command line, as a team would use it from a first ingestion to the live tables."""
 
+import json
 from datetime import date
 from pathlib import Path
 
@@ -63,6 +64,13 @@ def test_every_batch_stage_runs_alone(run, lake, sources, archives, tmp_path):
     run("export", "--names", "count_stations", "--to", tmp_path / "out")
     assert (tmp_path / "out" / "count_stations.csv").read_text() == "nb_stations\n1\n"
 
+    run("verify", *archives, "--output", tmp_path / "verified")
+    assert lake.spark.read.parquet(f"{tmp_path}/verified").first().verdict == "complete"
+    for _ in range(2):
+        run("documents")
+    (line,) = (line for part in Path(lake.documents).glob("*.json") for line in part.read_text().splitlines())
+    assert json.loads(line)["hours"] == [{"hour": 23, "observations": 1, "occupancy_rate": 25.0}]
+
     run("curate-bulk")
     assert lake.curated_bulk.read_partition().count() == 1
     run("totals")
@@ -71,11 +79,11 @@ def test_every_batch_stage_runs_alone(run, lake, sources, archives, tmp_path):
     assert len(list(Path(lake.exports).glob("*.csv"))) == 7
 
 
-def test_every_live_stage_runs_alone(spark, run, lake, sources, pages):
+def test_every_live_stage_runs_alone(run, lake, sources, pages):
     run("ingest", *sources)
-    run("clean")
     run("publish", *pages)
     run("consume", "--once")
+    run("clean")
     run("live", *pages)
     run("monitor", "latest_state", "--once")
     assert LatestState(lake).read().first().available_stands == 15
@@ -83,13 +91,15 @@ def test_every_live_stage_runs_alone(spark, run, lake, sources, pages):
 
     run("merge")
     assert_same_rows(lake.curated.read().select("status"), [("OPEN",), ("CLOSED",), (None,)])
+    run("expire", "--cutoff", "2024-04-01")
+    assert lake.compact_live.read().isEmpty()
     run("compact")
-    assert spark.read.parquet(lake.compact_live).count() == 3
+    assert lake.compact_live.read().count() == 3
 
 
 def test_the_directory_rescues_the_rows_of_an_unlisted_station(spark, run, lake, sources, pages):
     run("ingest", *sources)
-    run("live", *pages, "--drop-repeats-within", "1 hour")
+    run("live", *pages, "--drop-repeats")
     assert_same_rows(lake.curated.read().select("station_id"), [(1,)])
     run("quarantine")
     rejects = spark.read.parquet(lake.quarantine("live_rows"))

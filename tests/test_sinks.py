@@ -12,7 +12,14 @@ from docklake.operators.frames import small_table
 from docklake.session import materialize, shared_folder
 from docklake.sinks import csv
 from docklake.sinks.keyed import KeyedTable
-from docklake.sinks.parquet import append_once, create_table, read_appended, replace_partitions, replace_table
+from docklake.sinks.parquet import (
+    append_once,
+    create_table,
+    read_appended,
+    replace_partitions,
+    replace_table,
+    write_once,
+)
 from docklake.storage import Storage
 from tests.builders import observation, observations, session_settings
 from tests.comparison import assert_same_rows, plan_of
@@ -39,15 +46,17 @@ def test_an_interrupted_append_is_completed_by_repeating_it(spark, tmp_path, fai
 
 def test_rows_that_a_failed_task_had_written_are_not_kept(spark, tmp_path):
     rows = spark.range(0, 60_000, numPartitions=2)
-    append_once(failing_once(rows), str(tmp_path), "retried", max_rows_per_file=5000)
-    assert_same_rows(read_appended(spark, str(tmp_path), "id bigint"), rows)
+    append_once(failing_once(rows), f"{tmp_path}/appended", "retried")
+    write_once(failing_once(rows), f"{tmp_path}/written", max_rows_per_file=5000)
+    for table in ("appended", "written"):
+        assert_same_rows(read_appended(spark, f"{tmp_path}/{table}", "id bigint"), rows)
     assert_same_rows(materialize(failing_once(rows)), rows)
 
 
 def test_a_new_table_appears_whole_or_not_at_all(spark, tmp_path):
     with crashing(Storage, "move"):
         create_table(spark.range(5), f"{tmp_path}/table")
-    assert not list(tmp_path.iterdir())
+    assert not list(tmp_path.rglob("*.parquet"))
     create_table(spark.range(0, 5, numPartitions=1), f"{tmp_path}/table")
     (part,) = (tmp_path / "table").glob("*.parquet")
     assert pq.read_metadata(part).row_group(0).column(0).compression == "ZSTD"
@@ -92,6 +101,24 @@ def test_keyed_table_keeps_the_latest_row_of_each_key(spark, tmp_path, snapshot_
         table.upsert(pairs(spark, stale=1), 1)
 
 
+def test_a_keyed_table_is_read_without_listing_or_opening_old_versions(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], snapshot_every=3)
+    monkeypatch.delattr(Storage, "find")
+    for version in range(5):
+        assert table.next_version() == version
+        table.upsert(pairs(spark, value=version), version)
+    assert {Path(file).parent.name[-10:] for file in table.read().inputFiles()} == {"3-snapshot", "04-changes"}
+
+
+def test_an_interrupted_export_leaves_the_earlier_file_whole(spark, tmp_path):
+    part, target = tmp_path / "part", tmp_path / "result.csv"
+    part.write_text("new\n")
+    target.write_text("old\n")
+    with pytest.raises(Exception, match="missing"):
+        Storage(spark).concatenate([(str(part), 0), (f"{tmp_path}/missing", 0)], str(target))
+    assert target.read_text() == "old\n" and set(tmp_path.iterdir()) == {part, target}
+
+
 def test_csv_parts_keep_their_order_when_joined_and_when_read_in_splits(spark, tmp_path):
     result = spark.range(3000).select(F.timestamp_micros("id").alias("time"), "id").orderBy(F.desc("id"))
     storage, folder, file = Storage(spark), f"{tmp_path}/result", f"{tmp_path}/result.csv"

@@ -13,7 +13,7 @@ from docklake.operators.frames import small_table
 from docklake.sinks.parquet import read_appended
 from docklake.sources.messages import live_rows, with_payload
 from docklake.sources.sql import PAGES
-from docklake.sources.tables import read_open_observations, table_path
+from docklake.sources.tables import BATCH_BYTES_SETTING, read_open_observations, table_path
 from docklake.streaming import consumer, monitors, producer, queries, sql, topics
 from docklake.streaming.alerts import ShortageAlerts
 from docklake.streaming.job import StreamJob, running
@@ -89,7 +89,7 @@ def test_the_consumer_lands_or_quarantines_every_message_once(spark, lake, topic
     assert_matches_sql(lake.live.read().drop("file_name"), awkward_dir, sql.LAND_EVENT_STREAM)
     rejected = read_appended(spark, lake.quarantine(consumer.DEAD_LETTERS), consumer.DEAD_LETTER_SCHEMA)
     assert_matches_sql(rejected, awkward_dir, sql.STREAM_DEAD_LETTERS)
-    assert max(pq.read_metadata(file).num_rows for file in Path(lake.live.folder).glob("live_*.parquet")) == 100
+    assert max(pq.read_metadata(file).num_rows for file in Path(lake.live.folder).glob("live_*/part-*")) == 100
 
 
 def test_cleaning_a_stream_equals_cleaning_it_in_one_batch(spark, lake, topic, replay, awkward_dir):
@@ -126,6 +126,29 @@ def test_a_late_event_joins_two_sessions(lake, topic):
     assert_same_rows(sessions.read(), [(1, at(-10), at(1800), 4)])
 
 
+def test_one_event_after_many_sessions_writes_one_row(spark, lake, topic):
+    sessions = ReportingSessions(lake)
+    for offset, times in [(0, range(0, 500_000, 1000)), (1000, [499_900])]:
+        deliver(topic, messages((event(1, seconds) for seconds in times), offset))
+        sessions.job(topic.read()).catch_up()
+    assert sessions.read().count() == 500
+    assert spark.read.parquet(f"{sessions.path}/*1-changes").count() == 1
+
+
+def test_a_backlog_drains_in_bounded_batches_with_the_same_result(spark, lake, topic, awkward_dir):
+    log = pq.read_table(table_path(awkward_dir, "status_messages")).to_pylist()
+    for part in (log[400:], log[:200], log[200:400]):
+        deliver(topic, part)
+    with session_settings(spark, {BATCH_BYTES_SETTING: 1}):
+        consumer.landing_job(topic.read(in_order=False), lake).catch_up()
+        for table in (sessions := ReportingSessions(lake), first_events := monitors.FirstEvents(lake)):
+            table.job(topic.read(in_order=table.in_order)).catch_up()
+    assert lake.live.files().count() == 3
+    assert_matches_sql(lake.live.read().drop("file_name"), awkward_dir, sql.LAND_EVENT_STREAM)
+    assert_matches_sql(sessions.read(), awkward_dir, sql.STREAM_REPORTING_SESSIONS)
+    assert_matches_sql(first_events.read(), awkward_dir, sql.STREAM_DEDUP_EVENTS)
+
+
 @pytest.fixture
 def pages(spark, tmp_path):
     """A stream of API pages, and a way to land more."""
@@ -192,9 +215,9 @@ def test_a_running_flow_writes_what_is_pending_when_it_is_stopped(lake, topic, p
 
 def test_kafka_records_and_messages_convert_into_each_other(spark):
     assert topics.open_topic(spark, "kafka://a:1,b:1/events") == topics.KafkaTopic(spark, "a:1,b:1", "events")
-    record = {"key": b"7", "value": "é".encode(), "offset": 3, "timestamp": at()}
-    records = small_table(spark, [record], "key binary, value binary, offset bigint, timestamp timestamp")
+    record = {"key": b"7", "value": "é".encode(), "partition": 1, "offset": 3, "timestamp": at()}
+    records = small_table(spark, [record], "key binary, value binary, partition int, offset bigint, timestamp timestamp")
     received = topics.from_kafka_records(records)
     assert received.columns == schemas.column_names(schemas.MESSAGES)
-    assert_same_rows(received, [(3, at(), "7", "é")])
+    assert_same_rows(received, [(2**47 + 3, at(), "7", "é")])
     assert topics.to_kafka_records(received).first().asDict() == {"key": "7", "value": "é"}

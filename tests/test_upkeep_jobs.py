@@ -1,30 +1,15 @@
-"""Merge, monthly totals, compaction and the station directory: reruns and stops."""
-
-from pathlib import Path
+"""Merge, monthly totals and the station directory: reruns and stops."""
 
 import pytest
 
 from docklake import schemas
 from docklake.operators.frames import small_table
-from docklake.plans.compaction import compact_live
 from docklake.plans.directory import StationDirectory
-from docklake.plans.merge import merge_live
+from docklake.plans.merge import merge_live, on_days_of
 from docklake.plans.totals import MonthlyTotals
 from docklake.sinks.keyed import KeyedTable
 from docklake.storage import Storage
-from tests.builders import (
-    LAT,
-    LON,
-    as_text,
-    at,
-    event,
-    history_row,
-    live_row,
-    messages,
-    observation,
-    observations,
-    write_parquet,
-)
+from tests.builders import LAT, LON, at, event, history_row, messages, observation, observations, write_parquet
 from tests.comparison import assert_same_rows, rows_of
 from tests.faults import crashing
 
@@ -58,6 +43,23 @@ def test_a_merge_rewrites_only_the_files_with_outdated_rows(curated, corrections
     assert_same_rows(content(curated), MERGED)
 
 
+def test_rows_with_an_empty_or_odd_status_survive_a_merge_unchanged(spark, lake, corrections):
+    statuses = ["", "_", "__HIVE_DEFAULT_PARTITION__"]
+    lake.curated.overwrite(observations(spark, [observation(1, status=status) for status in statuses]))
+    merge_live(lake.curated, corrections)
+    assert_same_rows(content(lake.curated), [(1, 9, None), (4, 1, None), *((1, 5, status) for status in statuses)])
+    assert lake.curated.read_partition("").count() == 1
+
+
+def test_a_stray_old_row_adds_only_its_own_day_to_what_a_merge_reads(spark):
+    def on(days):
+        return observations(spark, [observation(day, at(days=day, seconds=86_399.5)) for day in days])
+
+    assert_same_rows(on(range(-400, 9)).where(on_days_of(on([-300, 1, 2]))), on([-300, 1, 2]))
+    scattered = on(range(0, 1000, 3))
+    assert_same_rows(scattered.where(on_days_of(scattered)), scattered)
+
+
 @pytest.mark.parametrize("failing_move", [1, 3, 4])
 def test_an_interrupted_merge_loses_nothing_and_can_be_run_again(curated, corrections, failing_move):
     with crashing(Storage, "move", failing_move):
@@ -86,20 +88,6 @@ def test_monthly_totals_count_each_file_once_despite_a_stop(spark, lake, station
     assert_same_rows(totals.read(), [(1, march, 1, 5, 20, 25.0), (1, april, 2, 20, 40, 50.0)])
 
 
-def test_compaction_follows_the_file_size_and_can_be_repeated(lake):
-    for number in range(12):
-        rows = [live_row(ts_utc=as_text(at(100 * number + n))) for n in range(100)] + [live_row(ts_utc="n/a")]
-        write_parquet(f"{lake.live.folder}/live_{number}.parquet", rows, schemas.RAW_LIVE)
-
-    def files_of_the_day(file_bytes):
-        compacted = compact_live(lake.live, lake.compact_live, file_bytes)
-        assert_same_rows(compacted.drop("event_date"), lake.live.read().drop("file_name"))
-        return len(list(Path(lake.compact_live, "event_date=2024-04-01").glob("*.parquet")))
-
-    assert files_of_the_day(lake.live.size() // 4 + 1) == 4
-    assert files_of_the_day(128 << 20) == 1
-
-
 def test_replayed_messages_never_restore_older_directory_entries(spark, lake, stations):
     directory = StationDirectory(lake)
     directory.initialize(stations)
