@@ -103,17 +103,26 @@ def _blocks_by_component(residents: DataFrame, components: DataFrame) -> DataFra
 def _visits(prefixes: DataFrame, residents: DataFrame) -> DataFrame:
     """The blocks that may hold a partner of each node, going by tokens, sizes, positions and components."""
     postings = _indexed(prefixes).join(residents, "node")
-    directory = postings.groupBy("token", "block").agg(
-        F.min("size").alias("smallest"),
-        F.max("max_partner").alias("largest_visitor"),
-        F.when(F.min("component") == F.max("component"), F.min("component")).alias("only_component"),
+    only_component = F.when(F.min("component") == F.max("component"), F.min("component"))
+    blocks = store(
+        postings.groupBy("token", "block").agg(
+            F.struct(only_component.alias("component")).alias("held_by"),
+            F.min("size").alias("smallest"),
+            F.max("max_partner").alias("largest_visitor"),
+        )
     )
-    promising = lookup_join(prefixes, store(directory), ["token"]).where(
+    is_promising = (
         F.col("size").between(F.col("smallest"), F.col("largest_visitor"))
         & (F.col("smallest") <= F.col("max_partner"))
-        & ~F.col("only_component").eqNullSafe(F.col("component"))
+        & ~F.col("held_by.component").eqNullSafe(F.col("component"))
     )
-    return promising.select("block", "node", "size").distinct()
+    # All blocks that one component holds are first judged together, so its own nodes dismiss them in one step.
+    holdings = blocks.groupBy("token", "held_by").agg(
+        F.min("smallest").alias("smallest"), F.max("largest_visitor").alias("largest_visitor")
+    )
+    interested = lookup_join(prefixes, holdings, ["token"]).where(is_promising).drop("smallest", "largest_visitor")
+    visits = lookup_join(interested, blocks, ["token", "held_by"]).where(is_promising)
+    return visits.select("block", "node", "size").distinct()
 
 
 def _links(nodes: DataFrame, residents: DataFrame, visits: DataFrame, threshold: Fraction) -> DataFrame:
