@@ -35,6 +35,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.sources.fileCompressionFactor": "10",
     # A cached micro-batch gets as many partitions, and so output files, as its size calls for.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Batches for Python, and their results, lie outside the heap in both processes, and texts fill any batch.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 # These apply to a session that the library starts.
