@@ -19,8 +19,9 @@ def as_text(text: Column | str) -> Column:
 
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
-    """Cut a batch between texts, so that a task's working arrays don't depend on how Spark batches rows."""
-    return bounded_slices(pc.binary_length(texts).to_numpy() + ROW_OVERHEAD_BYTES, slice_bytes)
+    """Cut a batch between texts into even slices of about ``slice_bytes``, which bounds a task's working arrays."""
+    sizes = pc.binary_length(texts).to_numpy() + ROW_OVERHEAD_BYTES
+    return bounded_slices(sizes, sizes.sum() // max(round(sizes.sum() / slice_bytes), 1) + 1)
 
 
 def map_texts(compute: Callable[[pa.Array], pa.Array], text: Column | str, return_type: str) -> Column:
