@@ -63,13 +63,25 @@ def _feature_hashes(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarr
     yield from subword_hashes(vocabulary, SUBWORD_LENGTHS)
 
 
+def _feature_hits(vocabulary: pa.Array, features: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for word, hashes in _feature_hashes(vocabulary):
+        feature = places_in(hashes, features)
+        yield word[feature >= 0], feature[feature >= 0]
+
+
+def _feature_groups(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The features in small groups that keep equal ones together, since counting takes many times their memory."""
+    for word, hashes in _feature_hashes(vocabulary):
+        groups = (hashes >> 61).astype(np.uint8)
+        yield from ((word[groups == group], hashes[groups == group]) for group in range(8))
+
+
 class _Evidence:
     """Which of the model's features occur in which words, and those words in which texts."""
 
     def __init__(self, words: Words, features: pa.Array):
-        hits = [(word, places_in(hashes, features)) for word, hashes in _feature_hashes(words.vocabulary)]
-        telling, self._word = np.unique(np.concatenate([word[at >= 0] for word, at in hits]), return_inverse=True)
-        self._feature = np.concatenate([at[at >= 0] for _, at in hits])
+        word, self._feature = map(np.concatenate, zip(*_feature_hits(words.vocabulary, features)))
+        telling, self._word = np.unique(word, return_inverse=True)
         self._n_words = len(telling)
         text, code = words.distinct_pairs()
         code = places_in(code, pa.array(telling))
@@ -124,7 +136,7 @@ def _telling_features(words: Words, toxic: np.ndarray) -> tuple[pa.Array, np.nda
     in_toxic, in_all = (np.bincount(code, weights, len(words.vocabulary)) for weights in (toxic[text], None))
     usual = (in_toxic.sum() + 1) / (in_all.sum() + 2)
     features, surprises = np.empty(0, np.uint64), np.empty(0)
-    for word, hashes in _feature_hashes(words.vocabulary):
+    for word, hashes in _feature_groups(words.vocabulary):
         distinct, feature = np.unique(hashes, return_inverse=True)
         hits, total = np.bincount(feature, in_toxic[word]), np.bincount(feature, in_all[word])
         share = (hits + usual) / (total + 1)
@@ -139,6 +151,7 @@ def _train(
     texts: pa.Array, toxic: np.ndarray, toxic_share: float, groups: Sequence[Sequence[str]], pairing: float
 ) -> ToxicityModel:
     words = split_words(texts, NOT_ALPHANUMERIC)
+    pa.default_memory_pool().release_unused()
     features, surprise = _telling_features(words, toxic)
     labelled = _Evidence(words, features)
     originals, swapped = (
