@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from docklake.llm.tables import CORPUS_SCHEMAS
 
-ODD_TEXTS = [None, "", " \t\r\n", "?!", "x", "É É é ß", "日本語のテキスト", "a\x00b 😀 c", "z" * 5000]
+ODD_TEXTS = [None, "", " \t\r\n", "?!", "x", "É É é\u00a0ß", "日本語のテキスト", "a\x00b 😀 c", "z" * 5000]
 
 # Names that the operators use for their own columns.
 CLASHING_NAMES = "size count digest row label key node shard score rank id vector partition token component".split()

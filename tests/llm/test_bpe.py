@@ -60,8 +60,8 @@ def test_vocabularies_that_the_automaton_cannot_express_are_refused():
 
 def test_texts_are_encoded_like_the_library_and_decoded_exactly(spark, data_dir, tokenizer, library):
     rng = random.Random(1)
-    pieces = ["<|endoftext|>", "<|", "'s", "'ll", "'", "the", "É", "12", "٣", "!", "😀", "語", "\x00", "\x1c", "́"]
-    pieces += [" ", " ", " ", "\n", "\t", "\x85", " ", " ", "　", "᠎", "﻿"]
+    pieces = ["<|endoftext|>", "<|", "'s", "'ll", "'", "the", "É", "12", "٣", "!", "😀", "語", "\x00"]
+    pieces += [" ", " ", " ", "\n", "\t", "\x1c", "\x85", "\u0301", "\u00a0", "\u2003", "\u3000", "\u180e", "\ufeff"]
     texts = [*ODD_TEXTS, *("".join(rng.choices(pieces, k=rng.randint(1, 12))) for _ in range(5000))]
     texts += [" " * 20_001, "=" * 20_001, "".join(rng.choices("acgt", k=100_000))]
     texts += read_corpus_table(spark, data_dir, "documents").toArrow()["text"].to_pylist()
@@ -75,4 +75,4 @@ def test_encoding_and_decoding_work_apart(spark, tokenizer, library):
     half_a_character = library.encode("😀").ids[:1]
     lists = [[15496, 995, 50256], half_a_character, [15496, None, -1, 10**6], [], None]
     decoded = table(spark, zip(lists), "ids array<int>").select(tokenizer.decode("ids"))
-    assert decoded.toArrow()[0].to_pylist() == ["Hello world<|endoftext|>", "�", "Hello", "", ""]
+    assert decoded.toArrow()[0].to_pylist() == ["Hello world<|endoftext|>", "\ufffd", "Hello", "", ""]

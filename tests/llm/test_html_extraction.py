@@ -58,5 +58,5 @@ def test_any_tag_soup_gives_trimmed_lines(pieces):
 def test_empty_deep_and_very_long_pages(spark):
     deep, absurd_reference = "<div><span>" * 30_000 + FIRST, f"<p>&#{'9' * 5000};</p>"
     pages = [None, "", "<nav>Home</nav>", "plain text", deep, absurd_reference, f"<article>{STORY * 15_000}"]
-    expected = ["", "", "", "plain text", FIRST, "�", "\n".join([FIRST, SECOND] * 15_000)]
+    expected = ["", "", "", "plain text", FIRST, "\ufffd", "\n".join([FIRST, SECOND] * 15_000)]
     assert applied(spark, main_text, pages) == expected

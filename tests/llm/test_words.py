@@ -38,7 +38,7 @@ def test_slices_cover_everything_within_their_bound(weights):
 def test_bytes_that_are_not_text_are_replaced(spark):
     # The broken byte is made up for the test.
     broken = spark.range(1).select(F.unhex(F.lit("61FF62")).cast("string").alias("text"))
-    assert broken.select(map_texts(lambda texts: texts, "text", "string")).first()[0] == "a�b"
+    assert broken.select(map_texts(lambda texts: texts, "text", "string")).first()[0] == "a\ufffdb"
 
 
 def test_a_hot_group_is_dealt_into_shards(spark):
