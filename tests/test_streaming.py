@@ -216,8 +216,8 @@ def test_a_running_flow_writes_what_is_pending_when_it_is_stopped(lake, topic, p
 def test_kafka_records_and_messages_convert_into_each_other(spark):
     assert topics.open_topic(spark, "kafka://a:1,b:1/events") == topics.KafkaTopic(spark, "a:1,b:1", "events")
     record = {"key": b"7", "value": "é".encode(), "partition": 1, "offset": 3, "timestamp": at()}
-    records = small_table(spark, [record], "key binary, value binary, partition int, offset bigint, timestamp timestamp")
-    received = topics.from_kafka_records(records)
+    columns = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
+    received = topics.from_kafka_records(small_table(spark, [record], columns))
     assert received.columns == schemas.column_names(schemas.MESSAGES)
     assert_same_rows(received, [(2**47 + 3, at(), "7", "é")])
     assert topics.to_kafka_records(received).first().asDict() == {"key": "7", "value": "é"}
