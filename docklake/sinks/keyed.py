@@ -12,7 +12,7 @@ from docklake.schemas import column_names
 from docklake.sinks.parquet import replace_table
 from docklake.storage import Storage
 
-COMPLETE = "_complete"
+COMPLETE = "_COMPLETE"
 
 
 @dataclass(frozen=True)
@@ -35,7 +35,7 @@ class KeyedTable:
         storage = Storage(self.spark)
 
         def is_missing(version: int) -> bool:
-            return not storage.exists(f"{self.path}/{COMPLETE}/{version:012d}")
+            return not storage.exists(f"{self._folder(version)}/{COMPLETE}")
 
         # Versions have no gaps, so a few probes find the end without a listing.
         beyond = 1
@@ -68,7 +68,7 @@ class KeyedTable:
             earlier = self.read(before=version).withColumn("_removed", F.lit(False))
             changes = self._apply(changes, to=earlier).where(~F.col("_removed"))
         replace_table(changes.withColumn("_version", F.lit(version).cast("bigint")), self._folder(version))
-        Storage(self.spark).write_text(f"{self.path}/{COMPLETE}/{version:012d}")
+        Storage(self.spark).write_text(f"{self._folder(version)}/{COMPLETE}")
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/{version:012d}-{'changes' if version % self.snapshot_every else 'snapshot'}"

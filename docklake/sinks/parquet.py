@@ -115,7 +115,8 @@ def finish_appends(spark: SparkSession, table: str, token_prefix: str) -> None:
     """Complete the appends with such tokens that were decided but interrupted while their files moved."""
     storage = Storage(spark)
     for manifest in storage.find(f"{table}/{PENDING}", f"{token_prefix}*/{MANIFEST}"):
-        _publish(storage, table, parent_folder(manifest))
+        if not has_receipt(storage, table, parent_folder(manifest)):
+            _publish(storage, table, parent_folder(manifest))
 
 
 def _publish(storage: Storage, table: str, token: str) -> None:
@@ -128,4 +129,9 @@ def _publish(storage: Storage, table: str, token: str) -> None:
     for source, place_in_table in moves:
         with suppress(FileExistsError):
             storage.move(source, f"{table}/{place_in_table}")
-    storage.move(pending, f"{table}/{RECEIPTS}/{token}")
+    receipt = f"{table}/{RECEIPTS}/{token}"
+    if storage.exists(receipt):
+        # An object store stopped halfway through renaming the folder.
+        storage.move(f"{pending}/{MANIFEST}", f"{receipt}/{MANIFEST}")
+    else:
+        storage.move(pending, receipt)

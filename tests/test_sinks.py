@@ -44,6 +44,13 @@ def test_an_interrupted_append_is_completed_by_repeating_it(spark, tmp_path, fai
     assert spark.read.parquet(table).count() == 60
 
 
+def test_an_append_is_completed_after_a_half_renamed_receipt(spark, tmp_path):
+    (tmp_path / "_receipts" / "first").mkdir(parents=True)
+    for _ in range(2):
+        append_once(spark.range(3), str(tmp_path), "first")
+    assert spark.read.parquet(str(tmp_path)).count() == 3
+
+
 def test_rows_that_a_failed_task_had_written_are_not_kept(spark, tmp_path):
     rows = spark.range(0, 60_000, numPartitions=2)
     append_once(failing_once(rows), f"{tmp_path}/appended", "retried")
