@@ -202,11 +202,10 @@ def drop_near_duplicates(
     """Keep one row of each of the ``jaccard_components``, that of its smallest id. Rows without an id stay."""
     components = store(jaccard_components(documents, id_col, text_col, n, similarity))
     is_first, is_repeated = F.col("doc_id") == F.col("component_id"), F.col("n_rows") > 1
-    key = F.col("doc_id").alias(id_col)
-    kept = lookup_join(documents, components.where(~is_first | is_repeated).select(key), [id_col], "anti")
-    repeated = components.where(is_first & is_repeated).select(key)
+    rows = documents.select(F.col(id_col).cast("bigint"), F.struct("*")).toDF("doc_id", "row")
+    kept = lookup_join(rows, components.where(~is_first | is_repeated).select("doc_id"), ["doc_id"], "anti")
+    repeated = components.where(is_first & is_repeated).select("doc_id")
     if not repeated.isEmpty():
-        one_row = F.max_by(F.struct("*"), F.coalesce(text_col, F.lit("")))
-        rivals = lookup_join(documents, repeated, [id_col], "semi")
-        kept = kept.unionByName(rivals.groupBy(id_col).agg(one_row).toDF("id", "row").select("row.*"))
-    return kept.select(documents.columns)
+        one_row = F.max_by("row", F.coalesce(F.col("row")[text_col], F.lit("")))
+        kept = kept.union(lookup_join(rows, repeated, ["doc_id"], "semi").groupBy("doc_id").agg(one_row))
+    return kept.select("row.*")
