@@ -24,10 +24,20 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
     return bounded_slices(sizes, sizes.sum() // max(round(sizes.sum() / slice_bytes), 1) + 1)
 
 
+def release_unused_memory() -> None:
+    """Return freed memory to the system. Allocators keep it, and a Python worker outlives its tasks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_texts(compute: Callable[[pa.Array], pa.Array], text: Column | str, return_type: str) -> Column:
     """The column that ``compute`` makes of whole texts, given to it a slice at a time."""
 
     def compute_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts)])
+        results = []
+        for rows in text_slices(texts):
+            release_unused_memory()
+            results.append(compute(texts[rows]))
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(compute_batch, return_type)(as_text(text))

@@ -25,7 +25,8 @@ NEVER_WHITE_SPACE = bytes([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4,
 # The bytes that a vocabulary file writes as the character of the same number. The others follow from U+0100 on.
 PRINTABLE_BYTES = bytes([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])
 
-CACHE_ENTRIES = 500_000
+# The frequent words are among the first that a task meets, so a full cache just stays as it is.
+CACHE_ENTRIES = 170_000
 MAX_CACHED_LENGTH = 32
 
 
@@ -100,9 +101,7 @@ class BpeTokenizer:
         return map_texts(compute, text, "token_ids array<int>, decoded string")
 
     def _remember(self, text: str, ids: bytes) -> bytes:
-        if len(text) <= MAX_CACHED_LENGTH:
-            if len(self._cache) >= CACHE_ENTRIES:
-                self._cache.clear()
+        if len(text) <= MAX_CACHED_LENGTH and len(self._cache) < CACHE_ENTRIES:
             self._cache[text] = ids
         return ids
 

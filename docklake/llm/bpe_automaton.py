@@ -11,7 +11,7 @@ table of a few megabytes instead of gigabytes.
 
 from array import array
 from bisect import bisect_left, bisect_right
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -28,11 +28,12 @@ class TokenAutomaton:
 
     labels: list[bytes]
     gaps: array
-    gap_offsets: list[int]
-    # A trie of the labels. A node is a multiple of 256, and node + byte is the key of its child.
-    trie: dict[int, int]
-    longest_arc_at: dict[int, int]
-    next_shorter_arc: list[int]
+    gap_offsets: array
+    # A trie of the labels in breadth-first order. The children of node ``n`` start at ``first_child[n]``.
+    first_child: array
+    byte_into: bytes
+    longest_arc_at: array
+    next_shorter_arc: array
 
     def path(self, word: bytes) -> list[int]:
         """The arcs of the one accepted path that spells a word.
@@ -41,11 +42,11 @@ class TokenAutomaton:
         path as well, so no position is entered twice and the time is linear in the word's length.
         """
         labels, gaps, gap_offsets, shorter = self.labels, self.gaps, self.gap_offsets, self.next_shorter_arc
-        child_of, longest_arc_at = self.trie.get, self.longest_arc_at
+        find_node, first_child, longest_arc_at = self.byte_into.find, self.first_child, self.longest_arc_at
         arcs, position, length = [], 0, len(word)
         while position < length:
-            node, ahead = 0, position
-            while ahead < length and (child := child_of(node + word[ahead])):
+            node, ahead = 1 + word[position], position + 1
+            while ahead < length and (child := find_node(word[ahead], first_child[node], first_child[node + 1])) > 0:
                 node, ahead = child, ahead + 1
             arc = longest_arc_at[node]
             while arcs:
@@ -109,14 +110,19 @@ def compile_merges(merges: Sequence[Merge]) -> TokenAutomaton:
     gaps = array(target[SINGLE_BYTES[0]].typecode)
     for token in numbers:
         gaps.extend(target.get(token, ()))
-    gap_offsets = list(accumulate((len(target.get(token, ())) for token in numbers), initial=0))
-
-    trie = defaultdict(lambda: 256 * (len(trie) + 1))
-    longest_arc_at, next_shorter_arc = {0: NO_ARC}, [NO_ARC] * len(numbers)
-    for token in sorted(target, key=len):
-        node = 0
-        for byte in token:
-            parent, node = node, trie[node + byte]
-            longest_arc_at.setdefault(node, longest_arc_at[parent])
-        next_shorter_arc[numbers[token]], longest_arc_at[node] = longest_arc_at[node], numbers[token]
-    return TokenAutomaton(list(numbers), gaps, gap_offsets, dict(trie), longest_arc_at, next_shorter_arc)
+    gap_offsets = array("i", accumulate((len(target.get(token, ())) for token in numbers), initial=0))
+
+    prefixes = sorted({token[:end] for token in target for end in range(len(token) + 1)}, key=lambda p: (len(p), p))
+    children = Counter(prefix[:-1] for prefix in prefixes[1:])
+    longest_arc = {b"": NO_ARC}
+    for prefix in prefixes[1:]:
+        longest_arc[prefix] = numbers[prefix] if prefix in target else longest_arc[prefix[:-1]]
+    return TokenAutomaton(
+        labels=list(numbers),
+        gaps=gaps,
+        gap_offsets=gap_offsets,
+        first_child=array("i", accumulate((children[prefix] for prefix in prefixes), initial=1)),
+        byte_into=b"".join(prefix[-1:] or b"\0" for prefix in prefixes),
+        longest_arc_at=array("i", longest_arc.values()),
+        next_shorter_arc=array("i", (longest_arc.get(token[:-1], NO_ARC) for token in numbers)),
+    )

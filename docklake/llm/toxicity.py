@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docklake.llm.batches import map_texts
+from docklake.llm.batches import map_texts, release_unused_memory
 from docklake.llm.frames import training_sample, uniform_hash
 from docklake.llm.learning import Adam
 from docklake.llm.words import NOT_ALPHANUMERIC, Words, places_in, split_words, subword_hashes, word_hashes
@@ -151,7 +151,7 @@ def _train(
     texts: pa.Array, toxic: np.ndarray, toxic_share: float, groups: Sequence[Sequence[str]], pairing: float
 ) -> ToxicityModel:
     words = split_words(texts, NOT_ALPHANUMERIC)
-    pa.default_memory_pool().release_unused()
+    release_unused_memory()
     features, surprise = _telling_features(words, toxic)
     labelled = _Evidence(words, features)
     originals, swapped = (
