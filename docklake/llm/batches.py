@@ -1,6 +1,6 @@
 """Applying vectorised code to a column of texts in bounded memory."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,26 +18,24 @@ def as_text(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
-def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
-    """Cut a batch between texts into even slices of about ``slice_bytes``, which bounds a task's working arrays."""
-    sizes = pc.binary_length(texts).to_numpy() + ROW_OVERHEAD_BYTES
-    return bounded_slices(sizes, sizes.sum() // max(round(sizes.sum() / slice_bytes), 1) + 1)
-
-
 def release_unused_memory() -> None:
     """Return freed memory to the system. Allocators keep it, and a Python worker outlives its tasks."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
 
 
+def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut a batch between texts into even slices of about ``slice_bytes``. A task holds the memory of one at a time."""
+    sizes = pc.binary_length(texts).to_numpy() + ROW_OVERHEAD_BYTES
+    for rows in bounded_slices(sizes, sizes.sum() // max(round(sizes.sum() / slice_bytes), 1) + 1):
+        release_unused_memory()
+        yield rows
+
+
 def map_texts(compute: Callable[[pa.Array], pa.Array], text: Column | str, return_type: str) -> Column:
     """The column that ``compute`` makes of whole texts, given to it a slice at a time."""
 
     def compute_batch(texts: pa.Array) -> pa.Array:
-        results = []
-        for rows in text_slices(texts):
-            release_unused_memory()
-            results.append(compute(texts[rows]))
-        return pa.concat_arrays(results)
+        return pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts)])
 
     return F.arrow_udf(compute_batch, return_type)(as_text(text))
