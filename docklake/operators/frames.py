@@ -29,5 +29,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def small_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """A job's own bookkeeping, such as its report, as a frame that needs no Python worker to be read."""
+    if not (rows := list(rows)):
+        return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
     fields = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(fields)), fields)
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(fields)), fields)
