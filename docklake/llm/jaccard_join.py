@@ -100,9 +100,9 @@ def _blocks_by_component(residents: DataFrame, components: DataFrame) -> DataFra
     return _in_shards(store(quarters), "quarter").select("node", F.xxhash64("quarter", "shard").alias("block"))
 
 
-def _visits(prefixes: DataFrame, residents: DataFrame) -> DataFrame:
+def _visits(prefixes: DataFrame, residents: DataFrame, components: DataFrame) -> DataFrame:
     """The blocks that may hold a partner of each node, going by tokens, sizes, positions and components."""
-    postings = _indexed(prefixes).join(residents, "node")
+    postings = _indexed(prefixes).join(_with_component(residents, components), "node")
     only_component = F.when(F.min("component") == F.max("component"), F.min("component"))
     blocks = store(
         postings.groupBy("token", "block").agg(
@@ -120,7 +120,8 @@ def _visits(prefixes: DataFrame, residents: DataFrame) -> DataFrame:
     holdings = blocks.groupBy("token", "held_by").agg(
         F.min("smallest").alias("smallest"), F.max("largest_visitor").alias("largest_visitor")
     )
-    interested = lookup_join(prefixes, holdings, ["token"]).where(is_promising).drop("smallest", "largest_visitor")
+    concerned = _with_component(lookup_join(prefixes, holdings, ["token"]), components)
+    interested = concerned.where(is_promising).drop("smallest", "largest_visitor")
     visits = lookup_join(interested, blocks, ["token", "held_by"]).where(is_promising)
     return visits.select("block", "node", "size").distinct()
 
@@ -151,7 +152,7 @@ def _components(nodes: DataFrame, threshold: Fraction) -> DataFrame:
             residents = residents.select("node", F.col("home").alias("block"))
         else:
             residents = _blocks_by_component(residents, components)
-        visits = store(_visits(_with_component(prefixes, components), residents))
+        visits = store(_visits(prefixes, residents, components))
         edges = edges.union(store(_links(_with_component(nodes, components), residents, visits, threshold)))
         components = connected_components(edges.withColumn("region", F.least("source", "target")))
     return components
