@@ -18,8 +18,23 @@ from docklake.llm.arrays import pack, to_lists, unpack
 from docklake.llm.batches import map_texts
 from docklake.llm.bpe_automaton import Merge, compile_merges
 
+# The letters and digits that were assigned after Unicode 16. The tokenizers library takes them for other signs.
+NEWER_CHARACTERS = (
+    r"\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD\uA7E2\uA7F1\uAB6C-\uAB6D"
+    r"\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE\U00011B0A"
+    r"\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1\U0001246F\U00012475-\U0001247F\U00012550-\U00012686"
+    r"\U00016EA0-\U00016EB8\U00016EBB-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF\U00018CD6-\U00018CDA"
+    r"\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191\U000191A0-\U000191D2\U0001B123-\U0001B128"
+    r"\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF"
+    r"\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4"
+    r"\U0001E6FE-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD\U000323B0-\U00033479"
+    r"\U0003D000-\U0003FC3F"
+)
+LETTER = rf"[a-zA-Z[\p{{L}}--[{NEWER_CHARACTERS}]]]"
+DIGIT = rf"[0-9[\p{{N}}--[{NEWER_CHARACTERS}]]]"
+SIGN = rf"[[^\s\p{{L}}\p{{N}}]{NEWER_CHARACTERS}]"
 # How byte-level tokenizers split a text into words: contractions, letters, digits, other signs and white space.
-WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+WORD = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?{LETTER}+| ?{DIGIT}+| ?{SIGN}+|\s+(?!\S)|\s+", regex.VERSION1)
 # The UTF-8 bytes with which no white space begins.
 NEVER_WHITE_SPACE = bytes([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 # The bytes that a vocabulary file writes as the character of the same number. The others follow from U+0100 on.

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from docklake.llm.bpe import BpeTokenizer
+from docklake.llm.bpe import WORD, BpeTokenizer
 from docklake.llm.bpe_automaton import compile_merges
 from docklake.llm.queries import TOKENIZER_FILE
 from docklake.llm.tables import read_corpus_table
@@ -58,9 +58,18 @@ def test_vocabularies_that_the_automaton_cannot_express_are_refused():
         BpeTokenizer.from_file("word_bpe_49k.json")
 
 
+def test_every_character_begins_and_ends_words_as_in_the_library(library):
+    """Letters and digits lie in the first four planes. The characters between them include the unassigned."""
+    characters = [chr(code) for code in range(0x40000) if not 0xD800 <= code < 0xE000]
+    for start in range(0, len(characters), 4096):
+        text = "".join(f"a{character}1{character}!" for character in characters[start : start + 4096])
+        expected = [span for _, span in library.pre_tokenizer.pre_tokenize_str(text)]
+        assert [word.span() for word in WORD.finditer(text)] == expected
+
+
 def test_texts_are_encoded_like_the_library_and_decoded_exactly(spark, data_dir, tokenizer, library):
     rng = random.Random(1)
-    pieces = ["<|endoftext|>", "<|", "'s", "'ll", "'", "the", "É", "12", "٣", "!", "😀", "語", "\x00"]
+    pieces = ["<|endoftext|>", "<|", "'s", "'ll", "'", "the", "É", "12", "٣", "!", "😀", "語", "\x00", "\U000323b0"]
     pieces += [" ", " ", " ", "\n", "\t", "\x1c", "\x85", "\u0301", "\u00a0", "\u2003", "\u3000", "\u180e", "\ufeff"]
     texts = [*ODD_TEXTS, *("".join(rng.choices(pieces, k=rng.randint(1, 12))) for _ in range(5000))]
     texts += [" " * 20_001, "=" * 20_001, "".join(rng.choices("acgt", k=100_000))]
