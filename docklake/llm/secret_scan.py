@@ -50,18 +50,19 @@ class SecretScanner:
     def spans(self, text: Column | str) -> Column:
         """Every secret's ``kind``, ``start`` and exclusive ``end`` in code points, by start and then as in SHAPES.
 
-        Spans of one kind are leftmost and don't overlap; those of different kinds may. A ``random`` span is
-        reported only if no other span contains it. Null and empty texts have none.
+        A span is a whole match, so that of an assignment starts at its keyword. Spans of one kind are leftmost and
+        don't overlap; those of different kinds may. A ``random`` span is reported only if no other span contains
+        it. Null and empty texts have none.
         """
         return map_texts(
             lambda texts: pa.array(self._find(texts), SPANS), text, "array<struct<kind:string,start:bigint,end:bigint>>"
         )
 
     def redact(self, text: Column | str, replacement: str = "<SECRET>") -> Column:
-        """The text with each secret replaced, overlapping ones together. Null stays null."""
+        """The text with each secret replaced, overlapping ones together. Keywords stay, and so does null."""
 
         def compute(texts: pa.Array) -> pa.Array:
-            found = self._find(texts)
+            found = self._find(texts, values_only=True)
             changed = [_replace(texts[row].as_py(), spans, replacement) for row, spans in enumerate(found) if spans]
             return pc.replace_with_mask(texts, pa.array(map(bool, found), pa.bool_()), pa.array(changed, texts.type))
 
@@ -76,7 +77,7 @@ class SecretScanner:
         variety = np.array([len(set(candidate)) for candidate in candidates])
         return (ratio >= self.min_bits_per_character * (np.diff(offsets) - 2)) & (variety >= MIN_DISTINCT_CHARACTERS)
 
-    def _find(self, texts: pa.Array) -> list[list[Span]]:
+    def _find(self, texts: pa.Array, values_only: bool = False) -> list[list[Span]]:
         found: list[list[Span]] = [[] for _ in range(len(texts))]
         for kind, (pattern, least_length) in SHAPES.items():
             # Arrow's matcher is much faster, but doesn't tell where it matched.
@@ -90,7 +91,7 @@ class SecretScanner:
             if kind == MODEL_KIND:
                 matches = [matches[i] for i in np.flatnonzero(self.looks_random([match[1] for _, match in matches]))]
             for row, match in matches:
-                found[row].append((kind, *match.span(1)))
+                found[row].append((kind, *match.span(1 if values_only else 0)))
         return [_in_order(spans) for spans in found]
 
 

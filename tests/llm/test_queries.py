@@ -80,7 +80,7 @@ def test_a_query_equals_its_sql(spark, request, folder, query, statement):
 
 
 def test_digests_are_of_the_lists_as_written(spark, odd_corpus):
-    spans = "assign:8:32,hex:8:32"
+    spans = "assign:0:32,hex:8:32"
     secrets = queries.secret_scan(spark, odd_corpus).where("spans != ''")
     assert_same_rows(secrets, [(103, 1, 0, 1, sha256(spans.encode()).hexdigest(), spans, 0)])
     tokens = queries.bpe_round_trip(spark, odd_corpus).where("doc_id is null")

@@ -22,7 +22,7 @@ def scanner(spark, data_dir):
 
 def known_shapes(text):
     assigned = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *m.span(2)) for m in re.finditer(assigned, text, re.I | re.A) if len(m[2]) >= 6]
+    spans = [("assign", *m.span()) for m in re.finditer(assigned, text, re.I | re.A) if len(m[2]) >= 6]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])
@@ -61,7 +61,13 @@ def test_the_models_leave_ordinary_identifiers_alone(scanner):
 
 def test_the_models_add_only_what_no_pattern_covers(spark, scanner):
     found = applied(spark, scanner.spans, [f"é {KEY} token: {KEY}"])
-    assert found == [[{"kind": "random", "start": 2, "end": 26}, {"kind": "assign", "start": 34, "end": 58}]]
+    assert found == [[{"kind": "random", "start": 2, "end": 26}, {"kind": "assign", "start": 27, "end": 58}]]
+
+
+def test_an_assignment_is_reported_from_its_keyword_but_only_its_value_is_redacted(spark, scanner):
+    texts = ['😀 "Api_Key" : "abc.def", passwd=short']
+    assert applied(spark, scanner.spans, texts) == [[{"kind": "assign", "start": 3, "end": 22}]]
+    assert applied(spark, scanner.redact, texts) == ['😀 "Api_Key" : "<SECRET>", passwd=short']
 
 
 def test_redaction_replaces_overlapping_secrets_together_and_nothing_else(spark, scanner):
