@@ -2,8 +2,11 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +15,7 @@ from docklake.functions import utc
 from docklake.operators import proximity
 from docklake.operators.frames import small_table
 from docklake.sources.tables import read_observations
-from docklake.spatial import queries, rebalancing, sql
+from docklake.spatial import gravity, queries, rebalancing, sql
 from docklake.spatial.areas import infer_flows
 from docklake.spatial.rebalancing import DISTRICT_SETTING, rebalancing_plan
 from tests.builders import at, moved, observation, observations, session_settings, write_data_folder
@@ -223,3 +226,36 @@ def test_flows_and_remainders_add_up_to_the_departures_in_few_rows(spark, data_d
         cells.groupBy("hour_start").agg(F.round(F.sum("bikes"), 4), F.max("rows") < 100),
         departures.agg(F.sum("taken").cast("double"), F.lit(True)),
     )
+
+
+def crowded_cells(south, height, width):
+    """One hour of a map on which most cells have departures and arrivals. Its middle is the tile."""
+    rng = np.random.default_rng(3)
+    y, x = np.divmod(rng.permutation(height * width).astype(np.int32), width)
+    departures, arrivals = rng.integers(0, 9, (2, len(y)))
+    place = {"hour": np.zeros(len(y), np.int64), "cell_y": y + south, "cell_x": x - 10}
+    in_tile = (abs(y - height / 2) < height / 4) & (abs(x - width / 2) < width / 4)
+    return pa.table(place | {"departures": departures, "arrivals": arrivals, "in_tile": in_tile})
+
+
+def test_a_crowded_tile_is_fitted_without_a_number_for_each_pair_of_cells():
+    cells = crowded_cells(4820, 57, 70)
+    tracemalloc.start()
+    try:
+        flows = gravity.GravityModel(0.01, 1112.0, 1500.0, 0.001).fit(cells)
+        assert tracemalloc.get_traced_memory()[1] < 4 * len(cells) ** 2
+    finally:
+        tracemalloc.stop()
+    assert np.sum(flows["bikes"]) == pytest.approx(np.sum(cells.filter(cells["in_tile"])["departures"]))
+
+
+@pytest.mark.parametrize("extent", [(4820, 30, 45), (-15, 30, 20), (8980, 21, 40), (4820, 2, 60), (-3400, 40, 2)])
+def test_the_fit_for_crowded_maps_equals_that_over_all_pairs(monkeypatch, extent):
+    def fitted(pairs_per_grid_sum):
+        monkeypatch.setattr(gravity, "PAIRS_PER_GRID_SUM", pairs_per_grid_sum)
+        flows = gravity.GravityModel(0.01, 1112.0, 1500.0, 0.001).fit(crowded_cells(*extent))
+        return flows.sort_by([(name, "ascending") for name in flows.column_names])
+
+    by_grid, by_pairs = fitted(0), fitted(math.inf)
+    assert len(by_pairs) and by_grid.drop_columns("bikes").equals(by_pairs.drop_columns("bikes"))
+    np.testing.assert_allclose(by_grid["bikes"], by_pairs["bikes"], rtol=0, atol=1e-9)
