@@ -9,6 +9,7 @@ from docklake.analytics.readings import MAX_GAP_SECONDS, STOCK, station_timeline
 from docklake.functions import utc
 from docklake.functions.measures import nearly_empty, nearly_full, percent, ratio
 from docklake.operators.lookup import lookup_join
+from docklake.operators.tasks import reduce_per_key
 from docklake.operators.timeline import Timeline
 from docklake.session import materialize
 from docklake.status import CLOSED, OPEN
@@ -172,7 +173,7 @@ def resample(
     return marks.select("station_id", grid_ts.alias("grid_ts"), "observed_at", "bikes", "capacity")
 
 
-def _typical_levels(observations: DataFrame, min_readings: int) -> DataFrame:
+def _typical_levels(rows: DataFrame, min_readings: int) -> DataFrame:
     """Each stock level seen per station and hour of day, with that group's ``median_bikes`` and ``mad_bikes``.
 
     Both medians are exact. They come from a histogram of levels, which doesn't grow with the number of readings.
@@ -180,9 +181,9 @@ def _typical_levels(observations: DataFrame, min_readings: int) -> DataFrame:
     group, frequency = Window.partitionBy("station_id", "hour"), F.col("count")
     deviation = F.abs(F.col("bikes") - F.col("median_bikes"))
     return (
-        observations.groupBy("station_id", "ts_utc")
+        rows.groupBy("station_id", "hour", "ts_utc")
         .agg(F.max("bikes").alias("bikes"))
-        .groupBy("station_id", utc.hour_of_day("ts_utc").alias("hour"), "bikes")
+        .groupBy("station_id", "hour", "bikes")
         .count()
         .withColumn("readings", F.sum(frequency).over(group))
         .withColumn("median_bikes", F.percentile("bikes", 0.5, frequency).over(group))
@@ -196,16 +197,18 @@ def anomalies(observations: DataFrame, min_readings: int = 10, max_score: float
     group, medians = ["station_id", "hour"], ["median_bikes", "mad_bikes"]
     score = (F.col("bikes") - F.col("median_bikes")) / F.greatest("mad_bikes", F.lit(1.0))
     is_unusual = F.abs(score) > max_score
-    unusual_levels = _typical_levels(observations, min_readings).where(is_unusual)
-    affected = materialize(unusual_levels.groupBy(*group, *medians).agg(F.min("bikes").alias("lowest_unusual")))
 
-    # A row with fewer bikes than any unusual level can neither be such a reading nor overrule one.
+    def groups_with_unusual_levels(rows: DataFrame) -> DataFrame:
+        unusual_levels = _typical_levels(rows, min_readings).where(is_unusual)
+        return unusual_levels.groupBy(*group, *medians).agg(F.min("bikes").alias("lowest_unusual"))
+
+    def fullest_per_time(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("station_id", "ts_utc", *medians).agg(F.max("bikes").alias("bikes"))
+
     rows = observations.select("station_id", "ts_utc", "bikes", utc.hour_of_day("ts_utc").alias("hour"))
-    return (
-        lookup_join(rows, affected, group)
-        .where(F.col("bikes") >= F.col("lowest_unusual"))
-        .groupBy("station_id", "ts_utc", *medians)
-        .agg(F.max("bikes").alias("bikes"))
-        .where(is_unusual)
-        .select("station_id", "ts_utc", "bikes", *medians, score.alias("score"))
-    )
+    affected = materialize(reduce_per_key(rows, group, groups_with_unusual_levels))
+
+    # A row with fewer bikes than any unusual level can neither be such a reading nor overrule one.
+    candidates = materialize(lookup_join(rows, affected, group).where(F.col("bikes") >= F.col("lowest_unusual")))
+    readings = reduce_per_key(candidates, ["station_id", "ts_utc"], fullest_per_time)
+    return readings.where(is_unusual).select("station_id", "ts_utc", "bikes", *medians, score.alias("score"))

@@ -4,7 +4,8 @@ import gzip
 import json
 import math
 import struct
-from collections.abc import Iterable, Iterator, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -143,3 +144,20 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def widest_stage(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """A function for the most tasks of any stage that a block has run so far."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    status = context.statusTracker()
+
+    def most_tasks() -> int:
+        stages = (stage for job in status.getJobIdsForGroup(group) for stage in status.getJobInfo(job).stageIds)
+        return max(info.numTasks for info in map(status.getStageInfo, stages) if info)
+
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield most_tasks
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)

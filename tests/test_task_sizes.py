@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from docklake.analytics.readings import steps
+from docklake.analytics.series import anomalies
 from docklake.operators.tasks import TASK_ROWS_SETTING
 from docklake.quality.terminals import frozen_counters
-from tests.builders import session_settings
+from tests.builders import session_settings, widest_stage
 from tests.comparison import assert_same_rows, plan_of
 
 TASKS = 60
@@ -39,3 +40,10 @@ def assert_same_in_small_tasks(report, readings):
 @pytest.mark.parametrize("report", [frozen_counters, steps])
 def test_timelines_are_sorted_in_as_many_tasks_as_their_rows_need(readings, report):
     assert_same_in_small_tasks(report, readings)
+
+
+def test_anomalies_are_found_in_as_many_tasks_as_the_rows_need(spark, readings):
+    with session_settings(spark, {TASK_ROWS_SETTING: readings.count() // TASKS}), widest_stage(spark) as tasks:
+        spread = anomalies(readings)
+        assert tasks() >= TASKS
+    assert_same_rows(spread, readings.where("bikes = 19").selectExpr("station_id", "ts_utc", "19", "5d", "0d", "14d"))
