@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from docklake.functions import utc
 from docklake.functions.measures import nearly_empty, nearly_full, occupancy_rate, percent, ratio
 from docklake.operators.lookup import lookup_join
+from docklake.operators.tasks import reduce_per_key
 from docklake.session import materialize
 
 LOCAL_ZONE = "Europe/Berlin"
@@ -20,9 +21,14 @@ def daily_summary(observations: DataFrame) -> DataFrame:
 
     Where rows tie for the day's first or last time, the one with the most bikes counts.
     """
+    rows = observations.select("station_id", "ts_utc", "bikes", "capacity", utc.date_of("ts_utc").alias("obs_date"))
+    return reduce_per_key(rows, ["station_id", "obs_date"], _sum_up_days)
+
+
+def _sum_up_days(rows: DataFrame) -> DataFrame:
     # Inverting the bits reverses the order of any int, without the overflow that negation can have.
     opening = F.min(F.struct("ts_utc", F.bitwise_not("bikes").alias("inverted")))
-    return observations.groupBy("station_id", utc.date_of("ts_utc").alias("obs_date")).agg(
+    return rows.groupBy("station_id", "obs_date").agg(
         _observations(),
         F.bitwise_not(opening["inverted"]).alias("first_bikes"),
         F.max(F.struct("ts_utc", "bikes"))["bikes"].alias("last_bikes"),

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from docklake.analytics.occupancy import daily_summary
 from docklake.analytics.readings import steps
 from docklake.analytics.series import anomalies
 from docklake.operators.tasks import TASK_ROWS_SETTING
@@ -47,3 +48,8 @@ def test_anomalies_are_found_in_as_many_tasks_as_the_rows_need(spark, readings):
         spread = anomalies(readings)
         assert tasks() >= TASKS
     assert_same_rows(spread, readings.where("bikes = 19").selectExpr("station_id", "ts_utc", "19", "5d", "0d", "14d"))
+
+
+def test_days_are_summed_up_in_as_many_tasks_as_the_rows_need(readings):
+    some_unnamed = readings.withColumn("station_id", F.nullif("station_id", F.lit(7)))
+    assert_same_in_small_tasks(daily_summary, some_unnamed)
