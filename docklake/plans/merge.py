@@ -9,6 +9,7 @@ from docklake.functions import utc
 from docklake.operators.frames import union_all
 from docklake.operators.lookup import salted_join
 from docklake.operators.ranges import covering_filter
+from docklake.operators.tasks import reduce_per_key
 from docklake.schemas import CURATED_COLUMNS
 from docklake.session import materialize
 from docklake.sinks.curated import CuratedTable
@@ -24,6 +25,11 @@ def _best_per_key(live: DataFrame) -> DataFrame:
     return live.groupBy(KEY).agg(F.max(F.struct(*preference, *rest)).alias("best")).select(*KEY, "best.*")
 
 
+def _action_per_key(sightings: DataFrame) -> DataFrame:
+    action = F.when(F.count("file") > 0, "replaced").otherwise("inserted")
+    return sightings.groupBy(KEY).agg(action.alias("merge_action"))
+
+
 def on_days_of(rows: DataFrame) -> Column:
     """A condition for the days that the rows touch, by which Parquet statistics rule out most of a large table."""
 
@@ -43,21 +49,19 @@ def merge_live(table: CuratedTable, live: DataFrame) -> DataFrame:
     Returns the merged keys, each with its ``merge_action``: 'replaced' or 'inserted'.
     """
     finish_appends(table.spark, table.path, TOKEN_PREFIX)
-    source = materialize(_best_per_key(live))
+    source = materialize(reduce_per_key(materialize(live), KEY, _best_per_key))
     source_keys = source.select(KEY)
 
     touched = on_days_of(source)
-    stored_keys = table.read_live().where(touched).select(*KEY, "file").distinct()
-    outdated = materialize(stored_keys.join(source_keys, KEY, "semi"))
+    stored_keys = table.read_live().where(touched).select(*KEY, "file")
+    outdated = materialize(salted_join(stored_keys, source_keys, KEY, "semi"))
     parts = [source]
     if files := [row.file for row in outdated.select("file").distinct().collect()]:
         rewritten = table.read_live(files).select(CURATED_COLUMNS)
         parts += rewritten.where(~touched), salted_join(rewritten.where(touched), source_keys, KEY, "anti")
     table.append(union_all(parts), f"{TOKEN_PREFIX}{uuid.uuid4().hex}", replacing_live_files=files)
 
-    sightings = union_all([source_keys, outdated])
-    action = F.when(F.count("file") > 0, "replaced").otherwise("inserted")
-    return sightings.groupBy(KEY).agg(action.alias("merge_action"))
+    return materialize(reduce_per_key(union_all([source_keys, outdated]), KEY, _action_per_key))
 
 
 def with_merge_actions(rows: DataFrame, actions: DataFrame) -> DataFrame:

@@ -9,8 +9,9 @@ from docklake.analytics.occupancy import daily_summary
 from docklake.analytics.readings import steps
 from docklake.analytics.series import anomalies
 from docklake.operators.tasks import TASK_ROWS_SETTING
+from docklake.plans.merge import merge_live, with_merge_actions
 from docklake.quality.terminals import frozen_counters
-from tests.builders import session_settings, widest_stage
+from tests.builders import observations, session_settings, widest_stage
 from tests.comparison import assert_same_rows, plan_of
 
 TASKS = 60
@@ -53,3 +54,18 @@ def test_anomalies_are_found_in_as_many_tasks_as_the_rows_need(spark, readings):
 def test_days_are_summed_up_in_as_many_tasks_as_the_rows_need(readings):
     some_unnamed = readings.withColumn("station_id", F.nullif("station_id", F.lit(7)))
     assert_same_in_small_tasks(daily_summary, some_unnamed)
+
+
+def test_a_merge_joins_in_as_many_tasks_as_the_rows_need(spark, lake, readings):
+    stored = observations(spark, []).unionByName(readings, allowMissingColumns=True)
+    is_corrected = F.col("station_id") >= 500
+    lake.curated.overwrite(stored)
+    with session_settings(spark, {TASK_ROWS_SETTING: 1000}):
+        actions = merge_live(lake.curated, stored.where(is_corrected).withColumn("bikes", F.lit(1)))
+        merged = with_merge_actions(lake.curated.read(), actions)
+        assert merged.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1000
+    changes = {
+        "bikes": F.when(is_corrected, 1).otherwise(F.col("bikes")),
+        "merge_action": F.when(is_corrected, "replaced").otherwise("kept"),
+    }
+    assert_same_rows(merged, stored.withColumns(changes))
